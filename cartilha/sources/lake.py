@@ -1,0 +1,179 @@
+"""Stored tables on plain Parquet that readers always see whole.
+
+Spark cannot overwrite a folder while reading it, and an interrupted overwrite loses the table. So
+each write goes to a new numbered folder under ``tables/LAYER/TABLE`` and counts once it has Spark's
+success marker. A table is its newest full write plus the writes added after it. Nothing is deleted
+here: ``Lake.expired_folders`` lists what a retention job may remove.
+
+Appends may overlap freely. A table that is being replaced should have no other writer.
+"""
+
+import re
+import uuid
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cartilha.operators.reshape import literal_rows
+from cartilha.session import scratch_folder
+from cartilha.sources import files, schemas
+from cartilha.sources.archive import Archive
+
+_FULL, _ADDED, _SNAPSHOT = "full", "added", "snapshot"
+_UNLABELLED = "batch"
+
+
+class MissingTableError(LookupError):
+    """A table or snapshot that was asked for has not been written."""
+
+
+class _Write(NamedTuple):
+    """A complete write, as told by the name of its folder: ``NUMBER.KIND.LABEL.NONCE``."""
+
+    number: int
+    kind: str
+    label: str
+    folder: str
+
+
+def cluster(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each file holds one sorted range of keys, and filters skip the rest.
+
+    Ranges are cut on the key and then on the partition that a row comes from. A key with a third
+    of the rows thus spans many files instead of landing in one task.
+    """
+    if not columns:
+        return df
+    spread = df.withColumn("_origin", F.spark_partition_id())
+    ranged = spread.repartitionByRange(*columns, "_origin").drop("_origin")
+    return ranged.sortWithinPartitions(*columns)
+
+
+class Lake:
+    """Tables named ``layer.table``, the raw archive and stream checkpoints under one root.
+
+    Without a root, the lake is a new one in the session's shared scratch folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root) if root else scratch_folder(spark)
+        self.archive = Archive(spark, self.root)
+        self._written_schemas: dict[str, StructType] = {}
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, location: str) -> Self | None:
+        """The lake at a location, if any table has been stored there."""
+        return cls(spark, location) if files.exists(spark, files.join(location, "tables")) else None
+
+    def path(self, *parts: str) -> str:
+        """A path inside the lake."""
+        return files.join(self.root, *parts)
+
+    def names(self) -> list[str]:
+        """The stored tables."""
+        markers = files.matching(self.spark, self.path("tables", "*", "*", "*", files.SUCCESS))
+        return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
+
+    def exists(self, name: str) -> bool:
+        """Whether the table has a complete write."""
+        return bool(self._writes(name))
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that make up the table now, oldest first."""
+        return [
+            self.archive.snapshot_path(name.partition(".")[2], date.fromisoformat(write.label))
+            if write.kind == _SNAPSHOT
+            else write.folder
+            for write in self._current(name)
+        ]
+
+    def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the result.
+
+        The event table and the logs read as empty before their first row, and so does any table
+        for which ``empty_schema`` is given.
+        """
+        folders = self.folders(name)
+        if folders:
+            return self.read_folders(folders)
+        empty_schema = empty_schema or schemas.APPEND_ONLY.get(name)
+        if empty_schema is None:
+            raise MissingTableError(f"The lake {self.root} has no table {name}.")
+        return literal_rows(self.spark, [], empty_schema)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        schema = self._written_schemas.get(folders[-1])
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+
+    def replace(
+        self, name: str, df: DataFrame, cluster_by: Sequence[str] = (), label: str = _UNLABELLED
+    ) -> None:
+        """Make ``df`` the whole table. It may be derived from the table itself."""
+        self._write(name, cluster(df, cluster_by), _FULL, label)
+
+    def append(self, name: str, df: DataFrame, label: str = _UNLABELLED) -> None:
+        """Add rows, creating the table if need be. Rows under a label are added only once."""
+        if label == _UNLABELLED or not self.has_label(name, label):
+            self._write(name, df, _ADDED, label)
+
+    def has_label(self, name: str, label: str) -> bool:
+        """Whether a write under this label was ever completed."""
+        return any(write.label == label for write in self._writes(name))
+
+    def read_labelled(self, name: str, label: str) -> DataFrame:
+        """The rows that were written under a label."""
+        writes = self._writes(name)
+        return self.read_folders([write.folder for write in writes if write.label == label])
+
+    def load_snapshot(self, table: str, day: date) -> None:
+        """Make one archived day the whole bronze table, without copying it."""
+        if day not in self.archive.days(table):
+            raise MissingTableError(f"The archive has no snapshot of {table} for {day}.")
+        folder = self._new_folder(f"bronze.{table}", _SNAPSHOT, day.isoformat())
+        files.mark_complete(self.spark, folder)
+
+    def expired_folders(self) -> list[str]:
+        """Superseded and abandoned writes, which are safe to delete once no reader is on them."""
+        expired = []
+        for name in self.names():
+            oldest_in_use = self._current(name)[0].number
+            folders = files.matching(self.spark, files.join(self._table_folder(name), "[0-9]*"))
+            expired += [path for path in folders if _parse(path).number < oldest_in_use]
+        return expired
+
+    def _table_folder(self, name: str) -> str:
+        if not re.fullmatch(r"\w+\.\w+", name):
+            raise ValueError(f"{name!r} is not of the form layer.table.")
+        return self.path("tables", *name.split("."))
+
+    def _writes(self, name: str) -> list[_Write]:
+        pattern = files.join(self._table_folder(name), "[0-9]*", files.SUCCESS)
+        return [_parse(marker.rpartition("/")[0]) for marker in files.matching(self.spark, pattern)]
+
+    def _current(self, name: str) -> list[_Write]:
+        writes = self._writes(name)
+        full = [index for index, write in enumerate(writes) if write.kind != _ADDED]
+        return writes[max(full, default=0) :]
+
+    def _new_folder(self, name: str, kind: str, label: str) -> str:
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"The label {label!r} may hold only letters, digits and dashes.")
+        number = 1 + max((write.number for write in self._writes(name)), default=0)
+        folder_name = f"{number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+        return files.join(self._table_folder(name), folder_name)
+
+    def _write(self, name: str, df: DataFrame, kind: str, label: str) -> None:
+        folder = files.qualified(self.spark, self._new_folder(name, kind, label))
+        files.marking_writer(df).parquet(folder)
+        self._written_schemas[folder] = df.schema
+
+
+def _parse(folder: str) -> _Write:
+    number, kind, label, _ = folder.rpartition("/")[2].split(".")
+    return _Write(int(number), kind, label, folder)

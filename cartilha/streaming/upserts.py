@@ -1,0 +1,53 @@
+"""Stored tables that a stream keeps up to date, key by key."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from cartilha.operators.reshape import literal_rows
+from cartilha.sources import files
+from cartilha.sources.lake import Lake
+
+REWRITE_BYTES_SETTING = "spark.cartilha.rewriteBytes"
+DEFAULT_REWRITE_BYTES = 64 * 2**20
+MAX_PENDING_PORTIONS = 100
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, where ``combine`` reduces a key's old and new rows to that one.
+
+    A small table is rewritten with every portion. A large one has the portion's rows added beside
+    it, to be combined on reading, and is rewritten only once the additions have piled up. A
+    portion therefore costs in proportion to its own size, not to the table's.
+    """
+
+    name: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self, lake: Lake) -> DataFrame:
+        """The current row of every key."""
+        folders = lake.folders(self.name)
+        if not folders:
+            return literal_rows(lake.spark, [], self.schema)
+        stored = lake.read_folders(folders)
+        return stored if len(folders) == 1 else self.combine(stored)
+
+    def upsert(self, lake: Lake, changes: DataFrame, portion: str) -> None:
+        """Apply one portion's rows, unless that portion has been applied already."""
+        if lake.has_label(self.name, portion):
+            # Spark saves a stream's state as a side effect of computing the portion.
+            changes.write.format("noop").mode("append").save()
+        elif self._due_for_rewrite(lake):
+            rows = changes.unionByName(lake.read(self.name, self.schema))
+            lake.replace(self.name, self.combine(rows), label=portion)
+        else:
+            lake.append(self.name, changes, portion)
+
+    def _due_for_rewrite(self, lake: Lake) -> bool:
+        sizes = [files.size_in_bytes(lake.spark, folder) for folder in lake.folders(self.name)]
+        base, *pending = sizes or [0]
+        small = int(lake.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
+        return base <= max(small, sum(pending)) or len(pending) >= MAX_PENDING_PORTIONS
