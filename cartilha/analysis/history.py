@@ -1,8 +1,9 @@
-"""The rate that was on record for a municipality at any past moment."""
+"""What the rate updates say: their history, and how they compare with published results."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.functions.measures import points_above
 from cartilha.operators.ordered import OrderedGroups, following, previous, rank
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import BRONZE_EVENTS, read_tables
@@ -34,6 +35,32 @@ def rate_versions(events: DataFrame) -> DataFrame:
     return versions.select(*EVENT_KEY, "versao", _RATE, "valido_de", "valido_ate")
 
 
+def update_drift(events: DataFrame, results: DataFrame) -> DataFrame:
+    """Each latest event's rate against the range published for its municipality and year.
+
+    An event names no network, so it is compared with all of them: ``desvio_pontos`` is zero within
+    the range, and otherwise the signed distance to its nearer end.
+    """
+    rate = "taxa_alfabetizacao_evento"
+    published = results.groupBy(*EVENT_KEY).agg(
+        F.min(_RATE).alias("menor_publicada"), F.max(_RATE).alias("maior_publicada")
+    )
+    nearest = F.least(F.greatest(rate, "menor_publicada"), "maior_publicada")
+    return (
+        require(events, rate)
+        .join(require(published, "menor_publicada"), list(EVENT_KEY))
+        .withColumn("nearest", nearest)
+        .withColumn("desvio_pontos", points_above(rate, "nearest"))
+        .drop("nearest")
+    )
+
+
 def event_rate_history(spark: SparkSession, location: str) -> DataFrame:
     """The event history as validity intervals, which neither overlap nor leave gaps."""
     return rate_versions(*read_tables(spark, location, BRONZE_EVENTS))
+
+
+def events_vs_published(spark: SparkSession, location: str) -> DataFrame:
+    """Where the newest reported rate has moved away from everything that was published."""
+    inputs = ("silver.eventos_indicador", "silver.indicador_municipio")
+    return update_drift(*read_tables(spark, location, *inputs))

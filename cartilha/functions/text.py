@@ -24,3 +24,9 @@ def strip(text: Column | str) -> Column:
 def state_code(text: Column | str) -> Column:
     """A state code in its canonical form: stripped and in upper case."""
     return F.upper(strip(text))
+
+
+def loose_label(text: Column | str) -> Column:
+    """A Portuguese label without its case, margins and accents, whether composed or not."""
+    unmarked = F.regexp_replace(F.lower(strip(text)), r"\p{M}", "")
+    return F.translate(unmarked, "áàâãéêíóôõúüç", "aaaaeeiooouuc")

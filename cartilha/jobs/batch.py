@@ -48,9 +48,9 @@ def run_batch(
     stages: dict[str, Callable[[], object]] = {
         "ingestao_batch": lambda: extract(lake.spark, source, landing, lake.path("samples")),
         "camada_bronze": lambda: load_day(lake, landing, started.date()),
-        "camada_silver": lambda: rebuild_silver(lake, lake),
-        "qualidade_dados": lambda: log_verdicts(lake, lake, started),
-        "camada_gold": lambda: rebuild_gold(lake, lake),
+        "camada_silver": lambda: rebuild_silver(lake),
+        "qualidade_dados": lambda: log_verdicts(lake, started),
+        "camada_gold": lambda: rebuild_gold(lake),
     }
     if skip_extraction:
         del stages["ingestao_batch"]

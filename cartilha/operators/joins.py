@@ -1,7 +1,8 @@
 """Joins to dictionaries, dimensions and targets.
 
-All are equi-joins without hints. Spark broadcasts a side only when its estimated or measured size
-is under the broadcast threshold; beyond that it shuffles both sides and splits skewed partitions.
+All are equi-joins. A side is broadcast only when its size has been checked, by Spark against its
+broadcast threshold or by ``broadcast_if_small``. Beyond that, Spark shuffles both sides and splits
+skewed partitions.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +12,16 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.text import as_text
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, at_most_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its known row bound allows.
+
+    For aggregates of a large table, which Spark takes to be about as large as that table.
+    """
+    return F.broadcast(df) if at_most_rows <= MAX_BROADCAST_ROWS else df
+
 
 def decode(df: DataFrame, dictionary: DataFrame, scope: str, columns: Sequence[str]) -> DataFrame:
     """Replace codes by their labels in one scope of the dictionary.

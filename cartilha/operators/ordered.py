@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import join_null_safe
+from cartilha.operators.joins import broadcast_if_small, join_null_safe
 
 SLICE_ROWS_SETTING = "spark.cartilha.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -118,6 +118,7 @@ class OrderedGroups:
         sizes = df.groupBy(F.xxhash64(*keys).alias("group")).agg(F.count("*").alias("size"))
         large = sizes.where(F.col("size") > slice_rows).orderBy(F.desc("size")).take(most_slices)
         self._is_large = F.xxhash64(*keys).isin([row.group for row in large])
+        self._large_groups = len(large)
         self._cuts: list[float] = []
         if large:
             slices = min(most_slices, math.ceil(sum(row.size for row in large) / slice_rows))
@@ -168,4 +169,5 @@ class OrderedGroups:
             scan.across(F.col(f"_summary_{name}"), slices).alias(f"_carried_{name}")
             for name, scan in scans.items()
         ]
-        return summaries.select(*self._keys, "_slice", *carried)
+        most_rows = self._large_groups * (len(self._cuts) + 1)
+        return broadcast_if_small(summaries.select(*self._keys, "_slice", *carried), most_rows)

@@ -1,4 +1,7 @@
-"""Rebuilding stored silver and gold tables."""
+"""Rebuilding stored silver and gold tables.
+
+A job reads its inputs from the lake that it writes to, unless it is given other ``tables``.
+"""
 
 from collections.abc import Collection
 
@@ -13,19 +16,21 @@ from cartilha.sources.lake import Lake
 
 
 def rebuild(
-    tables: Tables, lake: Lake, names: Collection[str], stored: Collection[str] = ()
+    lake: Lake, names: Collection[str], tables: Tables | None = None, stored: Collection[str] = ()
 ) -> None:
     """Replace the named tables in the lake, as many at once as their dependencies allow.
 
-    Inputs come from ``tables``, except those rebuilt here or listed in ``stored``, which are read
-    back from the lake instead of being computed again.
+    Inputs that are rebuilt here or listed in ``stored`` always come from the lake.
     """
-    in_lake = {*names, *stored}
+
+    def read(name: str) -> DataFrame:
+        from_lake = tables is None or name in names or name in stored
+        return (lake if from_lake else tables).read(name)
 
     def replace(name: str) -> None:
         definition = DEFINITIONS[name]
-        inputs = [(lake if each in in_lake else tables).read(each) for each in definition.inputs]
-        lake.replace(name, definition.transform(*inputs), definition.cluster_by)
+        rows = definition.transform(*map(read, definition.inputs))
+        lake.replace(name, rows, definition.cluster_by)
 
     pending = list(names)
     while pending:
@@ -34,14 +39,14 @@ def rebuild(
         pending = [name for name in pending if name not in ready]
 
 
-def rebuild_silver(tables: Tables, lake: Lake) -> None:
+def rebuild_silver(lake: Lake, tables: Tables | None = None) -> None:
     """Replace the ten silver tables from bronze."""
-    rebuild(tables, lake, SILVER)
+    rebuild(lake, SILVER, tables)
 
 
-def rebuild_gold(tables: Tables, lake: Lake) -> None:
+def rebuild_gold(lake: Lake, tables: Tables | None = None) -> None:
     """Replace the four gold tables from silver, and log the two standing reports on them."""
-    rebuild(tables, lake, GOLD)
+    rebuild(lake, GOLD, tables)
     log_report("Municipal results furthest below target", stored_largest_gaps(lake))
     log_report("National literacy rate", stored_national_trend(lake))
 
@@ -56,6 +61,16 @@ def stored_national_trend(lake: Lake) -> DataFrame:
     return gold.trend(gold.level(lake.read("gold.evolucao_temporal"), "brasil"))
 
 
+def rebuild_integrated_without_events(lake: Lake, tables: Tables) -> None:
+    """Replace the integrated table with one whose event columns are still empty."""
+    integrated = silver.integrate(
+        tables.read("silver.indicador_municipio"),
+        tables.read("silver.dim_municipio"),
+        tables.read("silver.metas_municipio"),
+    )
+    lake.replace(INTEGRATED, integrated, SILVER[INTEGRATED].cluster_by)
+
+
 def merge_events(lake: Lake, events: DataFrame, only_newer: bool = False) -> None:
     """Update the event columns of the stored integrated table from the latest events.
 
@@ -68,13 +83,13 @@ def merge_events(lake: Lake, events: DataFrame, only_newer: bool = False) -> Non
 def build_silver(spark: SparkSession, location: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild the silver layer, and report each stored table's rows and null cells."""
     tables, lake = open_for_writing(spark, location, lake_root)
-    rebuild_silver(tables, lake)
+    rebuild_silver(lake, tables)
     return stack_levels({name: table_summary(lake.read(name)) for name in SILVER}, "tabela")
 
 
 def build_gold(spark: SparkSession, location: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild the gold layer, and report each stored table's rows, distinct rows and null cells."""
     tables, lake = open_for_writing(spark, location, lake_root)
-    rebuild_gold(tables, lake)
+    rebuild_gold(lake, tables)
     summaries = {name: table_summary(lake.read(name), count_distinct_rows=True) for name in GOLD}
     return stack_levels(summaries, "tabela")

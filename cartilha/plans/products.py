@@ -6,15 +6,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.plans import build, gold, silver
-from cartilha.plans.catalog import (
-    BRONZE_EVENTS,
-    INTEGRATED,
-    SILVER,
-    Tables,
-    open_for_writing,
-    open_tables,
-)
+from cartilha.plans import build, gold
+from cartilha.plans.catalog import BRONZE_EVENTS, INTEGRATED, open_for_writing, open_tables
 from cartilha.sources.lake import Lake
 
 type Root = str | None
@@ -22,7 +15,7 @@ type Root = str | None
 
 def _replace(spark: SparkSession, location: str, lake_root: Root, name: str) -> DataFrame:
     tables, lake = open_for_writing(spark, location, lake_root)
-    build.rebuild(tables, lake, [name])
+    build.rebuild(lake, [name], tables)
     return lake.read(name)
 
 
@@ -84,22 +77,12 @@ def silver_latest_events(spark: SparkSession, location: str, lake_root: Root = N
     return _replace(spark, location, lake_root, "silver.eventos_indicador")
 
 
-def store_integrated_without_events(tables: Tables, lake: Lake) -> None:
-    """Replace the integrated table with one whose event columns are still empty."""
-    integrated = silver.integrate(
-        tables.read("silver.indicador_municipio"),
-        tables.read("silver.dim_municipio"),
-        tables.read("silver.metas_municipio"),
-    )
-    lake.replace(INTEGRATED, integrated, SILVER[INTEGRATED].cluster_by)
-
-
 def silver_integrated_indicator(
     spark: SparkSession, location: str, lake_root: Root = None
 ) -> DataFrame:
     """Store municipal results joined to territory and target, ready for events to be merged in."""
     tables, lake = open_for_writing(spark, location, lake_root)
-    store_integrated_without_events(tables, lake)
+    build.rebuild_integrated_without_events(lake, tables)
     return lake.read(INTEGRATED)
 
 
@@ -107,7 +90,7 @@ def silver_merge_events(spark: SparkSession, location: str, lake_root: Root = No
     """Merge the latest events into the stored integrated table, creating it first if need be."""
     tables, lake = open_for_writing(spark, location, lake_root)
     if not lake.exists(INTEGRATED):
-        store_integrated_without_events(tables, lake)
+        build.rebuild_integrated_without_events(lake, tables)
     build.merge_events(lake, tables.read("silver.eventos_indicador"))
     return lake.read(INTEGRATED)
 

@@ -7,10 +7,11 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import LITERACY_CUTOFF
+from cartilha.domain import LITERACY_CUTOFF, TARGET_YEARS
+from cartilha.functions.measures import is_valid_rate
 from cartilha.functions.text import strip
 from cartilha.operators.counts import duplicate_keys
-from cartilha.operators.joins import join_null_safe, orphans
+from cartilha.operators.joins import broadcast_if_small, join_null_safe, orphans
 from cartilha.operators.reshape import stack_levels
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import open_tables, read_tables
@@ -18,6 +19,7 @@ from cartilha.plans.silver import CODED_COLUMNS, PUPIL_KEY
 from cartilha.quality.checks import diverging_state_rates
 from cartilha.quality.rules import RECONCILIATION_TOLERANCE
 from cartilha.session import materialize
+from cartilha.sources.schemas import TARGET_COLUMNS
 
 _SOURCES_WITH_MUNICIPALITY = (
     "alunos",
@@ -32,10 +34,11 @@ def repeated_pupils(pupils: DataFrame) -> DataFrame:
 
     The keys are found first, so that only the rows of repeated keys are compared in full.
     """
-    repeated = materialize(duplicate_keys(pupils, PUPIL_KEY).drop("linhas"))
-    versions = join_null_safe(pupils, repeated, PUPIL_KEY, "left_semi").groupBy(*pupils.columns)
+    keys = materialize(duplicate_keys(pupils, PUPIL_KEY).drop("linhas"))
     return (
-        versions.count()
+        join_null_safe(pupils, broadcast_if_small(keys, keys.count()), PUPIL_KEY, "left_semi")
+        .groupBy(*pupils.columns)
+        .count()
         .groupBy(*PUPIL_KEY)
         .agg(
             F.sum("count").alias("linhas"),
@@ -115,6 +118,25 @@ def contradictory_records(raw_pupils: DataFrame) -> DataFrame:
     return require(suspects.select(*columns, F.explode(reasons).alias("motivo")), "motivo")
 
 
+def broken_trajectories(raw_targets: DataFrame) -> DataFrame:
+    """Each yearly target that is missing, impossible, or below the last possible one before it."""
+    steps, earlier = [], F.lit(None).cast("double")
+    for year, column in zip(TARGET_YEARS, TARGET_COLUMNS, strict=True):
+        target_year = F.lit(year).cast("bigint").alias("ano_meta")
+        target = F.col(column).alias("meta")
+        steps.append(F.struct(target_year, target, earlier.alias("meta_anterior")))
+        earlier = F.when(is_valid_rate(column), F.col(column)).otherwise(earlier)
+    problem = (
+        F.when(F.isnull("meta"), "ausente")
+        .when(~is_valid_rate("meta"), "fora_da_faixa")
+        .when(F.col("meta") < F.col("meta_anterior"), "decrescente")
+    )
+    yearly = require(raw_targets, "id_municipio").select(
+        F.col("ano").alias("ano_base"), "id_municipio", "rede", F.inline(F.array(*steps))
+    )
+    return require(yearly.withColumn("problema", problem), "problema")
+
+
 def duplicate_pupil_keys(spark: SparkSession, location: str) -> DataFrame:
     """The repeated pupil keys, with harmless copies told from conflicting records."""
     return repeated_pupils(*read_tables(spark, location, "silver.alunos"))
@@ -143,3 +165,8 @@ def undecoded_codes(spark: SparkSession, location: str) -> DataFrame:
 def pupil_record_audit(spark: SparkSession, location: str) -> DataFrame:
     """The pupil records that contradict themselves, each with its reason."""
     return contradictory_records(*read_tables(spark, location, "bronze.alunos"))
+
+
+def target_trajectory_audit(spark: SparkSession, location: str) -> DataFrame:
+    """The municipal targets that break the steady climb from 2024 to 2030."""
+    return broken_trajectories(*read_tables(spark, location, "bronze.meta_municipio"))

@@ -111,9 +111,9 @@ RULES = (
 )
 
 
-def log_verdicts(tables: Tables, lake: Lake, run_time: datetime) -> DataFrame:
-    """Evaluate all rules, append their verdicts to the quality log under one time, and return them."""
-    verdicts = checks.evaluate(tables, RULES)
+def log_verdicts(lake: Lake, run_time: datetime, tables: Tables | None = None) -> DataFrame:
+    """Check the lake's silver layer, or that of ``tables``, and append the verdicts to its log."""
+    verdicts = checks.evaluate(tables or lake, RULES)
     stamp = F.lit(in_utc(run_time)).alias("data_execucao")
     stamped = materialize(verdicts.select("numero", stamp, *verdicts.columns[1:]).repartition(1))
     lake.append(QUALITY_LOG, stamped.drop("numero"))
@@ -134,7 +134,8 @@ def run_quality_checks(
     run_time: datetime = CYCLE_CLOSE,
 ) -> DataFrame:
     """Check the silver layer against all ten rules and log the verdicts."""
-    return log_verdicts(*open_for_writing(spark, location, lake_root), run_time)
+    tables, lake = open_for_writing(spark, location, lake_root)
+    return log_verdicts(lake, run_time, tables)
 
 
 def quality_report(spark: SparkSession, location: str, now: datetime = CYCLE_CLOSE) -> DataFrame:

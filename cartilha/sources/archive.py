@@ -1,6 +1,5 @@
 """The raw archive: everything that arrived, by day, under ``bronze/TABLE/dt=DAY``."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,13 @@ _JSON_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
 class Archive:
     """Parquet snapshots of the source tables and JSON Lines of the events, in one lake."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str, reader: files.ParquetReader):
+        self.spark = spark
+        self.root = root
+        self._reader = reader
 
     def _folder(self, table: str) -> str:
         if not table.isidentifier():
@@ -44,17 +44,19 @@ class Archive:
         """Make ``df`` the table's snapshot of that day. Other days stay as they are.
 
         Spark stages the files and swaps them in at the end, so an interrupted write leaves the
-        day as it was. It would skip the swap for no rows, so that case is written directly.
+        day as it was. With no rows it swaps nothing, so an empty snapshot is written directly.
         """
-        if df.isEmpty():
-            df.write.mode("overwrite").parquet(self.snapshot_path(table, day))
-            return
+        folder = self.snapshot_path(table, day)
+        earlier_files = files.matching(self.spark, files.join(folder, "*"))
         writer = df.withColumn("dt", F.lit(day)).write.partitionBy("dt").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder(table))
+        if files.matching(self.spark, files.join(folder, "*")) == earlier_files:
+            df.write.mode("overwrite").parquet(folder)
+        self._reader.remember(folder, df.schema)
 
     def read_snapshot(self, table: str, day: date) -> DataFrame:
         """A table's snapshot of one day, with the source's columns only."""
-        return self.spark.read.parquet(self.snapshot_path(table, day))
+        return self._reader.read([self.snapshot_path(table, day)])
 
     def write_events(self, events: DataFrame, portion: str) -> None:
         """Add bronze events to the folders of their days.

@@ -1,6 +1,9 @@
-"""Folder listings on any file system that Spark can read. No table data passes through here."""
+"""Paths, listings and markers on any file system that Spark can read."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 # Spark writes this file last, so a folder that has it is complete.
 SUCCESS = "_SUCCESS"
@@ -55,3 +58,21 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 def marking_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker even where the cluster has turned markers off."""
     return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+class ParquetReader:
+    """Opens Parquet folders, sparing the job that infers a schema where the schema is known."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._schemas: dict[str, StructType] = {}
+
+    def remember(self, folder: str, schema: StructType) -> None:
+        """Note the schema with which a folder was just written."""
+        self._schemas[qualified(self._spark, folder)] = schema
+
+    def read(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of folders that share one schema."""
+        schema = self._schemas.get(qualified(self._spark, folders[-1]))
+        reader = self._spark.read.schema(schema) if schema else self._spark.read
+        return reader.parquet(*folders)

@@ -16,7 +16,6 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartilha.operators.reshape import literal_rows
 from cartilha.session import scratch_folder
@@ -62,8 +61,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root) if root else scratch_folder(spark)
-        self.archive = Archive(spark, self.root)
-        self._written_schemas: dict[str, StructType] = {}
+        self.reader = files.ParquetReader(spark)
+        self.archive = Archive(spark, self.root, self.reader)
 
     @classmethod
     def found_at(cls, spark: SparkSession, location: str) -> Self | None:
@@ -100,17 +99,12 @@ class Lake:
         """
         folders = self.folders(name)
         if folders:
-            return self.read_folders(folders)
+            return self.reader.read(folders)
         empty_schema = empty_schema or schemas.APPEND_ONLY.get(name)
         if empty_schema is None:
             raise MissingTableError(f"The lake {self.root} has no table {name}.")
         return literal_rows(self.spark, [], empty_schema)
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's folders."""
-        schema = self._written_schemas.get(folders[-1])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
-
     def replace(
         self, name: str, df: DataFrame, cluster_by: Sequence[str] = (), label: str = _UNLABELLED
     ) -> None:
@@ -129,7 +123,7 @@ class Lake:
     def read_labelled(self, name: str, label: str) -> DataFrame:
         """The rows that were written under a label."""
         writes = self._writes(name)
-        return self.read_folders([write.folder for write in writes if write.label == label])
+        return self.reader.read([write.folder for write in writes if write.label == label])
 
     def load_snapshot(self, table: str, day: date) -> None:
         """Make one archived day the whole bronze table, without copying it."""
@@ -169,9 +163,9 @@ class Lake:
         return files.join(self._table_folder(name), folder_name)
 
     def _write(self, name: str, df: DataFrame, kind: str, label: str) -> None:
-        folder = files.qualified(self.spark, self._new_folder(name, kind, label))
+        folder = self._new_folder(name, kind, label)
         files.marking_writer(df).parquet(folder)
-        self._written_schemas[folder] = df.schema
+        self.reader.remember(folder, df.schema)
 
 
 def _parse(folder: str) -> _Write:

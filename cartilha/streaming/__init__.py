@@ -1,5 +1,6 @@
 """Structured Streaming jobs on the queue of rate updates.
 
 No job has a watermark: an update counts however late it comes. Each job's result is the same for
-any split or order of the messages, and across stops and restarts.
+any split or order of the messages, and across stops and restarts. A job that needs a directory or
+targets reads them from the lake for each portion, unless it is given other ``tables``.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.measures import is_valid_rate
 from cartilha.functions.times import parse_instant
 from cartilha.operators.reshape import conform, stack
-from cartilha.plans.catalog import BRONZE_EVENTS, open_for_writing
+from cartilha.plans.catalog import BRONZE_EVENTS, Tables, open_for_writing
 from cartilha.plans.events import parse_events
 from cartilha.sources.lake import Lake
 from cartilha.streaming.queue import Queue
@@ -101,10 +101,11 @@ def judge_messages(messages: DataFrame, directory: DataFrame) -> DataFrame:
     return judged.select("id_mensagem", *_CHECKED_FIELDS, "motivo", body)
 
 
-def validate_events(queue: Queue, lake: Lake, directory: DataFrame) -> None:
+def validate_events(queue: Queue, lake: Lake, tables: Tables | None = None) -> None:
     """Append sound events to one table, and the others to a quarantine with body and reason."""
 
     def sort_out(messages: DataFrame, portion: str) -> None:
+        directory = (tables or lake).read("bronze.diretorio_municipio")
         with _computed_once(judge_messages(messages, directory)) as judged:
             lake.append(ACCEPTED, judged.where(F.isnull("motivo")).drop("motivo", "dados"), portion)
             lake.append(QUARANTINE, judged.where(F.isnotnull("motivo")), portion)
@@ -140,6 +141,5 @@ def stream_validate_events(
 ) -> DataFrame:
     """Drain the queue through the quality rules, and return every delivery with its outcome."""
     tables, lake = open_for_writing(spark, source, lake_root)
-    directory = tables.read("bronze.diretorio_municipio")
-    validate_events(Queue.in_source_folder(spark, source), lake, directory)
+    validate_events(Queue.in_source_folder(spark, source), lake, tables)
     return validated_events(lake)

@@ -9,7 +9,7 @@ from cartilha.functions.measures import is_valid_rate, points_above
 from cartilha.functions.times import utc_day
 from cartilha.operators.joins import enrich
 from cartilha.operators.rows import latest_per_key, require
-from cartilha.plans.build import merge_events, rebuild
+from cartilha.plans.build import merge_events, rebuild, rebuild_integrated_without_events
 from cartilha.plans.catalog import BRONZE_EVENTS, INTEGRATED, Tables, open_for_writing
 from cartilha.plans.events import (
     EVENT_KEY,
@@ -18,7 +18,6 @@ from cartilha.plans.events import (
     parse_events,
     rate_updates,
 )
-from cartilha.plans.products import store_integrated_without_events
 from cartilha.plans.silver import newest_targets, territories
 from cartilha.sources.lake import Lake
 from cartilha.streaming.landing import land_events
@@ -68,14 +67,14 @@ TARGET_ALERTS = KeyedTable(
 )
 
 
-def track_target_alerts(queue: Queue, tables: Tables, lake: Lake) -> None:
+def track_target_alerts(queue: Queue, lake: Lake, tables: Tables | None = None) -> None:
     """Keep the list of municipalities and years whose winning update is below its target.
 
     Every touched key is assessed anew. An assessment that is not below target withdraws the alert.
     """
 
     def assess(winners: DataFrame, portion: str) -> None:
-        targets = newest_targets(tables.read("silver.metas_municipio"), ["id_municipio"])
+        targets = newest_targets((tables or lake).read("silver.metas_municipio"), ["id_municipio"])
         in_force = targets.select("id_municipio", "ano_meta", "meta_taxa").toDF(*EVENT_KEY, "meta")
         assessments = winners.join(in_force, list(EVENT_KEY), "left").withColumns(
             {"gap_pontos": points_above(_RATE, "meta"), "avaliado_em": F.current_timestamp()}
@@ -122,24 +121,24 @@ def daily_activity(events: DataFrame, municipalities: DataFrame) -> DataFrame:
     return _sum_up_days(enrich(dated, territories(municipalities), "id_municipio", ["sigla_uf"]))
 
 
-def track_daily_activity(queue: Queue, tables: Tables, lake: Lake) -> None:
+def track_daily_activity(queue: Queue, lake: Lake, tables: Tables | None = None) -> None:
     """Add each portion's updates to the stored figures of their own days, however long ago."""
 
     def add(messages: DataFrame, portion: str) -> None:
-        figures = daily_activity(parse_events(messages), tables.read("silver.dim_municipio"))
-        DAILY_ACTIVITY.upsert(lake, figures, portion)
+        municipalities = (tables or lake).read("silver.dim_municipio")
+        DAILY_ACTIVITY.upsert(lake, daily_activity(parse_events(messages), municipalities), portion)
 
     queue.feed(lake, "track_daily_activity", add)
 
 
-def refresh_current_indicator(queue: Queue, tables: Tables, lake: Lake) -> DataFrame:
+def refresh_current_indicator(queue: Queue, lake: Lake, tables: Tables | None = None) -> DataFrame:
     """Drain the queue into bronze, then rebuild just the three tables that events reach.
 
     Returns the stored gold table of current municipal results.
     """
     land_events(queue, lake)
     current = "gold.indicador_por_municipio"
-    rebuild(tables, lake, ["silver.eventos_indicador", INTEGRATED, current], stored=[BRONZE_EVENTS])
+    rebuild(lake, ["silver.eventos_indicador", INTEGRATED, current], tables, stored=[BRONZE_EVENTS])
     return lake.read(current)
 
 
@@ -158,7 +157,7 @@ def stream_merge_events(
     """Drain the queue into the integrated table, creating that first if need be, and return it."""
     tables, lake = open_for_writing(spark, source, lake_root)
     if not lake.exists(INTEGRATED):
-        store_integrated_without_events(tables, lake)
+        rebuild_integrated_without_events(lake, tables)
     merge_arriving_events(Queue.in_source_folder(spark, source), lake)
     return lake.read(INTEGRATED)
 
@@ -168,7 +167,7 @@ def stream_target_alerts(
 ) -> DataFrame:
     """Drain the queue, and return the municipalities and years now reported below target."""
     tables, lake = open_for_writing(spark, source, lake_root)
-    track_target_alerts(Queue.in_source_folder(spark, source), tables, lake)
+    track_target_alerts(Queue.in_source_folder(spark, source), lake, tables)
     return TARGET_ALERTS.read(lake).drop("avaliado_em")
 
 
@@ -177,5 +176,5 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Drain the queue, and return the number and level of updates per day and state."""
     tables, lake = open_for_writing(spark, source, lake_root)
-    track_daily_activity(Queue.in_source_folder(spark, source), tables, lake)
+    track_daily_activity(Queue.in_source_folder(spark, source), lake, tables)
     return DAILY_ACTIVITY.read(lake).drop("soma_taxas", "taxas_validas")

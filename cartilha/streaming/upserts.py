@@ -32,7 +32,7 @@ class KeyedTable:
         folders = lake.folders(self.name)
         if not folders:
             return literal_rows(lake.spark, [], self.schema)
-        stored = lake.read_folders(folders)
+        stored = lake.reader.read(folders)
         return stored if len(folders) == 1 else self.combine(stored)
 
     def upsert(self, lake: Lake, changes: DataFrame, portion: str) -> None:
