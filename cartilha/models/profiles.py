@@ -124,7 +124,7 @@ def density_profiles(
         stack_levels({"nucleo": own, "borda": borders}, "papel").join(components, "neighbour")
     )
     groups = members.groupBy("component").agg(
-        F.min("id_municipio").alias("grupo"), F.count("*").alias("tamanho_grupo")
+        F.min("neighbour").alias("grupo"), F.count("*").alias("tamanho_grupo")
     )
     return points.join(members.join(groups, "component"), "id_municipio", "left").select(
         "id_municipio",

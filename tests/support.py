@@ -2,6 +2,7 @@
 
 import math
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -106,3 +107,15 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_close_in_rank(values: list, quantiles: Mapping[float, float], tolerance: float) -> None:
+    """Each quantile is one of the values, at a position within the tolerance of its share."""
+    ranked, slack = sorted(values), tolerance * len(values) + 1
+    for share, quantile in quantiles.items():
+        if not ranked:
+            assert quantile is None
+            continue
+        first, last = bisect_left(ranked, quantile) + 1, bisect_right(ranked, quantile)
+        assert first <= last
+        assert first - slack <= share * len(ranked) <= last + slack
