@@ -27,7 +27,7 @@ _NETWORK_PAIRS = list(combinations(_NETWORKS, 2))
 
 
 def calibrate(raw: DataFrame) -> DataFrame:
-    """Per cell, the factor that makes weights add up to enrolment by municipality and by network."""
+    """Per cell, the factor that makes weights match enrolment by municipality and by network."""
     towns = materialize(_enrolment_and_weight(raw))
     logs: dict[int, np.ndarray] = {}
     for _ in range(MAX_STEPS):

@@ -1,4 +1,4 @@
-"""Score quantiles and distinct counts: exact where figures are published, sketched for dashboards."""
+"""Score quantiles and distinct counts: exact for publication, sketched for dashboards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

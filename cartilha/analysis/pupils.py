@@ -11,7 +11,7 @@ from cartilha.domain import COUNTRY_KEY, LITERACY_CUTOFF, PRIVATE_NETWORK, SCHOO
 from cartilha.functions.measures import literate_weight, weighted_share
 from cartilha.functions.numbers import percent
 from cartilha.operators.counts import total
-from cartilha.operators.joins import enrich
+from cartilha.operators.joins import enrich, splittable
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import read_tables
 from cartilha.plans.silver import RESULT_KEY, territories
@@ -32,7 +32,8 @@ def weighted_pupils(raw: DataFrame) -> DataFrame:
 
 def with_territory(df: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add one state and one region to each row; both are null for an unknown municipality."""
-    return enrich(df, territories(municipalities), "id_municipio", ["sigla_uf", "nome_regiao"])
+    lookup = splittable(territories(municipalities))
+    return enrich(df, lookup, "id_municipio", ["sigla_uf", "nome_regiao"])
 
 
 def weight_totals(raw: DataFrame, *keys: Column | str) -> DataFrame:
@@ -50,7 +51,7 @@ def weight_totals(raw: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def territory_estimates(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Weighted mean score and literacy rate per year for each state, each region and the country."""
+    """Weighted mean score and literacy rate per year for states, regions and the country."""
     levels = {"uf": F.col("sigla_uf"), "regiao": F.col("nome_regiao"), "brasil": F.lit(COUNTRY_KEY)}
     totals = weight_totals(raw)
     return (
@@ -116,7 +117,7 @@ def rates_by_cutoff(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 
 def participation(raw: DataFrame) -> DataFrame:
-    """Distinct pupils per year and municipality, and the rate if none or all unscored were literate."""
+    """Distinct pupils per year and municipality, and the rate if no or all unscored pupils read."""
     qualifies = {
         "presentes": F.col("presenca") == "1",
         "avaliados": F.isnotnull("proficiencia"),

@@ -3,7 +3,7 @@
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.analysis.pupils import PUPILS_AND_MUNICIPALITIES, weight_totals, with_territory
@@ -101,6 +101,9 @@ def rate_errors(raw: DataFrame, municipalities: DataFrame, resamples: int = RESA
 
     This is the Poisson bootstrap: how often a school enters a resample is drawn from a hash of the
     two. Schools thus need no coordination, and a retried task draws the same numbers.
+
+    Such resamples differ in size, so each one's deviation from the rate counts in proportion to its
+    weight. Otherwise the small resamples that lack one dominant school would inflate the error.
     """
     schools = with_territory(weight_totals(raw, "id_escola"), municipalities).withColumn(
         "seed", F.xxhash64("ano", "id_municipio", F.isnull("id_municipio"), "id_escola")
@@ -108,19 +111,31 @@ def rate_errors(raw: DataFrame, municipalities: DataFrame, resamples: int = RESA
     # Resample 0 is the data as it is.
     is_original = F.col("resample") == 0
     times = F.when(is_original, 1).otherwise(_poisson_draw(F.col("random")))
-    rate = percent(*[F.sum(F.col("times") * F.col(part)) for part in ("literate_weight", "weight")])
+    literate = F.sum(F.col("times") * F.col("literate_weight"))
+    weight = F.sum(F.col("times") * F.col("weight"))
     rates = (
         schools.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("random", F.xxhash64("seed", "resample"))
         .withColumn("times", times)
         .groupBy("ano", "sigla_uf", "resample")
-        .agg(F.count("*").alias("schools"), rate.alias("rate"))
+        .agg(
+            F.count("*").alias("schools"),
+            percent(literate, weight).alias("rate"),
+            weight.alias("size"),
+        )
     )
-    spread = F.stddev_samp(F.when(~is_original, F.col("rate")))
-    return rates.groupBy("ano", "sigla_uf").agg(
-        F.max("schools").alias("escolas"),
-        F.max(F.when(is_original, F.col("rate"))).alias("taxa"),
-        F.when(F.max("schools") >= MIN_SCHOOLS_FOR_ERROR, spread).alias("erro_padrao"),
+    rate, size = (F.max(F.when(is_original, F.col(column))) for column in ("rate", "size"))
+    state = Window.partitionBy("ano", "sigla_uf")
+    deviation = (F.col("rate") - rate.over(state)) * F.col("size") / size.over(state)
+    enough_schools = F.max("schools") >= MIN_SCHOOLS_FOR_ERROR
+    return (
+        rates.withColumn("deviation", F.when(~is_original, deviation))
+        .groupBy("ano", "sigla_uf")
+        .agg(
+            F.max("schools").alias("escolas"),
+            rate.alias("taxa"),
+            F.when(enough_schools, F.stddev_samp("deviation")).alias("erro_padrao"),
+        )
     )
 
 

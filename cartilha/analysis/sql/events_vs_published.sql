@@ -8,8 +8,10 @@ WITH ranges AS (
     GROUP BY ALL
 )
 SELECT *, round(CASE
-    WHEN taxa_alfabetizacao_evento < menor_publicada THEN taxa_alfabetizacao_evento - menor_publicada
-    WHEN taxa_alfabetizacao_evento > maior_publicada THEN taxa_alfabetizacao_evento - maior_publicada
+    WHEN taxa_alfabetizacao_evento < menor_publicada
+    THEN taxa_alfabetizacao_evento - menor_publicada
+    WHEN taxa_alfabetizacao_evento > maior_publicada
+    THEN taxa_alfabetizacao_evento - maior_publicada
     ELSE 0
 END::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS desvio_pontos
 FROM ranges

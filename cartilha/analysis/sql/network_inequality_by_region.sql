@@ -1,5 +1,7 @@
 -- uses: weighted_pupils
-SELECT *, round((pct_privada - pct_publica)::VARCHAR::DECIMAL(38, 20), 6)::DOUBLE AS diferenca_pontos
+SELECT
+    *,
+    round((pct_privada - pct_publica)::VARCHAR::DECIMAL(38, 20), 6)::DOUBLE AS diferenca_pontos
 FROM (
     SELECT
         ano, nome_regiao,

@@ -1,6 +1,7 @@
 -- uses: municipal_panel
 WITH ranked AS (
-    SELECT *, rank() OVER (PARTITION BY ano, serie, rede ORDER BY taxa_alfabetizacao DESC) AS posicao
+    SELECT
+        *, rank() OVER (PARTITION BY ano, serie, rede ORDER BY taxa_alfabetizacao DESC) AS posicao
     FROM municipal_panel
 ), year_before AS (
     SELECT

@@ -100,6 +100,11 @@ def _volumes(spark: SparkSession, args: Namespace) -> DataFrame:
     return count_tables(Lake(spark, args.lake))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of an appended table, while its writers are drained and stopped."""
+    Lake(spark, args.lake).compact(args.name)
+
+
 def _expired(spark: SparkSession, args: Namespace) -> None:
     """Print the superseded table folders, for a retention job to delete."""
     for folder in Lake(spark, args.lake).expired_folders():
@@ -138,6 +143,7 @@ _COMMANDS = {
     _replay: ["--lake"],
     _dashboard: ["--lake"],
     _volumes: ["--lake"],
+    _compact: ["name", "--lake"],
     _expired: ["--lake"],
     _report: ["report", "--data"],
     _sql: ["query", "--lake"],
@@ -159,6 +165,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAM_JOBS},
     "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of: %(choices)s"},
     "table": {"help": "a source table, such as alunos"},
+    "name": {"help": "a stored table, such as governanca.log_execucoes"},
     "query": {"help": "the SQL text"},
 }
 

@@ -85,7 +85,7 @@ def replay_events(lake: Lake) -> DataFrame:
 def replay_event_archive(
     spark: SparkSession, source: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Archive a source folder's messages by day, and build the event table from the archive alone."""
+    """Archive a source folder's messages by day, and build the event table from those files."""
     lake = Lake(spark, lake_root)
     lake.archive.write_events(SourceViews(spark, source).read(BRONZE_EVENTS), "backfill")
     return replay_events(lake)

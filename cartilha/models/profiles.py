@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.models.features import RATE, Scaling, municipality_features, numeric_features
 from cartilha.operators.components import connected_components
+from cartilha.operators.joins import splittable
 from cartilha.operators.neighbours import nearest_neighbours
 from cartilha.operators.reshape import literal_rows, stack_levels
 from cartilha.operators.rows import at_max, require
@@ -68,8 +69,8 @@ def _fill_groups(assigned: DataFrame, k: int, dimensions: int) -> DataFrame:
     K-means can end with an empty group. The point furthest from its mean then founds a new one.
     """
     point = F.col("point")
-    mean_point = F.array(*[F.avg(point[axis]) for axis in range(dimensions)])
-    means = assigned.groupBy("prediction").agg(F.avg(RATE).alias("rate"), mean_point.alias("centre"))
+    centre = F.array(*[F.avg(point[axis]) for axis in range(dimensions)]).alias("centre")
+    means = assigned.groupBy("prediction").agg(F.avg(RATE).alias("rate"), centre)
     ordered = sorted(means.collect(), key=lambda group: (group.rate, group.centre))
     centres = literal_rows(
         assigned.sparkSession,
@@ -126,7 +127,8 @@ def density_profiles(
     groups = members.groupBy("component").agg(
         F.min("neighbour").alias("grupo"), F.count("*").alias("tamanho_grupo")
     )
-    return points.join(members.join(groups, "component"), "id_municipio", "left").select(
+    grouped = members.join(splittable(groups), "component")
+    return points.join(grouped, "id_municipio", "left").select(
         "id_municipio",
         *PROFILE,
         "nome_regiao",

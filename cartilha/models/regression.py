@@ -1,5 +1,7 @@
 """What explains next year's rate, and what that rate is likely to be."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -39,7 +41,8 @@ def _least_squares(training: DataFrame) -> list[float] | None:
     """Intercept and slopes from one pass of covariances, or None if they are not unique."""
     columns = [*EXPLAINING, NEXT_RATE]
     covariances = F.array(*[F.covar_pop(a, b) for a in EXPLAINING for b in columns])
-    rows, means, flat = training.agg(F.count("*"), F.array(*map(F.avg, columns)), covariances).first()
+    averages = F.array(*map(F.avg, columns))
+    rows, means, flat = training.agg(F.count("*"), averages, covariances).first()
     if rows <= len(EXPLAINING):
         return None
     matrix = np.reshape(flat, (len(EXPLAINING), len(columns)))
@@ -69,8 +72,11 @@ def explain_next_rate(features: DataFrame) -> DataFrame:
         F.sqrt(squared_error).alias("rmse"),
         (1 - F.try_divide(squared_error, F.var_pop(NEXT_RATE))).alias("r2"),
     )
-    by_term = fit.withColumns(coefficients).unpivot(fit.columns, list(terms), "termo", "coeficiente")
-    return by_term.select("termo", "coeficiente", *fit.columns)
+    return (
+        fit.withColumns(coefficients)
+        .unpivot(fit.columns, list(terms), "termo", "coeficiente")
+        .select("termo", "coeficiente", *fit.columns)
+    )
 
 
 def with_predictors(features: DataFrame) -> DataFrame:
@@ -84,7 +90,8 @@ def with_predictors(features: DataFrame) -> DataFrame:
 
 def predictor_vector(scaling: Scaling) -> Column:
     """The model input, on the scale of the training rows; a missing value takes their mean."""
-    numbers = [clamp(scaling.standard(name), -_OUTLIER_LIMIT, _OUTLIER_LIMIT) for name in PREDICTORS]
+    scaled = map(scaling.standard, PREDICTORS)
+    numbers = [clamp(number, -_OUTLIER_LIMIT, _OUTLIER_LIMIT) for number in scaled]
     return array_to_vector(F.array(*numbers, *scaling.region_flags()))
 
 
@@ -112,7 +119,7 @@ def forecast_rates(features: DataFrame) -> DataFrame:
     rows = materialize(with_predictors(features))
     newest = rows.agg(F.max("ano")).first()[0] or 0
     years = (newest, newest - 1)
-    forecasts = stack(concurrently(rows.sparkSession, lambda year: forecast_year(rows, year), years))
+    forecasts = stack(concurrently(rows.sparkSession, partial(forecast_year, rows), years))
     purpose = F.when(F.col("ano") == newest, "futuro").otherwise("teste").alias("conjunto")
     return forecasts.select(*FEATURE_KEY, purpose, RATE, NEXT_RATE, "taxa_prevista")
 

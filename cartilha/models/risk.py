@@ -108,7 +108,7 @@ def _normal_cdf(z: Column) -> Column:
 
 
 def final_target_risk(rates: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per municipality with a possible 2030 target: expected rate, its spread, and the odds of a miss."""
+    """Per municipality with a valid 2030 target: expected rate, its spread, and odds of a miss."""
     rates = materialize(rates.where(F.col("ano") < FINAL_TARGET_YEAR))
     learned = Dynamics.estimate(rates)
     dynamics = learned or Dynamics(0.0, 0.0, 0.0, 0.0)

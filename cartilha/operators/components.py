@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.joins import splittable
 from cartilha.session import materialize
 
 
@@ -37,7 +38,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("first")["leader"].alias("leader"))
     )
-    return materialize(_follow(nearby, nearby))
+    return materialize(_follow(nearby, splittable(nearby)))
 
 
 def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:

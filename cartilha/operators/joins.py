@@ -1,18 +1,21 @@
 """Joins to dictionaries, dimensions and targets.
 
 All are equi-joins. A side is broadcast only when its size has been checked, by Spark against its
-broadcast threshold or by ``broadcast_if_small``. Beyond that, Spark shuffles both sides and splits
-skewed partitions.
+broadcast threshold or here against a bound. Beyond that, Spark shuffles both sides and adaptive
+execution splits the partitions of dominant keys.
 """
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.text import as_text
+from cartilha.sources import files
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_DICTIONARY_BYTES = 4 * 2**20
 
 
 def broadcast_if_small(df: DataFrame, at_most_rows: int) -> DataFrame:
@@ -23,11 +26,29 @@ def broadcast_if_small(df: DataFrame, at_most_rows: int) -> DataFrame:
     return F.broadcast(df) if at_most_rows <= MAX_BROADCAST_ROWS else df
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a table that was grouped by its key for a join with rows that are skewed on that key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from the join's own
+    shuffle. Spark would instead reuse the grouping's partitioning, so that is given up here.
+    """
+    return lookup.hint("rebalance")
+
+
+def _is_small_on_disk(dictionary: DataFrame) -> bool:
+    paths = map(unquote, dictionary.inputFiles())
+    sizes = [files.size_in_bytes(dictionary.sparkSession, path) for path in paths]
+    return bool(sizes) and sum(sizes) <= MAX_DICTIONARY_BYTES
+
+
 def decode(df: DataFrame, dictionary: DataFrame, scope: str, columns: Sequence[str]) -> DataFrame:
     """Replace codes by their labels in one scope of the dictionary.
 
     A code without a label stays as it is. A code with several entries gives one row per entry.
     """
+    # Nearly all rows share one code, so a shuffle is avoided whatever the session's threshold.
+    if _is_small_on_disk(dictionary):
+        dictionary = F.broadcast(dictionary)
     entries = dictionary.where(F.col("id_tabela") == scope).select(
         "nome_coluna", as_text("chave").alias("_code"), F.col("valor").alias("_label")
     )

@@ -6,12 +6,14 @@ A job reads its inputs from the lake that it writes to, unless it is given other
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.operators.counts import table_summary
+from cartilha.operators.joins import MAX_BROADCAST_ROWS, splittable
 from cartilha.operators.reshape import stack_levels
 from cartilha.plans import gold, silver
 from cartilha.plans.catalog import DEFINITIONS, GOLD, INTEGRATED, SILVER, Tables, open_for_writing
-from cartilha.session import concurrently, log_report
+from cartilha.session import concurrently, log_report, materialize
 from cartilha.sources.lake import Lake
 
 
@@ -74,10 +76,18 @@ def rebuild_integrated_without_events(lake: Lake, tables: Tables) -> None:
 def merge_events(lake: Lake, events: DataFrame, only_newer: bool = False) -> None:
     """Update the event columns of the stored integrated table from the latest events.
 
-    Readers keep seeing the earlier table until the merged one is complete.
+    Readers keep seeing the earlier table until the merged one is complete. Few events are
+    broadcast, so that the table is rewritten file by file and needs no shuffle to stay clustered.
     """
-    merged = silver.apply_events(lake.read(INTEGRATED), events, only_newer)
-    lake.replace(INTEGRATED, merged, SILVER[INTEGRATED].cluster_by)
+    integrated, order = lake.read(INTEGRATED), SILVER[INTEGRATED].cluster_by
+    events = materialize(events)
+    count = events.count()
+    if count > MAX_BROADCAST_ROWS:
+        merged = silver.apply_events(integrated, splittable(events), only_newer)
+        lake.replace(INTEGRATED, merged, cluster_by=order)
+    elif count:
+        merged = silver.apply_events(integrated, F.broadcast(events), only_newer)
+        lake.replace(INTEGRATED, merged.sortWithinPartitions(*order))
 
 
 def build_silver(spark: SparkSession, location: str, lake_root: str | None = None) -> DataFrame:

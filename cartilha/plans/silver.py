@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import as_double, as_long
 from cartilha.functions.text import as_text, state_code, strip
-from cartilha.operators.joins import attach_targets, decode, enrich, merge_update
+from cartilha.operators.joins import attach_targets, decode, enrich, merge_update, splittable
 from cartilha.operators.reshape import conform, unpivot_years
 from cartilha.operators.rows import latest_per_key, require
 from cartilha.plans.events import EVENT_KEY
@@ -184,4 +184,4 @@ def integrate_with_events(
     results: DataFrame, municipalities: DataFrame, targets: DataFrame, events: DataFrame
 ) -> DataFrame:
     """The finished integrated table, so that a rebuild writes it only once."""
-    return apply_events(integrate(results, municipalities, targets), events)
+    return apply_events(integrate(results, municipalities, targets), splittable(events))

@@ -9,7 +9,9 @@ SELECT
     id_mensagem,
     (body ->> 'tipo_evento') AS tipo_evento,
     (body ->> 'id_municipio') AS id_municipio,
-    CASE WHEN regexp_full_match(year_text, '[+-]?\d+') THEN try_cast(year_text AS BIGINT) END AS ano,
+    CASE
+        WHEN regexp_full_match(year_text, '[+-]?\d+') THEN try_cast(year_text AS BIGINT)
+    END AS ano,
     CASE
         WHEN regexp_full_match(rate_text, '[-+.\deE]+') AND isfinite(try_cast(rate_text AS DOUBLE))
         THEN try_cast(rate_text AS DOUBLE)

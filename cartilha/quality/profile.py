@@ -7,55 +7,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.text import strip
-from cartilha.operators.counts import total
-from cartilha.operators.reshape import literal_rows, stack, stack_levels
+from cartilha.operators.reshape import literal_rows, stack
 from cartilha.plans.catalog import open_tables
 from cartilha.sources import schemas
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of exact counts per column of each table, empty tables included."""
-    by_type: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    """One row of exact counts per column of each table, empty tables included.
+
+    Columns of one type are profiled together, so values are compared without a cast. A column goes
+    by a number meanwhile, which is much cheaper to group by than its name.
+    """
+    columns: list[tuple[str, str, bool]] = []
+    cells_by_type = defaultdict(list)
     for name, df in tables.items():
-        for column, data_type in df.dtypes:
-            by_type[data_type][name].append(column)
-    return stack(
-        _profile_type(tables, data_type, columns) for data_type, columns in by_type.items()
-    )
+        for data_type in dict.fromkeys(kind for _, kind in df.dtypes):
+            alike = [column for column, kind in df.dtypes if kind == data_type]
+            cells = df.select(F.posexplode(F.array(*alike)).alias("slot", "value"))
+            cells_by_type[data_type].append(cells.withColumn("slot", F.col("slot") + len(columns)))
+            columns += [(name, column, data_type == "string") for column in alike]
 
+    counts = stack(_count_cells(stack(cells), kind) for kind, cells in cells_by_type.items())
+    names = literal_rows(
+        counts.sparkSession,
+        [(slot, *column) for slot, column in enumerate(columns)],
+        "slot int, tabela string, coluna string, is_text boolean",
+    )
+    is_text = F.col("is_text")
+    text_only = {name: F.when(is_text, F.col(name)) for name in ("em_branco", "com_margem")}
+    profile = names.join(counts, "slot", "left").fillna(0)
+    return profile.withColumns(text_only).drop("slot", "is_text")
 
-def _profile_type(
-    tables: Mapping[str, DataFrame], data_type: str, columns: Mapping[str, list[str]]
-) -> DataFrame:
-    """Profile all columns of one type together, so that values are compared without a cast.
 
-    Equal values are counted before the shuffle, and text is inspected once per distinct value.
-    """
-    cells = stack_levels(
-        {name: tables[name].unpivot([], own, "coluna", "value") for name, own in columns.items()},
-        "tabela",
-    )
-    frequencies = cells.groupBy("tabela", "coluna", "value").count()
-    every_column = literal_rows(
-        cells.sparkSession,
-        [(name, column, 0) for name, own in columns.items() for column in own],
-        "tabela string, coluna string, count bigint",
-    )
+def _count_cells(cells: DataFrame, data_type: str) -> DataFrame:
+    """Equal values are counted before the shuffle, so each distinct text is inspected once."""
     count = F.col("count")
-    blank = padded = F.lit(None).cast("bigint")
-    if data_type == "string":
-        stripped = strip("value")
-        blank = total(F.when(stripped == "", count))
-        padded = total(F.when((stripped != "") & (stripped != F.col("value")), count))
+    text = F.col("value") if data_type == "string" else F.lit(None).cast("string")
+    stripped = strip(text)
     return (
-        stack([frequencies, every_column])
-        .groupBy("tabela", "coluna")
+        cells.groupBy("slot", "value")
+        .count()
+        .groupBy("slot")
         .agg(
-            total(count).alias("linhas"),
-            total(F.when(F.isnull("value"), count)).alias("nulos"),
+            F.sum(count).alias("linhas"),
+            F.sum(F.when(F.isnull("value"), count)).alias("nulos"),
             F.count("value").alias("distintos"),
-            blank.alias("em_branco"),
-            padded.alias("com_margem"),
+            F.sum(F.when(stripped == "", count)).alias("em_branco"),
+            F.sum(F.when((stripped != "") & (stripped != text), count)).alias("com_margem"),
         )
     )
 

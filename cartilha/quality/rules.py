@@ -115,7 +115,7 @@ def log_verdicts(lake: Lake, run_time: datetime, tables: Tables | None = None) -
     """Check the lake's silver layer, or that of ``tables``, and append the verdicts to its log."""
     verdicts = checks.evaluate(tables or lake, RULES)
     stamp = F.lit(in_utc(run_time)).alias("data_execucao")
-    stamped = materialize(verdicts.select("numero", stamp, *verdicts.columns[1:]).repartition(1))
+    stamped = materialize(verdicts.select("numero", stamp, *verdicts.columns[1:]).hint("rebalance"))
     lake.append(QUALITY_LOG, stamped.drop("numero"))
     log_report("Latest quality verdicts", latest_verdicts(lake.read(QUALITY_LOG), run_time))
     return stamped

@@ -1,7 +1,8 @@
 -- uses: parse_event_messages
 WITH known AS (SELECT id_municipio FROM diretorio_municipio WHERE id_municipio IS NOT NULL),
 codes AS (
-    SELECT tabela, id_municipio, count(*) AS linhas, min(ano) AS primeiro_ano, max(ano) AS ultimo_ano
+    SELECT
+        tabela, id_municipio, count(*) AS linhas, min(ano) AS primeiro_ano, max(ano) AS ultimo_ano
     FROM (
         SELECT 'alunos' AS tabela, id_municipio, ano FROM alunos
         UNION ALL SELECT 'indicador_municipio', id_municipio, ano FROM indicador_municipio

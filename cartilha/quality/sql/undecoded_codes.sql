@@ -16,7 +16,8 @@ WITH uses (tabela, scope, coluna, codigo) AS (
 )
 SELECT
     tabela, coluna, codigo,
-    CASE entradas WHEN 0 THEN 'sem_entrada' WHEN 1 THEN 'sem_rotulo' ELSE 'repetido' END AS problema,
+    CASE entradas WHEN 0 THEN 'sem_entrada' WHEN 1 THEN 'sem_rotulo' ELSE 'repetido' END
+        AS problema,
     entradas, linhas
 FROM matched
 WHERE entradas <> 1 OR labels = 0

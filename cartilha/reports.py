@@ -1,4 +1,4 @@
-"""Every report by name. A report takes a session and a lake or source folder, and stores nothing."""
+"""Every report by name. Each takes a session and a lake or source folder, and stores nothing."""
 
 from collections.abc import Callable
 

@@ -22,7 +22,7 @@ from cartilha.session import scratch_folder
 from cartilha.sources import files, schemas
 from cartilha.sources.archive import Archive
 
-_FULL, _ADDED, _SNAPSHOT = "full", "added", "snapshot"
+_FULL, _SNAPSHOT, _ADDED, _DEFERRED = "full", "snapshot", "added", "deferred"
 _UNLABELLED = "batch"
 
 
@@ -84,12 +84,7 @@ class Lake:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up the table now, oldest first."""
-        return [
-            self.archive.snapshot_path(name.partition(".")[2], date.fromisoformat(write.label))
-            if write.kind == _SNAPSHOT
-            else write.folder
-            for write in self._current(name)
-        ]
+        return self.folders_and_deferred(name)[0]
 
     def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the result.
@@ -116,6 +111,21 @@ class Lake:
         if label == _UNLABELLED or not self.has_label(name, label):
             self._write(name, df, _ADDED, label)
 
+    def defer(self, name: str, changes: DataFrame, label: str) -> None:
+        """Store changes that stay outside the table until a later replacement takes them in."""
+        self._write(name, changes, _DEFERRED, label)
+
+    def folders_and_deferred(self, name: str) -> tuple[list[str], list[str]]:
+        """The table's own folders and those of the changes deferred since, as of one moment."""
+        writes = self._current(name)
+        own = [self._data_folder(name, write) for write in writes if write.kind != _DEFERRED]
+        return own, [write.folder for write in writes if write.kind == _DEFERRED]
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small appends as a few large files."""
+        if len(self.folders(name)) > 1:
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def has_label(self, name: str, label: str) -> bool:
         """Whether a write under this label was ever completed."""
         return any(write.label == label for write in self._writes(name))
@@ -152,9 +162,14 @@ class Lake:
 
     def _current(self, name: str) -> list[_Write]:
         writes = self._writes(name)
-        full = [index for index, write in enumerate(writes) if write.kind != _ADDED]
+        full = [index for index, write in enumerate(writes) if write.kind in (_FULL, _SNAPSHOT)]
         return writes[max(full, default=0) :]
 
+    def _data_folder(self, name: str, write: _Write) -> str:
+        if write.kind != _SNAPSHOT:
+            return write.folder
+        return self.archive.snapshot_path(name.partition(".")[2], date.fromisoformat(write.label))
+
     def _new_folder(self, name: str, kind: str, label: str) -> str:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"The label {label!r} may hold only letters, digits and dashes.")

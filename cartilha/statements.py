@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs compute, for checking them with a second engine.
 
-Each statement lies in a ``sql`` folder beside its job, in DuckDB's dialect, and reads the raw tables
-by name. A first line ``-- uses: a, b`` lets it read other statements as tables too.
+Each statement lies in a ``sql`` folder beside its job, in DuckDB's dialect, and reads the raw
+tables by name. A first line ``-- uses: a, b`` lets it read other statements as tables too.
 """
 
 import re

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.measures import is_valid_rate
 from cartilha.functions.times import parse_instant
+from cartilha.operators.joins import splittable
 from cartilha.operators.reshape import conform, stack
 from cartilha.plans.catalog import BRONZE_EVENTS, Tables, open_for_writing
 from cartilha.plans.events import parse_events
@@ -96,7 +97,7 @@ def judge_messages(messages: DataFrame, directory: DataFrame) -> DataFrame:
         .when(F.isnull("known"), "chave_relacionamento")
         .when(~is_valid_rate("taxa_alfabetizacao"), "consistencia")
     )
-    judged = events.join(known, "id_municipio", "left").withColumn("motivo", reason)
+    judged = events.join(splittable(known), "id_municipio", "left").withColumn("motivo", reason)
     body = F.when(F.isnotnull("motivo"), F.col("dados")).alias("dados")
     return judged.select("id_mensagem", *_CHECKED_FIELDS, "motivo", body)
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.operators.reshape import literal_rows
 from cartilha.sources import files
@@ -11,7 +11,7 @@ from cartilha.sources.lake import Lake
 
 REWRITE_BYTES_SETTING = "spark.cartilha.rewriteBytes"
 DEFAULT_REWRITE_BYTES = 64 * 2**20
-MAX_PENDING_PORTIONS = 100
+MAX_DEFERRED_PORTIONS = 100
 
 
 @dataclass(frozen=True)
@@ -28,26 +28,30 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self, lake: Lake) -> DataFrame:
-        """The current row of every key."""
-        folders = lake.folders(self.name)
-        if not folders:
-            return literal_rows(lake.spark, [], self.schema)
-        stored = lake.reader.read(folders)
-        return stored if len(folders) == 1 else self.combine(stored)
+        """The current row of every key. ``Lake.read`` gives them as of the last rewrite."""
+        folders, deferred = lake.folders_and_deferred(self.name)
+        stored = self._rows(lake, folders + deferred)
+        return self.combine(stored) if deferred else stored
 
     def upsert(self, lake: Lake, changes: DataFrame, portion: str) -> None:
         """Apply one portion's rows, unless that portion has been applied already."""
+        folders, deferred = lake.folders_and_deferred(self.name)
         if lake.has_label(self.name, portion):
             # Spark saves a stream's state as a side effect of computing the portion.
             changes.write.format("noop").mode("append").save()
-        elif self._due_for_rewrite(lake):
-            rows = changes.unionByName(lake.read(self.name, self.schema))
+        elif _due_for_rewrite(lake.spark, folders, deferred):
+            rows = changes.unionByName(self._rows(lake, folders + deferred))
             lake.replace(self.name, self.combine(rows), label=portion)
         else:
-            lake.append(self.name, changes, portion)
+            lake.defer(self.name, changes, portion)
 
-    def _due_for_rewrite(self, lake: Lake) -> bool:
-        sizes = [files.size_in_bytes(lake.spark, folder) for folder in lake.folders(self.name)]
-        base, *pending = sizes or [0]
-        small = int(lake.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
-        return base <= max(small, sum(pending)) or len(pending) >= MAX_PENDING_PORTIONS
+    def _rows(self, lake: Lake, folders: list[str]) -> DataFrame:
+        return lake.reader.read(folders) if folders else literal_rows(lake.spark, [], self.schema)
+
+
+def _due_for_rewrite(spark: SparkSession, folders: list[str], deferred: list[str]) -> bool:
+    table_bytes, deferred_bytes = (
+        sum(files.size_in_bytes(spark, path) for path in paths) for paths in (folders, deferred)
+    )
+    small = int(spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
+    return table_bytes <= max(small, deferred_bytes) or len(deferred) >= MAX_DEFERRED_PORTIONS

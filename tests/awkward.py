@@ -48,7 +48,7 @@ EVENT_TIMES = [
     "",
     None,
 ]
-BROKEN_BODIES = ['{"id_municipio": "100", "ano": 20', "", "olá\n\"mundo\"", "17", "null", "{}", None]
+BROKEN_BODIES = ['{"id_municipio": "100", "ano": 20', "", 'olá\n"mundo"', "17", "null", "{}", None]
 JUNE = datetime(2026, 6, 1, tzinfo=UTC)
 
 

@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartilha.analysis import distributions, schools, trends
 from cartilha.analysis.calibration import calibrate, calibrate_pupil_weights
@@ -35,11 +34,16 @@ def pupil(town: str, network: str, score: float | None, weight: float | None) ->
     return identity | {"proficiencia": score, "peso_aluno": weight}
 
 
+def no_municipalities(spark):
+    return table(spark, "id_municipio string, sigla_uf string, nome_regiao string")
+
+
 def test_gini_equals_the_mean_difference_of_all_pairs(spark):
     groups = {"mixed": [10.0, 10.0, 35.5, 80.0, 99.0], "equal": [0.1] * 3, "zero": [0.0] * 2}
     rows = [(2024, name, "2", "3", rate) for name, rates in groups.items() for rate in rates]
     schema = "ano int, nome_regiao string, serie string, rede string, taxa_alfabetizacao double"
-    found = dict(rows_of(trends.rate_inequality(table(spark, schema, *rows)), "nome_regiao", "gini"))
+    inequality = trends.rate_inequality(table(spark, schema, *rows))
+    found = dict(rows_of(inequality, "nome_regiao", "gini"))
     rates = groups["mixed"]
     gini = sum(abs(a - b) for a, b in product(rates, rates)) / (2 * len(rates) * sum(rates))
     assert found == {"mixed": pytest.approx(gini), "equal": 0.0, "zero": 0.0}
@@ -83,6 +87,14 @@ def test_coverage_estimates_are_close(spark, folder):
     }
 
 
+def test_coverage_counts_empty_codes_but_not_missing_ones(spark):
+    pupils = raw(spark, "alunos", {"ano": 2024, "id_aluno": ""})
+    assert_rows(
+        distributions.coverage(pupils, no_municipalities(spark)),
+        [(level, 2024, None, 1, 1, 0, 0) for level in ("uf", "brasil")],
+    )
+
+
 def test_repeated_and_reordered_rows_change_no_coverage_estimate(spark):
     pupils, municipalities = read_tables(spark, data_folder("sf0.1"), *PUPILS_AND_MUNICIPALITIES)
     once, twice = (
@@ -110,6 +122,21 @@ def test_resamples_do_not_depend_on_partitioning(spark):
     )
 
 
+def test_one_dominant_school_does_not_inflate_the_error(spark):
+    weights = {"huge": (5400.0, 600.0)} | {str(n): (n % 5 + 1.0, 7.0) for n in range(60)}
+    records = [
+        pupil("1", "3", score, weight) | {"id_escola": school}
+        for school, both in weights.items()
+        for score, weight in zip((800.0, 700.0), both, strict=True)
+    ]
+    (row,) = rows_of(schools.rate_errors(raw(spark, "alunos", *records), no_municipalities(spark)))
+    whole = sum(map(sum, weights.values()))
+    share = sum(literate for literate, _ in weights.values()) / whole
+    residuals = [both[0] - sum(both) * share for both in weights.values()]
+    closed_form = 100 * math.hypot(*residuals) / whole
+    assert row[2:] == (61, pytest.approx(100 * share), pytest.approx(closed_form, rel=0.15))
+
+
 def assert_raked(cells: list[tuple]) -> None:
     """Both margins are met, and two networks' factors have one ratio in every municipality."""
     enrolled, calibrated, factors, ratios = Counter(), Counter(), {}, {}

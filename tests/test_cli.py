@@ -15,7 +15,8 @@ def queue(awkward_folder):
 def built(spark, awkward_folder, queue, tmp_path_factory):
     lake = str(tmp_path_factory.mktemp("lake"))
     assert main(["stream", "land", "--queue", queue, "--lake", lake], spark) == 0
-    assert main(["run", "--source", awkward_folder, "--lake", lake, "--now", "2026-07-01"], spark) == 0
+    run = ["run", "--source", awkward_folder, "--lake", lake, "--now", "2026-07-01"]
+    assert main(run, spark) == 0
     return lake
 
 
@@ -23,7 +24,9 @@ def built(spark, awkward_folder, queue, tmp_path_factory):
     "report",
     ["largest_target_gaps", "national_trend", "check_references", "orphan_municipality_codes"],
 )
-def test_reports_on_a_lake_equal_those_on_its_sources(spark, built, awkward_folder, tmp_path, report):
+def test_reports_on_a_lake_equal_those_on_its_sources(
+    spark, built, awkward_folder, tmp_path, report
+):
     output = str(tmp_path / "out")
     assert main(["report", report, "--data", built, "--output", output], spark) == 0
     assert_matches_sql(spark.read.parquet(output), awkward_folder, STATEMENTS[report])

@@ -16,7 +16,10 @@ PROFILE_SCHEMA = (
     f"id_municipio string, ano bigint, nome_regiao string, {RATE} double, gap double, "
     "proficiencia_media double"
 )
-TRAINING_SCHEMA = f"{RATE} double, proficiencia_media double, participacao double, {NEXT_RATE} double"
+TRAINING_SCHEMA = (
+    f"{RATE} double, proficiencia_media double, participacao double, {NEXT_RATE} double"
+)
+RATES_SCHEMA = f"id_municipio string, ano bigint, {RATE} double, {NEXT_RATE} double"
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +102,8 @@ def test_miss_risk_ranks_and_is_calibrated_on_held_out_municipalities(features):
     tested = scored[scored.conjunto == "teste"]
     missed = tested.perdeu_meta.astype(bool)
     assert tested.id_municipio.str.endswith(("0", "5")).all()
-    assert (tested.risco[missed].to_numpy()[:, None] > tested.risco[~missed].to_numpy()).mean() > 0.68
+    ranked_right = tested.risco[missed].to_numpy()[:, None] > tested.risco[~missed].to_numpy()
+    assert ranked_right.mean() > 0.68
     assert abs(tested.risco.mean() - missed.mean()) < 0.05
 
 
@@ -117,7 +121,7 @@ def test_final_target_risk_is_calibrated_on_simulated_futures(spark):
         for town, path in enumerate(observed)
         for n in range(5)
     ]
-    rates = table(spark, f"id_municipio string, ano bigint, {RATE} double, {NEXT_RATE} double", *history)
+    rates = table(spark, RATES_SCHEMA, *history)
     targets = table(
         spark,
         "id_municipio string, rede string, ano_base bigint, ano_meta bigint, meta_taxa double",
@@ -191,7 +195,9 @@ def test_density_groups_equal_a_search_over_all_pairs(features):
     found = found.sort_values("id_municipio", ignore_index=True)
     regions, places = found.nome_regiao.fillna("none").to_numpy(), standardised(found)
     distances = np.where(regions[:, None] == regions, distances_between(places, places), np.inf)
-    close = [[n for n in np.argsort(row)[1 : neighbours + 1] if row[n] <= radius] for row in distances]
+    close = [
+        [n for n in np.argsort(row)[1 : neighbours + 1] if row[n] <= radius] for row in distances
+    ]
     groups = {point: point for point, near in enumerate(close) if len(near) == neighbours}
     links = [(core, other) for core in groups for other in close[core] if other in groups]
     while any(groups[a] != groups[b] for a, b in links):

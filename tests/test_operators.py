@@ -38,7 +38,8 @@ def test_unpivot_skips_null_cells(spark):
 
 
 def test_a_miss_too_small_to_show_is_still_a_miss(spark):
-    pairs = table(spark, "a double, t double", (59.999, 60.0), (60.0, 60.0), (0.0, 0.125), (None, 1.0))
+    rows = [(59.999, 60.0), (60.0, 60.0), (0.0, 0.125), (None, 1.0)]
+    pairs = table(spark, "a double, t double", *rows)
     assert rows_of(with_gap(pairs, "a", "t"), "gap_pontos", "atingiu_meta") == [
         (0.0, False),
         (0.0, True),
@@ -121,8 +122,9 @@ def test_changed_keys_compare_bags_of_rows(spark):
     same = [("same", 1, None), ("same", 1, None), ("same", 2, 2)]
     before = [("gone", 1, 1), ("copies", 1, 1), ("copies", 1, 1), ("copies", 2, 2), (None, 1, None)]
     after = [("new", 1, 1), ("copies", 1, 1), ("copies", 2, 2), ("copies", 2, 2), (None, None, 1)]
+    older, newer = table(spark, schema, *same, *before), table(spark, schema, *after, *same)
     assert_rows(
-        changed_keys(table(spark, schema, *same, *before), table(spark, schema, *after, *same), ["k"]),
+        changed_keys(older, newer, ["k"]),
         [
             ("gone", "removido", 1, 0),
             ("new", "incluido", 0, 1),

@@ -60,7 +60,8 @@ def test_one_huge_group_is_spread_over_many_tasks(spark, order):
     changes = {SLICE_ROWS_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, changes):
         ranked = OrderedGroups(df, ["k"], "t").scan(df, position=ordered.rank())
-        per_task = rows_of(ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("position")))
+        tasks = ranked.groupBy(F.spark_partition_id())
+        per_task = rows_of(tasks.agg(F.count("*"), F.max("position")))
     assert max(rows for _, rows, _ in per_task) < 40_000 / 3
 
 

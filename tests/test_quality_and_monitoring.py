@@ -46,7 +46,8 @@ def test_a_row_with_two_gaps_counts_once(spark):
 
 def test_bounds_and_null_are_within_range(spark):
     rates = [(rate,) for rate in (-0.01, 0.0, 100.0, 100.01, None)]
-    assert verdict(7, {INTEGRATED: table(spark, "taxa_alfabetizacao double", *rates)}) == ("FALHA", 2)
+    rows = table(spark, "taxa_alfabetizacao double", *rates)
+    assert verdict(7, {INTEGRATED: rows}) == ("FALHA", 2)
 
 
 @pytest.mark.parametrize(
@@ -59,7 +60,8 @@ def test_the_number_of_municipalities_is_reported_even_when_it_passes(spark, cou
 
 def test_a_state_exactly_twenty_points_off_still_reconciles(spark):
     measures = "ano int, serie string, rede string, taxa_alfabetizacao double"
-    results = [(town, 2024, "2", "3", rate) for town, rate in (("1", 40.0), ("1", 60.0), ("?", 0.0))]
+    towns = [("1", 40.0), ("1", 60.0), ("unknown", 0.0)]
+    results = [(town, 2024, "2", "3", rate) for town, rate in towns]
     states = [("AA", 2024, "2", "3", rate) for rate in (30.0, 70.0, 70.25, 29.75)]
     tables = {
         "silver.indicador_municipio": table(spark, f"id_municipio string, {measures}", *results),
@@ -120,7 +122,8 @@ def test_volumes_survive_missing_and_damaged_tables(spark, lake):
     for path in Path(lake.root).glob("tables/gold/damaged/*/*.parquet"):
         # The damage is made up for the test.
         path.write_bytes(b"not Parquet at all")
-    assert rows_of(count_tables(lake, ["gold.full", "gold.empty", "gold.damaged", "gold.none"])) == [
+    volumes = count_tables(lake, ["gold.full", "gold.empty", "gold.damaged", "gold.none"])
+    assert rows_of(volumes) == [
         ("gold.full", True, 3),
         ("gold.empty", True, 0),
         ("gold.damaged", False, None),

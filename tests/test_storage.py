@@ -52,6 +52,22 @@ def test_overlapping_appends_all_count(spark, lake):
     assert ids(lake.read("bronze.t")) == list(range(6))
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, lake):
+    for start in range(3):
+        lake.append("bronze.t", spark.range(start, 3), f"portion-{start}")
+    lake.compact("bronze.t")
+    lake.append("bronze.t", spark.range(2, 3), "portion-2")
+    assert ids(lake.read("bronze.t")) == [0, 1, 1, 2, 2, 2]
+    assert len(lake.read("bronze.t").inputFiles()) == 1
+
+
+def test_deferred_changes_stay_out_of_the_table(spark, lake):
+    lake.replace("gold.t", spark.range(1))
+    lake.defer("gold.t", spark.range(5), "portion")
+    assert ids(lake.read("gold.t")) == [0]
+    assert ids(lake.reader.read(lake.folders_and_deferred("gold.t")[1])) == [0, 1, 2, 3, 4]
+
+
 def test_missing_tables_fail_except_those_that_start_empty(lake):
     with pytest.raises(MissingTableError):
         lake.read("silver.alunos")
@@ -91,7 +107,8 @@ def test_a_snapshot_replaces_its_own_day_only_even_with_no_rows(spark, lake):
     archive.write_snapshot(spark.range(2), "alunos", MONDAY)
     for size in (5, 3, 0, 0, 1):
         archive.write_snapshot(spark.range(size), "alunos", TUESDAY)
-        assert ids(Lake(spark, lake.root).archive.read_snapshot("alunos", TUESDAY)) == [*range(size)]
+        reopened = Lake(spark, lake.root).archive
+        assert ids(reopened.read_snapshot("alunos", TUESDAY)) == list(range(size))
     assert ids(archive.read_snapshot("alunos", MONDAY)) == [0, 1]
     assert archive.days("alunos") == [MONDAY, TUESDAY]
 

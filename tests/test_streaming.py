@@ -118,7 +118,7 @@ def test_large_tables_take_portions_without_being_rewritten(
 ):
     with settings(spark, {REWRITE_BYTES_SETTING: 0}):
         check_against_batch(spark, name, awkward_folder, inbox, lake, messages)
-    assert list(Path(lake.root).glob("tables/*/*/*.added.*"))
+    assert list(Path(lake.root).glob("tables/*/*/*.deferred.*"))
 
 
 @pytest.mark.parametrize("rewrite_bytes", [0, 2**30])
@@ -158,9 +158,10 @@ def test_the_archive_is_json_lines_under_the_day_of_delivery(inbox, lake):
 def test_alternating_consumer_runs_and_rebuilds_reach_gold(
     spark, awkward_folder, inbox, lake, messages
 ):
+    tables = SourceViews(spark, awkward_folder)
     for arrivals in (messages[:100], messages[100:]):
         inbox.deliver(arrivals)
-        gold = live.refresh_current_indicator(inbox.queue(), lake, SourceViews(spark, awkward_folder))
+        gold = live.refresh_current_indicator(inbox.queue(), lake, tables)
     assert_rows(gold, stated_rows(awkward_folder, "gold_current_indicator"))
     assert lake.read(BRONZE_EVENTS).count() == len(messages)
 
