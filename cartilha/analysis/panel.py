@@ -19,7 +19,7 @@ _MEASURES = ("taxa_alfabetizacao", "media_portugues")
 
 def distinct_results(results: DataFrame) -> DataFrame:
     """One municipal result per complete key: of several, the highest rate and then mean score."""
-    return latest_per_key(require(results, *RESULT_KEY), RESULT_KEY, _MEASURES)
+    return latest_per_key(require(results, *RESULT_KEY), [*SERIES_KEY, "ano"], _MEASURES)
 
 
 def locate(results: DataFrame, municipalities: DataFrame) -> DataFrame:

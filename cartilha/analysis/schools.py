@@ -38,7 +38,7 @@ def rank_schools(raw: DataFrame) -> DataFrame:
     """Each school's scores and its position by mean score among those of its municipality."""
     pupils, mean = F.col("alunos_avaliados"), F.col("proficiencia_media")
     schools = materialize(school_scores(raw).drop("variance").withColumn("best_first", -mean))
-    ranked = OrderedGroups(schools, ["ano", "id_municipio"], "best_first").scan(
+    ranked = OrderedGroups(schools, ["id_municipio", "ano"], "best_first").scan(
         schools,
         all_scores=group_sum(pupils * mean),
         all_pupils=group_sum(pupils),

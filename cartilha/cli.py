@@ -1,6 +1,7 @@
 """Track a child-literacy indicator against its targets, on Spark."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from cartilha.jobs import batch, bronze, ingest
 from cartilha.monitoring.dashboard import monitoring_dashboard
 from cartilha.monitoring.volumes import count_tables
 from cartilha.plans import build
+from cartilha.plans.events import encode_updates
 from cartilha.quality import rules
 from cartilha.reports import REPORTS
 from cartilha.session import build_session, logger
@@ -63,6 +65,12 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
     build.rebuild_gold(Lake(spark, args.lake))
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Put rate updates into the queue as JSON messages."""
+    messages = encode_updates(spark.read.parquet(args.updates), args.now)
+    messages.write.mode("append").parquet(args.queue)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the queue of rate updates."""
     queue = Queue.from_files(spark, args.queue, args.files_per_portion, args.poll_every)
@@ -113,9 +121,9 @@ def _expired(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run an analysis, audit or model."""
-    if args.report == "quality_report":
-        return rules.quality_report(spark, args.data, args.now)
-    return REPORTS[args.report](spark, args.data)
+    report = REPORTS[args.report]
+    clock = {"now": args.now} if "now" in inspect.signature(report).parameters else {}
+    return report(spark, args.data, **clock)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -136,6 +144,7 @@ _COMMANDS = {
     _silver: ["--lake"],
     _quality: ["--lake"],
     _gold: ["--lake"],
+    _publish: ["updates", "--queue"],
     _stream: ["job", "--queue", "--lake", "--files-per-portion", "--poll-every"],
     _refresh: ["--queue", "--lake"],
     _restore: ["table", "--day", "--lake"],
@@ -165,6 +174,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAM_JOBS},
     "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of: %(choices)s"},
     "table": {"help": "a source table, such as alunos"},
+    "updates": {"help": "Parquet with the columns of silver.eventos_indicador"},
     "name": {"help": "a stored table, such as governanca.log_execucoes"},
     "query": {"help": "the SQL text"},
 }

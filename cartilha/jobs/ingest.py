@@ -53,7 +53,7 @@ def ingest_sources(
     A location that is not given is a new scratch folder.
     """
     extracts = extract(
-        spark, source, landing or scratch_folder(spark), samples or scratch_folder(spark)
+        spark, str(source), landing or scratch_folder(spark), samples or scratch_folder(spark)
     )
     counts = stack(
         rows.agg(F.count("*").alias(measure)).select(

@@ -108,6 +108,11 @@ def municipality_features(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def newest_year(features: DataFrame) -> int:
+    """The last year with features, or 0. As a plain number it lets a filter reach the scans."""
+    return features.agg(F.max("ano")).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class Scaling:
     """What puts rows on a common scale: each column's mean and spread, and the regions in use."""

@@ -7,12 +7,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.models.features import RATE, Scaling, municipality_features, numeric_features
+from cartilha.models.features import (
+    RATE,
+    Scaling,
+    municipality_features,
+    newest_year,
+    numeric_features,
+)
 from cartilha.operators.components import connected_components
 from cartilha.operators.joins import splittable
 from cartilha.operators.neighbours import nearest_neighbours
 from cartilha.operators.reshape import literal_rows, stack_levels
-from cartilha.operators.rows import at_max, require
+from cartilha.operators.rows import require
 from cartilha.plans.catalog import open_tables
 from cartilha.session import concurrently, materialize
 
@@ -28,8 +34,8 @@ _MIN_PARTITIONS = 4
 def profile_points(features: DataFrame) -> tuple[DataFrame, Scaling]:
     """The newest year's municipalities with a full profile, placed on standardised ``AXES``."""
     used = [name for name in features.columns if name in ("nome_regiao", *PROFILE)]
-    yearly = materialize(features.select("id_municipio", "ano", *used))
-    points = materialize(require(at_max(yearly, "ano"), *PROFILE).drop("ano"))
+    current = features.where(F.col("ano") == newest_year(features))
+    points = materialize(require(current, *PROFILE).select("id_municipio", *used))
     scaling = Scaling.measure(points, PROFILE)
     return points.withColumns(dict(zip(AXES, map(scaling.standard, PROFILE), strict=True))), scaling
 

@@ -18,6 +18,7 @@ from cartilha.models.features import (
     Scaling,
     is_constant,
     municipality_features,
+    newest_year,
     observed_features,
 )
 from cartilha.operators.reshape import stack
@@ -117,7 +118,7 @@ def forecast_year(rows: DataFrame, year: int) -> DataFrame:
 def forecast_rates(features: DataFrame) -> DataFrame:
     """Forecasts from the newest year (``futuro``), and from the year before as a backtest."""
     rows = materialize(with_predictors(features))
-    newest = rows.agg(F.max("ano")).first()[0] or 0
+    newest = newest_year(rows)
     years = (newest, newest - 1)
     forecasts = stack(concurrently(rows.sparkSession, partial(forecast_year, rows), years))
     purpose = F.when(F.col("ano") == newest, "futuro").otherwise("teste").alias("conjunto")

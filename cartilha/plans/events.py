@@ -1,18 +1,20 @@
-"""From queue messages to typed rate updates. Everything here works on batches and on streams."""
+"""Between queue messages and typed rate updates. Everything works on batches and on streams."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import as_double, as_long, parse_finite, parse_integer
 from cartilha.functions.text import as_text
-from cartilha.functions.times import parse_instant, utc_day
+from cartilha.functions.times import in_utc, parse_instant, utc_day
 from cartilha.operators.reshape import conform
 from cartilha.operators.rows import latest_per_key, require
 
 EVENT_FIELDS = ("tipo_evento", "id_municipio", "ano", "taxa_alfabetizacao", "timestamp_evento")
 EVENT_KEY = ("id_municipio", "ano")
+UPDATE_EVENT_TYPE = "atualizacao_indicador"
 
 # Fields are read as text first, so that one bad number does not spoil the rest of its message.
 _BODY_SCHEMA = ", ".join(f"{field} string" for field in (*EVENT_FIELDS, "_corrupt"))
@@ -21,6 +23,7 @@ _BODY_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
 }
+_ENCODING_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def parse_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -74,3 +77,19 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 def latest_events(events: DataFrame) -> DataFrame:
     """The whole bronze event history reduced to its winning updates."""
     return newest_updates(rate_updates(events))
+
+
+def encode_updates(updates: DataFrame, sent_at: datetime) -> DataFrame:
+    """Rate updates as queue messages. The id is a hash of the body, so a resend keeps its id."""
+    fields = F.struct(
+        F.lit(UPDATE_EVENT_TYPE).alias("tipo_evento"),
+        *EVENT_KEY,
+        F.col("taxa_alfabetizacao_evento").alias("taxa_alfabetizacao"),
+        "timestamp_evento",
+    )
+    return conform(
+        updates.select(F.to_json(fields, _ENCODING_OPTIONS).alias("dados")),
+        id_mensagem=F.xxhash64("dados"),
+        entregue_em=F.lit(in_utc(sent_at)),
+        dados="dados",
+    )

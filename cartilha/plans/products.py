@@ -4,9 +4,12 @@
 ``catalog.open_for_writing`` picks, and returns the stored rows.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.plans import build, gold
+from cartilha.domain import CYCLE_CLOSE
+from cartilha.plans import build, events, gold
 from cartilha.plans.catalog import BRONZE_EVENTS, INTEGRATED, open_for_writing, open_tables
 from cartilha.sources.lake import Lake
 
@@ -24,6 +27,13 @@ def parse_event_messages(spark: SparkSession, location: str) -> DataFrame:
     return open_tables(spark, location).read(BRONZE_EVENTS).drop("dt")
 
 
+def compacted_event_queue(
+    spark: SparkSession, location: str, now: datetime = CYCLE_CLOSE
+) -> DataFrame:
+    """The winning updates as queue messages, to start a new consumer without the whole history."""
+    return events.encode_updates(open_tables(spark, location).read("silver.eventos_indicador"), now)
+
+
 def silver_municipality_dim(
     spark: SparkSession, location: str, lake_root: Root = None
 ) -> DataFrame:

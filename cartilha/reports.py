@@ -27,6 +27,7 @@ REPORTS: dict[str, Report] = {
         products.largest_target_gaps,
         products.national_trend,
         products.parse_event_messages,
+        products.compacted_event_queue,
         rules.check_duplicate_keys,
         rules.check_missing_values,
         rules.check_references,

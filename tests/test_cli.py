@@ -3,7 +3,9 @@
 import pytest
 
 from cartilha.cli import main
-from tests.support import STATEMENTS, assert_matches_sql
+from cartilha.sources.lake import Lake
+from cartilha.streaming.live import LATEST_EVENTS
+from tests.support import STATEMENTS, assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,14 @@ def test_rebuilding_gold_logs_its_reports_and_expires_the_earlier_tables(
     assert capsys.readouterr().out.count("/tables/gold/") == 4
 
 
+def test_published_updates_reach_another_lake(spark, built, tmp_path):
+    (updates,) = Lake(spark, built).folders("silver.eventos_indicador")
+    inbox, other = str(tmp_path / "inbox"), str(tmp_path / "other")
+    assert main(["publish", updates, "--queue", inbox], spark) == 0
+    assert main(["stream", "latest", "--queue", inbox, "--lake", other], spark) == 0
+    assert_rows(LATEST_EVENTS.read(Lake(spark, other)), spark.read.parquet(updates))
+
+
 def test_failures_give_a_non_zero_exit_code(spark, tmp_path):
     lake = str(tmp_path)
     assert main(["silver", "--lake", lake], spark) == 1
