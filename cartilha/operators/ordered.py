@@ -20,6 +20,9 @@ from cartilha.operators.joins import broadcast_if_small, join_null_safe
 SLICE_ROWS_SETTING = "spark.cartilha.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
+_MAX_TASKS = 5_000
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -101,30 +104,28 @@ def _adjacent(value: str, order_by: str, shift: Callable, at_edge: Callable) ->
 class OrderedGroups:
     """The groups of a table, each in ascending order of a non-null number or timestamp.
 
-    Creating one measures the groups: a count per key and, if any is over the limit, quantiles of
-    the order. At most four numbers per shuffle partition come back from each of those jobs. The
-    measurement only balances the work; results are exact for any table that ``scan`` is given.
+    Creating one measures the groups: a count per key and, if any is too large, quantiles of the
+    order. Each of those jobs returns a few numbers per task of the window, however large the table.
+    The measurement only balances the work; results are exact for any table that ``scan`` is given.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order_by: str):
         conf = df.sparkSession.conf
         slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        most_slices = 4 * int(conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
         self._keys = list(keys)
         self._order_by = order_by
         self._position = F.col(order_by).cast("double")
 
-        # A group outside the largest ones is smaller than a quarter of an average partition.
-        sizes = df.groupBy(F.xxhash64(*keys).alias("group")).agg(F.count("*").alias("size"))
-        large = sizes.where(F.col("size") > slice_rows).orderBy(F.desc("size")).take(most_slices)
-        self._is_large = F.xxhash64(*keys).isin([row.group for row in large])
-        self._large_groups = len(large)
+        sizes = _oversized_groups(df, F.xxhash64(*keys), slice_rows, tasks)
+        self._is_large = F.xxhash64(*keys).isin(list(sizes))
+        self._large_groups = len(sizes)
         self._cuts: list[float] = []
-        if large:
-            slices = min(most_slices, math.ceil(sum(row.size for row in large) / slice_rows))
+        if sizes:
+            slices = min(_SLICES_PER_TASK * tasks, math.ceil(sum(sizes.values()) / slice_rows))
             positions = df.where(self._is_large).select(self._position.alias("position"))
             shares = [index / slices for index in range(1, slices)]
-            self._cuts = positions.approxQuantile("position", shares, 0.1 / slices)
+            self._cuts = positions.approxQuantile("position", shares, 0.25 / slices)
 
     def scan(self, df: DataFrame, /, **scans: Scan) -> DataFrame:
         """Add one column per scan to the measured table or to one derived from it."""
@@ -171,3 +172,11 @@ class OrderedGroups:
         ]
         most_rows = self._large_groups * (len(self._cuts) + 1)
         return broadcast_if_small(summaries.select(*self._keys, "_slice", *carried), most_rows)
+
+
+def _oversized_groups(df: DataFrame, group: Column, slice_rows: int, tasks: int) -> dict[int, int]:
+    """The sizes of the groups that exceed both one slice and one task's even share of the rows."""
+    sizes = df.groupBy(group).count().where(F.col("count") > slice_rows)
+    largest = dict(sizes.orderBy(F.desc("count")).take(tasks))
+    even_share = sum(largest.values()) / (tasks + 1)
+    return {name: size for name, size in largest.items() if size > even_share}

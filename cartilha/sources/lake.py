@@ -87,7 +87,7 @@ class Lake:
         return self.folders_and_deferred(name)[0]
 
     def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
-        """The table as it is now; later writes do not change the result.
+        """The table as it is now. Replacing it afterwards does not change the result.
 
         The event table and the logs read as empty before their first row, and so does any table
         for which ``empty_schema`` is given.
@@ -136,7 +136,10 @@ class Lake:
         return self.reader.read([write.folder for write in writes if write.label == label])
 
     def load_snapshot(self, table: str, day: date) -> None:
-        """Make one archived day the whole bronze table, without copying it."""
+        """Make one archived day the whole bronze table, without copying it.
+
+        The table is that day's folder, so keep the day in the archive until another is loaded.
+        """
         if day not in self.archive.days(table):
             raise MissingTableError(f"The archive has no snapshot of {table} for {day}.")
         folder = self._new_folder(f"bronze.{table}", _SNAPSHOT, day.isoformat())

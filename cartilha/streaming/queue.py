@@ -12,6 +12,9 @@ from cartilha.sources import files, schemas
 from cartilha.sources.folder import table_path
 from cartilha.sources.lake import Lake
 
+# A long backlog is taken in portions of this size, so that a stop loses little work.
+PORTION_BYTES = 256 * 2**30
+
 type PortionHandler = Callable[[DataFrame, str], None]
 
 
@@ -37,6 +40,8 @@ class Queue:
         reader = spark.readStream.schema(schemas.MESSAGES)
         if files_per_portion:
             reader = reader.option("maxFilesPerTrigger", files_per_portion)
+        else:
+            reader = reader.option("maxBytesPerTrigger", PORTION_BYTES)
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, _, name = files.qualified(spark, path).rpartition("/")

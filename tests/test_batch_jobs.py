@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartilha.jobs import batch, bronze, ingest
+from cartilha.plans import build, products
 from cartilha.plans.catalog import QUALITY_LOG, RUN_LOG
 from cartilha.sources.folder import read_declared, table_path
 from cartilha.sources.lake import Lake, MissingTableError
@@ -81,6 +82,22 @@ def test_a_replay_never_doubles_the_event_table(spark, awkward_folder, lake):
         bronze.replay_events(lake)
 
 
+@pytest.mark.parametrize("broadcast_bound", [0, 1000], ids=["many events", "few events"])
+def test_merging_twice_equals_merging_once(
+    spark, awkward_folder, lake, monkeypatch, broadcast_bound
+):
+    monkeypatch.setattr(build, "MAX_BROADCAST_ROWS", broadcast_bound)
+    for _ in range(2):
+        merged = products.silver_merge_events(spark, awkward_folder, lake.root)
+    assert_matches_sql(merged, awkward_folder, STATEMENTS["silver_merge_events"])
+
+
+def test_a_folder_without_messages_has_no_events(spark, awkward_folder, lake, tmp_path):
+    skipped = shutil.ignore_patterns("mensagens_indicador.parquet")
+    source = str(shutil.copytree(awkward_folder, tmp_path / "source", ignore=skipped))
+    assert products.silver_latest_events(spark, source, lake.root).count() == 0
+
+
 def test_a_run_stops_at_its_first_failure_and_a_rerun_recovers(spark, awkward_folder, lake):
     class FailingOnPupils(Lake):
         def replace(self, name, *args, **kwargs):

@@ -1,8 +1,12 @@
 """A day's work on one lake, through the command line."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from cartilha.cli import main
+from cartilha.plans.products import gold_current_indicator
 from cartilha.sources.lake import Lake
 from cartilha.streaming.live import LATEST_EVENTS
 from tests.support import STATEMENTS, assert_matches_sql, assert_rows
@@ -73,6 +77,25 @@ def test_published_updates_reach_another_lake(spark, built, tmp_path):
     assert_rows(LATEST_EVENTS.read(Lake(spark, other)), spark.read.parquet(updates))
 
 
+def test_the_stages_run_one_by_one_and_a_lost_event_table_is_replayed(
+    spark, built, awkward_folder, tmp_path
+):
+    lake, landing = tmp_path / "lake", tmp_path / "landing"
+    archive = "bronze/eventos_indicador"
+    shutil.copytree(Path(built, archive), lake / archive)
+    for command in (
+        f"ingest --source {awkward_folder} --landing {landing} --samples {tmp_path / 'samples'}",
+        f"bronze --landing {landing} --lake {lake}",
+        f"replay --lake {lake}",
+        f"silver --lake {lake}",
+        f"quality --lake {lake}",
+    ):
+        assert main(command.split(), spark) == 0
+    current = gold_current_indicator(spark, str(lake))
+    assert_matches_sql(current, awkward_folder, STATEMENTS["gold_current_indicator"])
+    assert Lake(spark, lake).exists("gold.indicador_por_municipio")
+
+
 def test_failures_give_a_non_zero_exit_code(spark, tmp_path):
     lake = str(tmp_path)
     assert main(["silver", "--lake", lake], spark) == 1

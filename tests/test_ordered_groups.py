@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from cartilha.operators import ordered
 from cartilha.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups
 from cartilha.reports import REPORTS
-from tests.support import STATEMENTS, assert_matches_sql, assert_rows, rows_of, settings, table
+from tests.support import (
+    STATEMENTS,
+    assert_matches_sql,
+    assert_rows,
+    physical_plan,
+    rows_of,
+    settings,
+    table,
+)
 
 SCHEMA = "k string, t double, v bigint"
 KEYS = st.sampled_from(["large", "large", "large", "small", None])
@@ -78,4 +86,6 @@ def test_one_huge_group_is_spread_over_many_tasks(spark, order):
 )
 def test_reports_are_the_same_with_tiny_slices(spark, awkward_folder, name):
     with settings(spark, {SLICE_ROWS_SETTING: 2}):
-        assert_matches_sql(REPORTS[name](spark, awkward_folder), awkward_folder, STATEMENTS[name])
+        report = REPORTS[name](spark, awkward_folder)
+    assert "_slice" in physical_plan(report)
+    assert_matches_sql(report, awkward_folder, STATEMENTS[name])

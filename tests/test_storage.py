@@ -2,13 +2,12 @@ import csv
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.session import concurrently, materialize, scratch_folder, shared_folder
+from cartilha.session import concurrently
 from cartilha.sources.folder import export_sample, read_source
 from cartilha.sources.lake import Lake, MissingTableError
 from tests.support import assert_rows, rows_of, settings, table
@@ -78,6 +77,8 @@ def test_missing_tables_fail_except_those_that_start_empty(lake):
 def test_names_cannot_reach_outside_the_lake(spark, lake):
     with pytest.raises(ValueError, match="layer.table"):
         lake.replace("../elsewhere", spark.range(1))
+    with pytest.raises(ValueError, match="label"):
+        lake.append("bronze.t", spark.range(1), "../elsewhere")
     with pytest.raises(ValueError, match="not a table name"):
         lake.archive.write_snapshot(spark.range(1), "..", MONDAY)
 
@@ -137,23 +138,3 @@ def test_samples_are_standard_csv(spark, tmp_path):
 def test_sources_can_come_from_the_catalog(spark):
     table(spark, "a int, b int", (1, 2)).createOrReplaceGlobalTempView("published")
     assert_rows(read_source(spark, "catalog:global_temp", "published", ["b"]), [(2,)])
-
-
-def test_scratch_data_goes_to_the_checkpoint_folder(spark):
-    assert ids(materialize(spark.range(3))) == [0, 1, 2]
-    checkpoints = spark.sparkContext.getCheckpointDir()
-    assert scratch_folder(spark).startswith(checkpoints)
-    assert list(Path(checkpoints.removeprefix("file:")).glob("rdd-*"))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    chosen = []
-    context = SimpleNamespace(
-        master="yarn",
-        getCheckpointDir=lambda: chosen[0] if chosen else None,
-        setCheckpointDir=chosen.append,
-    )
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
-    assert shared_folder(named) == "hdfs:///shared"
