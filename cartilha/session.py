@@ -53,11 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _scratch_lock:
-        named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-        if current is None:
+        if context.getCheckpointDir() is None:
+            named = spark.conf.get("spark.checkpoint.dir", None)
             context.setCheckpointDir(named or _single_machine_folder(spark))
-        elif named and not current.startswith(files.join(files.qualified(spark, named), "")):
-            context.setCheckpointDir(named)
         return context.getCheckpointDir()
 
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from cartilha.session import concurrently, materialize, scratch_folder, shared_folder
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 def session_without_checkpoints(master: str, conf: dict) -> SimpleNamespace:
@@ -17,11 +17,13 @@ def session_without_checkpoints(master: str, conf: dict) -> SimpleNamespace:
     return SimpleNamespace(sparkContext=context, conf=conf)
 
 
-def test_scratch_data_goes_where_the_session_says(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": tmp_path}):
-        assert rows_of(materialize(spark.range(2))) == [(0,), (1,)]
-        assert scratch_folder(spark).startswith(f"file:{tmp_path}/")
-    assert len(list(tmp_path.glob("*/rdd-*"))) == len(list(tmp_path.iterdir())) == 1
+def test_scratch_data_goes_where_the_session_says(spark):
+    named = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(named.glob("*/rdd-*"))
+    stored = materialize(spark.range(2))
+    assert set(named.glob("*/rdd-*")) - before
+    assert rows_of(stored) == [(0,), (1,)]
+    assert scratch_folder(spark).startswith(f"file:{named}/")
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
