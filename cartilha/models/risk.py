@@ -1,30 +1,13 @@
-"""The probability that a municipality misses next year's target, or the final one."""
-
-import math
-from dataclasses import dataclass
-from typing import Self
+"""The probability that a municipality misses next year's target."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import FINAL_TARGET_YEAR, MAX_RATE, MIN_RATE
-from cartilha.functions.measures import is_valid_rate
-from cartilha.functions.numbers import clamp
-from cartilha.models.features import (
-    FEATURE_KEY,
-    NEXT_RATE,
-    RATE,
-    Scaling,
-    municipality_features,
-    with_region,
-    yearly_rates,
-)
+from cartilha.models.features import FEATURE_KEY, NEXT_RATE, Scaling, municipality_features
 from cartilha.models.regression import PREDICTORS, predictor_vector, with_predictors
 from cartilha.operators.rows import require
-from cartilha.plans.catalog import read_tables
-from cartilha.plans.silver import newest_targets
 from cartilha.session import materialize
 
 # Municipalities whose code ends in one of these digits are held out to test the classifier.
@@ -59,100 +42,6 @@ def next_year_risk(features: DataFrame) -> DataFrame:
     return model.transform(rows.select(*shown, vector)).select(*shown, risk)
 
 
-@dataclass(frozen=True)
-class Dynamics:
-    """How rates move: a random walk with a common drift, seen through yearly measurement noise.
-
-    No municipality has reached the final year, so there are no outcomes to classify. The odds are
-    instead derived from the year-to-year changes seen so far. Noise shows as changes that undo each
-    other; it does not build up over the years, whereas the walk does.
-    """
-
-    drift: float
-    drift_variance: float
-    walk_variance: float
-    noise_variance: float
-
-    @classmethod
-    def estimate(cls, rates: DataFrame) -> Self | None:
-        """Fit by the method of moments; None without at least two changes to learn from."""
-        by_year = Window.partitionBy("id_municipio").orderBy("ano")
-        changes = rates.withColumn("change", F.col(NEXT_RATE) - F.col(RATE))
-        paired = changes.withColumn("change_after", F.lead("change").over(by_year))
-        count, drift, variance, rebound = paired.agg(
-            F.count("change"),
-            F.avg("change"),
-            F.var_samp("change"),
-            -F.covar_samp("change", "change_after"),
-        ).first()
-        if count < 2:
-            return None
-        # A good or bad year moves all municipalities together, so years also limit what is known.
-        yearly = changes.groupBy("ano").agg(F.avg("change").alias("mean"))
-        between_years = yearly.agg(F.var_samp("mean") / F.count("mean")).first()[0] or 0.0
-        noise = min(max(rebound or 0.0, 0.0), variance / 2)
-        return cls(drift, variance / count + between_years, variance - 2 * noise, noise)
-
-    @property
-    def memory(self) -> float:
-        """The weight that a result keeps per year of age when the true level is estimated."""
-        walk, noise = self.walk_variance, self.noise_variance
-        if not noise:
-            return 0.0
-        return 2 * noise / (2 * noise + walk + math.sqrt(walk * (walk + 4 * noise)))
-
-
-def _normal_cdf(z: Column) -> Column:
-    # The logistic approximation of Bowling and others (2009), exact to 0.00015.
-    return 1 / (1 + F.exp(-z * (1.5976 + 0.07056 * z * z)))
-
-
-def final_target_risk(rates: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per municipality with a valid 2030 target: expected rate, its spread, and odds of a miss."""
-    rates = materialize(rates.where(F.col("ano") < FINAL_TARGET_YEAR))
-    learned = Dynamics.estimate(rates)
-    dynamics = learned or Dynamics(0.0, 0.0, 0.0, 0.0)
-
-    newest = F.max("ano").over(Window.partitionBy("id_municipio"))
-    weighed = rates.withColumn("weight", F.pow(dynamics.memory, newest - F.col("ano")))
-    weight = F.col("weight")
-    level = F.sum(weight * F.col(RATE)) / F.sum(weight)
-    horizon = F.sum(weight * (FINAL_TARGET_YEAR - F.col("ano"))) / F.sum(weight)
-    variance = (
-        dynamics.noise_variance * (1 + F.sum(weight * weight) / F.sum(weight) ** 2)
-        + dynamics.walk_variance * horizon
-        + dynamics.drift_variance * horizon**2
-    )
-    outlooks = weighed.groupBy("id_municipio").agg(
-        F.max("ano").alias("ultimo_ano"),
-        F.max_by(RATE, "ano").alias("ultima_taxa"),
-        F.when(F.lit(learned is not None), level + dynamics.drift * horizon).alias("expected"),
-        F.when(F.lit(learned is not None), F.sqrt(variance)).alias("spread"),
-    )
-
-    final = targets.where((F.col("ano_meta") == FINAL_TARGET_YEAR) & is_valid_rate("meta_taxa"))
-    shortfall = F.col("meta_taxa") - F.col("expected")
-    odds = _normal_cdf(F.try_divide(shortfall, "spread"))
-    risk = F.round(F.coalesce(odds, (shortfall > 0).cast("double")), 6)
-    return outlooks.join(newest_targets(final, ["id_municipio"]), "id_municipio").select(
-        "id_municipio",
-        "ultimo_ano",
-        "ultima_taxa",
-        F.col("meta_taxa").alias("meta_2030"),
-        F.round(clamp(F.col("expected"), MIN_RATE, MAX_RATE), 6).alias("taxa_prevista_2030"),
-        F.round("spread", 6).alias("desvio_previsao"),
-        risk.alias("risco"),
-        (risk > 0.5).alias("perdera_meta"),
-    )
-
-
 def target_miss_risk(spark: SparkSession, location: str) -> DataFrame:
     """Each municipality's risk of missing next year's target, with held-out rows to judge it by."""
     return next_year_risk(municipality_features(spark, location))
-
-
-def target_2030_risk(spark: SparkSession, location: str) -> DataFrame:
-    """Which municipalities are likely to miss their 2030 target, and how likely."""
-    inputs = ("bronze.indicador_municipio", "silver.metas_municipio", "silver.dim_municipio")
-    results, targets, municipalities = read_tables(spark, location, *inputs)
-    return with_region(final_target_risk(yearly_rates(results), targets), municipalities)

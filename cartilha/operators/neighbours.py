@@ -9,6 +9,7 @@
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from cartilha.operators.joins import join_null_safe
 from cartilha.operators.rows import ascending, top_k_per_key
 from cartilha.session import materialize
 
-# The finest grid has cells this small, relative to the extent of the points.
-_FINEST_CELL = 2.0**-40
+# The curve and the finest grid divide the extent of the points into two to this power of steps.
+_RESOLUTION_BITS = 40
 
 
 def nearest_neighbours(
@@ -58,33 +59,42 @@ def _distance(axes: Sequence[str], other: Column) -> Column:
     return F.sqrt(sum(difference * difference for difference in differences))
 
 
+def _with_curve_position(
+    points: DataFrame, axes: Sequence[str], extent: float
+) -> tuple[DataFrame, list[str]]:
+    """The points with their Z-order code, and the columns by which to sort them along that curve.
+
+    The code interleaves the bits of the coordinates, highest first, over as many words as it needs.
+    """
+    steps = {
+        f"_step{n}": F.floor((F.col(axis) / extent + 1) / 2 * (2**_RESOLUTION_BITS - 1))
+        for n, axis in enumerate(axes)
+    }
+    bits = [f"({step} >> {bit} & 1)" for bit in reversed(range(_RESOLUTION_BITS)) for step in steps]
+    words = {
+        f"_z{n}": F.expr(" | ".join(f"({bit} << {place})" for place, bit in enumerate(word[::-1])))
+        for n, word in enumerate(batched(bits, 60))
+    }
+    return points.withColumns(steps).withColumns(words).drop(*steps), [*words, *axes]
+
+
 def _with_radius(
     points: DataFrame, axes: Sequence[str], k: int, within: Sequence[str], extent: float
 ) -> DataFrame:
     """Add a ``_radius`` that holds ``k`` other points, and the ``_level`` of the grid to match."""
-    bits = 62 // len(axes)
-    steps = {
-        f"_step{n}": F.floor((F.col(axis) / extent + 1) / 2 * (2**bits - 1))
-        for n, axis in enumerate(axes)
-    }
-    z_order = " | ".join(
-        f"shiftleft(shiftright({step}, {bit}) & 1, {bit * len(axes) + n})"
-        for n, step in enumerate(steps)
-        for bit in range(bits)
-    )
-    curve = (
-        points.withColumns(steps)
-        .select(*points.columns, F.expr(z_order).alias("_z"))
-        .repartitionByRange(*within, "_z", *axes)
-        .withColumn("_stretch", F.spark_partition_id())
+    placed, along_curve = _with_curve_position(points, axes, extent)
+    curve = placed.repartitionByRange(*within, *along_curve)
+    around = (
+        Window.partitionBy(*within, "_stretch").orderBy(*along_curve).rowsBetween(-3 * k, 3 * k)
     )
-    around = Window.partitionBy(*within, "_stretch").orderBy("_z", *axes).rowsBetween(-3 * k, 3 * k)
     distances = F.sort_array(F.transform("_around", lambda other: _distance(axes, other)))
     # The first distance is to the point itself. With too few points around, search everywhere.
     radius = F.coalesce(F.get(distances, k), F.lit(4 * extent))
-    level = F.ceil(F.log2(F.greatest("_radius", F.lit(extent * _FINEST_CELL)))).cast("int")
+    finest_cell = F.lit(extent / 2**_RESOLUTION_BITS)
+    level = F.ceil(F.log2(F.greatest("_radius", finest_cell))).cast("int")
     return (
-        curve.withColumn("_around", F.collect_list(F.struct(*axes)).over(around))
+        curve.withColumn("_stretch", F.spark_partition_id())
+        .withColumn("_around", F.collect_list(F.struct(*axes)).over(around))
         .select(*points.columns, radius.alias("_radius"))
         .withColumn("_level", level)
     )

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.models import profiles, regression, risk
-from cartilha.models.features import municipality_features
+from cartilha.models import outlook, profiles, regression, risk
+from cartilha.models.features import municipality_features, yearly_rates
+from cartilha.plans.catalog import read_tables
 from cartilha.reports import REPORTS
 from cartilha.session import materialize
 from tests.support import assert_rows, data_folder, rows_of, table
@@ -127,7 +128,7 @@ def test_final_target_risk_is_calibrated_on_simulated_futures(spark):
         "id_municipio string, rede string, ano_base bigint, ano_meta bigint, meta_taxa double",
         *[(str(town), None, 2023, 2030, 62.0) for town in range(towns)],
     )
-    scored = risk.final_target_risk(rates, targets).toPandas()
+    scored = outlook.distant_target_risk(rates, targets).toPandas()
     scored["missed"] = [observed[int(town)][-1] < 62 for town in scored.id_municipio]
     fifths = scored.groupby(pd.qcut(scored.risco, 5), observed=True)[["risco", "missed"]].mean()
     assert len(scored) == towns
@@ -135,6 +136,28 @@ def test_final_target_risk_is_calibrated_on_simulated_futures(spark):
     assert fifths.missed.iloc[0] < 0.2 and fifths.missed.iloc[-1] > 0.9
 
 
+def test_distant_risk_backtested_on_the_last_known_year(spark):
+    inputs = ("bronze.indicador_municipio", "silver.metas_municipio")
+    results, targets = read_tables(spark, data_folder("sf0.1"), *inputs)
+    rates = yearly_rates(results)
+    predicted = outlook.distant_target_risk(rates, targets, year=2025)
+    blind = outlook.distant_target_risk(yearly_rates(results.where("ano < 2025")), targets, 2025)
+    assert_rows(predicted, blind)
+
+    scored = predicted.join(rates.where("ano = 2025"), "id_municipio").toPandas()
+    missed = scored[RATE] < scored.meta_2025
+    errors = (scored[RATE] - scored.taxa_prevista_2025) / scored.desvio_previsao
+    assert ((scored.risco - missed) ** 2).mean() < missed.var()
+    assert 0.92 < (errors.abs() < 2).mean() < 0.98
+
+
+def test_distant_risk_is_unknown_without_history(spark):
+    inputs = ("bronze.indicador_municipio", "silver.metas_municipio")
+    results, targets = read_tables(spark, data_folder("sf0.001"), *inputs)
+    one_year = outlook.distant_target_risk(yearly_rates(results.where("ano = 2025")), targets)
+    assert set(rows_of(one_year, "risco", "perdera_meta")) == {(None, None)}
+
+
 def test_peers_are_the_true_nearest(features):
     points = features.where("ano = 2025").toPandas().dropna(subset=list(profiles.PROFILE))
     codes, places = points.id_municipio.tolist(), standardised(points)
