@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import FAILURE
+from cartilha.domain import FAILURE, OK
+from cartilha.operators.joins import splittable
+from cartilha.operators.ordered import OrderedGroups, group_sum, sum_before
 from cartilha.operators.rows import at_max
 from cartilha.plans.catalog import RUN_LOG, read_tables
 
 STAGE_COLUMNS = ("etapa", "status", "duracao_segundos")
 
+# A stage is slow when it takes more than this many times its usual duration.
+SLOW_FACTOR = 3
+
 
 def latency_by_stage(run_log: DataFrame) -> DataFrame:
     """Per stage: executions, mean and longest duration, and failures. Failed ones count in all."""
@@ -37,6 +42,22 @@ def summarise_runs(run_log: DataFrame) -> DataFrame:
     )
 
 
+def slow_stages(run_log: DataFrame, factor: float = SLOW_FACTOR) -> DataFrame:
+    """The log rows that took over ``factor`` times the median of their stage's successful rows.
+
+    The median is the lower middle value. Unlike the mean, it is not moved by the outliers sought.
+    """
+    durations = run_log.where(F.col("status") == OK).groupBy("etapa", "duracao_segundos").count()
+    placed = OrderedGroups(durations, ["etapa"], "duracao_segundos").scan(
+        durations, faster=sum_before("count"), size=group_sum("count")
+    )
+    seconds, usual = F.col("duracao_segundos"), F.col("mediana_s")
+    in_lower_half = 2 * F.col("faster") < F.col("size")
+    medians = placed.where(in_lower_half).groupBy("etapa").agg(F.max(seconds).alias("mediana_s"))
+    slow = run_log.join(splittable(medians), "etapa").where(seconds > factor * usual)
+    return slow.select(*run_log.columns, usual, F.try_divide(seconds, usual).alias("vezes_mediana"))
+
+
 def stage_latency(spark: SparkSession, location: str) -> DataFrame:
     """How long each stage takes and how often it fails, slowest first."""
     latency = latency_by_stage(*read_tables(spark, location, RUN_LOG))
@@ -52,3 +73,8 @@ def last_run_stages(spark: SparkSession, location: str) -> DataFrame:
 def run_summary(spark: SparkSession, location: str) -> DataFrame:
     """One line on every logged run."""
     return summarise_runs(*read_tables(spark, location, RUN_LOG))
+
+
+def slow_stage_runs(spark: SparkSession, location: str) -> DataFrame:
+    """The single slow executions that a stage's mean and maximum latency only hint at."""
+    return slow_stages(*read_tables(spark, location, RUN_LOG))

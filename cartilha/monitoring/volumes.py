@@ -10,6 +10,7 @@ from cartilha.operators.reshape import literal_rows
 from cartilha.session import concurrently, logger
 from cartilha.sources.lake import Lake
 
+# The tables whose row counts are reported after each successful run.
 WATCHED_TABLES = (
     "bronze.indicador_municipio",
     "bronze.alunos",

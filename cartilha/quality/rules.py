@@ -18,8 +18,13 @@ from cartilha.quality.checks import Rule
 from cartilha.session import log_report, materialize
 from cartilha.sources.lake import Lake
 
+# The range in which the country's number of municipalities lies.
 EXPECTED_MUNICIPALITIES = (5500, 5600)
+
+# The points by which a state's rate may differ from the plain mean of its municipalities.
 RECONCILIATION_TOLERANCE = 20
+
+# How far back the report of latest verdicts reaches.
 REPORT_WINDOW = timedelta(minutes=5)
 
 _RESULTS = "silver.indicador_municipio"

@@ -48,6 +48,7 @@ REPORTS: dict[str, Report] = {
         runs.stage_latency,
         runs.last_run_stages,
         runs.run_summary,
+        runs.slow_stage_runs,
         incidents.recent_incidents,
         incidents.quality_incident_spells,
         deliveries.event_delivery_health,

@@ -37,7 +37,8 @@ class Queue:
         poll_every: str | None = None,
     ) -> Self:
         """Deliveries in a folder that gains Parquet files over time, or in one such file."""
-        reader = spark.readStream.schema(schemas.MESSAGES)
+        # By default Spark would pass over a file that is dated a week before the newest one.
+        reader = spark.readStream.schema(schemas.MESSAGES).option("maxFileAge", "36500d")
         if files_per_portion:
             reader = reader.option("maxFilesPerTrigger", files_per_portion)
         else:

@@ -1,5 +1,7 @@
 """The models against brute force, held-out rows, and simulated data with a known answer."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -23,9 +25,34 @@ TRAINING_SCHEMA = (
 RATES_SCHEMA = f"id_municipio string, ano bigint, {RATE} double, {NEXT_RATE} double"
 
 
-@pytest.fixture(scope="module")
-def features(spark):
-    return materialize(municipality_features(spark, data_folder("sf0.01")))
+def made_up_features(towns: int = 600) -> list[tuple]:
+    """Rates that follow proficiency, among gaps, absurd targets and a clump of identical towns."""
+    rng, rows = random.Random(4), []
+
+    def sometimes_missing(value):
+        return value if rng.random() > 0.05 else None
+
+    for town in range(towns):
+        rate, region = rng.uniform(5, 85), rng.choice(["Norte", "Sul", "", None])
+        for year in (2023, 2024, 2025):
+            score, target = rng.gauss(740, 15), rate + rng.gauss(3, 4)
+            next_rate = min(max(rate + 3 + (score - 740) / 5 + rng.gauss(0, 2), 0.0), 100.0)
+            next_target = 9999.0 if town % 97 == 0 else rate + rng.gauss(3, 4)
+            profile = (region, rate, target, rate - target, next_target, town % 40)
+            figures = (sometimes_missing(score), sometimes_missing(rng.uniform(70, 100)))
+            if year == 2025 and town % 6 == 0:
+                profile, figures = ("Sul", 100.0, 80.0, 20.0, 84.0, 1), (800.0, 100.0)
+            label = sometimes_missing(next_rate) if year < 2025 else None
+            rows.append((f"{town:04}", year, *profile, *figures, label))
+            rate = next_rate
+    return rows
+
+
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def features(request, spark):
+    sample = municipality_features(spark, data_folder("sf0.01"))
+    made_up = table(spark, sample.schema.toNullable().toDDL(), *made_up_features())
+    return materialize(sample if request.param == "sample" else made_up)
 
 
 def profiles_at(spark, places, region="Norte"):
@@ -42,6 +69,11 @@ def distances_between(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.linalg.norm(left[:, None] - right[None], axis=2)
 
 
+def nearest_first(distances: np.ndarray, point: int) -> list[int]:
+    """The other points by distance, and by their order where distances are equal."""
+    return [other for other in np.argsort(distances[point], stable=True) if other != point]
+
+
 def test_regression_equals_least_squares(features):
     training = features.toPandas().dropna(subset=[*regression.EXPLAINING, NEXT_RATE])
     design = np.column_stack([np.ones(len(training)), training[list(regression.EXPLAINING)]])
@@ -160,11 +192,13 @@ def test_distant_risk_is_unknown_without_history(spark):
 
 def test_peers_are_the_true_nearest(features):
     points = features.where("ano = 2025").toPandas().dropna(subset=list(profiles.PROFILE))
+    points = points.sort_values("id_municipio")
     codes, places = points.id_municipio.tolist(), standardised(points)
+    distances = distances_between(places, places)
     expected = [
-        (code, position, codes[other], float(row[other]))
-        for code, row in zip(codes, distances_between(places, places), strict=True)
-        for position, other in enumerate(np.argsort(row)[1:6], start=1)
+        (code, position, codes[other], float(distances[point, other]))
+        for point, code in enumerate(codes)
+        for position, other in enumerate(nearest_first(distances, point)[:5], start=1)
     ]
     assert_rows(profiles.peers(features), expected)
 
@@ -219,7 +253,8 @@ def test_density_groups_equal_a_search_over_all_pairs(features):
     regions, places = found.nome_regiao.fillna("none").to_numpy(), standardised(found)
     distances = np.where(regions[:, None] == regions, distances_between(places, places), np.inf)
     close = [
-        [n for n in np.argsort(row)[1 : neighbours + 1] if row[n] <= radius] for row in distances
+        [other for other in nearest_first(distances, point)[:neighbours] if row[other] <= radius]
+        for point, row in enumerate(distances)
     ]
     groups = {point: point for point, near in enumerate(close) if len(near) == neighbours}
     links = [(core, other) for core in groups for other in close[core] if other in groups]

@@ -1,6 +1,7 @@
 """Each streaming job ends up with the batch result, however its input is split or interrupted."""
 
 import json
+import os
 import random
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -142,6 +143,16 @@ def test_no_messages_write_no_data(inbox, lake):
     assert [path.name for path in Path(lake.root).iterdir()] == ["checkpoints"]
 
 
+def test_a_file_with_an_old_date_is_still_consumed(inbox, lake):
+    inbox.deliver_update(50.0, hour=1)
+    landing.land_events(inbox.queue(), lake)
+    inbox.deliver_update(51.0, hour=2)
+    long_ago = datetime(2001, 1, 1, tzinfo=UTC).timestamp()
+    os.utime(inbox.folder / "2.parquet", (long_ago, long_ago))
+    landing.land_events(inbox.queue(), lake)
+    assert lake.read(BRONZE_EVENTS).count() == 2
+
+
 def test_the_archive_is_json_lines_under_the_day_of_delivery(inbox, lake):
     # This unreadable body is made up for the test.
     body = 'não é "JSON"\r\n\N{LINE SEPARATOR}'
