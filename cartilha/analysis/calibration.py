@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import SCHOOL_NETWORKS
 from cartilha.operators.counts import total
+from cartilha.operators.joins import broadcast_if_small
 from cartilha.operators.reshape import literal_rows
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import read_tables
@@ -65,7 +66,7 @@ def _fit_municipalities(towns: DataFrame, logs: dict[int, np.ndarray]) -> DataFr
     multipliers = literal_rows(towns.sparkSession, rows, "ano bigint, multiplier array<double>")
     scaled = [F.col("weight")[n] * F.coalesce(F.col("multiplier")[n], F.lit(1)) for n in _NETWORKS]
     whole = sum(scaled)
-    return towns.join(multipliers, "ano", "left").withColumns(
+    return towns.join(broadcast_if_small(multipliers, len(rows)), "ano", "left").withColumns(
         {
             "pupils": sum(F.col("enrolled")[n] for n in _NETWORKS),
             "share": F.array(*[weight / whole for weight in scaled]),

@@ -1,35 +1,17 @@
-"""Municipalities that resemble each other in rate, target gap and proficiency."""
+"""A municipality's profile (rate, target gap and proficiency) and its closest peers."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.models.features import (
-    RATE,
-    Scaling,
-    municipality_features,
-    newest_year,
-    numeric_features,
-)
-from cartilha.operators.components import connected_components
-from cartilha.operators.joins import splittable
+from cartilha.models.features import RATE, Scaling, newest_year, numeric_features
 from cartilha.operators.neighbours import nearest_neighbours
-from cartilha.operators.reshape import literal_rows, stack_levels
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import open_tables
-from cartilha.session import concurrently, materialize
+from cartilha.session import materialize
 
 PROFILE = (RATE, "gap", "proficiencia_media")
 AXES = [f"standard_{column}" for column in PROFILE]
 
-K_MEANS_SEEDS = (1, 2, 3)
-
-_ROWS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 4
-
 
 def profile_points(features: DataFrame) -> tuple[DataFrame, Scaling]:
     """The newest year's municipalities with a full profile, placed on standardised ``AXES``."""
@@ -37,7 +19,8 @@ def profile_points(features: DataFrame) -> tuple[DataFrame, Scaling]:
     current = features.where(F.col("ano") == newest_year(features))
     points = materialize(require(current, *PROFILE).select("id_municipio", *used))
     scaling = Scaling.measure(points, PROFILE)
-    return points.withColumns(dict(zip(AXES, map(scaling.standard, PROFILE), strict=True))), scaling
+    axes = {axis: scaling.standard(column) for axis, column in zip(AXES, PROFILE, strict=True)}
+    return points.withColumns(axes), scaling
 
 
 def peers(features: DataFrame, k: int = 5) -> DataFrame:
@@ -47,124 +30,6 @@ def peers(features: DataFrame, k: int = 5) -> DataFrame:
     return nearest.toDF("id_municipio", "posicao", "id_vizinho", "distancia")
 
 
-def k_means_profiles(features: DataFrame, k: int = 4) -> DataFrame:
-    """The best of a few k-means runs on profile and region; group 1 has the lowest mean rate."""
-    points, scaling = profile_points(features)
-    coordinates = F.array(*AXES, *scaling.region_flags())
-    # The random start is drawn per partition, so a fixed layout makes the result repeatable.
-    partitions = max(_MIN_PARTITIONS, math.ceil(scaling.rows / _ROWS_PER_PARTITION))
-    placed = materialize(
-        points.withColumn("point", coordinates)
-        .repartition(partitions, "id_municipio")
-        .sortWithinPartitions("id_municipio")
-    ).withColumn("features", array_to_vector(F.col("point")))
-
-    assigned = placed.withColumn("prediction", F.lit(0))
-    if scaling.rows:
-        learners = [KMeans(k=k, seed=seed, maxIter=50, tol=0.005) for seed in K_MEANS_SEEDS]
-        models = concurrently(points.sparkSession, lambda learner: learner.fit(placed), learners)
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(placed)
-
-    groups = _fill_groups(assigned, k, len(AXES) + len(scaling.regions))
-    return groups.select("id_municipio", *PROFILE, "nome_regiao", "grupo", "distancia")
-
-
-def _fill_groups(assigned: DataFrame, k: int, dimensions: int) -> DataFrame:
-    """Number the groups and add each point's distance to its group's mean.
-
-    K-means can end with an empty group. The point furthest from its mean then founds a new one.
-    """
-    point = F.col("point")
-    centre = F.array(*[F.avg(point[axis]) for axis in range(dimensions)]).alias("centre")
-    means = assigned.groupBy("prediction").agg(F.avg(RATE).alias("rate"), centre)
-    ordered = sorted(means.collect(), key=lambda group: (group.rate, group.centre))
-    centres = literal_rows(
-        assigned.sparkSession,
-        [(group.prediction, number, group.centre) for number, group in enumerate(ordered, start=1)],
-        "prediction int, grupo int, centre array<double>",
-    )
-    squares = [(point[axis] - F.col("centre")[axis]) ** 2 for axis in range(dimensions)]
-    measured = assigned.join(centres, "prediction").withColumn("distancia", F.sqrt(sum(squares)))
-    if len(ordered) == k:
-        return measured
-    apart = measured.where(F.col("distancia") > 1e-9)
-    furthest = apart.orderBy(F.desc("distancia"), "id_municipio").select("point").first()
-    if furthest is None:
-        return measured
-    new_group = 1 + max(group.prediction for group in ordered)
-    moved = F.when(point == F.lit(furthest.point), new_group).otherwise(F.col("prediction"))
-    return _fill_groups(assigned.withColumn("prediction", moved), k, dimensions)
-
-
-def density_profiles(
-    features: DataFrame, neighbours: int = 5, radius: float | None = None, core_share: float = 0.85
-) -> DataFrame:
-    """Dense groups of any shape within each region, and the municipalities that fit none.
-
-    This is DBSCAN on the nearest-neighbour graph (Chen, Ruys and Biros, 2020), which has a fixed
-    number of edges per point however dense the data. A municipality is a core (``nucleo``) if
-    ``neighbours`` others of its region lie within ``radius``. Cores that are among each other's
-    nearest form a group, named by its least code. Any other municipality is on the border
-    (``borda``) of its nearest core's group if that is within the radius, or else noise (``ruido``).
-    Without a radius, the one that makes about ``core_share`` of the municipalities cores is used.
-    """
-    points, _ = profile_points(features)
-    graph = materialize(
-        nearest_neighbours(points, "id_municipio", AXES, neighbours, within=["nome_regiao"])
-    )
-    is_last = F.col("position") == neighbours
-    if radius is None:
-        radius = _typical_distance(graph.where(is_last), core_share)
-    close = graph.where(F.col("distance") <= radius)
-    cores = close.where(is_last).select("id_municipio")
-    to_cores = close.join(cores.toDF("neighbour"), "neighbour", "left_semi")
-
-    links = to_cores.join(cores, "id_municipio", "left_semi").select("id_municipio", "neighbour")
-    own = cores.withColumn("neighbour", F.col("id_municipio"))
-    components = connected_components(links.union(own)).toDF("neighbour", "component")
-    borders = (
-        to_cores.join(cores, "id_municipio", "left_anti")
-        .groupBy("id_municipio")
-        .agg(F.min_by("neighbour", "position").alias("neighbour"))
-    )
-    members = materialize(
-        stack_levels({"nucleo": own, "borda": borders}, "papel").join(components, "neighbour")
-    )
-    groups = members.groupBy("component").agg(
-        F.min("neighbour").alias("grupo"), F.count("*").alias("tamanho_grupo")
-    )
-    grouped = members.join(splittable(groups), "component")
-    return points.join(grouped, "id_municipio", "left").select(
-        "id_municipio",
-        *PROFILE,
-        "nome_regiao",
-        "grupo",
-        "tamanho_grupo",
-        F.coalesce("papel", F.lit("ruido")).alias("papel"),
-        F.isnull("grupo").alias("ruido"),
-    )
-
-
-def _typical_distance(edges: DataFrame, share: float) -> float:
-    """About the distance that ``share`` of the edges stay within.
-
-    Distances are counted in steps of 2%, so the exact percentile needs little memory and, unlike a
-    sketch, does not depend on how the rows are partitioned.
-    """
-    step = F.ceil(F.log(1.02, F.greatest("distance", F.lit(1e-9))))
-    return 1.02 ** (edges.agg(F.percentile(step, share)).first()[0] or 0)
-
-
 def similar_municipalities(spark: SparkSession, location: str) -> DataFrame:
     """Five peers for every municipality to compare itself with. The search is exact."""
     return peers(numeric_features(open_tables(spark, location)))
-
-
-def vulnerability_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """Municipalities in four vulnerability profiles, which call for different kinds of support."""
-    return k_means_profiles(municipality_features(spark, location))
-
-
-def vulnerability_density_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """The typical vulnerability profiles of each region, and its atypical municipalities."""
-    return density_profiles(municipality_features(spark, location))

@@ -14,7 +14,7 @@ from cartilha.analysis import (
     targets,
     trends,
 )
-from cartilha.models import features, outlook, profiles, regression, risk
+from cartilha.models import clusters, density, features, outlook, profiles, regression, risk
 from cartilha.monitoring import dashboard, deliveries, incidents, runs
 from cartilha.plans import products
 from cartilha.quality import coverage, findings, profile, rules
@@ -80,7 +80,7 @@ REPORTS: dict[str, Report] = {
         risk.target_miss_risk,
         outlook.target_2030_risk,
         profiles.similar_municipalities,
-        profiles.vulnerability_clusters,
-        profiles.vulnerability_density_clusters,
+        clusters.vulnerability_clusters,
+        density.vulnerability_density_clusters,
     )
 }

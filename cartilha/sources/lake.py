@@ -43,7 +43,8 @@ def cluster(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows so that each file holds one sorted range of keys, and filters skip the rest.
 
     Ranges are cut on the key and then on the partition that a row comes from. A key with a third
-    of the rows thus spans many files instead of landing in one task.
+    of the rows thus spans many files instead of landing in one task. A recomputed partition holds
+    the same rows, so a retry sends each of them to the same file.
     """
     if not columns:
         return df

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.models import outlook, profiles, regression, risk
+from cartilha.models import clusters, density, outlook, profiles, regression, risk
 from cartilha.models.features import municipality_features, yearly_rates
 from cartilha.plans.catalog import read_tables
 from cartilha.reports import REPORTS
@@ -55,8 +55,8 @@ def features(request, spark):
     return materialize(sample if request.param == "sample" else made_up)
 
 
-def profiles_at(spark, places, region="Norte"):
-    rows = [(f"{n:04}", 2025, region, *map(float, place)) for n, place in enumerate(places)]
+def profiles_at(spark, places):
+    rows = [(f"{n:04}", 2025, "Norte", *map(float, place)) for n, place in enumerate(places)]
     return table(spark, PROFILE_SCHEMA, *rows)
 
 
@@ -204,7 +204,7 @@ def test_peers_are_the_true_nearest(features):
 
 
 def test_k_means_groups_are_stable_tight_and_repeatable(features):
-    found = profiles.k_means_profiles(features)
+    found = clusters.k_means_profiles(features)
     points = found.toPandas()
     places = np.column_stack([standardised(points), pd.get_dummies(points.nome_regiao)])
 
@@ -224,13 +224,13 @@ def test_k_means_groups_are_stable_tight_and_repeatable(features):
             centres = means_of(distances_between(places, centres).argmin(axis=1))
         costs.append((distances_between(places, centres).min(axis=1) ** 2).sum())
     assert (points.distancia**2).sum() < 1.05 * min(costs)
-    assert_rows(profiles.k_means_profiles(features.repartition(3, "gap")), found)
+    assert_rows(clusters.k_means_profiles(features.repartition(3, "gap")), found)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4, 5])
 def test_k_means_fills_as_many_groups_as_there_are_distinct_points(spark, distinct):
     places = [(50, 0, 740)] * 60 + [(50 + 100.0**-n, 0, 740) for n in range(distinct - 1)]
-    groups = rows_of(profiles.k_means_profiles(profiles_at(spark, places)), "grupo")
+    groups = rows_of(clusters.k_means_profiles(profiles_at(spark, places)), "grupo")
     assert len(groups) == len(places)
     assert {group for (group,) in groups} == set(range(1, min(distinct, 4) + 1))
 
@@ -240,15 +240,23 @@ def test_density_groups_follow_any_shape_and_leave_out_strays(spark):
     ring = [(50 + 30 * np.cos(angle), 30 * np.sin(angle), 740) for angle in angles]
     centre = [(50 + x, y, 740) for x in range(-2, 3) for y in range(-2, 3)]
     strays = [(65, 0, 740), (0, 50, 740)]
-    found = profiles.density_profiles(profiles_at(spark, ring + centre + strays), radius=0.3)
+    found = density.density_profiles(profiles_at(spark, ring + centre + strays), radius=0.3)
     assert rows_of(found.orderBy("id_municipio"), "grupo", "tamanho_grupo", "ruido") == (
         [("0000", 120, False)] * 120 + [("0120", 25, False)] * 25 + [(None, None, True)] * 2
     )
 
 
+def test_density_groups_cross_regions_only_when_asked_to(spark):
+    line = profiles_at(spark, [(rate, 0, 740) for rate in range(40)])
+    halves = line.withColumn("nome_regiao", F.when(F.col(RATE) < 20, "Norte").otherwise("Sul"))
+    for by_region, names in ((True, {"0000", "0020"}), (False, {"0000"})):
+        found = density.density_profiles(halves, radius=1.0, by_region=by_region)
+        assert {name for (name,) in rows_of(found, "grupo")} == names
+
+
 def test_density_groups_equal_a_search_over_all_pairs(features):
     radius, neighbours = 0.6, 4
-    found = profiles.density_profiles(features, neighbours, radius).toPandas()
+    found = density.density_profiles(features, neighbours, radius).toPandas()
     found = found.sort_values("id_municipio", ignore_index=True)
     regions, places = found.nome_regiao.fillna("none").to_numpy(), standardised(found)
     distances = np.where(regions[:, None] == regions, distances_between(places, places), np.inf)
