@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cartilha.functions.measures import points_above
 from cartilha.operators.ordered import OrderedGroups, following, previous, rank
 from cartilha.operators.rows import require
-from cartilha.plans.catalog import BRONZE_EVENTS, read_tables
+from cartilha.plans.catalog import read_tables
 from cartilha.plans.events import EVENT_KEY, rate_updates
 from cartilha.session import materialize
+from cartilha.sources.names import BRONZE_EVENTS
 
 _RATE = "taxa_alfabetizacao"
 

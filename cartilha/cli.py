@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.times import in_utc
 from cartilha.jobs import batch, bronze, ingest
+from cartilha.lake import Lake, MissingTableError
 from cartilha.monitoring.dashboard import monitoring_dashboard
 from cartilha.monitoring.volumes import count_tables
 from cartilha.plans import build
@@ -18,7 +19,6 @@ from cartilha.plans.events import encode_updates
 from cartilha.quality import rules
 from cartilha.reports import REPORTS
 from cartilha.session import build_session, logger
-from cartilha.sources.lake import Lake, MissingTableError
 from cartilha.streaming import landing, live
 from cartilha.streaming.queue import Queue
 
@@ -32,8 +32,6 @@ STREAM_JOBS = {
     "activity": live.track_daily_activity,
 }
 
-KEYED_TABLES = (landing.MESSAGES, live.LATEST_EVENTS, live.TARGET_ALERTS, live.DAILY_ACTIVITY)
-
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all batch stages under monitoring, from the sources to gold."""
@@ -115,7 +113,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _expired(spark: SparkSession, args: Namespace) -> None:
     """Print the superseded table folders, for a retention job to delete."""
-    for folder in Lake(spark, args.lake).expired_folders():
+    for folder in Lake(spark, args.lake).versions.expired_folders():
         print(folder)
 
 
@@ -129,10 +127,8 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL query on the lake's tables, named like gold_meta_vs_resultado."""
     lake = Lake(spark, args.lake)
-    keyed = {table.name: table for table in KEYED_TABLES}
-    for name in lake.names():
-        rows = keyed[name].read(lake) if name in keyed else lake.read(name)
-        rows.createOrReplaceTempView(name.replace(".", "_"))
+    for name in lake.versions.names():
+        lake.read(name).createOrReplaceTempView(name.replace(".", "_"))
     return spark.sql(args.query)
 
 

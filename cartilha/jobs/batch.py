@@ -11,14 +11,15 @@ from cartilha.domain import CYCLE_CLOSE, FAILURE, OK
 from cartilha.functions.times import in_utc
 from cartilha.jobs.bronze import load_day
 from cartilha.jobs.ingest import extract
+from cartilha.lake import Lake
 from cartilha.monitoring.volumes import count_tables
 from cartilha.operators.reshape import literal_rows
 from cartilha.plans.build import rebuild_gold, rebuild_silver
-from cartilha.plans.catalog import BRONZE_EVENTS, QUALITY_LOG, RUN_LOG, SourceViews
+from cartilha.plans.catalog import SourceViews
 from cartilha.quality.rules import log_verdicts
 from cartilha.session import logger
 from cartilha.sources import schemas
-from cartilha.sources.lake import Lake
+from cartilha.sources.names import BRONZE_EVENTS, QUALITY_LOG, RUN_LOG
 
 
 class StageFailedError(RuntimeError):
@@ -68,7 +69,7 @@ def run_batch(
             stage_start = started + timedelta(seconds=begin - origin)
             entry = (run_id(started), stage, status, seconds, stage_start)
             logger.info("Run %s, stage %s: %s after %.1f s", *entry[:4])
-            lake.append(RUN_LOG, literal_rows(lake.spark, [entry], schemas.RUN_LOG))
+            lake.append(RUN_LOG, literal_rows(lake.spark, [entry], schemas.STAGE_ROWS))
     return count_tables(lake)
 
 

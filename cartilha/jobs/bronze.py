@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import CYCLE_CLOSE
+from cartilha.lake import Lake, MissingTableError
 from cartilha.operators.counts import changed_keys, counts_before_and_after, row_counts
 from cartilha.operators.reshape import stack
-from cartilha.plans.catalog import BRONZE_EVENTS, SourceViews
+from cartilha.plans.catalog import SourceViews
 from cartilha.session import concurrently
 from cartilha.sources import schemas
 from cartilha.sources.folder import read_source, table_names
-from cartilha.sources.lake import Lake, MissingTableError
+from cartilha.sources.names import BRONZE_EVENTS
 
 # The loads that close a cycle: its last two days, and the last once more for late corrections.
 CLOSING_LOADS = tuple(CYCLE_CLOSE.date() - timedelta(days=back) for back in (2, 1, 1))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartilha.monitoring import incidents, runs
 from cartilha.operators.reshape import stack_levels
-from cartilha.plans.catalog import QUALITY_LOG, RUN_LOG, read_tables
+from cartilha.plans.catalog import read_tables
+from cartilha.sources.names import QUALITY_LOG, RUN_LOG
 
 
 def dashboard(run_log: DataFrame, quality_log: DataFrame) -> DataFrame:

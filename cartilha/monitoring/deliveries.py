@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.times import parse_instant, seconds_between
-from cartilha.plans.catalog import BRONZE_EVENTS, read_tables
+from cartilha.plans.catalog import read_tables
+from cartilha.sources.names import BRONZE_EVENTS
 
 LATE_AFTER_SECONDS = 3600
 DELAY_PERCENTILES = (50, 95, 99)

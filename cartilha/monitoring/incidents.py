@@ -7,7 +7,8 @@ from cartilha.domain import OK
 from cartilha.functions.times import utc_day
 from cartilha.operators.ordered import OrderedGroups, sum_before
 from cartilha.operators.rows import ascending, require, top_k
-from cartilha.plans.catalog import QUALITY_LOG, read_tables
+from cartilha.plans.catalog import read_tables
+from cartilha.sources.names import QUALITY_LOG
 
 VERDICT_COLUMNS = ("regra", "tabela", "status", "registros_afetados")
 

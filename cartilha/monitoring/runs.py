@@ -7,7 +7,8 @@ from cartilha.domain import FAILURE, OK
 from cartilha.operators.joins import splittable
 from cartilha.operators.ordered import OrderedGroups, group_sum, sum_before
 from cartilha.operators.rows import at_max
-from cartilha.plans.catalog import RUN_LOG, read_tables
+from cartilha.plans.catalog import read_tables
+from cartilha.sources.names import RUN_LOG
 
 STAGE_COLUMNS = ("etapa", "status", "duracao_segundos")
 

@@ -6,9 +6,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from cartilha.lake import Lake
 from cartilha.operators.reshape import literal_rows
 from cartilha.session import concurrently, logger
-from cartilha.sources.lake import Lake
 
 # The tables whose row counts are reported after each successful run.
 WATCHED_TABLES = (

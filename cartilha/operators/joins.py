@@ -36,9 +36,8 @@ def splittable(lookup: DataFrame) -> DataFrame:
 
 
 def _is_small_on_disk(dictionary: DataFrame) -> bool:
-    paths = map(unquote, dictionary.inputFiles())
-    sizes = [files.size_in_bytes(dictionary.sparkSession, path) for path in paths]
-    return bool(sizes) and sum(sizes) <= MAX_DICTIONARY_BYTES
+    stored = files.size_in_bytes(dictionary.sparkSession, map(unquote, dictionary.inputFiles()))
+    return 0 < stored <= MAX_DICTIONARY_BYTES
 
 
 def decode(df: DataFrame, dictionary: DataFrame, scope: str, columns: Sequence[str]) -> DataFrame:

@@ -8,13 +8,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.lake import Lake
 from cartilha.operators.counts import table_summary
 from cartilha.operators.joins import MAX_BROADCAST_ROWS, splittable
 from cartilha.operators.reshape import stack_levels
 from cartilha.plans import gold, silver
-from cartilha.plans.catalog import DEFINITIONS, GOLD, INTEGRATED, SILVER, Tables, open_for_writing
+from cartilha.plans.catalog import DEFINITIONS, GOLD, SILVER, Tables, open_for_writing
 from cartilha.session import concurrently, log_report, materialize
-from cartilha.sources.lake import Lake
+from cartilha.sources.names import INTEGRATED
 
 
 def rebuild(
@@ -70,23 +71,23 @@ def rebuild_integrated_without_events(lake: Lake, tables: Tables) -> None:
         tables.read("silver.dim_municipio"),
         tables.read("silver.metas_municipio"),
     )
-    lake.replace(INTEGRATED, integrated, SILVER[INTEGRATED].cluster_by)
+    lake.replace(INTEGRATED, integrated, silver.INTEGRATED_ORDER)
 
 
-def merge_events(lake: Lake, events: DataFrame, only_newer: bool = False) -> None:
+def merge_events(lake: Lake, events: DataFrame) -> None:
     """Update the event columns of the stored integrated table from the latest events.
 
     Readers keep seeing the earlier table until the merged one is complete. Few events are
     broadcast, so that the table is rewritten file by file and needs no shuffle to stay clustered.
     """
-    integrated, order = lake.read(INTEGRATED), SILVER[INTEGRATED].cluster_by
+    integrated, order = lake.read(INTEGRATED), silver.INTEGRATED_ORDER
     events = materialize(events)
     count = events.count()
     if count > MAX_BROADCAST_ROWS:
-        merged = silver.apply_events(integrated, splittable(events), only_newer)
+        merged = silver.apply_events(integrated, splittable(events))
         lake.replace(INTEGRATED, merged, cluster_by=order)
     elif count:
-        merged = silver.apply_events(integrated, F.broadcast(events), only_newer)
+        merged = silver.apply_events(integrated, F.broadcast(events))
         lake.replace(INTEGRATED, merged.sortWithinPartitions(*order))
 
 

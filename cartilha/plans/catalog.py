@@ -11,16 +11,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.lake import Lake
 from cartilha.operators.reshape import literal_rows
 from cartilha.plans import events, gold, silver
 from cartilha.sources import files, schemas
 from cartilha.sources.folder import read_declared, table_path
-from cartilha.sources.lake import Lake
-
-BRONZE_EVENTS = "bronze.eventos_indicador"
-INTEGRATED = "silver.indicador_integrado"
-RUN_LOG = "governanca.log_execucoes"
-QUALITY_LOG = "governanca.log_qualidade"
+from cartilha.sources.names import BRONZE_EVENTS, INTEGRATED
 
 
 @dataclass(frozen=True)
@@ -60,7 +56,7 @@ SILVER = {
             "silver.metas_municipio",
             "silver.eventos_indicador",
         ],
-        cluster_by=("sigla_uf", "id_municipio"),
+        cluster_by=silver.INTEGRATED_ORDER,
     ),
 }
 

@@ -9,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.domain import CYCLE_CLOSE
+from cartilha.lake import Lake
 from cartilha.plans import build, events, gold
-from cartilha.plans.catalog import BRONZE_EVENTS, INTEGRATED, open_for_writing, open_tables
-from cartilha.sources.lake import Lake
+from cartilha.plans.catalog import open_for_writing, open_tables
+from cartilha.sources.names import BRONZE_EVENTS, INTEGRATED
 
 type Root = str | None
 

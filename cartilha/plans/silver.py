@@ -21,6 +21,7 @@ from cartilha.sources.schemas import TARGET_COLUMNS
 RESULT_KEY = ("ano", "id_municipio", "serie", "rede")
 PUPIL_KEY = ("ano", "id_aluno")
 TERRITORY_COLUMNS = ("nome_municipio", "sigla_uf", "nome_regiao")
+INTEGRATED_ORDER = ("sigla_uf", "id_municipio")
 
 # Per source table: its scope in the dictionary and its coded columns.
 CODED_COLUMNS = {

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import CYCLE_CLOSE, FAILURE, MAX_RATE, MIN_RATE, WARNING
 from cartilha.functions.times import in_utc
+from cartilha.lake import Lake
 from cartilha.operators.rows import at_max
-from cartilha.plans.catalog import INTEGRATED, QUALITY_LOG, Tables, open_for_writing, open_tables
+from cartilha.plans.catalog import Tables, open_for_writing, open_tables
 from cartilha.plans.silver import PUPIL_KEY, RESULT_KEY
 from cartilha.quality import checks
 from cartilha.quality.checks import Rule
 from cartilha.session import log_report, materialize
-from cartilha.sources.lake import Lake
+from cartilha.sources.names import INTEGRATED, QUALITY_LOG
 
 # The range in which the country's number of municipalities lies.
 EXPECTED_MUNICIPALITIES = (5500, 5600)

@@ -1,6 +1,6 @@
 """Paths, listings and markers on any file system that Spark can read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -43,10 +43,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The stored size of a file or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The stored size of some files and folders together."""
+    places = (_locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in places)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

@@ -1,9 +1,10 @@
-"""Schemas of the raw inputs and of the tables that grow by appending.
+"""Schemas of the raw inputs and of the tables that grow row by row.
 
 Table and column names are in Portuguese, as their publishers and readers know them.
 """
 
 from cartilha.domain import TARGET_YEARS
+from cartilha.sources import names
 
 TARGET_COLUMNS = [f"meta_alfabetizacao_{year}" for year in TARGET_YEARS]
 LEVEL_COLUMNS = [f"proporcao_aluno_nivel_{level}" for level in range(9)]
@@ -55,11 +56,11 @@ EVENTS = (
     "legivel boolean, dados_ilegiveis string, dt date"
 )
 
-RUN_LOG = (
+STAGE_ROWS = (
     "id_execucao string, etapa string, status string, duracao_segundos double, inicio timestamp"
 )
 
-QUALITY_LOG = (
+VERDICTS = (
     "data_execucao timestamp, regra string, tabela string, status string, "
     "registros_afetados bigint, detalhe string"
 )
@@ -67,13 +68,33 @@ QUALITY_LOG = (
 # Files that a source folder may hold beside the nine source tables.
 SIDE_INPUTS = {
     "mensagens_indicador": MESSAGES,
-    "log_execucoes": RUN_LOG,
-    "log_qualidade": QUALITY_LOG,
+    "log_execucoes": STAGE_ROWS,
+    "log_qualidade": VERDICTS,
 }
 
-# Tables that start with their first appended row, and read as empty until then.
-APPEND_ONLY = {
-    "bronze.eventos_indicador": EVENTS,
-    "governanca.log_execucoes": RUN_LOG,
-    "governanca.log_qualidade": QUALITY_LOG,
+_WINNERS = (
+    "id_municipio string, ano bigint, taxa_alfabetizacao_evento double, timestamp_evento timestamp"
+)
+_CHECKED_EVENTS = (
+    "id_mensagem bigint, id_municipio string, ano bigint, taxa_alfabetizacao double, "
+    "timestamp_evento timestamp"
+)
+
+# The logs and the tables of streams, which read as empty until their first row is written.
+STARTING_EMPTY = {
+    names.BRONZE_EVENTS: EVENTS,
+    names.RUN_LOG: STAGE_ROWS,
+    names.QUALITY_LOG: VERDICTS,
+    names.ACCEPTED_EVENTS: _CHECKED_EVENTS,
+    names.QUARANTINE: f"{_CHECKED_EVENTS}, motivo string, dados string",
+    names.LATEST_EVENTS: _WINNERS,
+    names.TARGET_ALERTS: f"{_WINNERS}, meta double, gap_pontos double, avaliado_em timestamp",
+    names.DISTINCT_MESSAGES: (
+        "id_mensagem bigint, primeira_entrega timestamp, ultima_entrega timestamp, "
+        "entregas bigint, dados string"
+    ),
+    names.DAILY_ACTIVITY: (
+        "dia date, sigla_uf string, eventos bigint, taxa_media double, taxa_minima double, "
+        "taxa_maxima double, soma_taxas double, taxas_validas bigint"
+    ),
 }

@@ -1,38 +1,20 @@
 """Jobs that store what the queue delivers: as it is, once per message, or checked."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.measures import is_valid_rate
 from cartilha.functions.times import parse_instant
+from cartilha.lake import Lake
 from cartilha.operators.joins import splittable
 from cartilha.operators.reshape import conform, stack
-from cartilha.plans.catalog import BRONZE_EVENTS, Tables, open_for_writing
+from cartilha.plans.catalog import Tables, open_for_writing
 from cartilha.plans.events import parse_events
-from cartilha.sources.lake import Lake
+from cartilha.session import cached
+from cartilha.sources.names import ACCEPTED_EVENTS, BRONZE_EVENTS, DISTINCT_MESSAGES, QUARANTINE
 from cartilha.streaming.queue import Queue
-from cartilha.streaming.upserts import KeyedTable
-
-ACCEPTED = "silver.eventos_aceitos"
-QUARANTINE = "governanca.quarentena_eventos"
 
 _CHECKED_FIELDS = ("id_municipio", "ano", "taxa_alfabetizacao", "timestamp_evento")
-_ACCEPTED_SCHEMA = (
-    "id_mensagem bigint, id_municipio string, ano bigint, taxa_alfabetizacao double, "
-    "timestamp_evento timestamp"
-)
-_QUARANTINE_SCHEMA = f"{_ACCEPTED_SCHEMA}, motivo string, dados string"
-
-
-@contextmanager
-def _computed_once(df: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
 
 
 def land_events(queue: Queue, lake: Lake) -> None:
@@ -47,23 +29,6 @@ def land_events(queue: Queue, lake: Lake) -> None:
     queue.feed(lake, "land_events", land)
 
 
-def _combine_deliveries(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy("id_mensagem").agg(
-        F.min("primeira_entrega").alias("primeira_entrega"),
-        F.max("ultima_entrega").alias("ultima_entrega"),
-        F.sum("entregas").alias("entregas"),
-        F.min_by("dados", "primeira_entrega").alias("dados"),
-    )
-
-
-MESSAGES = KeyedTable(
-    "silver.mensagens",
-    "id_mensagem bigint, primeira_entrega timestamp, ultima_entrega timestamp, entregas bigint, "
-    "dados string",
-    _combine_deliveries,
-)
-
-
 def collapse_redeliveries(queue: Queue, lake: Lake) -> None:
     """Keep one stored row per message id.
 
@@ -79,7 +44,7 @@ def collapse_redeliveries(queue: Queue, lake: Lake) -> None:
             entregas=F.lit(1).cast("bigint"),
             dados="dados",
         )
-        MESSAGES.upsert(lake, deliveries, portion)
+        lake.merge(DISTINCT_MESSAGES, deliveries, portion)
 
     queue.feed(lake, "collapse_redeliveries", record)
 
@@ -107,8 +72,9 @@ def validate_events(queue: Queue, lake: Lake, tables: Tables | None = None) -> N
 
     def sort_out(messages: DataFrame, portion: str) -> None:
         directory = (tables or lake).read("bronze.diretorio_municipio")
-        with _computed_once(judge_messages(messages, directory)) as judged:
-            lake.append(ACCEPTED, judged.where(F.isnull("motivo")).drop("motivo", "dados"), portion)
+        with cached(judge_messages(messages, directory)) as judged:
+            sound = judged.where(F.isnull("motivo")).drop("motivo", "dados")
+            lake.append(ACCEPTED_EVENTS, sound, portion)
             lake.append(QUARANTINE, judged.where(F.isnotnull("motivo")), portion)
 
     queue.feed(lake, "validate_events", sort_out)
@@ -116,7 +82,7 @@ def validate_events(queue: Queue, lake: Lake, tables: Tables | None = None) -> N
 
 def validated_events(lake: Lake) -> DataFrame:
     """The accepted and the quarantined events together."""
-    both = stack([lake.read(ACCEPTED, _ACCEPTED_SCHEMA), lake.read(QUARANTINE, _QUARANTINE_SCHEMA)])
+    both = stack([lake.read(ACCEPTED_EVENTS), lake.read(QUARANTINE)])
     accepted = F.isnull("motivo").alias("aceito")
     return both.select("id_mensagem", *_CHECKED_FIELDS, accepted, "motivo")
 
@@ -134,7 +100,7 @@ def stream_distinct_messages(
     """Drain the queue into one record per message: first body, delivery times and count."""
     lake = Lake(spark, lake_root)
     collapse_redeliveries(Queue.in_source_folder(spark, source), lake)
-    return MESSAGES.read(lake)
+    return lake.read(DISTINCT_MESSAGES)
 
 
 def stream_validate_events(

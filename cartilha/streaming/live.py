@@ -7,37 +7,34 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.measures import is_valid_rate, points_above
 from cartilha.functions.times import utc_day
+from cartilha.lake import Lake
 from cartilha.operators.joins import enrich
-from cartilha.operators.rows import latest_per_key, require
-from cartilha.plans.build import merge_events, rebuild, rebuild_integrated_without_events
-from cartilha.plans.catalog import BRONZE_EVENTS, INTEGRATED, Tables, open_for_writing
-from cartilha.plans.events import (
-    EVENT_KEY,
-    latest_events,
-    newest_updates,
-    parse_events,
-    rate_updates,
-)
+from cartilha.operators.rows import require
+from cartilha.plans.build import rebuild, rebuild_integrated_without_events
+from cartilha.plans.catalog import Tables, open_for_writing
+from cartilha.plans.events import EVENT_KEY, latest_events, parse_events, rate_updates
+from cartilha.plans.live_tables import daily_totals
 from cartilha.plans.silver import newest_targets, territories
-from cartilha.sources.lake import Lake
+from cartilha.sources.names import (
+    BRONZE_EVENTS,
+    DAILY_ACTIVITY,
+    INTEGRATED,
+    LATEST_EVENTS,
+    TARGET_ALERTS,
+)
 from cartilha.streaming.landing import land_events
 from cartilha.streaming.queue import Queue
-from cartilha.streaming.upserts import KeyedTable
 
 _RATE = "taxa_alfabetizacao_evento"
-_WINNER_SCHEMA = f"id_municipio string, ano bigint, {_RATE} double, timestamp_evento timestamp"
 
 
 def _winners(messages: DataFrame) -> DataFrame:
     return latest_events(parse_events(messages))
 
 
-LATEST_EVENTS = KeyedTable("silver.eventos_correntes", _WINNER_SCHEMA, newest_updates)
-
-
 def track_latest_events(queue: Queue, lake: Lake) -> None:
     """Keep the winning update of each municipality and year, in stream state and in a table."""
-    queue.feed(lake, "track_latest_events", partial(LATEST_EVENTS.upsert, lake), _winners)
+    queue.feed(lake, "track_latest_events", partial(lake.merge, LATEST_EVENTS), _winners)
 
 
 def merge_arriving_events(queue: Queue, lake: Lake) -> None:
@@ -47,26 +44,12 @@ def merge_arriving_events(queue: Queue, lake: Lake) -> None:
     and carries on correctly after a batch run has rebuilt the table.
     """
 
-    def merge(messages: DataFrame, _portion: str) -> None:
-        merge_events(lake, _winners(messages), only_newer=True)
+    def merge(messages: DataFrame, portion: str) -> None:
+        lake.merge(INTEGRATED, _winners(messages), portion)
 
     queue.feed(lake, "merge_arriving_events", merge)
 
 
-def _standing_alerts(assessments: DataFrame) -> DataFrame:
-    newest = latest_per_key(
-        assessments, EVENT_KEY, ["timestamp_evento", _RATE, "avaliado_em", "meta", "gap_pontos"]
-    )
-    return newest.where(F.col(_RATE) < F.col("meta")).select(*assessments.columns)
-
-
-TARGET_ALERTS = KeyedTable(
-    "gold.alertas_meta",
-    f"{_WINNER_SCHEMA}, meta double, gap_pontos double, avaliado_em timestamp",
-    _standing_alerts,
-)
-
-
 def track_target_alerts(queue: Queue, lake: Lake, tables: Tables | None = None) -> None:
     """Keep the list of municipalities and years whose winning update is below its target.
 
@@ -79,30 +62,11 @@ def track_target_alerts(queue: Queue, lake: Lake, tables: Tables | None = None)
         assessments = winners.join(in_force, list(EVENT_KEY), "left").withColumns(
             {"gap_pontos": points_above(_RATE, "meta"), "avaliado_em": F.current_timestamp()}
         )
-        TARGET_ALERTS.upsert(lake, assessments, portion)
+        lake.merge(TARGET_ALERTS, assessments, portion)
 
     queue.feed(lake, "track_target_alerts", assess, _winners)
 
 
-def _sum_up_days(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("dia", "sigla_uf").agg(
-        F.sum("eventos").alias("eventos"),
-        F.try_divide(F.sum("soma_taxas"), F.sum("taxas_validas")).alias("taxa_media"),
-        F.min("taxa_minima").alias("taxa_minima"),
-        F.max("taxa_maxima").alias("taxa_maxima"),
-        F.sum("soma_taxas").alias("soma_taxas"),
-        F.sum("taxas_validas").alias("taxas_validas"),
-    )
-
-
-DAILY_ACTIVITY = KeyedTable(
-    "gold.atividade_diaria",
-    "dia date, sigla_uf string, eventos bigint, taxa_media double, taxa_minima double, "
-    "taxa_maxima double, soma_taxas double, taxas_validas bigint",
-    _sum_up_days,
-)
-
-
 def daily_activity(events: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Updates per state and UTC day of event time, with statistics of their possible rates."""
     rate = F.when(is_valid_rate(_RATE), F.col(_RATE))
@@ -118,7 +82,7 @@ def daily_activity(events: DataFrame, municipalities: DataFrame) -> DataFrame:
         )
     )
     dated = require(per_municipality, "dia")
-    return _sum_up_days(enrich(dated, territories(municipalities), "id_municipio", ["sigla_uf"]))
+    return daily_totals(enrich(dated, territories(municipalities), "id_municipio", ["sigla_uf"]))
 
 
 def track_daily_activity(queue: Queue, lake: Lake, tables: Tables | None = None) -> None:
@@ -126,7 +90,7 @@ def track_daily_activity(queue: Queue, lake: Lake, tables: Tables | None = None)
 
     def add(messages: DataFrame, portion: str) -> None:
         municipalities = (tables or lake).read("silver.dim_municipio")
-        DAILY_ACTIVITY.upsert(lake, daily_activity(parse_events(messages), municipalities), portion)
+        lake.merge(DAILY_ACTIVITY, daily_activity(parse_events(messages), municipalities), portion)
 
     queue.feed(lake, "track_daily_activity", add)
 
@@ -148,7 +112,7 @@ def stream_latest_events(
     """Drain a source folder's queue, and return the newest update per municipality and year."""
     lake = Lake(spark, lake_root)
     track_latest_events(Queue.in_source_folder(spark, source), lake)
-    return LATEST_EVENTS.read(lake)
+    return lake.read(LATEST_EVENTS)
 
 
 def stream_merge_events(
@@ -168,7 +132,7 @@ def stream_target_alerts(
     """Drain the queue, and return the municipalities and years now reported below target."""
     tables, lake = open_for_writing(spark, source, lake_root)
     track_target_alerts(Queue.in_source_folder(spark, source), lake, tables)
-    return TARGET_ALERTS.read(lake).drop("avaliado_em")
+    return lake.read(TARGET_ALERTS).drop("avaliado_em")
 
 
 def stream_daily_activity(
@@ -177,4 +141,4 @@ def stream_daily_activity(
     """Drain the queue, and return the number and level of updates per day and state."""
     tables, lake = open_for_writing(spark, source, lake_root)
     track_daily_activity(Queue.in_source_folder(spark, source), lake, tables)
-    return DAILY_ACTIVITY.read(lake).drop("soma_taxas", "taxas_validas")
+    return lake.read(DAILY_ACTIVITY).drop("soma_taxas", "taxas_validas")

@@ -7,10 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.lake import Lake
 from cartilha.operators.reshape import conform
+from cartilha.session import cached
 from cartilha.sources import files, schemas
 from cartilha.sources.folder import table_path
-from cartilha.sources.lake import Lake
 
 # A long backlog is taken in portions of this size, so that a stop loses little work.
 PORTION_BYTES = 256 * 2**30
@@ -83,13 +84,20 @@ class Queue:
             stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(portion, f"{stream_id}-{number}")
 
+        def computed_first(portion: DataFrame, number: int) -> None:
+            # Spark saves state as a side effect of computing a portion, so that has to happen
+            # even if the handler has seen the portion before and leaves it alone.
+            with cached(portion):
+                portion.count()
+                labelled(portion, number)
+
         stream = aggregate(self.messages) if aggregate else self.messages
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         query = (
             stream.writeStream.outputMode("update" if aggregate else "append")
             .option("checkpointLocation", lake.path("checkpoints", job))
             .trigger(**trigger)
-            .foreachBatch(labelled)
+            .foreachBatch(computed_first if aggregate else labelled)
             .start()
         )
         try:

@@ -1,7 +1,7 @@
 import pytest
 
+from cartilha.lake import Lake
 from cartilha.session import build_session
-from cartilha.sources.lake import Lake
 from tests import awkward
 
 

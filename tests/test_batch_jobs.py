@@ -9,10 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartilha.jobs import batch, bronze, ingest
+from cartilha.lake import Lake, MissingTableError
 from cartilha.plans import build, products
-from cartilha.plans.catalog import QUALITY_LOG, RUN_LOG
 from cartilha.sources.folder import read_declared, table_path
-from cartilha.sources.lake import Lake, MissingTableError
+from cartilha.sources.names import QUALITY_LOG, RUN_LOG
 from tests import awkward
 from tests.support import STATEMENTS, assert_matches_sql, assert_rows, rows_of
 

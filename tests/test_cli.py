@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from cartilha.cli import main
+from cartilha.lake import Lake
 from cartilha.plans.products import gold_current_indicator
-from cartilha.sources.lake import Lake
-from cartilha.streaming.live import LATEST_EVENTS
+from cartilha.sources.names import LATEST_EVENTS
 from tests.support import STATEMENTS, assert_matches_sql, assert_rows
 
 
@@ -70,11 +70,11 @@ def test_rebuilding_gold_logs_its_reports_and_expires_the_earlier_tables(
 
 
 def test_published_updates_reach_another_lake(spark, built, tmp_path):
-    (updates,) = Lake(spark, built).folders("silver.eventos_indicador")
+    updates = Lake(spark, built).versions.current("silver.eventos_indicador")[0].folder
     inbox, other = str(tmp_path / "inbox"), str(tmp_path / "other")
     assert main(["publish", updates, "--queue", inbox], spark) == 0
     assert main(["stream", "latest", "--queue", inbox, "--lake", other], spark) == 0
-    assert_rows(LATEST_EVENTS.read(Lake(spark, other)), spark.read.parquet(updates))
+    assert_rows(Lake(spark, other).read(LATEST_EVENTS), spark.read.parquet(updates))
 
 
 def test_the_stages_run_one_by_one_and_a_lost_event_table_is_replayed(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cartilha.monitoring.deliveries import event_delivery_health
 from cartilha.monitoring.incidents import incident_spells
 from cartilha.monitoring.volumes import count_tables
-from cartilha.plans.catalog import INTEGRATED, QUALITY_LOG
 from cartilha.quality.checks import evaluate
 from cartilha.quality.rules import RULES, latest_verdicts, run_quality_checks
+from cartilha.sources.names import INTEGRATED, QUALITY_LOG
 from tests.support import (
     assert_close_in_rank,
     assert_rows,

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from cartilha.analysis import distributions, schools
-from cartilha.plans.catalog import INTEGRATED, SourceViews
+from cartilha.plans.catalog import SourceViews
 from cartilha.sources.folder import read_declared
+from cartilha.sources.names import INTEGRATED
 from cartilha.streaming.landing import judge_messages
 from tests import awkward
 from tests.support import physical_plan, settings

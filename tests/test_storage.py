@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cartilha.lake import REWRITE_BYTES_SETTING, Lake, MissingTableError
 from cartilha.session import concurrently
 from cartilha.sources.folder import export_sample, read_source
-from cartilha.sources.lake import Lake, MissingTableError
+from cartilha.sources.names import LATEST_EVENTS
+from cartilha.sources.versions import Kind
 from tests.support import assert_rows, rows_of, settings, table
 
 MONDAY, TUESDAY = date(2026, 6, 29), date(2026, 6, 30)
@@ -60,11 +62,28 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, lake):
     assert len(lake.read("bronze.t").inputFiles()) == 1
 
 
-def test_deferred_changes_stay_out_of_the_table(spark, lake):
-    lake.replace("gold.t", spark.range(1))
-    lake.defer("gold.t", spark.range(5), "portion")
-    assert ids(lake.read("gold.t")) == [0]
-    assert ids(lake.reader.read(lake.folders_and_deferred("gold.t")[1])) == [0, 1, 2, 3, 4]
+def test_a_large_table_is_rewritten_only_when_changes_pile_up(spark, lake, monkeypatch):
+    def updates(towns: int, second: int):
+        return spark.range(towns).selectExpr(
+            "string(id) AS id_municipio",
+            "2024L AS ano",
+            f"{second}D AS taxa_alfabetizacao_evento",
+            f"timestamp_seconds({second}) AS timestamp_evento",
+        )
+
+    monkeypatch.setattr("cartilha.lake.MAX_UNMERGED_WRITES", 2)
+    with settings(spark, {REWRITE_BYTES_SETTING: 0}):
+        for second, towns in enumerate([5000, 1, 1, 1, 1]):
+            lake.merge(LATEST_EVENTS, updates(towns, second), f"portion-{second}")
+            totals = lake.read(LATEST_EVENTS).agg(F.count("*"), F.sum("taxa_alfabetizacao_evento"))
+            assert rows_of(totals) == [(5000, second)]
+    kinds = [write.kind for write in lake.versions.history(LATEST_EVENTS)]
+    assert kinds == [Kind.FULL, Kind.CHANGES, Kind.CHANGES, Kind.FULL, Kind.CHANGES]
+
+    before = rows_of(lake.read(LATEST_EVENTS))
+    lake.compact(LATEST_EVENTS)
+    (only_write,) = lake.versions.current(LATEST_EVENTS)
+    assert_rows(spark.read.parquet(only_write.folder), before)
 
 
 def test_missing_tables_fail_except_those_that_start_empty(lake):
@@ -85,10 +104,10 @@ def test_names_cannot_reach_outside_the_lake(spark, lake):
 
 def test_superseded_folders_are_listed_and_left_in_place(spark, lake):
     lake.replace("gold.t", spark.range(1))
-    first = lake.folders("gold.t")
+    first = [write.folder for write in lake.versions.current("gold.t")]
     lake.replace("gold.t", spark.range(2))
     lake.append("gold.t", spark.range(3))
-    assert lake.expired_folders() == first
+    assert lake.versions.expired_folders() == first
     assert spark.read.parquet(*first).count() == 1
 
 

@@ -12,12 +12,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from cartilha.lake import REWRITE_BYTES_SETTING, Lake
 from cartilha.plans.build import rebuild_integrated_without_events
-from cartilha.plans.catalog import BRONZE_EVENTS, INTEGRATED, SourceViews
-from cartilha.sources.lake import Lake
+from cartilha.plans.catalog import SourceViews
+from cartilha.sources.names import (
+    BRONZE_EVENTS,
+    DAILY_ACTIVITY,
+    DISTINCT_MESSAGES,
+    INTEGRATED,
+    LATEST_EVENTS,
+    TARGET_ALERTS,
+)
 from cartilha.streaming import landing, live
 from cartilha.streaming.queue import Queue
-from cartilha.streaming.upserts import REWRITE_BYTES_SETTING
 from tests import awkward
 from tests.support import STATEMENTS, assert_rows, rows_of, run_sql, settings, stated_rows, table
 
@@ -28,14 +35,18 @@ class Job(NamedTuple):
     takes_tables: bool = False
 
 
+def stored(name: str) -> Callable[[Lake], DataFrame]:
+    return lambda lake: lake.read(name)
+
+
 JOBS = {
-    "consume_events": Job(landing.land_events, lambda lake: lake.read(BRONZE_EVENTS)),
-    "stream_distinct_messages": Job(landing.collapse_redeliveries, landing.MESSAGES.read),
+    "consume_events": Job(landing.land_events, stored(BRONZE_EVENTS)),
+    "stream_distinct_messages": Job(landing.collapse_redeliveries, stored(DISTINCT_MESSAGES)),
     "stream_validate_events": Job(landing.validate_events, landing.validated_events, True),
-    "stream_latest_events": Job(live.track_latest_events, live.LATEST_EVENTS.read),
-    "stream_merge_events": Job(live.merge_arriving_events, lambda lake: lake.read(INTEGRATED)),
-    "stream_target_alerts": Job(live.track_target_alerts, live.TARGET_ALERTS.read, True),
-    "stream_daily_activity": Job(live.track_daily_activity, live.DAILY_ACTIVITY.read, True),
+    "stream_latest_events": Job(live.track_latest_events, stored(LATEST_EVENTS)),
+    "stream_merge_events": Job(live.merge_arriving_events, stored(INTEGRATED)),
+    "stream_target_alerts": Job(live.track_target_alerts, stored(TARGET_ALERTS), True),
+    "stream_daily_activity": Job(live.track_daily_activity, stored(DAILY_ACTIVITY), True),
 }
 
 
@@ -110,6 +121,7 @@ def test_shuffled_split_and_interrupted_input(spark, name, awkward_folder, inbox
     [
         "stream_distinct_messages",
         "stream_latest_events",
+        "stream_merge_events",
         "stream_target_alerts",
         "stream_daily_activity",
     ],
@@ -119,7 +131,7 @@ def test_large_tables_take_portions_without_being_rewritten(
 ):
     with settings(spark, {REWRITE_BYTES_SETTING: 0}):
         check_against_batch(spark, name, awkward_folder, inbox, lake, messages)
-    assert list(Path(lake.root).glob("tables/*/*/*.deferred.*"))
+    assert list(Path(lake.root).glob("tables/*/*/*.changes.*"))
 
 
 @pytest.mark.parametrize("rewrite_bytes", [0, 2**30])
@@ -133,7 +145,7 @@ def test_an_alert_is_raised_kept_withdrawn_and_raised_again(
         for rate, hour, gaps in story:
             inbox.deliver_update(rate, hour)
             live.track_target_alerts(inbox.queue(), lake, tables)
-            assert [gap for (gap,) in rows_of(live.TARGET_ALERTS.read(lake), "gap_pontos")] == gaps
+            assert [gap for (gap,) in rows_of(lake.read(TARGET_ALERTS), "gap_pontos")] == gaps
 
 
 def test_no_messages_write_no_data(inbox, lake):
