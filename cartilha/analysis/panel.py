@@ -10,7 +10,7 @@ from cartilha.operators.joins import attach_targets, enrich
 from cartilha.operators.reshape import with_gap
 from cartilha.operators.rows import ascending, first_per_key, latest_per_key, require
 from cartilha.plans.catalog import read_tables
-from cartilha.plans.silver import RESULT_KEY, TERRITORY_COLUMNS, newest_targets
+from cartilha.plans.silver import RESULT_KEY, TERRITORY_COLUMNS, newest_targets, targets_due
 
 SERIES_KEY = ("id_municipio", "serie", "rede")
 
@@ -30,7 +30,7 @@ def locate(results: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 def build_panel(results: DataFrame, municipalities: DataFrame, targets: DataFrame) -> DataFrame:
     """Each distinct result with one directory entry and the target in force for its year."""
-    in_force = newest_targets(targets, ["id_municipio", "rede"])
+    in_force = newest_targets(targets_due(targets, results), ["id_municipio", "rede"])
     targeted = attach_targets(distinct_results(results), in_force, "id_municipio", "left")
     panel = locate(targeted, municipalities).select(
         *RESULT_KEY, *TERRITORY_COLUMNS, *_MEASURES, "ano_base", "meta_taxa"

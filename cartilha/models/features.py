@@ -13,7 +13,7 @@ from cartilha.functions.numbers import percent
 from cartilha.operators.joins import enrich
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import Tables, open_tables
-from cartilha.plans.silver import territories
+from cartilha.plans.silver import targets_due, territories
 
 RATE = "taxa_alfabetizacao"
 NEXT_RATE = "taxa_seguinte"
@@ -61,7 +61,8 @@ def with_known_targets(rates: DataFrame, targets: DataFrame) -> DataFrame:
     years_ahead = {"meta": 0, "meta_seguinte": 1}
     vintage = F.struct("ano_base", "meta_taxa")
     known = (
-        targets.withColumn("ahead", F.explode(F.lit(list(years_ahead.values()))))
+        targets_due(targets, rates, years_ahead=1)
+        .withColumn("ahead", F.explode(F.lit(list(years_ahead.values()))))
         .withColumn("ano", F.col("ano_meta") - F.col("ahead"))
         .where(F.col("ano_base") <= F.col("ano"))
         .groupBy(*FEATURE_KEY)

@@ -117,6 +117,14 @@ def national_targets(raw: DataFrame) -> DataFrame:
     return _targets(raw)
 
 
+def targets_due(targets: DataFrame, results: DataFrame, years_ahead: int = 0) -> DataFrame:
+    """The targets for years that the results have reached, or will within ``years_ahead``.
+
+    Most targets lie further out and can match nothing, so they are left out before any shuffle.
+    """
+    return targets.where(F.col("ano_meta") - years_ahead <= results.select(F.max("ano")).scalar())
+
+
 def newest_targets(targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target in force per key and target year: newest vintage, then highest value.
 
@@ -153,6 +161,7 @@ def integrate(
     Targets are republished every year. By default a result appears once per vintage, which keeps
     revisions visible; with ``vintage="latest"`` it appears with the target in force only.
     """
+    targets = targets_due(targets, results)
     if vintage == "latest":
         targets = newest_targets(targets, ["id_municipio", "rede"])
     elif vintage != "all":
