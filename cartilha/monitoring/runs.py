@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import FAILURE, OK
-from cartilha.operators.joins import splittable
+from cartilha.operators.joins import measured_lookup
 from cartilha.operators.ordered import OrderedGroups, group_sum, sum_before
 from cartilha.operators.rows import at_max
 from cartilha.plans.catalog import read_tables
@@ -55,7 +55,7 @@ def slow_stages(run_log: DataFrame, factor: float = SLOW_FACTOR) -> DataFrame:
     seconds, usual = F.col("duracao_segundos"), F.col("mediana_s")
     in_lower_half = 2 * F.col("faster") < F.col("size")
     medians = placed.where(in_lower_half).groupBy("etapa").agg(F.max(seconds).alias("mediana_s"))
-    slow = run_log.join(splittable(medians), "etapa").where(seconds > factor * usual)
+    slow = run_log.join(measured_lookup(medians), "etapa").where(seconds > factor * usual)
     return slow.select(*run_log.columns, usual, F.try_divide(seconds, usual).alias("vezes_mediana"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.text import as_text
+from cartilha.session import materialize
 from cartilha.sources import files
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -19,10 +20,7 @@ MAX_DICTIONARY_BYTES = 4 * 2**20
 
 
 def broadcast_if_small(df: DataFrame, at_most_rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its known row bound allows.
-
-    For aggregates of a large table, which Spark takes to be about as large as that table.
-    """
+    """Mark a narrow table for broadcast if its known row bound allows."""
     return F.broadcast(df) if at_most_rows <= MAX_BROADCAST_ROWS else df
 
 
@@ -35,6 +33,15 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def measured_lookup(df: DataFrame) -> DataFrame:
+    """Compute a narrow lookup table ahead of its join, and broadcast it if it turns out small.
+
+    Left to itself, Spark would learn the size only after it had begun to shuffle the other side.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else splittable(stored)
+
+
 def _is_small_on_disk(dictionary: DataFrame) -> bool:
     stored = files.size_in_bytes(dictionary.sparkSession, map(unquote, dictionary.inputFiles()))
     return 0 < stored <= MAX_DICTIONARY_BYTES

@@ -12,6 +12,7 @@ from cartilha.operators.reshape import stack_levels
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import open_tables, read_tables
 from cartilha.plans.events import EVENT_KEY
+from cartilha.plans.silver import targets_due
 
 
 def events_without_result(
@@ -35,19 +36,18 @@ def targets_without_result(targets: DataFrame, results: DataFrame, territory: st
     ``rede_provavel`` is a network of those results that differs in spelling only, if there is one.
     """
     keys = ["chave", "ano"]
-    published = require(results, "rede").select(territory, "ano", "rede").toDF(*keys, "published")
-    wanted = targets.groupBy(territory, "ano_meta", "rede").count().toDF(*keys, "rede", "linhas")
-    # After the reductions, each side has one row per network for a territory and year.
-    spelled_alike = loose_label("published") == loose_label("rede")
+    spellings = {"folded": F.lower("rede"), "loose": loose_label("rede")}
+    networks = require(results, "rede").select(territory, "ano", "rede").distinct()
+    published = networks.toDF(*keys, "rede").withColumns(spellings)
+    alike = published.groupBy(*keys, "loose").agg(F.min("rede").alias("rede_provavel"))
+    wanted = targets_due(targets, results).groupBy(territory, "ano_meta", "rede").count()
     return (
-        wanted.join(published.distinct(), keys)
-        .groupBy(*wanted.columns)
-        .agg(
-            F.count_if(F.lower("published") == F.lower("rede")).alias("matches"),
-            F.min(F.when(spelled_alike, F.col("published"))).alias("rede_provavel"),
-        )
-        .where(F.col("matches") == 0)
-        .drop("matches")
+        wanted.toDF(*keys, "rede", "linhas")
+        .withColumns(spellings)
+        .join(published, [*keys, "folded"], "left_anti")
+        .join(published, keys, "left_semi")
+        .join(alike, [*keys, "loose"], "left")
+        .select(*keys, "rede", "linhas", "rede_provavel")
     )
 
 

@@ -11,14 +11,13 @@ from cartilha.domain import LITERACY_CUTOFF, TARGET_YEARS
 from cartilha.functions.measures import is_valid_rate
 from cartilha.functions.text import strip
 from cartilha.operators.counts import duplicate_keys
-from cartilha.operators.joins import broadcast_if_small, join_null_safe, orphans
+from cartilha.operators.joins import join_null_safe, measured_lookup, orphans
 from cartilha.operators.reshape import stack_levels
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import open_tables, read_tables
 from cartilha.plans.silver import CODED_COLUMNS, PUPIL_KEY
 from cartilha.quality.checks import diverging_state_rates
 from cartilha.quality.rules import RECONCILIATION_TOLERANCE
-from cartilha.session import materialize
 from cartilha.sources.schemas import TARGET_COLUMNS
 
 _SOURCES_WITH_MUNICIPALITY = (
@@ -34,9 +33,9 @@ def repeated_pupils(pupils: DataFrame) -> DataFrame:
 
     The keys are found first, so that only the rows of repeated keys are compared in full.
     """
-    keys = materialize(duplicate_keys(pupils, PUPIL_KEY).drop("linhas"))
+    keys = measured_lookup(duplicate_keys(pupils, PUPIL_KEY).drop("linhas"))
     return (
-        join_null_safe(pupils, broadcast_if_small(keys, keys.count()), PUPIL_KEY, "left_semi")
+        join_null_safe(pupils, keys, PUPIL_KEY, "left_semi")
         .groupBy(*pupils.columns)
         .count()
         .groupBy(*PUPIL_KEY)
