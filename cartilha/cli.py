@@ -13,6 +13,8 @@ from cartilha.functions.times import in_utc
 from cartilha.jobs import batch, bronze, ingest
 from cartilha.lake import Lake, MissingTableError
 from cartilha.monitoring.dashboard import monitoring_dashboard
+from cartilha.monitoring.incidents import recent_incidents
+from cartilha.monitoring.runs import last_run_stages, stage_latency
 from cartilha.monitoring.volumes import count_tables
 from cartilha.plans import build
 from cartilha.plans.events import encode_updates
@@ -96,9 +98,14 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     bronze.replay_events(Lake(spark, args.lake))
 
 
-def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Show stage latency, recent quality incidents and the latest run."""
-    return monitoring_dashboard(spark, args.lake).orderBy("painel", "posicao")
+    if args.output:
+        return monitoring_dashboard(spark, args.lake)
+    for panel in (stage_latency, recent_incidents, last_run_stages):
+        print(panel.__doc__)
+        panel(spark, args.lake).show(args.show, truncate=False)
+    return None
 
 
 def _volumes(spark: SparkSession, args: Namespace) -> DataFrame:

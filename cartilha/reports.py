@@ -9,6 +9,7 @@ from cartilha.analysis import (
     distributions,
     history,
     panel,
+    progress,
     pupils,
     schools,
     targets,
@@ -67,6 +68,8 @@ REPORTS: dict[str, Report] = {
         pupils.cutoff_sensitivity,
         pupils.participation_by_municipality,
         pupils.microdata_vs_published,
+        progress.rate_change_decomposition,
+        progress.pupils_to_target,
         schools.school_ranking,
         schools.score_variance_split,
         schools.bootstrap_rate_error,

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from cartilha.analysis import distributions, schools, trends
+from cartilha.analysis import distributions, progress, schools, trends
 from cartilha.analysis.calibration import calibrate, calibrate_pupil_weights
 from cartilha.analysis.pupils import PUPILS_AND_MUNICIPALITIES
 from cartilha.plans.catalog import read_tables
@@ -57,6 +57,33 @@ def test_a_quantile_is_reached_exactly_at_its_share_on_any_scale_of_weights(spar
     assert rows_of(found, *distributions.QUANTILES) == [(700.0, 710.0, 710.0, 720.0, 730.0)]
 
 
+def test_a_state_can_fall_while_every_municipality_improves(spark):
+    literate_and_not = {
+        (2023, "strong"): (72.0, 18.0),
+        (2023, "weak"): (2.0, 8.0),
+        (2024, "strong"): (45.0, 5.0),
+        (2024, "weak"): (15.0, 35.0),
+    }
+    records = [
+        pupil(town, "3", score, weight) | {"ano": year}
+        for (year, town), weights in literate_and_not.items()
+        for score, weight in zip((800.0, 700.0), weights, strict=True)
+    ]
+    found = progress.decompose_change(raw(spark, "alunos", *records), no_municipalities(spark))
+    assert_rows(found, [(2024, None, 74.0, 60.0, 10.0, -24.0)])
+
+
+@pytest.mark.parametrize(
+    ("target", "effort"), [(20.0, (0, 0.0)), (21.0, (2, 3.0)), (60.0, (2, 3.0)), (61.0, (3, 43.0))]
+)
+def test_the_pupils_nearest_the_cutoff_close_a_gap(spark, target, effort):
+    records = [pupil("1", "3", score, 0.1) for score in (743.0, 740.0, 740.0, 700.0, 600.0)]
+    schema = "id_municipio string, rede string, ano_base int, ano_meta int, meta_taxa double"
+    targets = table(spark, schema, ("1", None, 2023, 2024, target))
+    found = progress.effort_to_target(raw(spark, "alunos", *records), targets)
+    assert_rows(found, [(2024, "1", target, 5, 20.0, *effort)])
+
+
 def test_sketched_quantiles_are_close_in_rank(spark, folder):
     _, groups = run_sql(
         folder,

@@ -82,6 +82,7 @@ def test_one_huge_group_is_spread_over_many_tasks(spark, order):
         "municipal_rate_inequality",
         "school_ranking",
         "weighted_score_quantiles",
+        "pupils_to_target",
     ],
 )
 def test_reports_are_the_same_with_tiny_slices(spark, awkward_folder, name):
