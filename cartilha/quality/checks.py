@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import OK
-from cartilha.operators.counts import duplicate_keys
+from cartilha.operators.counts import duplicate_keys, total
 from cartilha.operators.joins import orphans
 from cartilha.operators.reshape import stack
 from cartilha.plans.catalog import Tables
@@ -53,8 +53,12 @@ def check_not_null(table: str, columns: Sequence[str]) -> Check:
 
 
 def check_reference(child: str, parent: str, key: str) -> Check:
-    """Counts the child rows whose key the parent lacks."""
-    return Check((child, parent), rows=partial(orphans, on=key))
+    """Counts the child rows whose key the parent lacks. Each key is looked up once."""
+
+    def unknown_keys(children: DataFrame, parents: DataFrame) -> DataFrame:
+        return orphans(children.groupBy(key).count(), parents, key)
+
+    return Check((child, parent), rows=unknown_keys, count=partial(total, "count"))
 
 
 def check_range(table: str, column: str, low: float, high: float) -> Check:
