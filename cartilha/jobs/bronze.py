@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import CYCLE_CLOSE
-from cartilha.lake import Lake, MissingTableError
+from cartilha.lake import READ_ERRORS, Lake, MissingTableError
 from cartilha.operators.counts import changed_keys, counts_before_and_after, row_counts
 from cartilha.operators.reshape import stack
 from cartilha.plans.catalog import SourceViews
-from cartilha.session import concurrently
+from cartilha.session import concurrently, logger
 from cartilha.sources import schemas
 from cartilha.sources.folder import read_source, table_names
 from cartilha.sources.names import BRONZE_EVENTS
@@ -60,11 +60,17 @@ def load_bronze(
 def restore_snapshot(lake: Lake, table: str, day: date, report_by: Sequence[str] = ()) -> DataFrame:
     """Roll a bronze table back to an archived day, and count its rows before and after.
 
-    The archive does not change. If it lacks the day, the job fails and the table stays.
+    The archive does not change. If it lacks the day, the job fails and the table stays. A table
+    that is lost or unreadable can be restored too, and counts as having had no rows.
     """
-    before = lake.read(f"bronze.{table}")
+    name, before = f"bronze.{table}", None
+    try:
+        before = lake.read(name)
+    except READ_ERRORS as error:
+        logger.warning("Restoring over an unreadable %s: %s", name, error)
     lake.load_snapshot(table, day)
-    return counts_before_and_after(before, lake.read(f"bronze.{table}"), report_by)
+    after = lake.read(name)
+    return counts_before_and_after(after.limit(0) if before is None else before, after, report_by)
 
 
 def compare_snapshots(

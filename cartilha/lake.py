@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.operators.reshape import literal_rows
@@ -28,6 +30,10 @@ class MissingTableError(LookupError):
     """A table or snapshot that was asked for has not been written."""
 
 
+# What reading a missing or damaged table can raise.
+READ_ERRORS = (MissingTableError, PySparkException, Py4JJavaError)
+
+
 class Lake:
     """A lake on any file system. Without a root, a new one in the shared scratch folder."""
 

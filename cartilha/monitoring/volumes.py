@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from cartilha.lake import Lake
+from cartilha.lake import READ_ERRORS, Lake
 from cartilha.operators.reshape import literal_rows
 from cartilha.session import concurrently, logger
 
@@ -29,7 +27,7 @@ def count_tables(lake: Lake, names: Sequence[str] = WATCHED_TABLES) -> DataFrame
         try:
             if lake.exists(name):
                 return name, True, lake.read(name).count()
-        except (PySparkException, Py4JJavaError) as error:
+        except READ_ERRORS as error:
             logger.warning("%s cannot be read: %s", name, error)
         return name, False, None
 

@@ -76,6 +76,16 @@ def test_a_bad_load_can_be_inspected_and_rolled_back(lake, tmp_path):
     assert lake.archive.read_snapshot("alunos", TUESDAY).count() == 1
 
 
+def test_a_damaged_bronze_table_can_be_restored(spark, lake):
+    for day in (MONDAY, TUESDAY):
+        lake.archive.write_snapshot(spark.range(3), "alunos", day)
+    lake.load_snapshot("alunos", TUESDAY)
+    for path in Path(lake.archive.snapshot_path("alunos", TUESDAY)).glob("*.parquet"):
+        # The damage is made up for the test.
+        path.write_bytes(b"not Parquet at all")
+    assert_rows(bronze.restore_snapshot(Lake(spark, lake.root), "alunos", MONDAY), [(0, 3)])
+
+
 def test_a_replay_never_doubles_the_event_table(spark, awkward_folder, lake):
     bronze.replay_event_archive(spark, awkward_folder, lake.root)
     with pytest.raises(ValueError, match="double"):
