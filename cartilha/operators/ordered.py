@@ -115,7 +115,8 @@ class OrderedGroups:
         tasks = min(int(conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
         self._keys = list(keys)
         self._order_by = order_by
-        self._position = F.col(order_by).cast("double")
+        # Adding zero turns -0.0 into 0.0, which Spark's order holds equal but its buckets do not.
+        self._position = F.col(order_by).cast("double") + 0.0
 
         sizes = _oversized_groups(df, F.xxhash64(*keys), slice_rows, tasks)
         self._is_large = F.xxhash64(*keys).isin(list(sizes))

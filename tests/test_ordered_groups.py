@@ -62,6 +62,13 @@ def test_ties_share_a_rank_even_when_they_fill_most_of_a_group(spark):
     assert_rows(ranked.select("t", "position"), expected)
 
 
+def test_a_cut_at_zero_does_not_part_zero_from_negative_zero(spark):
+    df = table(spark, SCHEMA, *[("k", time, 1) for time in [-0.0] + [0.0] * 99])
+    with settings(spark, {SLICE_ROWS_SETTING: 20}):
+        ranked = OrderedGroups(df, ["k"], "t").scan(df, position=ordered.rank())
+    assert set(rows_of(ranked, "position")) == {(1,)}
+
+
 @pytest.mark.parametrize("order", ["id", "0"], ids=["distinct values", "one value"])
 def test_one_huge_group_is_spread_over_many_tasks(spark, order):
     df = spark.range(0, 40_000, 1, 32).selectExpr("string(id div 40000) AS k", f"{order} * id AS t")
