@@ -1,6 +1,7 @@
 """Paths, listings and markers on any file system that Spark can read."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -49,10 +50,16 @@ def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     return sum(system.getContentSummary(location).getLength() for system, location in places)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Create a folder that holds the success marker alone."""
-    file_system, location = _locate(spark, join(folder, SUCCESS))
-    file_system.create(location, False).close()
+    """Put the success marker into a folder, creating the folder if need be."""
+    write_bytes(spark, join(folder, SUCCESS), b"")
 
 
 def marking_writer(df: DataFrame) -> DataFrameWriter:
