@@ -53,15 +53,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hashed_words(texts: pa.Array) -> Ragged:
-    """A 64-bit hash of each lower-cased word of each text. White space separates words."""
-    pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct words between white space, and each text as the numbers of its words."""
+    pieces = pc.utf8_split_whitespace(texts)
     encoded = pieces.flatten().dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    words = Ragged.of_sizes(hashes[encoded.indices.to_numpy()], pieces.value_lengths().to_numpy())
-    blanks = np.flatnonzero(words.values == np.uint64(xxh3_64_intdigest(b"")))
-    return Ragged(np.delete(words.values, blanks), words.offsets - blanks.searchsorted(words.offsets))
+    numbers, offsets = Ragged.of_sizes(encoded.indices.to_numpy(), pieces.value_lengths().to_numpy())
+    blanks = np.flatnonzero(numbers == encoded.dictionary.index("").as_py())
+    words = Ragged(np.delete(numbers, blanks), offsets - blanks.searchsorted(offsets))
+    return encoded.dictionary, words
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word in lower case."""
+    lowered = pc.utf8_lower(words).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, lowered), np.uint64, len(lowered))
+
+
+def hashed_words(texts: pa.Array) -> Ragged:
+    """The ``word_hashes`` of each text."""
+    distinct, words = split_words(texts)
+    return Ragged(word_hashes(distinct)[words.values], words.offsets)
 
 
 def padded(words: Ragged, width: int) -> Ragged:
