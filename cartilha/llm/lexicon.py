@@ -34,7 +34,7 @@ _HOMOGLYPHS = str.maketrans(
     "АВЕКМНОРСТУХЅІЈавекмнорстухѕіјԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧαβεικνορτυχı",
     "ABEKMHOPCTYXSIJabekmhopctyxsijdABEZHIKMNOPTYXabeikvoptuxi",
     # The soft hyphen and the zero-width characters, which hide inside words.
-    "­​‌‍⁠﻿",
+    "\u00ad\u200b\u200c\u200d\u2060\ufeff",
 )
 _FOREIGN = re.compile(f"[{''.join(map(chr, _HOMOGLYPHS))}]+")
 # Digits and signs that are typed for letters. A 1 stays, as it may be either i or l.

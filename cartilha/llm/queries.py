@@ -1,20 +1,36 @@
 """Each operator applied with its default parameters to the whole tables of a corpus folder.
 
 A corpus folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, each
-as ``NAME.parquet``.
+as ``NAME.parquet``. Tokenizer files lie in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
 """
 
+import os
+import zlib
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.llm import toxicity
+from cartilha.llm import quality, toxicity, warc
+from cartilha.llm.bpe import BytePairCodec
 from cartilha.llm.decontamination import Decontamination
 from cartilha.llm.embedding_duplicates import EmbeddingDuplicates
 from cartilha.llm.lexicon import Lexicon
 from cartilha.llm.near_duplicates import NearDuplicates
 from cartilha.llm.secret_scan import PATTERNS, find_secrets
+from cartilha.llm.tasks import Columns, map_batches
+from cartilha.llm.token_store import TokenStore
+from cartilha.llm.tokenizing import TextEncoder
+from cartilha.llm.wrappers import extract_main_text
+from cartilha.session import scratch_folder
 from cartilha.sources.folder import read_source
 
+BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
 _FOLDS = 5
 
 
@@ -36,6 +52,66 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its record as read back from WARC archives, with the size of its full payload."""
+    archives = scratch_folder(spark)
+    warc.write_archives(read_source(spark, folder, "pages"), archives)
+    records = warc.read_archives(spark, archives, with_payloads=False).records
+    return warc.resolve_revisits(records).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original_page_id").alias("refers_to"),
+    )
+
+
+def token_store_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document: place, number and checksum of its token ids as read back from ORC shards."""
+
+    def with_checksums(batch: pa.RecordBatch) -> Iterator[Columns]:
+        checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
+        yield batch["doc_id"], batch["start"], batch["n_tokens"], checksums
+
+    store = TokenStore(spark, scratch_folder(spark))
+    encoder = TextEncoder.from_file(tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir))
+    store.write(_texts(spark, folder), encoder, END_ID)
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return map_batches(store.read(), with_checksums, schema)
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document: number and digest of its byte-level BPE ids, and the digest of their bytes."""
+    codec = BytePairCodec.from_file(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
+    return codec.encode(_texts(spark, folder)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its article without the page's furniture, and the article's length."""
+    texts = extract_main_text(read_source(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality by a scorer trained on weak labels, and whether it is kept."""
+    docs = _texts(spark, folder)
+    kept = F.col("quality") >= quality.THRESHOLD
+    return (
+        quality.QualityClassifier.fit(docs)
+        .score(docs)
+        .select("doc_id", F.col("quality").alias("score"), kept.alias("kept"))
+    )
+
+
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its class of exact and near copies, and whether it is the one to keep."""
     return NearDuplicates().classes(_texts(spark, folder))
@@ -74,6 +150,11 @@ def lexicon_from_labels(docs: DataFrame, folder: str) -> Lexicon:
     return toxicity.learn_lexicon(docs, labels.where(~_held_out()))
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """Where a tokenizer's file lies on the machine that starts the job."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
 

@@ -40,6 +40,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_column: str = "text")
     return annotate(docs, text_column, score, "toxicity double, toxic_terms array<string>")
 
 
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows whose ``text`` scores under the threshold, with all their columns unchanged."""
+    scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), lexicon)
+    return scored.where(F.col("toxicity") < threshold).select("row.*")
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
