@@ -16,7 +16,7 @@ _TARGET = re.compile(
     r"""
     (?<![\w.-]) [.-]*+ (?P<name> [A-Za-z_][\w.-]*+ ) ["']? \]?
     (?: [ \t]*+ : [ \t]*+ [A-Za-z_&][\w.\[\]|]*+ (?= [ \t]++ = ) )?    # a type annotation
-    [ \t]*+ (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+
+    [ \t]*+ (?: := | => | =(?!=) | :(?=[\s"'`]) ) [ \t]*+
     | < (?P<element> [A-Za-z_][\w.:-]*+ ) > \s*+
     """,
     re.VERBOSE | re.ASCII,

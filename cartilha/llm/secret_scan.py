@@ -8,9 +8,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartilha.llm.assignments import Assignment, parse_assignments
-from cartilha.llm.tasks import Columns, annotate
+from cartilha.llm.tasks import Columns, annotate, unused_name
 
 MIN_SCORE = 0.5
 REDACTION = "[REDACTED]"
@@ -92,13 +93,15 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each span of ``find_secrets`` by ``marker``; spans that overlap share one marker.
 
-    A null text becomes empty. All rows and all other columns stay as they are.
+    A null text stays null. All rows and all other columns stay as they are.
     """
 
     def redact(texts: pa.Array) -> Columns:
         return [[_redacted(text, min_score, marker) for text in texts.to_pylist()]]
 
-    return annotate(docs, text_column, redact, f"`{text_column}` string")
+    clean = unused_name(docs)
+    redacted = annotate(docs, text_column, redact, f"{clean} string")
+    return redacted.withColumn(text_column, F.when(F.isnotnull(text_column), F.col(clean))).drop(clean)
 
 
 def secrets_in(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
