@@ -117,14 +117,14 @@ class _ItemIndex:
     def _candidates(self, documents: Ragged) -> dict[tuple[int, int], set[int]]:
         """For each text and item with near fingerprints, where the item would start in the text."""
         candidates = defaultdict(set)
-        windows = [_window_starts(documents, each.size) for each in self._classes]
-        sequence = np.pad(documents.values, (0, MAX_WINDOW))
+        windows = [_windows(documents, each.size) for each in self._classes]
         for first in range(0, len(documents.values), _SHINGLES_AT_ONCE):
             end = first + _SHINGLES_AT_ONCE
-            fingerprints = WindowFingerprints(sequence[first : end + MAX_WINDOW])
-            for each, all_starts in zip(self._classes, windows, strict=True):
-                starts = all_starts[slice(*all_starts.searchsorted([first, end]))]
-                for window, entry in each.index.search(fingerprints.at(starts - first, each.size)):
+            fingerprints = WindowFingerprints(documents.values[first : end + MAX_WINDOW])
+            for each, bounds in zip(self._classes, windows, strict=True):
+                starts, ends = bounds[:, slice(*bounds[0].searchsorted([first, end]))]
+                queries = fingerprints.between(starts - first, ends - first)
+                for window, entry in each.index.search(queries):
                     text = documents.offsets.searchsorted(starts[window], side="right") - 1
                     place = starts[window] - documents.offsets[text] - each.shifts[entry]
                     for *key, start in np.column_stack([text, each.items[entry], place]).tolist():
@@ -150,8 +150,8 @@ class _ItemIndex:
             size, items = sizes[number - 1], np.flatnonzero(fitting == number)
             counts = lengths[items] - size + 1
             items, shifts = items.repeat(counts), ranges(np.zeros_like(counts), counts)
-            windows = fingerprints.at(self._items.offsets[items] + shifts, size)
-            index = HammingIndex(windows, self._settings.radius)
+            starts = self._items.offsets[items] + shifts
+            index = HammingIndex(fingerprints.between(starts, starts + size), self._settings.radius)
             classes.append(_SizeClass(size, index, items, shifts))
         return classes
 
@@ -168,10 +168,12 @@ def _stride(size: int) -> int:
     return 1 + size // 10
 
 
-def _window_starts(documents: Ragged, size: int) -> np.ndarray:
-    """Where windows begin: a stride apart from the start of each text that can hold one."""
-    counts = np.maximum((documents.sizes - size) // _stride(size) + 1, 0)
-    return ranges(documents.offsets[:-1], counts, _stride(size))
+def _windows(documents: Ragged, size: int) -> np.ndarray:
+    """Starts and ends of windows a stride apart. The last of a text stops where the text does."""
+    stride = _stride(size)
+    counts = np.maximum(1 - (size - documents.sizes) // stride, 1) * (documents.sizes > 0)
+    starts = ranges(documents.offsets[:-1], counts, stride)
+    return np.array([starts, np.minimum(starts + size, documents.offsets[1:].repeat(counts))])
 
 
 def _best_window(document: np.ndarray, item: np.ndarray, starts: set[int]) -> tuple[float, int]:

@@ -30,12 +30,13 @@ class WindowFingerprints:
         self._votes = np.zeros((len(shingles) + 1, 64), np.uint8)
         np.cumsum(bits.view(np.uint64), axis=0, out=self._votes[1:].view(np.uint64))
 
-    def at(self, starts: np.ndarray, size: int) -> np.ndarray:
-        """The fingerprints of the windows of ``size`` shingles that begin at ``starts``."""
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The fingerprints of some windows, each of at most ``MAX_WINDOW`` shingles."""
         # Eight counters are summed as one word. Their carries cancel out in a difference.
         running = self._votes.view(np.uint64)
-        votes = running.take(starts + size, axis=0) - running.take(starts, axis=0)
-        return np.packbits(votes.view(np.uint8) > size // 2).view(np.uint64)
+        votes = running.take(ends, axis=0) - running.take(starts, axis=0)
+        halves = ((ends - starts) // 2).astype(np.uint8)
+        return np.packbits(votes.view(np.uint8) > halves[:, None]).view(np.uint64)
 
 
 class HammingIndex:
