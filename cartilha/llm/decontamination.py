@@ -45,7 +45,7 @@ class Decontamination:
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     radius: int = 13
-    index_chars: int = 2**19
+    index_chars: int = 2**17
 
     def find(self, docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
         """Add the ``Leak`` of each item that the whole ``text`` holds, sorted by ``item_id``.

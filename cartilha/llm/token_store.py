@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartilha.llm.shingles import Ragged
 from cartilha.llm.tasks import Columns, map_partitions, portions, text_of
 from cartilha.llm.tokenizing import TextEncoder
+from cartilha.operators.joins import broadcast_if_small
 from cartilha.sources import files
 
 _SHARDS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
@@ -32,7 +33,7 @@ class TokenStore:
 
     spark: SparkSession
     folder: str
-    shard_text_bytes: int = 2**26
+    shard_text_bytes: int = 2**27
     stripe_bytes: int = 2**24
     rows_per_index_entry: int = 1000
 
@@ -57,7 +58,8 @@ class TokenStore:
         A filter on ``doc_id`` reaches the files' indexes.
         """
         start = (F.col("shard_start") + F.col("offset")).alias("start")
-        placed = self._shards().join(self.manifest(), "shard")
+        manifest = self.manifest()
+        placed = self._shards().join(broadcast_if_small(manifest, manifest.count()), "shard")
         return placed.select("doc_id", start, "n_tokens", "ids")
 
     def manifest(self) -> DataFrame:
@@ -102,7 +104,8 @@ def _encode(
     for batch in batches:
         for part in portions(batch["text"]):
             plain = encoder.encode(batch["text"][part])
-            ids = Ragged.of_sizes(np.insert(plain.values, plain.offsets[1:], end_id), plain.sizes + 1)
+            ended = np.insert(plain.values, plain.offsets[1:], end_id)
+            ids = Ragged.of_sizes(ended, plain.sizes + 1)
             yield (
                 batch["doc_id"][part],
                 np.full(len(ids.sizes), shard),
