@@ -118,7 +118,8 @@ class BytePairCodec:
                 following = F.slice(tokens, 2, F.size(tokens))
                 return F.array_min(F.zip_with(tokens, following, merge_of))
 
-            return F.struct(symbols.alias("symbols"), _let(F.split(symbols, ""), best).alias("merge"))
+            merge = _let(F.split(symbols, ""), best)
+            return F.struct(symbols.alias("symbols"), merge.alias("merge"))
 
         def step(state: Column, _: Column) -> Column:
             merged, pair = F.substring(state["merge"], 1, 1), F.substring(state["merge"], 2, 2)
@@ -172,7 +173,8 @@ def _word_bucket(word: Column, buckets: int) -> Column:
 
 def _literal(value: list, data_type: str) -> Column:
     """A large constant as one expression, which the optimiser folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
+    compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return F.from_json(F.lit(compact), data_type)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

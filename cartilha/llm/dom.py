@@ -198,4 +198,5 @@ def _label(tag: str, attributes: dict[str, str | None]) -> str:
     """The tag with its classes, id and role, without the numbers that differ from page to page."""
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
-    return " ".join([tag, *sorted(set(_NUMBER.sub("", names).split())), *["hidden"] * bool(is_hidden)])
+    words = sorted(set(_NUMBER.sub("", names).split()))
+    return " ".join([tag, *words, "hidden"] if is_hidden else [tag, *words])

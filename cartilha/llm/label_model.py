@@ -57,5 +57,6 @@ class LabelModel:
         return self._beliefs(votes)[:, GOOD]
 
     def _beliefs(self, votes: np.ndarray) -> np.ndarray:
-        logs = np.log(self.shares) + np.einsum("rlv,lcv->rc", np.eye(3)[votes], np.log(self.chances))
+        evidence = np.einsum("rlv,lcv->rc", np.eye(3)[votes], np.log(self.chances))
+        logs = np.log(self.shares) + evidence
         return np.exp(logs - np.logaddexp.reduce(logs, axis=1, keepdims=True))

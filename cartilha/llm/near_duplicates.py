@@ -106,7 +106,7 @@ class NearDuplicates:
         small buckets, and connects the bulk of a large group of copies in linear time.
         """
         members = self._bucket_members(texts)
-        wanted = _lookup(texts.join(members, "node", "left_semi").select("node", "doc_id", "digest"))
+        wanted = _lookup(texts.join(members, "node", "semi").select("node", "doc_id", "digest"))
         bodies = _bodies(docs, wanted)
         own_block = F.array(_block_among(F.col("blocks")))
         all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)

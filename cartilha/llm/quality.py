@@ -30,7 +30,8 @@ class Labeller(NamedTuple):
 
     def vote(self, signals: Column) -> Column:
         """The vote on a struct of ``text_signals.SIGNALS``."""
-        return F.when(self.bad_if(signals), BAD).when(self.good_if(signals), GOOD).otherwise(ABSTAIN)
+        is_bad, is_good = self.bad_if(signals), self.good_if(signals)
+        return F.when(is_bad, BAD).when(is_good, GOOD).otherwise(ABSTAIN)
 
 
 def _oddities(signals: Column) -> Column:

@@ -25,13 +25,15 @@ from cartilha.llm.token_store import TokenStore
 from cartilha.llm.tokenizing import TextEncoder
 from cartilha.llm.wrappers import extract_main_text
 from cartilha.session import scratch_folder
-from cartilha.sources.folder import read_source
+from cartilha.sources import files
+from cartilha.sources.folder import read_source, table_path
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 _FOLDS = 5
+_ROW_GROUP_BYTES = 2**27
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +99,7 @@ def byte_pair_round_trip(
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: its article without the page's furniture, and the article's length."""
-    texts = extract_main_text(read_source(spark, folder, "pages"))
+    texts = extract_main_text(read_corpus(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -150,6 +152,14 @@ def lexicon_from_labels(docs: DataFrame, folder: str) -> Lexicon:
     return toxicity.learn_lexicon(docs, labels.where(~_held_out()))
 
 
+def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A whole table. A lone file that is too small for Spark to split is dealt over all cores."""
+    table, path = read_source(spark, folder, name), table_path(folder, name)
+    if files.is_file(spark, path) and files.size_in_bytes(spark, [path]) <= _ROW_GROUP_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """Where a tokenizer's file lies on the machine that starts the job."""
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
@@ -160,4 +170,4 @@ def _held_out() -> Column:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_source(spark, folder, "documents", ["doc_id", "text"])
+    return read_corpus(spark, folder, "documents").select("doc_id", "text")

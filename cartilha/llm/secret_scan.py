@@ -101,7 +101,8 @@ def redact_secrets(
 
     clean = unused_name(docs)
     redacted = annotate(docs, text_column, redact, f"{clean} string")
-    return redacted.withColumn(text_column, F.when(F.isnotnull(text_column), F.col(clean))).drop(clean)
+    text = F.when(F.isnotnull(text_column), F.col(clean))
+    return redacted.withColumn(text_column, text).drop(clean)
 
 
 def secrets_in(text: str, min_score: float = MIN_SCORE) -> list[Secret]:

@@ -57,7 +57,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words between white space, and each text as the numbers of its words."""
     pieces = pc.utf8_split_whitespace(texts)
     encoded = pieces.flatten().dictionary_encode()
-    numbers, offsets = Ragged.of_sizes(encoded.indices.to_numpy(), pieces.value_lengths().to_numpy())
+    numbers, offsets = encoded.indices.to_numpy(), pieces.offsets.to_numpy().astype(np.int64)
     blanks = np.flatnonzero(numbers == encoded.dictionary.index("").as_py())
     words = Ragged(np.delete(numbers, blanks), offsets - blanks.searchsorted(offsets))
     return encoded.dictionary, words

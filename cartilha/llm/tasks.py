@@ -95,7 +95,9 @@ def map_batches(
     )
 
 
-def map_groups(groups: GroupedData, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(
+    groups: GroupedData, compute: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
     """The rows that ``compute`` returns, as columns, for each group. Groups must be bounded."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
     ship_library(groups.session)

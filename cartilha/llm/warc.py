@@ -24,7 +24,9 @@ FILE_BYTES = 2**26
 # What a record's headers count for in the size of a file.
 _HEADER_BYTES = 512
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _ILLEGAL_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _FINDINGS = (
     "path string, offset bigint, gap_end bigint, reason string, record_type string,"

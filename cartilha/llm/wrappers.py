@@ -75,7 +75,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         .groupBy("host", "node", "text_hash")
         .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
         .groupBy("host", "node")
-        .agg(F.max(F.struct("pages", "chars", "text_hash")).alias("usual"), F.sum("chars").alias("chars"))
+        .agg(
+            F.max(F.struct("pages", "chars", "text_hash")).alias("usual"),
+            F.sum("chars").alias("chars"),
+        )
         .groupBy("host")
         .agg(F.collect_list(F.struct("node", "usual", "chars")).alias("nodes"))
     )
@@ -102,7 +105,8 @@ def _aligned(batch: pa.RecordBatch) -> Iterator[Columns]:
     renumbered = []
     for row in batch.select(["own_layout", "layout", "slots"]).to_pylist():
         match = _matching(row["own_layout"], row["layout"])
-        renumbered.append([s | {"node": match[s["node"]]} for s in row["slots"] if s["node"] in match])
+        matched = [slot for slot in row["slots"] if slot["node"] in match]
+        renumbered.append([slot | {"node": match[slot["node"]]} for slot in matched])
     yield batch["host"], renumbered
 
 
