@@ -13,7 +13,10 @@ from tests.support import assert_rows, physical_plan, rows_of, table
 BYTES = {bytes([byte]): byte for byte in range(256)}
 TOY = BytePairCodec(BYTES | {b"aa": 256, b"bc": 257, b"ab": 258, b"aaa": 259})
 
-SIGNS = "aAzé ß'sltd09٣½ \n\r\t\x0b\x1c\x85\xa0\N{EM SPACE}.!-_\0日本\N{GRINNING FACE}\N{COMBINING TILDE}"
+SIGNS = (
+    "aAzé ß'sltd09٣½ \n\r\t\x0b\x1c\x85\xa0.!-_\0日本"
+    "\N{EM SPACE}\N{GRINNING FACE}\N{COMBINING TILDE}"
+)
 HARD_TEXTS = [
     "It's they'll I'M don't  double   spaces \n\n trailing  ",
     "<|endoftext|> is ordinary text",
@@ -30,7 +33,7 @@ HARD_TEXTS = [
 def test_ids_equal_tiktoken_and_decode_to_the_same_bytes(spark, name, word_buckets):
     lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = [*ODD_ROWS, *enumerate(HARD_TEXTS, start=100)]
     docs = with_clashes(table(spark, DOCS, *rows), "ids", "word", "bucket")
 

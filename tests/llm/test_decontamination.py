@@ -26,7 +26,7 @@ def best_similarity(text: str, item: str) -> float:
 
 def leaks_by_document(found) -> dict[int, dict[int, float]]:
     rows = rows_of(found, "doc_id", "leaks")
-    return {n: {leak["item_id"]: leak["similarity"] for leak in leaks} for n, leaks in rows if leaks}
+    return {n: {leak["item_id"]: leak["similarity"] for leak in held} for n, held in rows if held}
 
 
 @pytest.mark.parametrize("size", [1, 21, 255])
@@ -45,7 +45,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     flips = [sum(2 ** int(bit) for bit in draws.permutation(64)[: n % 16]) for n in range(6000)]
     queries = np.tile(stored, 20) ^ np.array(flips, np.uint64)
     found = {pair for part in HammingIndex(stored, radius).search(queries) for pair in zip(*part)}
-    assert found == set(map(tuple, np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)))
+    distances = np.bitwise_count(queries[:, None] ^ stored)
+    assert found == set(map(tuple, np.argwhere(distances <= radius)))
 
 
 def test_a_literal_copy_of_any_length_is_found_at_any_place(spark):

@@ -37,7 +37,12 @@ def test_similarity_equals_its_definition(texts, width):
 
 @pytest.mark.parametrize(
     "texts",
-    [["a a a a a a b c", "a b b b c d"], ["a b", "a a b b"], ["a", "b"], [prose(3000, 1), prose(4000, 1)]],
+    [
+        ["a a a a a a b c", "a b b b c d"],
+        ["a b", "a a b b"],
+        ["a", "b"],
+        [prose(3000, seed=1), prose(4000, seed=1)],
+    ],
     ids=["weighted", "scaled", "disjoint", "long"],
 )
 def test_slots_agree_as_often_as_the_texts_are_similar(texts):
@@ -78,7 +83,8 @@ def corpus() -> tuple[list[str], list[int]]:
 def test_classes_equal_those_of_all_pairs(spark, corpus, block_bytes):
     texts, classes = corpus
     found = NearDuplicates(block_bytes=block_bytes).classes(documents(spark, texts))
-    assert_rows(found, [(n, first, classes.count(first), n == first) for n, first in enumerate(classes)])
+    expected = [(n, first, classes.count(first), n == first) for n, first in enumerate(classes)]
+    assert_rows(found, expected)
 
 
 def test_a_link_between_two_blocks_of_a_single_bucket_is_found(spark):

@@ -19,7 +19,7 @@ SPOILERS = [
 def corpus(seeds: range) -> tuple[list[str], list[bool]]:
     good = [seed % 5 > 0 for seed in seeds]
     texts = [
-        prose(20 + seed % 200, seed) if is_good else SPOILERS[seed % 4](words(20 + seed % 200, seed))
+        (" ".join if is_good else SPOILERS[seed % 4])(words(20 + seed % 200, seed))
         for seed, is_good in zip(seeds, good, strict=True)
     ]
     return texts, good

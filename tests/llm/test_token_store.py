@@ -17,6 +17,7 @@ from tests.llm.support import DOCS, ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_rows, rows_of, table
 
 END = 2
+TRICKY_SIGNS = "aΣé's1. \n\t\x0b\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}"
 
 
 def library_encoder(name: str):
@@ -35,7 +36,7 @@ def encoded(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aΣé's1. \n\t\x0b\x1c\x85\xa0\N{COMBINING ACUTE ACCENT}"), min_size=1))
+@given(st.lists(st.text() | st.text(TRICKY_SIGNS), min_size=1))
 def test_word_wise_encoding_equals_the_library_on_whole_texts(texts):
     assert encoded(ENCODER, texts) == [library_ids(text) for text in texts]
 

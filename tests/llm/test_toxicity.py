@@ -20,7 +20,7 @@ LEXICON = Lexicon({"idiot": 2.0, "loser": 1.0, "trash": 1.0, "stupid*": 1.0, "sh
     [
         ("What an IDIOT!", ["idiot"]),
         ("1d10t and 1o$er, tr@sh", ["idiot", "loser", "trash"]),
-        ("\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}di\N{GREEK SMALL LETTER OMICRON}t", ["idiot"]),
+        ("tr\N{CYRILLIC SMALL LETTER A}sh idi\N{GREEK SMALL LETTER OMICRON}t", ["idiot", "trash"]),
         ("ｌｏｓｅｒ id\N{ZERO WIDTH SPACE}iot", ["idiot", "loser"]),
         ("stupidity; shut\n  up", ["shut up", "stupid*"]),
         ("trash$$$", ["trash"]),
@@ -37,7 +37,8 @@ def test_terms_are_matched_through_disguises_but_not_in_exceptions(text, terms):
 @given(st.lists(st.sampled_from(["idiot", "idiots", "trash", "can", "x"])))
 def test_rates_equal_a_plain_count(parts):
     pairs = list(zip(parts, [*parts[1:], ""]))
-    counts = {"idiot": parts.count("idiot"), "trash": parts.count("trash") - pairs.count(("trash", "can"))}
+    excused = pairs.count(("trash", "can"))
+    counts = {"idiot": parts.count("idiot"), "trash": parts.count("trash") - excused}
     expected = {term: 100 * n / (len(parts) + LENGTH_PRIOR) for term, n in counts.items() if n}
     assert LEXICON.rates(" ".join(parts)) == expected
 

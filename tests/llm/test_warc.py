@@ -111,7 +111,8 @@ def test_gaps_are_logged_by_file_and_offsets_lead_to_the_members(spark, tmp_path
     Path(tmp_path, "damaged.warc.gz").write_bytes(archive)
     records, gaps = read_archives(spark, str(tmp_path))
     ((path, *gap),) = rows_of(gaps)
-    assert path.endswith("damaged.warc.gz") and gap == [len(first), len(first) + 7, "no version line"]
+    assert path.endswith("damaged.warc.gz")
+    assert gap == [len(first), len(first) + 7, "no version line"]
     offsets = [offset for (offset,) in rows_of(records.orderBy("offset"), "offset")]
     assert [zlib.decompressobj(31).decompress(archive[at:]) for at in offsets] == RECORDS[:2]
 

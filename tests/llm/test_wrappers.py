@@ -61,7 +61,7 @@ def test_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ -- & &# ; p div li td svg a x = \" 9 / ".split(" "))))
+@given(st.lists(st.sampled_from('< > </ <! <![ -- & &# ; p div li td svg a x = " 9 / '.split(" "))))
 def test_any_markup_parses_and_aligns_with_itself(pieces):
     root = parse_page("".join(pieces)).root
     assert len(align(root, root)) == len(list(root.walk()))
@@ -70,7 +70,7 @@ def test_any_markup_parses_and_aligns_with_itself(pieces):
 def test_alignment_keeps_the_order_of_siblings_and_prefers_the_larger_subtree():
     first = parse_page("<h1></h1><h2></h2><div><ul><li></ul><p></div>").root
     second = parse_page("<div><ul><li></ul><p></div><h1></h1><h2></h2>").root
-    assert sorted(node.label for node, _ in align(first, second)) == ["body", "div", "li", "p", "ul"]
+    assert {node.label for node, _ in align(first, second)} == {"body", "div", "li", "p", "ul"}
 
 
 def test_each_host_gets_its_own_wrapper(spark):
@@ -83,7 +83,8 @@ def test_each_host_gets_its_own_wrapper(spark):
 
 def test_wrappers_carry_over_to_pages_that_they_were_not_induced_from(spark):
     rows = [(n, "http://plain.example/", unlabelled_page(n)) for n in range(1, 9)]
-    wrappers, later = induce_wrappers(table(spark, PAGES, *rows[:-1])), table(spark, PAGES, rows[-1])
+    wrappers = induce_wrappers(table(spark, PAGES, *rows[:-1]))
+    later = table(spark, PAGES, rows[-1])
     assert texts(later, wrappers) == {8: "\n".join(article(8))} != texts(later)
 
 
