@@ -40,7 +40,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's byte-level BPE ``ids`` and their number, under its ``doc_id``."""
     codec = BytePairCodec.from_file(queries.tokenizer_file(queries.BYTE_RANKS_FILE))
-    return codec.encode(docs).select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"))
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return codec.encode(docs).select("doc_id", "ids", n_tokens)
 
 
 STAGES = [
@@ -54,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads its input from stored Parquet."""
-    docs = read_source(spark, sf_dir, "documents")
+    docs = queries.read_corpus(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, stored(docs) if number else docs, sf_dir)
     return docs
