@@ -1,7 +1,7 @@
 """The lake: tables named ``layer.table``, the raw archive and stream checkpoints under one root.
 
-Every write takes effect whole or not at all. Appends to a table may overlap freely; a table that is
-being replaced or merged into should have no other writer.
+Every write takes effect whole or not at all. Appends to a table may overlap freely, and so may a
+stream's merge and a rebuild. A table should not be appended to while it is being replaced.
 """
 
 from collections.abc import Sequence
@@ -17,11 +17,7 @@ from cartilha.plans.live_tables import LIVE_TABLES
 from cartilha.session import scratch_folder
 from cartilha.sources import files, schemas
 from cartilha.sources.archive import Archive
-from cartilha.sources.versions import Kind, Versions, cluster
-
-REWRITE_BYTES_SETTING = "spark.cartilha.rewriteBytes"
-DEFAULT_REWRITE_BYTES = 64 * 2**20
-MAX_UNMERGED_WRITES = 100
+from cartilha.sources.versions import Kind, Versions, Write, cluster, in_effect, last_number
 
 _UNLABELLED = "batch"
 
@@ -43,6 +39,7 @@ class Lake:
         self._reader = files.ParquetReader(spark)
         self.archive = Archive(spark, self.root, self._reader)
         self.versions = Versions(spark, self.path("tables"))
+        self._staging = Versions(spark, self.path("staging"))
 
     @classmethod
     def found_at(cls, spark: SparkSession, location: str) -> Self | None:
@@ -62,41 +59,42 @@ class Lake:
 
         Logs and the tables of streams read as empty before their first row.
         """
-        folders, unmerged = self._folders(name)
-        stored = self._rows(name, folders)
-        return LIVE_TABLES[name].merge(stored, self._reader.read(unmerged)) if unmerged else stored
+        return self._rows(name, self.versions.current(name))
 
-    def read_labelled(self, name: str, label: str) -> DataFrame:
-        """The rows that were written under a label."""
-        return self._reader.read(self._labelled(name, label))
+    def read_labelled(self, name: str, label: str) -> DataFrame | None:
+        """The rows that were appended under a label, if any were."""
+        folders = [write.folder for write in self.versions.history(name) if write.label == label]
+        return self._reader.read(folders) if folders else None
 
     def replace(self, name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole table. It may be derived from the table itself."""
-        self._write(name, cluster(df, cluster_by), Kind.FULL, _UNLABELLED)
+        self._write(cluster(df, cluster_by), self._next_folder(name, Kind.FULL, _UNLABELLED))
 
     def append(self, name: str, df: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the table if need be. Rows under a label are added only once."""
-        if not (label and self._labelled(name, label)):
-            self._write(name, df, Kind.ADDED, label or _UNLABELLED)
+        self._add(self.versions, name, df, label)
+
+    def stage(self, name: str, changes: DataFrame, label: str) -> None:
+        """Put changes to one of the ``LIVE_TABLES`` aside for ``merge_staged``, once per label."""
+        self._add(self._staging, name, changes, label)
 
-    def merge(self, name: str, changes: DataFrame, label: str) -> None:
-        """Apply changes to one of the ``LIVE_TABLES`` by that table's rule, once per label.
+    def merge_staged(self, name: str) -> None:
+        """Rewrite a live table with all changes that were staged since its last merge.
 
-        A small table is rewritten at once. A large one has the changes stored beside it, where
-        ``read`` applies them, and is rewritten only when they have piled up. A merge therefore
-        costs in proportion to the changes, not to the table.
+        If the table is rebuilt meanwhile, the rebuild stands and the changes are merged into it.
         """
-        if self._labelled(name, label):
-            return
-        folders, unmerged = self._folders(name)
-        if not self._due_for_rewrite(folders, unmerged):
-            self._write(name, changes, Kind.CHANGES, label)
-            return
-        if unmerged:
-            changes = changes.unionByName(self._reader.read(unmerged))
-        table = LIVE_TABLES[name]
-        merged = table.merge(self._rows(name, folders), changes)
-        self._write(name, cluster(merged, table.cluster_by), Kind.FULL, label)
+        table, history = LIVE_TABLES[name], self.versions.history(name)
+        merged_up_to = _merged_up_to(history)
+        pending = [write for write in self._staging.history(name) if write.number > merged_up_to]
+        while pending:
+            changes = self._reader.read([write.folder for write in pending])
+            merged = table.merge(self._rows(name, in_effect(history)), changes)
+            base, label = last_number(history), f"{last_number(pending):010d}"
+            folder = self.versions.new_folder(name, base, Kind.MERGED, label)
+            self._write(cluster(merged, table.cluster_by), folder)
+            if not self.versions.history(name, base + 1):
+                break
+            history = self.versions.history(name)
 
     def load_snapshot(self, table: str, day: date) -> None:
         """Make one archived day the whole bronze table, without copying it.
@@ -105,46 +103,51 @@ class Lake:
         """
         if day not in self.archive.days(table):
             raise MissingTableError(f"The archive has no snapshot of {table} for {day}.")
-        folder = self.versions.new_folder(f"bronze.{table}", Kind.SNAPSHOT, day.isoformat())
+        folder = self._next_folder(f"bronze.{table}", Kind.SNAPSHOT, day.isoformat())
         files.mark_complete(self.spark, folder)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small writes as a few large files."""
-        if len(self.versions.current(name)) > 1:
-            order = LIVE_TABLES[name].cluster_by if name in LIVE_TABLES else ()
-            rows = self.read(name)
-            self.replace(name, rows if order else rows.hint("rebalance"), order)
-
-    def _folders(self, name: str) -> tuple[list[str], list[str]]:
-        """The folders of a table's rows and those of its unmerged changes, as of one moment."""
-        rows, changes = [], []
-        for write in self.versions.current(name):
-            if write.kind == Kind.SNAPSHOT:
-                day = date.fromisoformat(write.label)
-                rows.append(self.archive.snapshot_path(name.partition(".")[2], day))
-            elif write.kind == Kind.CHANGES:
-                changes.append(write.folder)
-            else:
-                rows.append(write.folder)
-        return rows, changes
-
-    def _rows(self, name: str, folders: list[str]) -> DataFrame:
-        if folders:
-            return self._reader.read(folders)
+        if len(writes := self.versions.current(name)) > 1:
+            self.replace(name, self._rows(name, writes).hint("rebalance"))
+
+    def expired_folders(self) -> list[str]:
+        """Superseded writes and merged changes, which may be deleted once no reader is on them."""
+        expired = []
+        for name in self.versions.names():
+            history = self.versions.history(name)
+            for last_merged in self._staging.history(name, _merged_up_to(history)):
+                expired += self._staging.folders_before(name, last_merged)
+            expired += self.versions.folders_before(name, in_effect(history)[0])
+        return expired
+
+    def _rows(self, name: str, writes: list[Write]) -> DataFrame:
+        def folder(write: Write) -> str:
+            if write.kind != Kind.SNAPSHOT:
+                return write.folder
+            day = date.fromisoformat(write.label)
+            return self.archive.snapshot_path(name.partition(".")[2], day)
+
+        if writes:
+            return self._reader.read(list(map(folder, writes)))
         if name in schemas.STARTING_EMPTY:
             return literal_rows(self.spark, [], schemas.STARTING_EMPTY[name])
         raise MissingTableError(f"The lake {self.root} has no table {name}.")
 
-    def _labelled(self, name: str, label: str) -> list[str]:
-        return [write.folder for write in self.versions.history(name) if write.label == label]
+    def _next_folder(self, name: str, kind: Kind, label: str) -> str:
+        number = last_number(self.versions.history(name)) + 1
+        return self.versions.new_folder(name, number, kind, label)
 
-    def _due_for_rewrite(self, folders: list[str], unmerged: list[str]) -> bool:
-        small = int(self.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
-        table_bytes = files.size_in_bytes(self.spark, folders)
-        change_bytes = files.size_in_bytes(self.spark, unmerged)
-        return table_bytes <= max(small, change_bytes) or len(unmerged) >= MAX_UNMERGED_WRITES
+    def _add(self, versions: Versions, name: str, df: DataFrame, label: str | None) -> None:
+        history = versions.history(name)
+        if all(write.label != label for write in history):
+            number = last_number(history) + 1
+            self._write(df, versions.new_folder(name, number, Kind.ADDED, label or _UNLABELLED))
 
-    def _write(self, name: str, df: DataFrame, kind: Kind, label: str) -> None:
-        folder = self.versions.new_folder(name, kind, label)
+    def _write(self, df: DataFrame, folder: str) -> None:
         files.marking_writer(df).parquet(folder)
         self._reader.remember(folder, df.schema)
+
+
+def _merged_up_to(history: list[Write]) -> int:
+    return max((int(write.label) for write in history if write.kind == Kind.MERGED), default=0)

@@ -67,6 +67,11 @@ class Archive:
         writer = writer.mode("overwrite").options(**_JSON_OPTIONS, partitionOverwriteMode="dynamic")
         writer.json(self._folder("eventos_indicador"))
 
+    def has_events(self, portion: str) -> bool:
+        """Whether events of a portion have been archived."""
+        pattern = files.join(self._folder("eventos_indicador"), "dt=*", f"lote={portion}")
+        return bool(files.matching(self.spark, pattern))
+
     def read_events(self) -> DataFrame:
         """All archived events, with the day of their folder as ``dt``."""
         if not self.days("eventos_indicador"):

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a folder while reading it, and an interrupted overwrite loses the table. So
 each write goes to a new numbered folder under ``LAYER/TABLE``, and counts once it has Spark's
-success marker. Nothing is deleted here: ``expired_folders`` lists what a retention job may remove.
+success marker. Nothing is deleted here; that is left to a retention job.
 """
 
 import re
@@ -26,8 +26,11 @@ class Kind(StrEnum):
     """The whole table is the archived day in its label."""
     ADDED = auto()
     """Its rows are added to the table."""
-    CHANGES = auto()
-    """Its rows are yet to be merged into the table."""
+    MERGED = auto()
+    """Its rows are the whole table, with the staged changes up to the number in its label.
+
+    It takes the number of the write that it builds on, so it can never hide a later one.
+    """
 
 
 class Write(NamedTuple):
@@ -45,6 +48,17 @@ class Write(NamedTuple):
         return cls(int(number), Kind(kind), label, folder)
 
 
+def in_effect(history: list[Write]) -> list[Write]:
+    """The last write of the whole table, and all since."""
+    whole = [place for place, write in enumerate(history) if write.kind != Kind.ADDED]
+    return history[max(whole, default=0) :]
+
+
+def last_number(history: list[Write]) -> int:
+    """The number of the newest write, or 0."""
+    return history[-1].number if history else 0
+
+
 class Versions:
     """The numbered folders of all tables under one root."""
 
@@ -57,33 +71,27 @@ class Versions:
         markers = files.matching(self._spark, files.join(self._root, "*", "*", "*", files.SUCCESS))
         return sorted({".".join(marker.split("/")[-4:-2]) for marker in markers})
 
-    def history(self, name: str) -> list[Write]:
-        """All complete writes of a table, oldest first."""
-        pattern = files.join(self._table_folder(name), "[0-9]*", files.SUCCESS)
+    def history(self, name: str, number: int | None = None) -> list[Write]:
+        """The complete writes of a table, oldest first: all, or those with one number."""
+        folders = "[0-9]*" if number is None else f"{number:010d}.*"
+        pattern = files.join(self._table_folder(name), folders, files.SUCCESS)
         return [Write.at(path.rpartition("/")[0]) for path in files.matching(self._spark, pattern)]
 
     def current(self, name: str) -> list[Write]:
-        """The writes that make up a table now: the last one of the whole table, and all since."""
-        writes = self.history(name)
-        whole = [n for n, write in enumerate(writes) if write.kind in (Kind.FULL, Kind.SNAPSHOT)]
-        return writes[max(whole, default=0) :]
+        """The writes that make up a table now."""
+        return in_effect(self.history(name))
 
-    def new_folder(self, name: str, kind: Kind, label: str) -> str:
-        """An unused folder for a table's next write."""
+    def new_folder(self, name: str, number: int, kind: Kind, label: str) -> str:
+        """An unused folder for a write."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"The label {label!r} may hold only letters, digits and dashes.")
-        number = 1 + max((write.number for write in self.history(name)), default=0)
         folder_name = f"{number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         return files.join(self._table_folder(name), folder_name)
 
-    def expired_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which are safe to delete once no reader is on them."""
-        expired = []
-        for name in self.names():
-            oldest_in_use = self.current(name)[0].number
-            folders = files.matching(self._spark, files.join(self._table_folder(name), "[0-9]*"))
-            expired += [path for path in folders if Write.at(path).number < oldest_in_use]
-        return expired
+    def folders_before(self, name: str, write: Write) -> list[str]:
+        """The folders of a table, complete or not, that precede a write."""
+        folders = files.matching(self._spark, files.join(self._table_folder(name), "[0-9]*"))
+        return [folder for folder in folders if folder < write.folder]
 
     def _table_folder(self, name: str) -> str:
         if not re.fullmatch(r"\w+\.\w+", name):

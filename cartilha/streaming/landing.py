@@ -18,13 +18,19 @@ _CHECKED_FIELDS = ("id_municipio", "ano", "taxa_alfabetizacao", "timestamp_event
 
 
 def land_events(queue: Queue, lake: Lake) -> None:
-    """Add every delivery, decoded, to the dated JSON Lines archive and the bronze event table."""
+    """Add every delivery, decoded, to the dated JSON Lines archive and the bronze event table.
+
+    This is the only job that brings new events into a lake.
+    """
 
     def land(messages: DataFrame, portion: str) -> None:
         if messages.isEmpty():
             return
-        lake.append(BRONZE_EVENTS, parse_events(messages), portion)
-        lake.archive.write_events(lake.read_labelled(BRONZE_EVENTS, portion), portion)
+        # An archived portion is in the table already: under its label, or through a replay.
+        if not lake.archive.has_events(portion):
+            lake.append(BRONZE_EVENTS, parse_events(messages), portion)
+        if (events := lake.read_labelled(BRONZE_EVENTS, portion)) is not None:
+            lake.archive.write_events(events, portion)
 
     queue.feed(lake, "land_events", land)
 
@@ -44,9 +50,9 @@ def collapse_redeliveries(queue: Queue, lake: Lake) -> None:
             entregas=F.lit(1).cast("bigint"),
             dados="dados",
         )
-        lake.merge(DISTINCT_MESSAGES, deliveries, portion)
+        lake.stage(DISTINCT_MESSAGES, deliveries, portion)
 
-    queue.feed(lake, "collapse_redeliveries", record)
+    queue.feed(lake, "collapse_redeliveries", record, merge_into=DISTINCT_MESSAGES)
 
 
 def judge_messages(messages: DataFrame, directory: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from cartilha.plans.catalog import Tables, open_for_writing
 from cartilha.plans.events import EVENT_KEY, latest_events, parse_events, rate_updates
 from cartilha.plans.live_tables import daily_totals
 from cartilha.plans.silver import newest_targets, territories
+from cartilha.session import cached
 from cartilha.sources.names import (
     BRONZE_EVENTS,
     DAILY_ACTIVITY,
@@ -34,7 +35,8 @@ def _winners(messages: DataFrame) -> DataFrame:
 
 def track_latest_events(queue: Queue, lake: Lake) -> None:
     """Keep the winning update of each municipality and year, in stream state and in a table."""
-    queue.feed(lake, "track_latest_events", partial(lake.merge, LATEST_EVENTS), _winners)
+    stage = partial(lake.stage, LATEST_EVENTS)
+    queue.feed(lake, "track_latest_events", stage, _winners, merge_into=LATEST_EVENTS)
 
 
 def merge_arriving_events(queue: Queue, lake: Lake) -> None:
@@ -44,10 +46,10 @@ def merge_arriving_events(queue: Queue, lake: Lake) -> None:
     and carries on correctly after a batch run has rebuilt the table.
     """
 
-    def merge(messages: DataFrame, portion: str) -> None:
-        lake.merge(INTEGRATED, _winners(messages), portion)
+    def stage(messages: DataFrame, portion: str) -> None:
+        lake.stage(INTEGRATED, _winners(messages), portion)
 
-    queue.feed(lake, "merge_arriving_events", merge)
+    queue.feed(lake, "merge_arriving_events", stage, merge_into=INTEGRATED)
 
 
 def track_target_alerts(queue: Queue, lake: Lake, tables: Tables | None = None) -> None:
@@ -57,18 +59,20 @@ def track_target_alerts(queue: Queue, lake: Lake, tables: Tables | None = None)
     """
 
     def assess(winners: DataFrame, portion: str) -> None:
-        targets = newest_targets((tables or lake).read("silver.metas_municipio"), ["id_municipio"])
-        in_force = targets.select("id_municipio", "ano_meta", "meta_taxa").toDF(*EVENT_KEY, "meta")
+        touched = winners.select(*EVENT_KEY).toDF("id_municipio", "ano_meta")
+        targets = (tables or lake).read("silver.metas_municipio")
+        newest = newest_targets(targets.join(touched, touched.columns, "semi"), ["id_municipio"])
+        in_force = newest.select(*touched.columns, "meta_taxa").toDF(*EVENT_KEY, "meta")
         assessments = winners.join(in_force, list(EVENT_KEY), "left").withColumns(
             {"gap_pontos": points_above(_RATE, "meta"), "avaliado_em": F.current_timestamp()}
         )
-        lake.merge(TARGET_ALERTS, assessments, portion)
+        lake.stage(TARGET_ALERTS, assessments, portion)
 
-    queue.feed(lake, "track_target_alerts", assess, _winners)
+    queue.feed(lake, "track_target_alerts", assess, _winners, merge_into=TARGET_ALERTS)
 
 
-def daily_activity(events: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Updates per state and UTC day of event time, with statistics of their possible rates."""
+def municipal_activity(events: DataFrame) -> DataFrame:
+    """Updates per municipality and UTC day of event time, with totals of their possible rates."""
     rate = F.when(is_valid_rate(_RATE), F.col(_RATE))
     per_municipality = (
         rate_updates(events)
@@ -81,18 +85,20 @@ def daily_activity(events: DataFrame, municipalities: DataFrame) -> DataFrame:
             F.count(rate).alias("taxas_validas"),
         )
     )
-    dated = require(per_municipality, "dia")
-    return daily_totals(enrich(dated, territories(municipalities), "id_municipio", ["sigla_uf"]))
+    return require(per_municipality, "dia")
 
 
 def track_daily_activity(queue: Queue, lake: Lake, tables: Tables | None = None) -> None:
-    """Add each portion's updates to the stored figures of their own days, however long ago."""
+    """Add each portion's updates to the figures of their own state and day, however long ago."""
 
     def add(messages: DataFrame, portion: str) -> None:
         municipalities = (tables or lake).read("silver.dim_municipio")
-        lake.merge(DAILY_ACTIVITY, daily_activity(parse_events(messages), municipalities), portion)
+        with cached(municipal_activity(parse_events(messages))) as activity:
+            states = territories(municipalities.join(activity, "id_municipio", "semi"))
+            located = enrich(activity, states, "id_municipio", ["sigla_uf"])
+            lake.stage(DAILY_ACTIVITY, daily_totals(located), portion)
 
-    queue.feed(lake, "track_daily_activity", add)
+    queue.feed(lake, "track_daily_activity", add, merge_into=DAILY_ACTIVITY)
 
 
 def refresh_current_indicator(queue: Queue, lake: Lake, tables: Tables | None = None) -> DataFrame:

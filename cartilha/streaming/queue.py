@@ -14,7 +14,9 @@ from cartilha.sources import files, schemas
 from cartilha.sources.folder import table_path
 
 # A long backlog is taken in portions of this size, so that a stop loses little work.
-PORTION_BYTES = 256 * 2**30
+PORTION_BYTES = 64 * 2**30
+# While a job keeps polling, its staged portions are merged into its table this often.
+MERGE_SECONDS = 600
 
 type PortionHandler = Callable[[DataFrame, str], None]
 
@@ -28,6 +30,7 @@ class Queue:
 
     messages: DataFrame
     poll_every: str | None = None
+    merge_seconds: float = MERGE_SECONDS
 
     @classmethod
     def from_files(
@@ -36,6 +39,8 @@ class Queue:
         path: str,
         files_per_portion: int | None = None,
         poll_every: str | None = None,
+        merge_seconds: float = MERGE_SECONDS,
+        portion_bytes: int = PORTION_BYTES,
     ) -> Self:
         """Deliveries in a folder that gains Parquet files over time, or in one such file."""
         # By default Spark would pass over a file that is dated a week before the newest one.
@@ -43,12 +48,12 @@ class Queue:
         if files_per_portion:
             reader = reader.option("maxFilesPerTrigger", files_per_portion)
         else:
-            reader = reader.option("maxBytesPerTrigger", PORTION_BYTES)
+            reader = reader.option("maxBytesPerTrigger", portion_bytes)
         if files.is_file(spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             folder, _, name = files.qualified(spark, path).rpartition("/")
             path = f"{folder}/{{{name}}}"
-        return cls(reader.parquet(path), poll_every)
+        return cls(reader.parquet(path), poll_every, merge_seconds)
 
     @classmethod
     def in_source_folder(cls, spark: SparkSession, folder: str) -> Self:
@@ -72,12 +77,16 @@ class Queue:
         job: str,
         handle: PortionHandler,
         aggregate: Callable[[DataFrame], DataFrame] | None = None,
+        merge_into: str | None = None,
     ) -> None:
         """Hand each new portion to ``handle``, keeping the job's position in the lake.
 
         A portion is acknowledged only after ``handle`` returns, so it may come again after a stop.
         It then has the same label, by which the handler's writes recognise it. With ``aggregate``,
         Spark keeps that aggregation's state, and a portion is the result rows that it updated.
+
+        What the handler stages for the table ``merge_into`` is merged when the drain ends, or
+        every ``merge_seconds`` while polling.
         """
 
         def labelled(portion: DataFrame, number: int) -> None:
@@ -101,6 +110,11 @@ class Queue:
             .start()
         )
         try:
-            query.awaitTermination()
+            drained = False
+            while not drained:
+                query.awaitTermination(self.merge_seconds if self.poll_every else None)
+                drained = not query.isActive and not query.exception()
+                if merge_into:
+                    lake.merge_staged(merge_into)
         finally:
             query.stop()

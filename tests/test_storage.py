@@ -1,4 +1,5 @@
 import csv
+import shutil
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.lake import REWRITE_BYTES_SETTING, Lake, MissingTableError
+from cartilha.lake import Lake, MissingTableError
 from cartilha.session import concurrently
 from cartilha.sources.folder import export_sample, read_source
 from cartilha.sources.names import LATEST_EVENTS
@@ -62,28 +63,61 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, lake):
     assert len(lake.read("bronze.t").inputFiles()) == 1
 
 
-def test_a_large_table_is_rewritten_only_when_changes_pile_up(spark, lake, monkeypatch):
-    def updates(towns: int, second: int):
-        return spark.range(towns).selectExpr(
-            "string(id) AS id_municipio",
-            "2024L AS ano",
-            f"{second}D AS taxa_alfabetizacao_evento",
-            f"timestamp_seconds({second}) AS timestamp_evento",
-        )
+def updates(spark, towns: range, second: int):
+    return spark.range(towns.start, towns.stop).selectExpr(
+        "string(id) AS id_municipio",
+        "2024L AS ano",
+        f"{second}D AS taxa_alfabetizacao_evento",
+        f"timestamp_seconds({second}) AS timestamp_evento",
+    )
 
-    monkeypatch.setattr("cartilha.lake.MAX_UNMERGED_WRITES", 2)
-    with settings(spark, {REWRITE_BYTES_SETTING: 0}):
-        for second, towns in enumerate([5000, 1, 1, 1, 1]):
-            lake.merge(LATEST_EVENTS, updates(towns, second), f"portion-{second}")
-            totals = lake.read(LATEST_EVENTS).agg(F.count("*"), F.sum("taxa_alfabetizacao_evento"))
-            assert rows_of(totals) == [(5000, second)]
-    kinds = [write.kind for write in lake.versions.history(LATEST_EVENTS)]
-    assert kinds == [Kind.FULL, Kind.CHANGES, Kind.CHANGES, Kind.FULL, Kind.CHANGES]
 
-    before = rows_of(lake.read(LATEST_EVENTS))
-    lake.compact(LATEST_EVENTS)
-    (only_write,) = lake.versions.current(LATEST_EVENTS)
-    assert_rows(spark.read.parquet(only_write.folder), before)
+def latest_rates(lake) -> dict[str, float]:
+    return dict(rows_of(lake.read(LATEST_EVENTS), "id_municipio", "taxa_alfabetizacao_evento"))
+
+
+def test_staged_changes_take_effect_together_in_one_rewrite(spark, lake):
+    for second in (1, 2, 3):
+        lake.stage(LATEST_EVENTS, updates(spark, range(second, 4), second), f"portion-{second}")
+    assert latest_rates(lake) == {}
+    for _ in range(2):
+        lake.merge_staged(LATEST_EVENTS)
+    assert latest_rates(lake) == {"1": 1.0, "2": 2.0, "3": 3.0}
+    assert [write.kind for write in lake.versions.history(LATEST_EVENTS)] == [Kind.MERGED]
+
+
+@pytest.mark.parametrize("interrupted", ["merge", "rebuild"])
+def test_a_rebuild_survives_the_merges_that_overlap_it(spark, lake, interrupted):
+    def rebuild(through: Lake) -> None:
+        through.replace(LATEST_EVENTS, updates(spark, range(5, 7), second=9))
+
+    def merge(through: Lake) -> None:
+        for second in (1, 2):
+            lake.stage(LATEST_EVENTS, updates(spark, range(second, second + 1), 1), f"p-{second}")
+            through.merge_staged(LATEST_EVENTS)
+
+    outer, *meanwhile = (merge, rebuild) if interrupted == "merge" else (rebuild, merge)
+
+    class Overtaken(Lake):
+        def _write(self, *args) -> None:
+            if meanwhile:
+                meanwhile.pop()(lake)
+            super()._write(*args)
+
+    lake.replace(LATEST_EVENTS, updates(spark, range(1), second=0))
+    outer(Overtaken(spark, lake.root))
+    merged_again = {"1": 1.0, "2": 1.0} if interrupted == "merge" else {}
+    assert latest_rates(lake) == {"5": 9.0, "6": 9.0} | merged_again
+
+
+def test_merging_goes_on_after_expired_folders_are_deleted(spark, lake):
+    for second in range(4):
+        lake.stage(LATEST_EVENTS, updates(spark, range(second, 4), second), f"portion-{second}")
+        for folder in lake.expired_folders():
+            shutil.rmtree(folder.removeprefix("file:"))
+        lake.merge_staged(LATEST_EVENTS)
+    assert latest_rates(lake) == {"0": 0.0, "1": 1.0, "2": 2.0, "3": 3.0}
+    assert len(list(Path(lake.root).glob("*/silver/*/0*"))) == 4
 
 
 def test_missing_tables_fail_except_those_that_start_empty(lake):
@@ -107,7 +141,7 @@ def test_superseded_folders_are_listed_and_left_in_place(spark, lake):
     first = [write.folder for write in lake.versions.current("gold.t")]
     lake.replace("gold.t", spark.range(2))
     lake.append("gold.t", spark.range(3))
-    assert lake.versions.expired_folders() == first
+    assert lake.expired_folders() == first
     assert spark.read.parquet(*first).count() == 1
 
 
