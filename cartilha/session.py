@@ -34,7 +34,6 @@ RECOMMENDED_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 10
-REPORT_ROWS = 30
 
 _scratch_lock = threading.Lock()
 
@@ -99,6 +98,6 @@ def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterab
 
 
 def log_report(title: str, report: DataFrame) -> None:
-    """Write the head of a short report to the application log."""
-    rows = [report.columns, *report.take(REPORT_ROWS)]
+    """Write the whole of a short report to the application log."""
+    rows = [report.columns, *report.collect()]
     logger.info("%s\n%s", title, "\n".join(" | ".join(map(str, row)) for row in rows))

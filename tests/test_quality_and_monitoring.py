@@ -91,6 +91,14 @@ def test_each_run_appends_ten_verdicts(spark, awkward_folder, empty_folder, lake
     assert_rows(lake.read(QUALITY_LOG), logged)
 
 
+def test_four_runs_within_five_minutes_report_all_forty_verdicts(spark, empty_folder, lake, caplog):
+    earlier = {"data_execucao": NOW - timedelta(minutes=1), "status": "OK"}
+    lake.append(QUALITY_LOG, raw(spark, "log_qualidade", *[earlier] * 30))
+    with caplog.at_level("INFO", "cartilha"):
+        run_quality_checks(spark, empty_folder, lake.root, NOW)
+    assert (caplog.text.count("| OK |"), caplog.text.count("| ALERTA |")) == (39, 1)
+
+
 def test_the_report_covers_five_minutes_or_else_the_newest_time(spark):
     ages = {"one": 1, "five": 5, "six": 6}
     entries = [
