@@ -15,11 +15,10 @@ from cartilha.lake import Lake
 from cartilha.monitoring.volumes import count_tables
 from cartilha.operators.reshape import literal_rows
 from cartilha.plans.build import rebuild_gold, rebuild_silver
-from cartilha.plans.catalog import SourceViews
 from cartilha.quality.rules import log_verdicts
 from cartilha.session import logger
 from cartilha.sources import schemas
-from cartilha.sources.names import BRONZE_EVENTS, QUALITY_LOG, RUN_LOG
+from cartilha.sources.names import QUALITY_LOG, RUN_LOG
 
 
 class StageFailedError(RuntimeError):
@@ -87,7 +86,7 @@ def run_report(lake: Lake, started: datetime, volumes: DataFrame) -> DataFrame:
     )
 
 
-def full_batch_run(
+def monitored_run(
     spark: SparkSession,
     source: str,
     lake_root: str | None = None,
@@ -96,9 +95,7 @@ def full_batch_run(
 ) -> DataFrame:
     """Take a source folder all the way to gold under monitoring, and report on the run.
 
-    A lake without an event table first gets the folder's messages as its event history.
+    The run uses the events that the lake has and adds none; that is the consumer's job.
     """
     lake = Lake(spark, lake_root)
-    if not lake.exists(BRONZE_EVENTS):
-        lake.append(BRONZE_EVENTS, SourceViews(spark, source).read(BRONZE_EVENTS))
     return run_report(lake, started, run_batch(lake, source, started, skip_extraction))

@@ -10,7 +10,6 @@ from cartilha.domain import CYCLE_CLOSE
 from cartilha.lake import READ_ERRORS, Lake, MissingTableError
 from cartilha.operators.counts import changed_keys, counts_before_and_after, row_counts
 from cartilha.operators.reshape import stack
-from cartilha.plans.catalog import SourceViews
 from cartilha.session import concurrently, logger
 from cartilha.sources import schemas
 from cartilha.sources.folder import read_source, table_names
@@ -82,17 +81,12 @@ def compare_snapshots(
 
 
 def replay_events(lake: Lake) -> DataFrame:
-    """Append the whole JSON Lines archive to a lost or empty bronze event table."""
-    if lake.exists(BRONZE_EVENTS) and not lake.read(BRONZE_EVENTS).isEmpty():
-        raise ValueError(f"{BRONZE_EVENTS} has rows; a replay would double them.")
-    lake.append(BRONZE_EVENTS, lake.archive.read_events())
-    return lake.read(BRONZE_EVENTS)
-
+    """Append the archived events that the bronze event table lacks: all of them if it is lost.
 
-def replay_event_archive(
-    spark: SparkSession, source: str, lake_root: str | None = None
-) -> DataFrame:
-    """Archive a source folder's messages by day, and build the event table from those files."""
-    lake = Lake(spark, lake_root)
-    lake.archive.write_events(SourceViews(spark, source).read(BRONZE_EVENTS), "backfill")
-    return replay_events(lake)
+    The archive is only read, and a replay over an intact table changes no row.
+    """
+    missing = lake.archive.read_events()
+    if lake.exists(BRONZE_EVENTS):
+        missing = missing.exceptAll(lake.read(BRONZE_EVENTS))
+    lake.append(BRONZE_EVENTS, missing)
+    return lake.read(BRONZE_EVENTS)

@@ -15,44 +15,45 @@ def join(base: str, *parts: str) -> str:
     return "/".join([str(base).rstrip("/"), *parts])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its own form of that path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, so that two spellings of it compare equal."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     """The stored size of some files and folders together."""
-    places = (_locate(spark, path) for path in paths)
+    places = (locate(spark, path) for path in paths)
     return sum(system.getContentSummary(location).getLength() for system, location in places)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which must not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
 

@@ -3,7 +3,10 @@
 import json
 import os
 import random
+import shutil
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -12,9 +15,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from cartilha.lake import REWRITE_BYTES_SETTING, Lake
+from cartilha.jobs import batch, bronze
+from cartilha.lake import Lake
 from cartilha.plans.build import rebuild_integrated_without_events
 from cartilha.plans.catalog import SourceViews
+from cartilha.plans.live_tables import LIVE_TABLES
 from cartilha.sources.names import (
     BRONZE_EVENTS,
     DAILY_ACTIVITY,
@@ -26,7 +31,7 @@ from cartilha.sources.names import (
 from cartilha.streaming import landing, live
 from cartilha.streaming.queue import Queue
 from tests import awkward
-from tests.support import STATEMENTS, assert_rows, rows_of, run_sql, settings, stated_rows, table
+from tests.support import STATEMENTS, assert_rows, rows_of, run_sql, stated_rows, table
 
 
 class Job(NamedTuple):
@@ -62,9 +67,9 @@ class Inbox:
         awkward.write_table(self.folder / f"{self.files}.parquet", "mensagens_indicador", messages)
 
     def deliver_update(self, rate: float | None, hour: int) -> None:
-        time = datetime(2026, 6, 1, hour).isoformat()
+        moment = datetime(2026, 6, 1, hour).isoformat()
         body = {"id_municipio": "1", "ano": 2024, "taxa_alfabetizacao": rate}
-        text = json.dumps(body | {"timestamp_evento": time})
+        text = json.dumps(body | {"timestamp_evento": moment})
         self.deliver([{"id_mensagem": self.files, "entregue_em": awkward.JUNE, "dados": text}])
 
     def queue(self) -> Queue:
@@ -90,8 +95,9 @@ def messages():
     return random.Random(2).sample(deliveries, len(deliveries))
 
 
-def check_against_batch(spark, name, folder, inbox, lake, messages) -> None:
-    job, tables = JOBS[name], SourceViews(spark, folder)
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_split_and_interrupted_input(spark, name, awkward_folder, inbox, lake, messages):
+    job, tables = JOBS[name], SourceViews(spark, awkward_folder)
     extra = [tables] if job.takes_tables else []
     if name == "stream_merge_events":
         rebuild_integrated_without_events(lake, tables)
@@ -105,47 +111,84 @@ def check_against_batch(spark, name, folder, inbox, lake, messages) -> None:
     for _ in range(2):
         job.run(inbox.queue(), Lake(spark, lake.root), *extra)
 
-    columns, expected = run_sql(folder, STATEMENTS[name])
+    columns, expected = run_sql(awkward_folder, STATEMENTS[name])
     assert_rows(job.read(Lake(spark, lake.root)).select(*columns), expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_split_and_interrupted_input(spark, name, awkward_folder, inbox, lake, messages):
-    check_against_batch(spark, name, awkward_folder, inbox, lake, messages)
     if name == "consume_events":
         assert_rows(lake.archive.read_events(), lake.read(BRONZE_EVENTS))
+    for live_table in LIVE_TABLES.keys() & lake.versions.names():
+        (write,) = lake.versions.current(live_table)
+        assert_rows(spark.read.parquet(write.folder).select(*columns), expected)
+        assert len(list(Path(write.folder.removeprefix("file:")).parent.glob("*.merged.*"))) == 2
+
+
+def test_an_alert_is_raised_kept_withdrawn_and_raised_again(spark, inbox, lake, tmp_path):
+    target = {"id_municipio": "1", "ano": 2023, "meta_alfabetizacao_2024": 60.0}
+    tables = SourceViews(spark, awkward.write_folder(tmp_path / "in", {"meta_municipio": [target]}))
+    story = [(50.0, 10, [-10.0]), (90.0, 9, [-10.0]), (None, 11, []), (59.5, 12, [-0.5])]
+    for rate, hour, gaps in story:
+        inbox.deliver_update(rate, hour)
+        live.track_target_alerts(inbox.queue(), lake, tables)
+        assert [gap for (gap,) in rows_of(lake.read(TARGET_ALERTS), "gap_pontos")] == gaps
+
+
+def test_a_polling_job_merges_while_it_runs(spark, inbox, lake):
+    inbox.deliver_update(50.0, hour=1)
+    queue = Queue.from_files(spark, str(inbox.folder), poll_every="1 second", merge_seconds=0.5)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(landing.collapse_redeliveries, queue, lake)
+        deadline = time.monotonic() + 120
+        while not (merged := lake.exists(DISTINCT_MESSAGES)) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        job.result()
+    assert merged and lake.read(DISTINCT_MESSAGES).count() == 1
+
+
+def lose_event_table(lake: Lake) -> None:
+    shutil.rmtree(lake.path("tables", *BRONZE_EVENTS.split(".")))
 
 
 @pytest.mark.parametrize(
-    "name",
+    "steps",
     [
-        "stream_distinct_messages",
-        "stream_latest_events",
-        "stream_merge_events",
-        "stream_target_alerts",
-        "stream_daily_activity",
+        "batch consume replay consume",
+        "replay consume batch lose replay consume",
+        "consume lose consume replay replay",
     ],
 )
-def test_large_tables_take_portions_without_being_rewritten(
-    spark, name, awkward_folder, inbox, lake, messages
-):
-    with settings(spark, {REWRITE_BYTES_SETTING: 0}):
-        check_against_batch(spark, name, awkward_folder, inbox, lake, messages)
-    assert list(Path(lake.root).glob("tables/*/*/*.changes.*"))
-
+def test_jobs_on_one_lake_keep_each_delivery_once(awkward_folder, inbox, lake, messages, steps):
+    def consume() -> None:
+        inbox.deliver(messages[inbox.files :: 2])
+        landing.land_events(inbox.queue(), lake)
+
+    actions = {
+        "batch": lambda: batch.monitored_run(lake.spark, awkward_folder, lake.root),
+        "consume": consume,
+        "lose": lambda: lose_event_table(lake),
+        "replay": lambda: bronze.replay_events(lake),
+    }
+    for step in steps.split():
+        actions[step]()
+    delivered = [(message["id_mensagem"],) for message in messages]
+    assert_rows(lake.read(BRONZE_EVENTS).select("id_mensagem"), delivered)
+    assert_rows(lake.archive.read_events(), lake.read(BRONZE_EVENTS))
+
+
+def test_an_unacknowledged_portion_is_not_added_again_after_a_replay(spark, inbox, lake):
+    def archive_and_crash(*args) -> None:
+        lake.archive.write_events(*args)
+        raise OSError("power cut")
 
-@pytest.mark.parametrize("rewrite_bytes", [0, 2**30])
-def test_an_alert_is_raised_kept_withdrawn_and_raised_again(
-    spark, inbox, lake, tmp_path, rewrite_bytes
-):
-    target = {"id_municipio": "1", "ano": 2023, "meta_alfabetizacao_2024": 60.0}
-    tables = SourceViews(spark, awkward.write_folder(tmp_path / "in", {"meta_municipio": [target]}))
-    story = [(50.0, 10, [-10.0]), (90.0, 9, [-10.0]), (None, 11, []), (59.5, 12, [-0.5])]
-    with settings(spark, {REWRITE_BYTES_SETTING: rewrite_bytes}):
-        for rate, hour, gaps in story:
-            inbox.deliver_update(rate, hour)
-            live.track_target_alerts(inbox.queue(), lake, tables)
-            assert [gap for (gap,) in rows_of(lake.read(TARGET_ALERTS), "gap_pontos")] == gaps
+    crashing = Lake(spark, lake.root)
+    crashing.archive.write_events = archive_and_crash
+    inbox.deliver_update(50.0, hour=1)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        landing.land_events(inbox.queue(), crashing)
+    lose_event_table(lake)
+    bronze.replay_events(lake)
+    landing.land_events(inbox.queue(), lake)
+    assert lake.read(BRONZE_EVENTS).count() == lake.archive.read_events().count() == 1
 
 
 def test_no_messages_write_no_data(inbox, lake):
