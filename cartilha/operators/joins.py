@@ -16,8 +16,11 @@ from cartilha.session import materialize
 from cartilha.sources import files
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_DICTIONARY_BYTES = 4 * 2**20
 
+_SALTS = 32
+
 
 def broadcast_if_small(df: DataFrame, at_most_rows: int) -> DataFrame:
     """Mark a narrow table for broadcast if its known row bound allows."""
@@ -33,13 +36,34 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a materialized table is within both bounds, its bytes measured as text."""
+    row = F.struct("*").cast("string")
+    rows, size = stored.agg(F.count("*"), F.sum(F.octet_length(row))).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def measured_lookup(df: DataFrame) -> DataFrame:
     """Compute a narrow lookup table ahead of its join, and broadcast it if it turns out small.
 
     Left to itself, Spark would learn the size only after it had begun to shuffle the other side.
     """
     stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else splittable(stored)
+    return F.broadcast(stored) if fits_broadcast(stored) else splittable(stored)
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join of very many rows, skewed on their key, to a narrow lookup table.
+
+    The lookup is measured first. If it is too large to broadcast, it is repeated for a few salts,
+    and each key's rows are dealt over those.
+    """
+    stored = materialize(lookup)
+    if fits_broadcast(stored):
+        return df.join(F.broadcast(stored), list(on), how)
+    salted = df.withColumn("_salt", F.pmod(F.hash(*df.columns), F.lit(_SALTS)))
+    repeated = stored.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def _is_small_on_disk(dictionary: DataFrame) -> bool:

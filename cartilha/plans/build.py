@@ -4,24 +4,26 @@ A job reads its inputs from the lake that it writes to, unless it is given other
 """
 
 from collections.abc import Collection
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.lake import Lake
 from cartilha.operators.counts import table_summary
-from cartilha.operators.joins import MAX_BROADCAST_ROWS, splittable
+from cartilha.operators.joins import fits_broadcast, splittable
 from cartilha.operators.reshape import stack_levels
 from cartilha.plans import gold, silver
 from cartilha.plans.catalog import DEFINITIONS, GOLD, SILVER, Tables, open_for_writing
-from cartilha.session import concurrently, log_report, materialize
+from cartilha.session import MAX_CONCURRENT_JOBS, log_report, materialize
 from cartilha.sources.names import INTEGRATED
 
 
 def rebuild(
     lake: Lake, names: Collection[str], tables: Tables | None = None, stored: Collection[str] = ()
 ) -> None:
-    """Replace the named tables in the lake, as many at once as their dependencies allow.
+    """Replace the named tables in the lake, each as soon as its own inputs are ready.
 
     Inputs that are rebuilt here or listed in ``stored`` always come from the lake.
     """
@@ -32,14 +34,18 @@ def rebuild(
 
     def replace(name: str) -> None:
         definition = DEFINITIONS[name]
+        for needed in set(names).intersection(definition.inputs):
+            started[needed].result()
         rows = definition.transform(*map(read, definition.inputs))
         lake.replace(name, rows, definition.cluster_by)
 
-    pending = list(names)
-    while pending:
-        ready = [name for name in pending if set(DEFINITIONS[name].inputs).isdisjoint(pending)]
-        concurrently(lake.spark, replace, ready)
-        pending = [name for name in pending if name not in ready]
+    # The definitions list a table after its inputs, so none waits for one that has not started.
+    started: dict[str, Future] = {}
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        for name in sorted(names, key=list(DEFINITIONS).index):
+            started[name] = pool.submit(inheritable_thread_target(lake.spark)(replace), name)
+    for job in started.values():
+        job.result()
 
 
 def rebuild_silver(lake: Lake, tables: Tables | None = None) -> None:
@@ -82,13 +88,14 @@ def merge_events(lake: Lake, events: DataFrame) -> None:
     """
     integrated, order = lake.read(INTEGRATED), silver.INTEGRATED_ORDER
     events = materialize(events)
-    count = events.count()
-    if count > MAX_BROADCAST_ROWS:
-        merged = silver.apply_events(integrated, splittable(events))
-        lake.replace(INTEGRATED, merged, cluster_by=order)
-    elif count:
+    if events.isEmpty():
+        return
+    if fits_broadcast(events):
         merged = silver.apply_events(integrated, F.broadcast(events))
         lake.replace(INTEGRATED, merged.sortWithinPartitions(*order))
+    else:
+        merged = silver.apply_events(integrated, splittable(events))
+        lake.replace(INTEGRATED, merged, cluster_by=order)
 
 
 def build_silver(spark: SparkSession, location: str, lake_root: str | None = None) -> DataFrame:

@@ -75,10 +75,10 @@ GOLD = {
         ],
         cluster_by=("nivel", "sigla_uf"),
     ),
+    # Each level is a branch of a union and so has files of its own without being clustered.
     "gold.evolucao_temporal": Definition(
         gold.time_series,
         [INTEGRATED, "silver.indicador_uf", "silver.dim_uf", "silver.metas_brasil"],
-        cluster_by=("nivel",),
     ),
     "gold.proficiencia_municipio": Definition(
         gold.proficiency_summary,

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from cartilha.jobs import batch, bronze, ingest
 from cartilha.lake import Lake, MissingTableError
-from cartilha.plans import build, products
+from cartilha.operators import joins
+from cartilha.plans import products
+from cartilha.plans.catalog import SourceViews
 from cartilha.sources.folder import read_declared, table_path
-from cartilha.sources.names import QUALITY_LOG, RUN_LOG
+from cartilha.sources.names import BRONZE_EVENTS, QUALITY_LOG, RUN_LOG
 from tests import awkward
 from tests.support import STATEMENTS, assert_matches_sql, assert_rows, rows_of
 
@@ -87,16 +89,24 @@ def test_a_damaged_bronze_table_can_be_restored(spark, lake):
 
 
 def test_a_replay_never_doubles_the_event_table(spark, awkward_folder, lake):
-    bronze.replay_event_archive(spark, awkward_folder, lake.root)
-    with pytest.raises(ValueError, match="double"):
-        bronze.replay_events(lake)
+    events = SourceViews(spark, awkward_folder).read(BRONZE_EVENTS)
+    lake.archive.write_events(events, "backfill")
+    for _ in range(2):
+        assert_rows(bronze.replay_events(lake), events)
+    assert_rows(lake.archive.read_events(), events)
+
+
+def test_each_file_of_the_time_series_holds_one_level(spark, awkward_folder):
+    series = products.gold_time_series(spark, awkward_folder)
+    levels = series.select("_metadata.file_path", "nivel").distinct()
+    assert levels.count() == levels.select("file_path").distinct().count() >= 3
 
 
 @pytest.mark.parametrize("broadcast_bound", [0, 1000], ids=["many events", "few events"])
 def test_merging_twice_equals_merging_once(
     spark, awkward_folder, lake, monkeypatch, broadcast_bound
 ):
-    monkeypatch.setattr(build, "MAX_BROADCAST_ROWS", broadcast_bound)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_bound)
     for _ in range(2):
         merged = products.silver_merge_events(spark, awkward_folder, lake.root)
     assert_matches_sql(merged, awkward_folder, STATEMENTS["silver_merge_events"])
