@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.analysis.pupils import PUPILS_AND_MUNICIPALITIES, weighted_pupils, with_territory
+from cartilha.operators.joins import join_lookup
 from cartilha.operators.ordered import OrderedGroups, group_sum, sum_before
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import read_tables
+from cartilha.plans.silver import territories
+from cartilha.session import materialize
 
 QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -23,14 +26,18 @@ _SKETCH_BITS = 14
 def weighted_quantiles(raw: DataFrame) -> DataFrame:
     """Per year and municipality, the least scores at which each share of the weight is reached."""
     keys = ["ano", "id_municipio"]
-    pupils = weighted_pupils(raw).select(*keys, "proficiencia", "peso_aluno")
-    placed = OrderedGroups(pupils, keys, "proficiencia").scan(
-        pupils, below=sum_before("peso_aluno"), whole=group_sum("peso_aluno")
+    scores = materialize(
+        weighted_pupils(raw)
+        .groupBy(*keys, "proficiencia")
+        .agg(F.count("*").alias("pupils"), F.sum("peso_aluno").alias("weight"))
+    )
+    placed = OrderedGroups(scores, keys, "proficiencia").scan(
+        scores, below=sum_before("weight"), whole=group_sum("weight")
     )
     # A share is first reached at the last score that has less than that share below it.
     share_below = F.col("below") / F.col("whole")
     return placed.groupBy(*keys).agg(
-        F.count("*").alias("alunos"),
+        F.sum("pupils").alias("alunos"),
         F.max("whole").alias("peso_total"),
         *[
             F.max(F.when(share_below < share - _SHARE_SLACK, F.col("proficiencia"))).alias(name)
@@ -42,8 +49,10 @@ def weighted_quantiles(raw: DataFrame) -> DataFrame:
 def sketched_quantiles(pupils: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Unweighted score quantiles per year, state and network, from mergeable sketches."""
     sketch = F.percentile_approx("proficiencia", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    scores = require(pupils, "proficiencia").select("ano", "id_municipio", "rede", "proficiencia")
+    states = territories(municipalities).select("id_municipio", "sigla_uf")
     return (
-        with_territory(require(pupils, "proficiencia"), municipalities)
+        join_lookup(scores, states, ["id_municipio"], "left")
         .groupBy("ano", "sigla_uf", "rede")
         .agg(
             F.count("*").alias("alunos"),
@@ -55,22 +64,23 @@ def sketched_quantiles(pupils: DataFrame, municipalities: DataFrame) -> DataFram
 def coverage(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Estimated distinct pupils, schools and municipalities per year, by state and nationally.
 
-    The national figures merge the states' theta sketches, so a pupil seen in two states counts
-    once without a second pass. A sketch depends only on the set of values, not on their order.
+    Pupils are sketched per municipality, and only the theta sketches are joined and merged. A pupil
+    seen in two places thus counts once. A sketch depends on the set of values, not on their order.
     """
     counted = {"alunos": "id_aluno", "escolas": "id_escola", "municipios": "id_municipio"}
     # The sketch skips empty text, so it is given hashes.
     hashes = {name: F.when(F.isnotnull(ids), F.xxhash64(ids)) for name, ids in counted.items()}
-    states = (
-        with_territory(require(raw, "ano", "id_aluno"), municipalities)
-        .groupBy("ano", "sigla_uf")
+    towns = (
+        require(raw, "ano", "id_aluno")
+        .groupBy("ano", "id_municipio")
         .agg(
             F.count("*").alias("linhas"),
             *[F.theta_sketch_agg(hashes[name], _SKETCH_BITS).alias(name) for name in counted],
         )
     )
     return (
-        states.withColumn("nivel", F.explode(F.lit(["uf", "brasil"])))
+        with_territory(towns, municipalities)
+        .withColumn("nivel", F.explode(F.lit(["uf", "brasil"])))
         .withColumn("sigla_uf", F.when(F.col("nivel") == "uf", F.col("sigla_uf")))
         .groupBy("nivel", "ano", "sigla_uf")
         .agg(

@@ -9,11 +9,11 @@ from cartilha.analysis.pupils import (
     weighted_pupils,
     with_territory,
 )
-from cartilha.domain import LITERACY_CUTOFF, MUNICIPAL_NETWORK
+from cartilha.domain import LITERACY_CUTOFF, MUNICIPAL_NETWORK, SECOND_GRADE
 from cartilha.functions.measures import is_valid_rate
 from cartilha.functions.numbers import percent
 from cartilha.operators.counts import total
-from cartilha.operators.joins import measured_lookup
+from cartilha.operators.joins import join_lookup
 from cartilha.operators.ordered import OrderedGroups, group_sum, sum_before
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import read_tables
@@ -23,6 +23,8 @@ from cartilha.session import materialize
 # A rate that misses its target by no more than float error, in points, counts as meeting it.
 _RATE_SLACK = 1e-7
 
+_TOWN_YEAR = ["id_municipio", "ano"]
+
 
 def decompose_change(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Split each state's change in rate since the year before into performance and composition.
@@ -67,35 +69,69 @@ def decompose_change(raw: DataFrame, municipalities: DataFrame) -> DataFrame:
 def effort_to_target(raw: DataFrame, targets: DataFrame) -> DataFrame:
     """Per year and municipal network with a valid target: what it would have taken to meet it.
 
-    Pupils below the cutoff are taken from the highest score down, equal scores together, until the
-    target is met. ``alunos_a_recuperar`` counts them, and ``pontos_necessarios`` is how far the
-    last of them lies below the cutoff. Both are zero where the target is met already.
+    Second graders below the cutoff are taken from the highest score down until the target is met,
+    and among equal scores from the highest weight down. ``alunos_a_recuperar`` counts them, and
+    ``pontos_necessarios`` is how far the last of them lies below the cutoff. Both are zero where
+    the target is met already.
     """
-    keys = ["id_municipio", "ano"]
     valid = targets_due(targets, raw).where(is_valid_rate("meta_taxa"))
-    in_force = newest_targets(valid, ["id_municipio"]).drop("ano_base").toDF(*keys, "meta")
+    in_force = newest_targets(valid, ["id_municipio"]).drop("ano_base").toDF(*_TOWN_YEAR, "meta")
     # All literate pupils lack zero points, so they make one row per municipality.
-    lacking = F.greatest(LITERACY_CUTOFF - F.col("proficiencia"), F.lit(0.0)).alias("lacking")
-    levels = materialize(
+    lacking = F.greatest(LITERACY_CUTOFF - F.col("proficiencia"), F.lit(0.0))
+    own_weight = F.when(lacking > 0, F.col("peso_aluno")).alias("each")
+    alike = materialize(
         weighted_pupils(raw)
-        .where(F.col("rede") == MUNICIPAL_NETWORK)
-        .join(measured_lookup(in_force), keys)
-        .groupBy(*keys, "meta", lacking)
+        .where((F.col("serie") == SECOND_GRADE) & (F.col("rede") == MUNICIPAL_NETWORK))
+        .groupBy(*_TOWN_YEAR, lacking.alias("lacking"), own_weight)
         .agg(F.count("*").alias("pupils"), F.sum("peso_aluno").alias("weight"))
     )
-    placed = OrderedGroups(levels, keys, "lacking").scan(
-        levels, ahead=sum_before("weight"), whole=group_sum("weight")
+    towns = materialize(_last_scores_needed(alike, in_force))
+    return towns.join(_needed_of_last_score(alike, towns), _TOWN_YEAR, "left").select(
+        "ano",
+        "id_municipio",
+        "meta",
+        "alunos",
+        "taxa",
+        F.coalesce(F.col("earlier") + F.col("tied"), F.lit(0)).alias("alunos_a_recuperar"),
+        F.coalesce("lacking", F.lit(0.0)).alias("pontos_necessarios"),
+    )
+
+
+def _last_scores_needed(alike: DataFrame, in_force: DataFrame) -> DataFrame:
+    """Per network: the last score to take, the pupils before it, and the weight still missing."""
+    sums = [F.sum(column).alias(column) for column in ("pupils", "weight")]
+    scores = alike.groupBy(*_TOWN_YEAR, "lacking").agg(*sums)
+    placed = OrderedGroups(alike, _TOWN_YEAR, "lacking").scan(
+        scores, ahead=sum_before("weight"), whole=group_sum("weight")
     )
     literate = F.col("lacking") == 0
-    needed = ~literate & (percent("ahead", "whole") < F.col("meta") - _RATE_SLACK)
-    return placed.groupBy("ano", "id_municipio", "meta").agg(
-        F.sum("pupils").alias("alunos"),
-        percent(total(F.when(literate, F.col("weight"))), F.sum("weight")).alias("taxa"),
-        total(F.when(needed, F.col("pupils"))).alias("alunos_a_recuperar"),
-        F.max(F.when(needed, F.col("lacking")).otherwise(0.0)).alias("pontos_necessarios"),
+    missing = (F.col("meta") - _RATE_SLACK) / 100 * F.col("whole") - F.col("ahead")
+    needed = ~literate & (missing > 0)
+    last = F.when(needed, F.col("lacking"))
+    taken = F.sum(F.when(needed, F.col("pupils")))
+    return (
+        join_lookup(placed, in_force, _TOWN_YEAR, "inner")
+        .groupBy(*_TOWN_YEAR, "meta")
+        .agg(
+            F.sum("pupils").alias("alunos"),
+            percent(total(F.when(literate, F.col("weight"))), F.sum("weight")).alias("taxa"),
+            F.max(last).alias("lacking"),
+            (taken - F.max_by("pupils", last)).alias("earlier"),
+            F.max_by(missing, last).alias("missing"),
+        )
     )
 
 
+def _needed_of_last_score(alike: DataFrame, towns: DataFrame) -> DataFrame:
+    """How many of the pupils ``tied`` at the last score make up the missing weight."""
+    last = require(towns, "lacking").select(*_TOWN_YEAR, "lacking", "missing")
+    ties = join_lookup(alike, last, [*_TOWN_YEAR, "lacking"], "inner")
+    ties = materialize(ties.withColumn("lightness", -F.col("each")))
+    placed = OrderedGroups(ties, _TOWN_YEAR, "lightness").scan(ties, ahead=sum_before("weight"))
+    wanted = F.greatest((F.col("missing") - F.col("ahead")) / F.col("each"), F.lit(0))
+    return placed.groupBy(*_TOWN_YEAR).agg(F.sum(F.ceil(F.least(wanted, "pupils"))).alias("tied"))
+
+
 def rate_change_decomposition(spark: SparkSession, location: str) -> DataFrame:
     """Whether a state's rate moved because its municipalities did, or because their mix did."""
     return decompose_change(*read_tables(spark, location, *PUPILS_AND_MUNICIPALITIES))

@@ -7,20 +7,20 @@ WITH in_force AS (
 ), ranked AS (
     SELECT
         *,
-        100 * sum(peso_aluno) OVER (PARTITION BY ano, id_municipio ORDER BY proficiencia DESC)
-            / sum(peso_aluno) OVER (PARTITION BY ano, id_municipio) AS rate_at_this_cutoff
+        proficiencia < 743 AND 100 * coalesce(sum(peso_aluno) OVER ahead, 0)
+            / sum(peso_aluno) OVER (PARTITION BY ano, id_municipio) < meta - 1e-7 AS needed
     FROM weighted_pupils JOIN in_force USING (id_municipio, ano)
-    WHERE rede = '3'
-), lowered AS (
-    SELECT *, least(743, max(if(meta <= 1e-7, 743, proficiencia))
-        FILTER (rate_at_this_cutoff >= meta - 1e-7) OVER (PARTITION BY ano, id_municipio)) AS cutoff
-    FROM ranked
+    WHERE serie = '2' AND rede = '3'
+    WINDOW ahead AS (
+        PARTITION BY ano, id_municipio ORDER BY proficiencia DESC, peso_aluno DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT
     ano, id_municipio, meta,
     count(*) AS alunos,
     100 * sum(literate_weight) / sum(peso_aluno) AS taxa,
-    count(*) FILTER (proficiencia >= cutoff AND proficiencia < 743) AS alunos_a_recuperar,
-    743 - min(cutoff) AS pontos_necessarios
-FROM lowered
+    count(*) FILTER (needed) AS alunos_a_recuperar,
+    max(if(needed, 743 - proficiencia, 0)) AS pontos_necessarios
+FROM ranked
 GROUP BY ano, id_municipio, meta
