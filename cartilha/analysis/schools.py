@@ -96,24 +96,47 @@ def _poisson_draw(random_long: Column) -> Column:
     return draw.otherwise(len(limits))
 
 
-def rate_errors(raw: DataFrame, municipalities: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
+def rate_errors(
+    raw: DataFrame, municipalities: DataFrame, resamples: int = RESAMPLES, by_size: bool = False
+) -> DataFrame:
     """Per year and state, the literacy rate and its standard error over resamples of whole schools.
 
+    The error is the plain standard deviation of the resampled rates. With ``by_size``, each one's
+    deviation counts in proportion to its resample's weight, so that the small resamples that lack
+    a dominant school do not raise the error.
+    """
+    is_original = F.col("resample") == 0
+    rate, size = (F.max(F.when(is_original, F.col(column))) for column in ("rate", "size"))
+    value = F.col("rate")
+    if by_size:
+        state = Window.partitionBy("ano", "sigla_uf")
+        value = (value - rate.over(state)) * F.col("size") / size.over(state)
+    enough_schools = F.max("schools") >= MIN_SCHOOLS_FOR_ERROR
+    return (
+        resampled_rates(raw, municipalities, resamples)
+        .withColumn("value", F.when(~is_original, value))
+        .groupBy("ano", "sigla_uf")
+        .agg(
+            F.max("schools").alias("escolas"),
+            rate.alias("taxa"),
+            F.when(enough_schools, F.stddev_samp("value")).alias("erro_padrao"),
+        )
+    )
+
+
+def resampled_rates(raw: DataFrame, municipalities: DataFrame, resamples: int) -> DataFrame:
+    """Per year, state and resample of whole schools, the rate. Resample 0 is the data as it is.
+
     This is the Poisson bootstrap: how often a school enters a resample is drawn from a hash of the
     two. Schools thus need no coordination, and a retried task draws the same numbers.
-
-    Such resamples differ in size, so each one's deviation from the rate counts in proportion to its
-    weight. Otherwise the small resamples that lack one dominant school would inflate the error.
     """
     schools = with_territory(weight_totals(raw, "id_escola"), municipalities).withColumn(
         "seed", F.xxhash64("ano", "id_municipio", F.isnull("id_municipio"), "id_escola")
     )
-    # Resample 0 is the data as it is.
-    is_original = F.col("resample") == 0
-    times = F.when(is_original, 1).otherwise(_poisson_draw(F.col("random")))
+    times = F.when(F.col("resample") == 0, 1).otherwise(_poisson_draw(F.col("random")))
     literate = F.sum(F.col("times") * F.col("literate_weight"))
     weight = F.sum(F.col("times") * F.col("weight"))
-    rates = (
+    return (
         schools.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("random", F.xxhash64("seed", "resample"))
         .withColumn("times", times)
@@ -124,19 +147,6 @@ def rate_errors(raw: DataFrame, municipalities: DataFrame, resamples: int = RESA
             weight.alias("size"),
         )
     )
-    rate, size = (F.max(F.when(is_original, F.col(column))) for column in ("rate", "size"))
-    state = Window.partitionBy("ano", "sigla_uf")
-    deviation = (F.col("rate") - rate.over(state)) * F.col("size") / size.over(state)
-    enough_schools = F.max("schools") >= MIN_SCHOOLS_FOR_ERROR
-    return (
-        rates.withColumn("deviation", F.when(~is_original, deviation))
-        .groupBy("ano", "sigla_uf")
-        .agg(
-            F.max("schools").alias("escolas"),
-            rate.alias("taxa"),
-            F.when(enough_schools, F.stddev_samp("deviation")).alias("erro_padrao"),
-        )
-    )
 
 
 def school_ranking(spark: SparkSession, location: str) -> DataFrame:
