@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.analysis.panel import SERIES_KEY, distinct_results, municipal_panel
-from cartilha.domain import FINAL_TARGET_YEAR, MAX_RATE, MIN_RATE
+from cartilha.domain import FINAL_TARGET_YEAR, MAX_RATE, MIN_RATE, PUBLIC_NETWORK_ALIAS
 from cartilha.functions.measures import is_valid_rate, points_above
 from cartilha.functions.numbers import clamp, percent
 from cartilha.operators.joins import attach_targets
@@ -15,9 +15,6 @@ from cartilha.operators.rows import ascending, require, top_k_per_key
 from cartilha.plans.catalog import read_tables
 from cartilha.plans.silver import newest_targets
 
-# What the state results call the public network, and what the state targets call it.
-PUBLIC_NETWORK_ALIAS = {"Rede Pública (estado e município)": "Rede Pública"}
-
 
 def state_gaps(
     results: DataFrame,

@@ -3,16 +3,20 @@
 Its joins and its merge pass over rows that find no partner. These audits list those rows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.domain import PUBLIC_NETWORK_ALIAS
 from cartilha.functions.text import loose_label
-from cartilha.operators.joins import enrich
+from cartilha.operators.joins import enrich, splittable
 from cartilha.operators.reshape import stack_levels
 from cartilha.operators.rows import require
 from cartilha.plans.catalog import open_tables, read_tables
 from cartilha.plans.events import EVENT_KEY
 from cartilha.plans.silver import targets_due
+from cartilha.session import materialize
 
 
 def events_without_result(
@@ -30,24 +34,50 @@ def events_without_result(
     return located.select(*events.columns, reason.alias("motivo"))
 
 
-def targets_without_result(targets: DataFrame, results: DataFrame, territory: str) -> DataFrame:
+def targets_without_result(
+    targets: DataFrame,
+    results: DataFrame,
+    territory: str,
+    network_aliases: Mapping[str, str] = PUBLIC_NETWORK_ALIAS,
+) -> DataFrame:
     """Target networks that match no result, though their territory has results for that year.
 
-    ``rede_provavel`` is a network of those results that differs in spelling only, if there is one.
+    ``motivo`` is the first reason that applies:
+
+    - ``sem_nome``: the target names no network.
+    - ``grafia``: one of those results, ``rede_provavel``, differs in spelling only.
+    - ``sinonimo``: one of them, ``rede_provavel``, has the target's name as its alias.
+    - ``nome_desconhecido``: no result of any territory or year goes by such a name.
+    - ``sem_resultado_publicado``: the name is sound, but this network has no result here.
     """
     keys = ["chave", "ano"]
-    spellings = {"folded": F.lower("rede"), "loose": loose_label("rede")}
+    folded, loose = F.lower("rede"), loose_label("rede")
     networks = require(results, "rede").select(territory, "ano", "rede").distinct()
-    published = networks.toDF(*keys, "rede").withColumns(spellings)
-    alike = published.groupBy(*keys, "loose").agg(F.min("rede").alias("rede_provavel"))
+    published = materialize(networks.toDF(*keys, "rede").withColumn("folded", folded))
+    aliases = [
+        F.when(folded == own.lower(), loose_label(F.lit(other)))
+        for own, other in network_aliases.items()
+    ]
+    names = published.select("*", F.posexplode(F.array(loose, *aliases)).alias("alias", "loose"))
+    alike = names.groupBy(*keys, "loose").agg(F.min(F.struct("alias", "rede")).alias("match"))
+    known = names.select("loose", F.lit(True).alias("known")).distinct()
+    reason = (
+        F.when(F.coalesce("loose", F.lit("")) == "", "sem_nome")
+        .when(F.col("match.alias") == 0, "grafia")
+        .when(F.isnotnull("match"), "sinonimo")
+        .when(F.isnull("known"), "nome_desconhecido")
+        .otherwise("sem_resultado_publicado")
+    )
+    likely = F.col("match.rede").alias("rede_provavel")
     wanted = targets_due(targets, results).groupBy(territory, "ano_meta", "rede").count()
     return (
         wanted.toDF(*keys, "rede", "linhas")
-        .withColumns(spellings)
+        .withColumns({"folded": folded, "loose": loose})
         .join(published, [*keys, "folded"], "left_anti")
         .join(published, keys, "left_semi")
         .join(alike, [*keys, "loose"], "left")
-        .select(*keys, "rede", "linhas", "rede_provavel")
+        .join(splittable(known), "loose", "left")
+        .select(*keys, "rede", "linhas", likely, reason.alias("motivo"))
     )
 
 
@@ -58,7 +88,7 @@ def unmerged_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unmatched_targets(spark: SparkSession, location: str) -> DataFrame:
-    """The municipal and state targets that drop out of comparisons over their network's name."""
+    """The municipal and state targets whose network matches no result, and why."""
     tables = open_tables(spark, location)
     return stack_levels(
         {

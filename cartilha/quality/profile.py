@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.text import strip
+from cartilha.lake import Lake
 from cartilha.operators.reshape import literal_rows, stack
-from cartilha.plans.catalog import open_tables
+from cartilha.session import concurrently
 from cartilha.sources import schemas
+from cartilha.sources.folder import read_source
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,7 +25,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         for data_type in dict.fromkeys(kind for _, kind in df.dtypes):
             alike = [column for column, kind in df.dtypes if kind == data_type]
-            cells = df.select(F.posexplode(F.array(*alike)).alias("slot", "value"))
+            quoted = [f"`{column.replace('`', '``')}`" for column in alike]
+            cells = df.select(F.posexplode(F.array(*quoted)).alias("slot", "value"))
             cells_by_type[data_type].append(cells.withColumn("slot", F.col("slot") + len(columns)))
             columns += [(name, column, data_type == "string") for column in alike]
 
@@ -59,6 +62,10 @@ def _count_cells(cells: DataFrame, data_type: str) -> DataFrame:
 
 
 def source_column_profile(spark: SparkSession, location: str) -> DataFrame:
-    """The column profile of all nine raw sources."""
-    tables = open_tables(spark, location)
-    return column_profile({name: tables.read(f"bronze.{name}") for name in schemas.SOURCES})
+    """The profile of every column that the nine raw sources have, expected or not."""
+    lake = Lake.found_at(spark, location)
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        return name, lake.read(f"bronze.{name}") if lake else read_source(spark, location, name)
+
+    return column_profile(dict(concurrently(spark, read, schemas.SOURCES)))

@@ -17,11 +17,26 @@ WITH labels (side, nivel, chave, ano, rede) AS (
     GROUP BY ALL
 ), results AS (
     FROM spelled WHERE side = 'result' AND rede IS NOT NULL
+), result_names AS (
+    SELECT nivel, chave, ano, rede, loose, 'grafia' AS kind FROM results
+    UNION ALL
+    SELECT nivel, chave, ano, rede, 'rede publica', 'sinonimo' FROM results
+    WHERE network = 'rede pública (estado e município)'
 )
-SELECT nivel, chave, ano, rede, linhas, rede_provavel
+SELECT
+    nivel, chave, ano, rede, linhas, rede_provavel,
+    CASE
+        WHEN coalesce(loose, '') = '' THEN 'sem_nome'
+        WHEN kind IS NOT NULL THEN kind
+        WHEN known IS NULL THEN 'nome_desconhecido'
+        ELSE 'sem_resultado_publicado'
+    END AS motivo
 FROM (FROM spelled WHERE side = 'target')
 SEMI JOIN results same_year USING (nivel, chave, ano)
 ANTI JOIN results same_network USING (nivel, chave, ano, network)
 LEFT JOIN (
-    SELECT nivel, chave, ano, loose, min(rede) AS rede_provavel FROM results GROUP BY ALL
+    SELECT DISTINCT ON (nivel, chave, ano, loose) * RENAME (rede AS rede_provavel)
+    FROM result_names
+    ORDER BY kind, rede
 ) USING (nivel, chave, ano, loose)
+LEFT JOIN (SELECT DISTINCT nivel, loose, true AS known FROM result_names) USING (nivel, loose)
