@@ -1,86 +1,76 @@
-"""Dense vulnerability profiles of any shape, and the municipalities that fit none.
+"""Dense vulnerability profiles of any shape, and the municipalities that fit none."""
 
-This is DBSCAN on the nearest-neighbour graph (Chen, Ruys and Biros, 2020). That graph has a fixed
-number of edges per point, whereas the pairs within a radius grow with the square of the density.
-"""
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.models.features import municipality_features
 from cartilha.models.profiles import AXES, PROFILE, profile_points
-from cartilha.operators.components import connected_components
-from cartilha.operators.joins import splittable
+from cartilha.operators.dbscan import dense_groups
 from cartilha.operators.neighbours import nearest_neighbours
-from cartilha.operators.reshape import stack_levels
 from cartilha.session import materialize
 
+# The radii on trial make about these shares of the municipalities cores.
+CORE_SHARES = (0.3, 0.45, 0.6, 0.7, 0.8, 0.9, 0.95)
+# Profiles that are closer than this, in standard deviations, are never told apart.
+LEAST_RADIUS = 0.01
+# A group counts in the choice of the radius if it has this share of the municipalities.
+MAJOR_SHARE = 0.05
+
 
 def density_profiles(
-    features: DataFrame,
-    neighbours: int = 5,
-    radius: float | None = None,
-    core_share: float = 0.85,
-    by_region: bool = True,
+    features: DataFrame, neighbours: int = 5, radius: float | None = None, by_region: bool = False
 ) -> DataFrame:
-    """Each municipality's dense group, if it has one, and its role (``papel``) there.
+    """Each municipality's DBSCAN group, if it has one, and its role (``papel``) there.
 
-    - ``nucleo``: a core, which has ``neighbours`` others within ``radius``. It is in one group with
-      the cores among those, and the group goes by its least core's code.
+    - ``nucleo``: a core, which has ``neighbours`` others within the radius. It is in one group with
+      all cores within the radius, and the group goes by its least core's code.
     - ``borda``: not a core, but within the radius of one. It joins the nearest core's group.
     - ``ruido``: noise, that is, an atypical municipality.
 
-    The radius is in standard deviations; by default it makes about ``core_share`` of the
-    municipalities cores. With ``by_region``, a municipality is compared with its own region only.
+    The radius (``raio``) is in standard deviations. By default several are tried, the number of
+    major groups that most of them agree on is taken as real, and the widest radius that shows it
+    is used. With ``by_region``, a municipality is compared with its own region only.
     """
-    points, _ = profile_points(features)
+    points, scaling = profile_points(features)
     within = ["nome_regiao"] if by_region else []
     graph = materialize(nearest_neighbours(points, "id_municipio", AXES, neighbours, within))
-    is_last = F.col("position") == neighbours
-    if radius is None:
-        radius = _typical_distance(graph.where(is_last), core_share)
-    close = graph.where(F.col("distance") <= radius)
-    members = _group_members(close, cores=close.where(is_last).select("id_municipio"))
-    return points.join(members, "id_municipio", "left").select(
+    radii = [radius] if radius else _trial_radii(graph.where(F.col("position") == neighbours))
+    members = materialize(dense_groups(points, graph, AXES, neighbours, radii, within))
+    radius = _stablest_radius(members, radii, MAJOR_SHARE * scaling.rows)
+    is_core = F.col("is_core")
+    return points.join(members.where(F.col("radius") == radius), "id_municipio", "left").select(
         "id_municipio",
         *PROFILE,
         "nome_regiao",
-        "grupo",
-        "tamanho_grupo",
-        F.coalesce("papel", F.lit("ruido")).alias("papel"),
-        F.isnull("grupo").alias("ruido"),
+        F.col("group").alias("grupo"),
+        F.col("size").alias("tamanho_grupo"),
+        F.when(is_core, "nucleo").when(~is_core, "borda").otherwise("ruido").alias("papel"),
+        F.isnull("group").alias("ruido"),
+        F.lit(radius).alias("raio"),
     )
 
 
-def _typical_distance(edges: DataFrame, share: float) -> float:
-    """About the distance that ``share`` of the edges stay within.
+def _trial_radii(furthest: DataFrame) -> list[float]:
+    """About the distances that each of the ``CORE_SHARES`` of the last neighbours stay within.
 
-    Distances are counted in steps of 2%, so the exact percentile needs little memory and, unlike a
-    sketch, does not depend on how the rows are partitioned.
+    Distances are counted in steps of 2%, so the exact percentiles need little memory and, unlike a
+    sketch, do not depend on how the rows are partitioned.
     """
-    step = F.ceil(F.log(1.02, F.greatest("distance", F.lit(1e-9))))
-    return 1.02 ** (edges.agg(F.percentile(step, share)).first()[0] or 0)
+    step = F.ceil(F.log(1.02, F.greatest("distance", F.lit(LEAST_RADIUS))))
+    steps = furthest.agg(F.percentile(step, CORE_SHARES)).first()[0] or [0]
+    return sorted({1.02**step for step in steps})
 
 
-def _group_members(close: DataFrame, cores: DataFrame) -> DataFrame:
-    """Cores and border municipalities with their role and their group's name and size."""
-    to_cores = close.withColumnRenamed("neighbour", "core").join(cores.toDF("core"), "core", "semi")
-    themselves = cores.withColumn("core", F.col("id_municipio"))
-    links = to_cores.join(cores, "id_municipio", "semi").select("id_municipio", "core")
-    borders = (
-        to_cores.join(cores, "id_municipio", "anti")
-        .groupBy("id_municipio")
-        .agg(F.min_by("core", "position").alias("core"))
-    )
-    components = connected_components(links.union(themselves)).toDF("core", "component")
-    roles = stack_levels({"nucleo": themselves, "borda": borders}, "papel")
-    members = materialize(roles.join(components, "core"))
-    groups = members.groupBy("component").agg(
-        F.min("core").alias("grupo"), F.count("*").alias("tamanho_grupo")
-    )
-    return members.join(splittable(groups), "component")
+def _stablest_radius(members: DataFrame, radii: list[float], major_size: float) -> float:
+    """Of two equally stable numbers of major groups, the greater wins. None at all comes last."""
+    major = members.where(F.col("size") >= major_size).groupBy("radius")
+    groups = dict(major.agg(F.count_distinct("group")).collect())
+    votes = Counter(groups.values())
+    return max(groups, key=lambda r: (votes[groups[r]], groups[r], r), default=radii[-1])
 
 
 def vulnerability_density_clusters(spark: SparkSession, location: str) -> DataFrame:
-    """The typical vulnerability profiles of each region, and its atypical municipalities."""
+    """The dense vulnerability profiles, and the atypical municipalities that fit none of them."""
     return density_profiles(municipality_features(spark, location))

@@ -6,8 +6,11 @@
    ``k`` others.
 3. Each point looks within that radius on a grid whose cells are about as wide as the radius. Dense
    areas thus use fine grids and outliers coarse ones, and the search is one equi-join on the cell.
+4. A coarse cell can hold most of the points. On such a grid the points are dealt over several
+   salts, and the few that search there look under each.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import batched
 
@@ -20,6 +23,7 @@ from cartilha.session import materialize
 
 # The curve and the finest grid divide the extent of the points into two to this power of steps.
 _RESOLUTION_BITS = 40
+_POINTS_PER_SALT = 256
 
 
 def nearest_neighbours(
@@ -39,8 +43,8 @@ def nearest_neighbours(
 
     probes = _probed_cells(candidates.where(F.col("_copy") == 1), axes, within)
     found = (
-        probes.join(_grid_entries(candidates, key, axes, within, levels).hint("merge"), "_cell")
-        .withColumn("distance", _distance(axes, F.col("_other")))
+        _join_on_cells(probes, _grid_entries(candidates, key, axes, within, levels))
+        .withColumn("distance", distance_to(axes, F.col("_other")))
         .where(F.col("distance") <= F.col("_radius"))
         .select(*spot, "distance", "neighbour")
     )
@@ -54,7 +58,8 @@ def nearest_neighbours(
     return listed.select(key, (F.col("pos") + 1).alias("position"), "col.neighbour", "col.distance")
 
 
-def _distance(axes: Sequence[str], other: Column) -> Column:
+def distance_to(axes: Sequence[str], other: Column) -> Column:
+    """The Euclidean distance from a row's point to a struct with the same axes."""
     differences = [F.col(axis) - other[axis] for axis in axes]
     return F.sqrt(sum(difference * difference for difference in differences))
 
@@ -87,7 +92,7 @@ def _with_radius(
     around = (
         Window.partitionBy(*within, "_stretch").orderBy(*along_curve).rowsBetween(-3 * k, 3 * k)
     )
-    distances = F.sort_array(F.transform("_around", lambda other: _distance(axes, other)))
+    distances = F.sort_array(F.transform("_around", lambda other: distance_to(axes, other)))
     # The first distance is to the point itself. With too few points around, search everywhere.
     radius = F.coalesce(F.get(distances, k), F.lit(4 * extent))
     finest_cell = F.lit(extent / 2**_RESOLUTION_BITS)
@@ -112,7 +117,7 @@ def _probed_cells(spots: DataFrame, axes: Sequence[str], within: Sequence[str])
         span = F.sequence(_cell_index(F.col(axis) - reach), _cell_index(F.col(axis) + reach))
         spots = spots.withColumn(index, F.explode(span))
     cell = F.xxhash64(*within, "_level", *indexes).alias("_cell")
-    return spots.select(cell, *within, *axes, "_radius")
+    return spots.select(cell, "_level", *within, *axes, "_radius")
 
 
 def _grid_entries(
@@ -121,5 +126,22 @@ def _grid_entries(
     """One row per point and grid in use, with the cell that the point lies in."""
     cell = F.xxhash64(*within, "_level", *[_cell_index(F.col(axis)) for axis in axes])
     return points.withColumn("_level", F.explode(F.lit(levels))).select(
-        cell.alias("_cell"), F.col(key).alias("neighbour"), F.struct(*axes).alias("_other")
+        cell.alias("_cell"),
+        "_level",
+        F.col(key).alias("neighbour"),
+        F.struct(*axes).alias("_other"),
     )
+
+
+def _join_on_cells(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each probe with the points in its cell. A grid's fullest probed cell sets its salts."""
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = entries.groupBy("_level", "_cell").count().where(F.col("count") > _POINTS_PER_SALT)
+    probed = crowded.join(probes.select("_cell").distinct(), "_cell")
+    salts = F.lit(1)
+    for level, points in probed.groupBy("_level").max("count").collect():
+        needed = min(math.ceil(points / _POINTS_PER_SALT), tasks)
+        salts = F.when(F.col("_level") == level, needed).otherwise(salts)
+    dealt = entries.withColumn("_salt", F.pmod(F.hash("neighbour"), salts)).drop("_level")
+    repeated = probes.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return repeated.join(dealt.hint("merge"), ["_cell", "_salt"])

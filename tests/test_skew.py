@@ -1,16 +1,21 @@
 """Joins stay balanced when one municipality dominates and the directory is not broadcast."""
 
 import json
+import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cartilha.analysis import distributions, schools
+from cartilha.analysis import distributions, progress, schools
+from cartilha.operators import neighbours
+from cartilha.operators.ordered import SLICE_ROWS_SETTING
 from cartilha.plans.catalog import SourceViews
 from cartilha.sources.folder import read_declared
 from cartilha.sources.names import INTEGRATED
 from cartilha.streaming.landing import judge_messages
 from tests import awkward
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, rows_of, settings, table
 
 FILES = 6
 ROWS_PER_FILE = 1500
@@ -64,8 +69,6 @@ def judged(spark, folder):
     [
         (integrated, 3),
         (judged, 1),
-        (distributions.approx_coverage_counts, 1),
-        (distributions.approx_score_quantiles, 1),
         (schools.bootstrap_rate_error, 1),
     ],
 )
@@ -75,3 +78,55 @@ def test_the_dominant_key_is_split_in_every_join_that_it_reaches(spark, skewed,
         result.collect()
         final_plan = physical_plan(result).partition("Initial Plan")[0]
     assert final_plan.count("Join(skew=true)") == final_plan.count("SortMergeJoin") == joins
+
+
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """The plans of what a job materializes and of its result, with nothing broadcast."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    def run(job, folder: str) -> str:
+        with settings(spark, LARGE_CLUSTER | {SLICE_ROWS_SETTING: 500}):
+            plans.append(physical_plan(job(spark, folder)))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    monkeypatch.setattr("cartilha.operators.joins.MAX_BROADCAST_ROWS", -1)
+    return run
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        distributions.approx_coverage_counts,
+        distributions.approx_score_quantiles,
+        distributions.weighted_score_quantiles,
+        progress.pupils_to_target,
+    ],
+)
+def test_pupils_are_scanned_once_and_aggregated_or_salted_before_a_shuffle(plans_of, skewed, job):
+    lines = plans_of(job, skewed).splitlines()
+    (scan,) = [n for n, line in enumerate(lines) if re.search(r"parquet \[\S*id_aluno", line)]
+    shuffle = max(n for n in range(scan) if "Exchange hashpartitioning" in lines[n])
+    assert "_salt" in lines[shuffle] or "partial_" in lines[shuffle + 1]
+
+
+def test_far_outliers_put_no_grid_cell_into_one_task(spark, monkeypatch):
+    rng, joined = random.Random(1), []
+    places = [(n, 5 + rng.random(), 5 + rng.random()) for n in range(4000)]
+    points = table(spark, "id int, x double, y double", *places, (-1, 900.0, 0.0), (-2, 0.0, -7e4))
+    join_on_cells = neighbours._join_on_cells
+
+    def recording(*sides):
+        joined.append(join_on_cells(*sides))
+        return joined[0]
+
+    monkeypatch.setattr(neighbours, "_join_on_cells", recording)
+    neighbours.nearest_neighbours(points, "id", ["x", "y"], k=5)
+    fullest = joined[0].groupBy("_cell", "_salt").agg(F.count_distinct("neighbour").alias("points"))
+    assert max(rows_of(fullest, "points")) < (len(places) / 6,)
