@@ -2,27 +2,46 @@
 
 No municipality has reached 2030, so there are no outcomes to train a classifier on. The odds come
 instead from how rates have moved from one year to the next, carried forward to the target's year.
+The pupil records then correct the result, by as much as they would have helped in the last year.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import FINAL_TARGET_YEAR, MAX_RATE, MIN_RATE
 from cartilha.functions.measures import is_valid_rate
 from cartilha.functions.numbers import clamp
-from cartilha.models.features import NEXT_RATE, RATE, with_region, yearly_rates
+from cartilha.models.features import (
+    NEXT_RATE,
+    RATE,
+    Scaling,
+    newest_year,
+    observed_features,
+    with_region,
+)
 from cartilha.operators.rows import require
-from cartilha.plans.catalog import read_tables
+from cartilha.plans.catalog import open_tables
 from cartilha.plans.silver import newest_targets
 from cartilha.session import materialize
 
 # At no level are real changes taken to vary less than this share of their usual variance.
 _LEAST_VARIANCE_SHARE = 0.1
 
+_PUPIL_FIGURES = {
+    "proficiency": "proficiencia_media",
+    "participation": "participacao",
+    "size": "log1p(alunos_avaliados)",
+}
+_LEAST_TRIAL_ROWS = 100
+_RIDGE_PENALTY = 0.1
+
 
 @dataclass(frozen=True)
 class Dynamics:
@@ -119,30 +138,63 @@ def _normal_cdf(z: Column) -> Column:
     return 1 / (1 + F.exp(-z * (1.5976 + 0.07056 * z * z)))
 
 
-def distant_target_risk(
-    rates: DataFrame, targets: DataFrame, year: int = FINAL_TARGET_YEAR
+def _outlooks(
+    rates: DataFrame, dynamics: Dynamics | None, year: int, figures: Mapping[str, str]
 ) -> DataFrame:
-    """Per municipality with a valid target for the year: expected rate, spread and odds of a miss.
-
-    Only earlier years are used, so a past ``year`` gives a backtest. The three figures are null
-    when there is too little history to learn from.
-    """
-    known_label = F.when(F.col("ano") < year - 1, F.col(NEXT_RATE))
-    rates = materialize(rates.where(F.col("ano") < year).withColumn(NEXT_RATE, known_label))
-    dynamics = Dynamics.estimate(rates)
+    """Per municipality, from earlier years: its projection to a year, and its mean figures."""
     expected, spread = dynamics.project(year) if dynamics else [F.lit(None).cast("double")] * 2
     age = F.max("ano").over(Window.partitionBy("id_municipio")) - F.col("ano")
-    outlooks = (
-        rates.withColumn("age", age)
+    return materialize(
+        rates.where(F.col("ano") < year)
+        .withColumn("age", age)
         .groupBy("id_municipio")
         .agg(
             F.max("ano").alias("ultimo_ano"),
             F.max_by(RATE, "ano").alias("ultima_taxa"),
             expected.alias("expected"),
             spread.alias("spread"),
+            *[F.avg(F.expr(figure)).alias(name) for name, figure in figures.items()],
         )
     )
 
+
+def _correction(rates: DataFrame, dynamics: Dynamics, outlooks: DataFrame, year: int) -> Column:
+    """The points by which pupil figures say that a projection is too low; zero on average.
+
+    The last known year is projected from those before it, and the errors are regressed on the
+    figures. An error in the level fades at the same pace as the level itself.
+    """
+    last = newest_year(rates)
+    actual = rates.where(F.col("ano") == last).select("id_municipio", RATE)
+    trial = _outlooks(rates, dynamics, last, _PUPIL_FIGURES).join(actual, "id_municipio")
+    predictors = ["expected", *_PUPIL_FIGURES]
+    then, now = (Scaling.measure(rows, predictors) for rows in (trial, outlooks))
+    if then.rows < _LEAST_TRIAL_ROWS:
+        return F.lit(0.0)
+    vector = array_to_vector(F.array(*map(then.standard, predictors))).alias("features")
+    errors = trial.select(vector, (F.col(RATE) - F.col("expected")).alias("label"))
+    slopes = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(errors).coefficients
+    terms = zip(slopes.toArray().tolist(), map(now.standard, predictors), strict=True)
+    return sum(slope * value for slope, value in terms) * dynamics.persistence ** (year - last - 1)
+
+
+def distant_target_risk(
+    rates: DataFrame, targets: DataFrame, year: int = FINAL_TARGET_YEAR, use_pupils: bool = False
+) -> DataFrame:
+    """Per municipality with a valid target for the year: expected rate, spread and odds of a miss.
+
+    With ``use_pupils``, the rates must come with the figures of ``with_test_figures``. Only earlier
+    years are used, so a past ``year`` gives a backtest. The three results are null when there is
+    too little history to learn from.
+    """
+    known_label = F.when(F.col("ano") < year - 1, F.col(NEXT_RATE))
+    rates = materialize(rates.where(F.col("ano") < year).withColumn(NEXT_RATE, known_label))
+    dynamics = Dynamics.estimate(rates)
+    outlooks = _outlooks(rates, dynamics, year, _PUPIL_FIGURES if use_pupils else {})
+    if dynamics and use_pupils:
+        corrected = F.col("expected") + _correction(rates, dynamics, outlooks, year)
+        outlooks = outlooks.withColumn("expected", corrected)
+
     due = targets.where((F.col("ano_meta") == year) & is_valid_rate("meta_taxa"))
     shortfall = F.col("meta_taxa") - F.col("expected")
     odds = _normal_cdf(F.try_divide(shortfall, "spread"))
@@ -161,6 +213,7 @@ def distant_target_risk(
 
 def target_2030_risk(spark: SparkSession, location: str) -> DataFrame:
     """Which municipalities are likely to miss their 2030 target, and how likely."""
-    inputs = ("bronze.indicador_municipio", "silver.metas_municipio", "silver.dim_municipio")
-    results, targets, municipalities = read_tables(spark, location, *inputs)
-    return with_region(distant_target_risk(yearly_rates(results), targets), municipalities)
+    tables = open_tables(spark, location)
+    targets = tables.read("silver.metas_municipio")
+    risks = distant_target_risk(observed_features(tables), targets, use_pupils=True)
+    return with_region(risks, tables.read("silver.dim_municipio"))

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha.models import clusters, density, outlook, profiles, regression, risk
-from cartilha.models.features import municipality_features, yearly_rates
-from cartilha.plans.catalog import read_tables
+from cartilha.models.features import municipality_features, observed_features, yearly_rates
+from cartilha.plans.catalog import open_tables, read_tables
 from cartilha.reports import REPORTS
 from cartilha.session import materialize
 from tests.support import assert_rows, data_folder, rows_of, table
@@ -183,6 +183,18 @@ def test_distant_risk_backtested_on_the_last_known_year(spark):
     assert 0.92 < (errors.abs() < 2).mean() < 0.98
 
 
+def test_pupil_figures_improve_the_backtest(spark):
+    tables = open_tables(spark, data_folder("sf0.1"))
+    rates, targets = materialize(observed_features(tables)), tables.read("silver.metas_municipio")
+
+    def squared_error(use_pupils: bool) -> float:
+        predicted = outlook.distant_target_risk(rates, targets, 2025, use_pupils)
+        scored = predicted.join(rates.where("ano = 2025"), "id_municipio").toPandas()
+        return ((scored[RATE] - scored.taxa_prevista_2025) ** 2).mean()
+
+    assert squared_error(use_pupils=True) < squared_error(use_pupils=False)
+
+
 def test_distant_risk_is_unknown_without_history(spark):
     inputs = ("bronze.indicador_municipio", "silver.metas_municipio")
     results, targets = read_tables(spark, data_folder("sf0.001"), *inputs)
@@ -254,17 +266,33 @@ def test_density_groups_cross_regions_only_when_asked_to(spark):
         assert {name for (name,) in rows_of(found, "grupo")} == names
 
 
+@pytest.mark.parametrize("centres", [[(60, 0, 750)], [(35, -15, 720), (75, 5, 770)]])
+def test_by_default_as_many_profiles_are_found_as_one_region_has(spark, centres):
+    rng = np.random.default_rng(5)
+    places = np.vstack([rng.normal(centre, (6, 4, 8), (250, 3)) for centre in centres])
+    found = density.density_profiles(profiles_at(spark, places)).orderBy("id_municipio").toPandas()
+    planted = [found.grupo[start : start + 250] for start in range(0, len(places), 250)]
+    assert all((groups == groups.mode()[0]).mean() > 0.9 for groups in planted)
+    assert len({groups.mode()[0] for groups in planted}) == len(centres)
+
+
+@pytest.mark.parametrize("radius", [None, 1.0])
+def test_two_clumps_within_the_radius_are_one_group(spark, radius):
+    places = [(50, 0, 740)] * 6 + [(50.001, 0, 740)] * 6 + [(90, 0, 740)] * 6
+    found = density.density_profiles(profiles_at(spark, places), radius=radius)
+    assert set(rows_of(found, "grupo", "tamanho_grupo")) == {("0000", 12), ("0012", 6)}
+
+
 def test_density_groups_equal_a_search_over_all_pairs(features):
-    radius, neighbours = 0.6, 4
+    radius, neighbours = 0.3, 4
     found = density.density_profiles(features, neighbours, radius).toPandas()
     found = found.sort_values("id_municipio", ignore_index=True)
-    regions, places = found.nome_regiao.fillna("none").to_numpy(), standardised(found)
-    distances = np.where(regions[:, None] == regions, distances_between(places, places), np.inf)
+    distances = distances_between(standardised(found), standardised(found))
     close = [
-        [other for other in nearest_first(distances, point)[:neighbours] if row[other] <= radius]
+        [other for other in nearest_first(distances, point) if row[other] <= radius]
         for point, row in enumerate(distances)
     ]
-    groups = {point: point for point, near in enumerate(close) if len(near) == neighbours}
+    groups = {point: point for point, near in enumerate(close) if len(near) >= neighbours}
     links = [(core, other) for core in groups for other in close[core] if other in groups]
     while any(groups[a] != groups[b] for a, b in links):
         for a, b in links:
