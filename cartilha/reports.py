@@ -8,10 +8,12 @@ from cartilha.analysis import (
     calibration,
     distributions,
     history,
+    levels,
     panel,
     progress,
     pupils,
     schools,
+    small_areas,
     targets,
     trends,
 )
@@ -77,6 +79,8 @@ REPORTS: dict[str, Report] = {
         distributions.approx_score_quantiles,
         distributions.approx_coverage_counts,
         calibration.calibrate_pupil_weights,
+        small_areas.small_area_rates,
+        levels.reading_level_shift,
         features.municipality_features,
         regression.rate_regression,
         regression.rate_forecast,

@@ -1,12 +1,14 @@
 """Analyses that no SQL statement pins down, and a few results worked out by hand."""
 
 import math
-from collections import Counter
+import statistics
+from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 
-from cartilha.analysis import distributions, progress, schools, trends
+from cartilha.analysis import distributions, progress, schools, small_areas, trends
 from cartilha.analysis.calibration import calibrate, calibrate_pupil_weights
 from cartilha.analysis.pupils import PUPILS_AND_MUNICIPALITIES
 from cartilha.plans.catalog import read_tables
@@ -30,7 +32,7 @@ def folder(request):
 
 
 def pupil(town: str, network: str, score: float | None, weight: float | None) -> dict:
-    identity = {"ano": 2024, "id_aluno": "a", "id_municipio": town, "rede": network}
+    identity = {"ano": 2024, "id_aluno": "a", "id_municipio": town, "serie": "2", "rede": network}
     return identity | {"proficiencia": score, "peso_aluno": weight}
 
 
@@ -74,7 +76,7 @@ def test_a_state_can_fall_while_every_municipality_improves(spark):
 
 
 @pytest.mark.parametrize(
-    ("target", "effort"), [(20.0, (0, 0.0)), (21.0, (2, 3.0)), (60.0, (2, 3.0)), (61.0, (3, 43.0))]
+    ("target", "effort"), [(20.0, (0, 0.0)), (21.0, (1, 3.0)), (60.0, (2, 3.0)), (61.0, (3, 43.0))]
 )
 def test_the_pupils_nearest_the_cutoff_close_a_gap(spark, target, effort):
     records = [pupil("1", "3", score, 0.1) for score in (743.0, 740.0, 740.0, 700.0, 600.0)]
@@ -84,6 +86,46 @@ def test_the_pupils_nearest_the_cutoff_close_a_gap(spark, target, effort):
     assert_rows(found, [(2024, "1", target, 5, 20.0, *effort)])
 
 
+@pytest.mark.parametrize(("target", "needed"), [(40.0, 1), (41.0, 2), (80.0, 3), (81.0, 4)])
+def test_of_tied_second_graders_the_heaviest_are_taken_first(spark, target, needed):
+    records = [pupil("1", "3", 740.0, weight) for weight in (1.0, 2.0, 4.0, 2.0, 1.0)]
+    records.append(pupil("1", "3", 800.0, 50.0) | {"serie": "5"})
+    schema = "id_municipio string, rede string, ano_base int, ano_meta int, meta_taxa double"
+    targets = table(spark, schema, ("1", None, 2023, 2024, target))
+    found = progress.effort_to_target(raw(spark, "alunos", *records), targets)
+    assert_rows(found, [(2024, "1", target, 5, 0.0, needed, 3.0)])
+
+
+def shrunk_by_bisection(weight, literate, squares) -> list[np.ndarray]:
+    direct, size, pooled = 100 * literate / weight, weight**2 / squares, sum(literate) / sum(weight)
+    if len(direct) == 1 or pooled in (0, 1):
+        return np.broadcast_arrays(size, direct, 100 * pooled, 0.0, 100 * pooled)
+    noise, low, high = 1e4 * pooled * (1 - pooled) / size, 0.0, 1e5
+    for _ in range(100):
+        between = (low + high) / 2
+        mean = np.average(direct, weights=1 / (between + noise))
+        too_low = sum((direct - mean) ** 2 / (between + noise)) > len(direct) - 1
+        low, high = (between, high) if too_low else (low, between)
+    blend = mean + low / (low + noise) * (direct - mean)
+    return np.broadcast_arrays(size, direct, mean, low, blend)
+
+
+def test_stabilised_rates_equal_a_solution_by_bisection(spark, folder):
+    _, towns = run_sql(
+        folder,
+        f"""SELECT ano, id_municipio, sigla_uf,
+            sum(peso_aluno), sum(literate_weight), sum(peso_aluno * peso_aluno)
+        FROM ({STATEMENTS["weighted_pupils"]}) WHERE id_municipio IS NOT NULL GROUP BY ALL""",
+    )
+    states, expected = defaultdict(list), []
+    for town in towns:
+        states[town[0], town[2]].append(town)
+    for members in states.values():
+        figures = np.transpose(shrunk_by_bisection(*np.array([town[3:] for town in members]).T))
+        expected += [(*town[:3], *row) for town, row in zip(members, figures.tolist(), strict=True)]
+    assert_rows(small_areas.small_area_rates(spark, folder), expected)
+
+
 def test_sketched_quantiles_are_close_in_rank(spark, folder):
     _, groups = run_sql(
         folder,
@@ -141,6 +183,17 @@ def test_resampling_agrees_with_the_closed_form_error(spark, folder):
     }
 
 
+def test_the_error_is_the_plain_deviation_of_the_resampled_rates(spark):
+    tables = read_tables(spark, data_folder("sf0.01"), *PUPILS_AND_MUNICIPALITIES)
+    resampled = schools.resampled_rates(*tables, 200).where("resample > 0 AND schools >= 30")
+    rates = defaultdict(list)
+    for year, state, rate in rows_of(resampled, "ano", "sigla_uf", "rate"):
+        rates[year, state].append(rate)
+    assert {len(each) for each in rates.values()} == {200}
+    errors = schools.rate_errors(*tables).where("escolas >= 30").drop("escolas", "taxa")
+    assert_rows(errors, [(*key, statistics.stdev(each)) for key, each in rates.items()])
+
+
 def test_resamples_do_not_depend_on_partitioning(spark):
     pupils, municipalities = read_tables(spark, data_folder("sf0.01"), *PUPILS_AND_MUNICIPALITIES)
     assert_rows(
@@ -149,14 +202,15 @@ def test_resamples_do_not_depend_on_partitioning(spark):
     )
 
 
-def test_one_dominant_school_does_not_inflate_the_error(spark):
+def test_one_dominant_school_does_not_raise_the_size_weighted_error(spark):
     weights = {"huge": (5400.0, 600.0)} | {str(n): (n % 5 + 1.0, 7.0) for n in range(60)}
     records = [
         pupil("1", "3", score, weight) | {"id_escola": school}
         for school, both in weights.items()
         for score, weight in zip((800.0, 700.0), both, strict=True)
     ]
-    (row,) = rows_of(schools.rate_errors(raw(spark, "alunos", *records), no_municipalities(spark)))
+    pupils = raw(spark, "alunos", *records)
+    (row,) = rows_of(schools.rate_errors(pupils, no_municipalities(spark), by_size=True))
     whole = sum(map(sum, weights.values()))
     share = sum(literate for literate, _ in weights.values()) / whole
     residuals = [both[0] - sum(both) * share for both in weights.values()]
