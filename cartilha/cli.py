@@ -18,11 +18,11 @@ from cartilha.monitoring.runs import last_run_stages, stage_latency
 from cartilha.monitoring.volumes import count_tables
 from cartilha.plans import build
 from cartilha.plans.events import encode_updates
-from cartilha.quality import rules
+from cartilha.quality import gate, rules
 from cartilha.reports import REPORTS
 from cartilha.session import build_session, logger
 from cartilha.streaming import landing, live
-from cartilha.streaming.queue import Queue
+from cartilha.streaming.queue import MERGE_SECONDS, Queue
 
 STREAM_JOBS = {
     "land": landing.land_events,
@@ -65,6 +65,11 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
     build.rebuild_gold(Lake(spark, args.lake))
 
 
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set the silver rows that break a rule aside, and rebuild gold from the rest."""
+    return gate.quarantine_and_publish(spark, args.lake, run_time=args.now)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Put rate updates into the queue as JSON messages."""
     messages = encode_updates(spark.read.parquet(args.updates), args.now)
@@ -73,7 +78,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the queue of rate updates."""
-    queue = Queue.from_files(spark, args.queue, args.files_per_portion, args.poll_every)
+    pace = args.files_per_portion, args.poll_every, args.merge_seconds
+    queue = Queue.from_files(spark, args.queue, *pace)
     STREAM_JOBS[args.job](queue, Lake(spark, args.lake))
 
 
@@ -120,7 +126,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _expired(spark: SparkSession, args: Namespace) -> None:
     """Print the superseded table folders, for a retention job to delete."""
-    for folder in Lake(spark, args.lake).versions.expired_folders():
+    for folder in Lake(spark, args.lake).expired_folders():
         print(folder)
 
 
@@ -147,8 +153,9 @@ _COMMANDS = {
     _silver: ["--lake"],
     _quality: ["--lake"],
     _gold: ["--lake"],
+    _quarantine: ["--lake"],
     _publish: ["updates", "--queue"],
-    _stream: ["job", "--queue", "--lake", "--files-per-portion", "--poll-every"],
+    _stream: ["job", "--queue", "--lake", "--files-per-portion", "--poll-every", "--merge-seconds"],
     _refresh: ["--queue", "--lake"],
     _restore: ["table", "--day", "--lake"],
     _compare: ["table", "--since", "--day", "--key", "--lake"],
@@ -174,6 +181,11 @@ _ARGUMENTS = {
     "--skip-extraction": {"action": "store_true", "help": "reuse the lake's landing folder"},
     "--files-per-portion": {"type": int, "help": "the most files to take at a time"},
     "--poll-every": {"help": "keep running and poll at this interval, such as '1 minute'"},
+    "--merge-seconds": {
+        "type": float,
+        "default": MERGE_SECONDS,
+        "help": "while polling, how often to merge what has arrived into the job's table",
+    },
     "job": {"choices": STREAM_JOBS},
     "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of: %(choices)s"},
     "table": {"help": "a source table, such as alunos"},

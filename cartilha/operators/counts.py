@@ -26,9 +26,14 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_levels(counts, "tabela")
 
 
+def null_cells(columns: Sequence[str]) -> Column:
+    """How many of the columns are null in a row."""
+    return reduce(add, [F.isnull(column).cast("bigint") for column in columns])
+
+
 def table_summary(df: DataFrame, count_distinct_rows: bool = False) -> DataFrame:
     """One row with a table's rows and null cells and, at the cost of a shuffle, distinct rows."""
-    nulls = reduce(add, [F.isnull(column).cast("bigint") for column in df.columns])
+    nulls = null_cells(df.columns)
     if not count_distinct_rows:
         return df.agg(F.count("*").alias("linhas"), total(nulls).alias("celulas_nulas"))
     distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
