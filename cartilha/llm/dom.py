@@ -132,11 +132,13 @@ class _PageBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self._hiding: list[str] = []
+        # The element without visible text that is being passed over, and those open inside it.
+        self._hiding: str | None = None
+        self._hidden_depths = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._hiding:
-            self._hiding += [tag] * (tag == self._hiding[0])
+            self._hidden_depths[tag] += 1
         elif tag in _BLOCKS:
             self.end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
@@ -147,12 +149,13 @@ class _PageBuilder(HTMLParser):
         elif tag in _BREAKS:
             self.end_block()
         elif tag in _NEVER_TEXT:
-            self._hiding.append(tag)
+            self._hiding, self._hidden_depths = tag, Counter([tag])
 
     def handle_endtag(self, tag: str) -> None:
-        if self._hiding:
-            if tag == self._hiding[0]:
-                self._hiding.pop()
+        if self._hiding and self._hidden_depths[tag]:
+            self._hidden_depths[tag] -= 1
+            if not self._hidden_depths[self._hiding]:
+                self._hiding = None
         elif tag == "a":
             self._in_link = False
         elif self._depths[tag]:
@@ -182,7 +185,9 @@ class _PageBuilder(HTMLParser):
         self._depths[tag] += 1
 
     def _close(self) -> str:
+        """End the innermost block, and with it whatever was left open inside."""
         tag, _ = self._open.pop()
+        self._hiding, self._in_link = None, False
         self._depths[tag] -= 1
         return tag
 

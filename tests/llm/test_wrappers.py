@@ -53,9 +53,10 @@ def texts(pages, wrappers=None) -> dict[int, str]:
         ("<p><b>one<br><p>two</p>three<ul><li>four<li>five", "one two three four five".split()),
         ("a<!-- <p>b --><style>p{}</style><svg><svg></svg>c</svg>d</div></p>", ["ad"]),
         ("<![if x]>a<![bad b>", ["a"]),
+        ("<div><button><div>a</div>b</div>c", ["c"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=["space", "references", "unclosed", "hidden", "sections", "deep"],
+    ids=["space", "references", "unclosed", "hidden", "sections", "left open", "deep"],
 )
 def test_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
@@ -106,6 +107,7 @@ def test_odd_rows_and_an_empty_table(spark):
         (1, "http://a/", None, ""),
         (2, "", "", ""),
         (3, "http://a/", "<nav>only a menu</nav>", ""),
+        (4, None, '<nav><a href="/">a link left open</nav><p>text', "text"),
         (None, "not a url", "bare text", "bare text"),
         *[(5, "http://b/", "<p>twice", "twice")] * 2,
         (6, "http://b/", marked_up(long), "\n".join(long)),
