@@ -5,6 +5,8 @@ holds ``labels`` and ``benchmark``. All stages but the last return the columns t
 A null text is treated as empty, and a table without rows gives a table without rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cartilha.llm.decontamination import Decontamination
 from cartilha.llm.near_duplicates import NearDuplicates
 from cartilha.llm.secret_scan import redact_secrets
 from cartilha.llm.tasks import stored
+from cartilha.session import build_session
 from cartilha.sources.folder import read_source
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, stored(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--data", required=True, help="folder of NAME.parquet tables")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
