@@ -19,6 +19,9 @@ RATE = "taxa_alfabetizacao"
 NEXT_RATE = "taxa_seguinte"
 FEATURE_KEY = ["id_municipio", "ano"]
 
+# Each region is a model input. Far more names than that mean the column holds something else.
+MAX_REGIONS = 1000
+
 
 def _municipal_second_grade(raw: DataFrame) -> DataFrame:
     in_scope = (F.col("serie") == SECOND_GRADE) & (F.col("rede") == MUNICIPAL_NETWORK)
@@ -126,9 +129,9 @@ class Scaling:
     def measure(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         """Measure the columns in one pass, and the regions if ``df`` has them."""
         moments = [F.struct(F.avg(column), F.stddev_pop(column)) for column in columns]
-        regions = F.collect_set("nome_regiao") if "nome_regiao" in df.columns else F.array()
-        rows, names, *measured = df.agg(F.count("*"), regions, *moments).first()
-        return cls(rows, dict(zip(columns, map(tuple, measured), strict=True)), sorted(names))
+        rows, *measured = df.agg(F.count("*"), *moments).first()
+        regions = _regions(df) if "nome_regiao" in df.columns else []
+        return cls(rows, dict(zip(columns, map(tuple, measured), strict=True)), regions)
 
     def standard(self, column: str) -> Column:
         """The column in standard deviations from its mean; 0 if it is constant or missing."""
@@ -142,6 +145,13 @@ class Scaling:
         return [F.col("nome_regiao").eqNullSafe(name).cast("double") for name in self.regions]
 
 
+def _regions(df: DataFrame) -> list[str]:
+    names = require(df.select("nome_regiao"), "nome_regiao").distinct().take(MAX_REGIONS + 1)
+    if len(names) > MAX_REGIONS:
+        raise ValueError(f"The directory names more than {MAX_REGIONS} regions.")
+    return sorted(name for (name,) in names)
+
+
 def is_constant(mean: float, spread: float) -> bool:
     """Whether a standard deviation is no more than the float error in its values."""
     return spread <= 1e-12 * abs(mean)

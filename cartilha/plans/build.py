@@ -36,8 +36,7 @@ def rebuild(
         definition = DEFINITIONS[name]
         for needed in set(names).intersection(definition.inputs):
             started[needed].result()
-        rows = definition.transform(*map(read, definition.inputs))
-        lake.replace(name, rows, definition.cluster_by)
+        lake.replace(name, definition.clustered(*map(read, definition.inputs)))
 
     # The definitions list a table after its inputs, so none waits for one that has not started.
     started: dict[str, Future] = {}

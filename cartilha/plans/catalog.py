@@ -17,15 +17,31 @@ from cartilha.plans import events, gold, silver
 from cartilha.sources import files, schemas
 from cartilha.sources.folder import read_declared, table_path
 from cartilha.sources.names import BRONZE_EVENTS, INTEGRATED
+from cartilha.sources.versions import cluster
 
 
 @dataclass(frozen=True)
 class Definition:
-    """A derived table: its transformation, the tables passed to it, and its order in storage."""
+    """A derived table: its transformation, the tables passed to it, and its order in storage.
+
+    A transformation that ``keeps_layout`` leaves the rows of its first input in their partitions.
+    """
 
     transform: Callable[..., DataFrame]
     inputs: list[str]
     cluster_by: tuple[str, ...] = ()
+    keeps_layout: bool = False
+
+    def clustered(self, first: DataFrame, *others: DataFrame) -> DataFrame:
+        """The table's rows as they are stored.
+
+        Where possible the input is clustered instead of the result. Sampling the key ranges then
+        repeats only the scan, and short codes are shuffled in place of their labels.
+        """
+        if not self.keeps_layout:
+            return cluster(self.transform(first, *others), self.cluster_by)
+        rows = self.transform(cluster(first, self.cluster_by), *others)
+        return rows.sortWithinPartitions(*self.cluster_by)
 
 
 SILVER = {
@@ -35,6 +51,7 @@ SILVER = {
         silver.municipality_indicator,
         ["bronze.indicador_municipio", "bronze.dicionario"],
         cluster_by=("id_municipio",),
+        keeps_layout=True,
     ),
     "silver.indicador_uf": Definition(
         silver.state_indicator, ["bronze.indicador_uf", "bronze.dicionario"]
@@ -45,7 +62,10 @@ SILVER = {
     "silver.metas_uf": Definition(silver.state_targets, ["bronze.meta_uf"]),
     "silver.metas_brasil": Definition(silver.national_targets, ["bronze.meta_brasil"]),
     "silver.alunos": Definition(
-        silver.pupils, ["bronze.alunos", "bronze.dicionario"], cluster_by=("id_municipio",)
+        silver.pupils,
+        ["bronze.alunos", "bronze.dicionario"],
+        cluster_by=("id_municipio",),
+        keeps_layout=True,
     ),
     "silver.eventos_indicador": Definition(events.latest_events, [BRONZE_EVENTS]),
     INTEGRATED: Definition(
