@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,9 @@ _LEAKS = "array<struct<item_id: bigint, first_word: int, end_word: int, similari
 _ROUNDING = 1e-9
 _SHINGLES_AT_ONCE = 2**14
 
+# Some items of a benchmark, each with its id and text.
+type _Items = tuple[tuple[int | None, str], ...]
+
 
 class Leak(NamedTuple):
     """An item, and the words of the document's window that is most similar to it."""
@@ -38,14 +41,15 @@ class Decontamination:
     space do not matter. A window is a candidate if its SimHash lies within ``radius`` bits of an
     item's: a literal copy always does, and an edited one the likelier the fewer its edits.
 
-    The benchmark is sent to every task, ``index_chars`` of it at a time. A larger one takes
-    several passes over the documents.
+    A task holds the index of ``index_chars`` of the benchmark at a time. A benchmark of more than
+    ``broadcast_chars`` is not sent to the tasks whole, but takes several passes over the documents.
     """
 
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     radius: int = 13
     index_chars: int = 2**17
+    broadcast_chars: int = 2**25
 
     def find(self, docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
         """Add the ``Leak`` of each item that the whole ``text`` holds, sorted by ``item_id``.
@@ -56,10 +60,13 @@ class Decontamination:
         pass through; one that is named like ``column`` is replaced.
         """
         marked = docs.withColumn(column, F.array().cast(_LEAKS))
-        for number, items in enumerate(self._shares(benchmark)):
+        items = benchmark.select(F.col("item_id").cast("bigint"), text_of("text")).distinct()
+        rows = items.toLocalIterator(prefetchPartitions=True)
+        for number, sent in enumerate(_in_shares(rows, self.broadcast_chars)):
             more = unused_name(marked)
             source = stored(marked) if number else marked
-            found = annotate(source, "text", _ItemIndex(items, self).leaks, f"{more} {_LEAKS}")
+            search = partial(self._leaks, list(_in_shares(sent, self.index_chars)))
+            found = annotate(source, "text", search, f"{more} {_LEAKS}")
             marked = found.withColumn(column, F.array_sort(F.concat(column, more))).drop(more)
         return marked
 
@@ -68,17 +75,13 @@ class Decontamination:
         leaks = unused_name(docs)
         return self.find(docs, benchmark, leaks).where(F.size(leaks) == 0).drop(leaks)
 
-    def _shares(self, benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
-        items = benchmark.select(F.col("item_id").cast("bigint"), text_of("text")).distinct()
-        share, chars = [], 0
-        for item_id, text in items.toLocalIterator(prefetchPartitions=True):
-            if share and chars + len(text) > self.index_chars:
-                yield share
-                share, chars = [], 0
-            share.append((item_id, text))
-            chars += len(text) + 1
-        if share:
-            yield share
+    def _leaks(self, shares: list[_Items], texts: pa.Array) -> Columns:
+        documents = _plain_shingles(texts, self.shingle_words)
+        leaks = [[] for _ in range(len(texts))]
+        for items in shares:
+            for text, leak in _indexed(items, self).leaks(documents):
+                leaks[text].append(leak)
+        return [leaks]
 
 
 class _SizeClass(NamedTuple):
@@ -91,28 +94,27 @@ class _SizeClass(NamedTuple):
 
 
 class _ItemIndex:
-    """Searches texts for some items. The tables are built in the task, on first use.
+    """Searches the shingles of texts for some items.
 
     Items of nearly equal length share one window size, and texts are fingerprinted at strides of
     a tenth of it. An item is stored at every shift of that window, so that some window of a
     literal copy has exactly a stored fingerprint.
     """
 
-    def __init__(self, items: Iterable[tuple[int | None, str]], settings: Decontamination):
-        self._ids, self._texts = zip(*items, strict=True)
+    def __init__(self, items: _Items, settings: Decontamination):
+        self._ids, texts = zip(*items, strict=True)
+        self._items = _plain_shingles(pa.array(texts, pa.string()), settings.shingle_words)
         self._settings = settings
+        self._classes = self._size_classes()
 
-    def leaks(self, texts: pa.Array) -> Columns:
-        """The verified leaks of each text."""
-        documents = self._shingles(texts)
-        leaks = [[] for _ in range(len(texts))]
+    def leaks(self, documents: Ragged) -> Iterator[tuple[int, Leak]]:
+        """The verified leaks, each with the number of its text."""
         for (text, item), starts in self._candidates(documents).items():
             document, wanted = documents.row(text), self._items.row(item)
             similarity, start = _best_window(document, wanted, starts)
             if similarity >= self._settings.threshold - _ROUNDING:
                 end = min(start + len(wanted), len(document)) + self._settings.shingle_words - 1
-                leaks[text].append(Leak(self._ids[item], start, end, similarity))
-        return [leaks]
+                yield text, Leak(self._ids[item], start, end, similarity)
 
     def _candidates(self, documents: Ragged) -> dict[tuple[int, int], set[int]]:
         """For each text and item with near fingerprints, where the item would start in the text."""
@@ -131,16 +133,7 @@ class _ItemIndex:
                         candidates[tuple(key)].add(start)
         return candidates
 
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        plain = pc.replace_substring_regex(texts, r"[^\p{L}\p{M}\p{N} ]+", " ")
-        return shingles(hashed_words(plain), self._settings.shingle_words)
-
-    @cached_property
-    def _items(self) -> Ragged:
-        return self._shingles(pa.array(self._texts, pa.string()))
-
-    @cached_property
-    def _classes(self) -> list[_SizeClass]:
+    def _size_classes(self) -> list[_SizeClass]:
         lengths = self._items.sizes
         fingerprints = WindowFingerprints(self._items.values)
         sizes = list(_window_sizes())
@@ -156,6 +149,26 @@ class _ItemIndex:
         return classes
 
 
+_indexed = lru_cache(maxsize=1)(_ItemIndex)
+
+
+def _in_shares(items: Iterable[tuple[int | None, str]], max_chars: int) -> Iterator[_Items]:
+    share, chars = [], 0
+    for item_id, text in items:
+        if share and chars + len(text) > max_chars:
+            yield tuple(share)
+            share, chars = [], 0
+        share.append((item_id, text))
+        chars += len(text) + 1
+    if share:
+        yield tuple(share)
+
+
+def _plain_shingles(texts: pa.Array, width: int) -> Ragged:
+    plain = pc.replace_substring_regex(texts, r"[^\p{L}\p{M}\p{N} ]+", " ")
+    return shingles(hashed_words(plain), width)
+
+
 def _window_sizes() -> Iterator[int]:
     """Odd sizes, in which no vote is tied, each about a fifth above the last."""
     size = 1

@@ -79,10 +79,10 @@ def test_a_document_may_be_a_little_shorter_than_the_item(spark):
     assert len(leaks_by_document(found)) >= 48
 
 
-def test_a_benchmark_too_large_for_one_index_gives_the_same_leaks(spark):
+def test_a_benchmark_too_large_for_one_index_or_pass_gives_the_same_leaks(spark):
     benchmark = table(spark, BENCHMARK, *[(n, prose(30, n)) for n in range(4)])
     docs = documents(spark, [f"{prose(30, 3)} {prose(30, 0)} {prose(30, 2)}", prose(30, 9)])
-    found = Decontamination(index_chars=400).find(docs, benchmark)
+    found = Decontamination(index_chars=200, broadcast_chars=400).find(docs, benchmark)
     assert rows_of(found.orderBy("doc_id"), "leaks.item_id") == [([0, 2, 3],), ([],)]
 
 
