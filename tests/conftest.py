@@ -3,6 +3,7 @@ import pytest
 from cartilha.lake import Lake
 from cartilha.session import build_session
 from tests import awkward
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,20 @@ def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture
+def materialized_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of each table that is materialized during the test."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory):
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"), awkward.make_tables(seed=1))

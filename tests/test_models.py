@@ -195,6 +195,18 @@ def test_pupil_figures_improve_the_backtest(spark):
     assert squared_error(use_pupils=True) < squared_error(use_pupils=False)
 
 
+def test_the_spread_five_years_ahead_covers_what_happened(spark):
+    tables = open_tables(spark, data_folder("sf0.1"))
+    history = spark.read.parquet(f"{data_folder('sf0.1')}/historico_municipio.parquet")
+    coded = history.selectExpr("*", "'2' AS serie", "'3' AS rede")
+    earlier = yearly_rates(coded.where("ano <= 2020"))
+    predicted = outlook.distant_target_risk(earlier, tables.read("silver.metas_municipio"), 2025)
+    actual = yearly_rates(tables.read("bronze.indicador_municipio")).where("ano = 2025")
+    scored = predicted.join(actual, "id_municipio").toPandas()
+    errors = (scored[RATE] - scored.taxa_prevista_2025) / scored.desvio_previsao
+    assert 0.9 < (errors.abs() < 2).mean() < 0.98
+
+
 def test_distant_risk_is_unknown_without_history(spark):
     inputs = ("bronze.indicador_municipio", "silver.metas_municipio")
     results, targets = read_tables(spark, data_folder("sf0.001"), *inputs)

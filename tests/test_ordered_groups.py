@@ -92,8 +92,8 @@ def test_one_huge_group_is_spread_over_many_tasks(spark, order):
         "pupils_to_target",
     ],
 )
-def test_reports_are_the_same_with_tiny_slices(spark, awkward_folder, name):
+def test_reports_are_the_same_with_tiny_slices(spark, awkward_folder, name, materialized_plans):
     with settings(spark, {SLICE_ROWS_SETTING: 2}):
         report = REPORTS[name](spark, awkward_folder)
-    assert "_slice" in physical_plan(report)
+    assert "_slice" in "".join([physical_plan(report), *materialized_plans])
     assert_matches_sql(report, awkward_folder, STATEMENTS[name])

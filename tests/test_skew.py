@@ -80,26 +80,6 @@ def test_the_dominant_key_is_split_in_every_join_that_it_reaches(spark, skewed,
     assert final_plan.count("Join(skew=true)") == final_plan.count("SortMergeJoin") == joins
 
 
-@pytest.fixture
-def plans_of(spark, monkeypatch):
-    """The plans of what a job materializes and of its result, with nothing broadcast."""
-    plans, frame = [], type(spark.range(0))
-    checkpoint = frame.checkpoint
-
-    def recording(df):
-        plans.append(physical_plan(df))
-        return checkpoint(df)
-
-    def run(job, folder: str) -> str:
-        with settings(spark, LARGE_CLUSTER | {SLICE_ROWS_SETTING: 500}):
-            plans.append(physical_plan(job(spark, folder)))
-        return "\n".join(plans)
-
-    monkeypatch.setattr(frame, "checkpoint", recording)
-    monkeypatch.setattr("cartilha.operators.joins.MAX_BROADCAST_ROWS", -1)
-    return run
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -109,8 +89,12 @@ def plans_of(spark, monkeypatch):
         progress.pupils_to_target,
     ],
 )
-def test_pupils_are_scanned_once_and_aggregated_or_salted_before_a_shuffle(plans_of, skewed, job):
-    lines = plans_of(job, skewed).splitlines()
+def test_pupils_are_scanned_once_and_aggregated_or_salted_before_a_shuffle(
+    spark, skewed, materialized_plans, monkeypatch, job
+):
+    monkeypatch.setattr("cartilha.operators.joins.MAX_BROADCAST_ROWS", -1)
+    with settings(spark, LARGE_CLUSTER | {SLICE_ROWS_SETTING: 500}):
+        lines = "\n".join([physical_plan(job(spark, skewed)), *materialized_plans]).splitlines()
     (scan,) = [n for n, line in enumerate(lines) if re.search(r"parquet \[\S*id_aluno", line)]
     shuffle = max(n for n in range(scan) if "Exchange hashpartitioning" in lines[n])
     assert "_salt" in lines[shuffle] or "partial_" in lines[shuffle + 1]
