@@ -22,7 +22,9 @@ from cartilha.llm.tasks import stored, text_of, unused_name
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BUCKETS = 2**16
 
+# From this code point on, every symbol takes the same number of bytes.
 _FIRST_SYMBOL = 0x10000
+_SYMBOL_BYTES = 4
 # Spark searches a map entry by entry, so large maps are cut into hash buckets of a few entries.
 _MERGES_PER_BUCKET = 3
 _WORDS_PER_BUCKET = 8
@@ -76,14 +78,16 @@ class BytePairCodec:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of some tokens, concatenated. Null ids give null; an unknown id is an error."""
-        by_rank = {rank: token.hex() for token, rank in self._ranks.items()}
-        pieces = _literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<string>")
+        by_rank = {rank: base64.b64encode(token).decode() for token, rank in self._ranks.items()}
+        tokens = _literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>")
+        # Casts between binary and string keep the bytes as they are, valid UTF-8 or not.
+        pieces = tokens.cast("array<string>")
 
         def piece(rank: Column) -> Column:
             complaint = F.concat_ws(" ", F.lit("Unknown token id"), rank)
             return F.coalesce(F.get(pieces, rank), F.raise_error(complaint))
 
-        return F.unhex(F.array_join(F.transform(ids, piece), ""))
+        return F.array_join(F.transform(ids, piece), "").cast("binary")
 
     def _word_table(self, words: DataFrame, buckets: int) -> DataFrame:
         """One row and column: for each bucket, a map from its most frequent words to their ids."""
@@ -108,17 +112,15 @@ class BytePairCodec:
     def _fold(self, word: Column, merges: Column) -> Column:
         """A word's ids: starting from its bytes, apply the best-ranked merge until none is left."""
 
-        def merge_of(left: Column, right: Column) -> Column:
-            pair = F.concat(left, right)
-            bucket = F.crc32(pair) % self._merge_buckets
-            return F.get(merges, bucket.cast("int"))[pair]
-
         def with_best_merge(symbols: Column) -> Column:
-            def best(tokens: Column) -> Column:
-                following = F.slice(tokens, 2, F.size(tokens))
-                return F.array_min(F.zip_with(tokens, following, merge_of))
-
-            merge = _let(F.split(symbols, ""), best)
+            def merge_at(place: Column) -> Column:
+                pair = F.substring(symbols.cast("binary"), place, 2 * _SYMBOL_BYTES)
+                bucket = F.crc32(pair) % self._merge_buckets
+                return F.get(merges, bucket.cast("int"))[pair.cast("string")]
+
+            last = F.greatest(F.octet_length(symbols) - _SYMBOL_BYTES, F.lit(1))
+            places = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
+            merge = F.array_min(F.transform(places, merge_at))
             return F.struct(symbols.alias("symbols"), merge.alias("merge"))
 
         def step(state: Column, _: Column) -> Column:
