@@ -4,7 +4,7 @@ import pytest
 from cartilha.llm.label_model import ABSTAIN, LabelModel
 from cartilha.llm.quality import LABELLERS, Labeller, QualityClassifier
 from cartilha.llm.text_signals import with_signals
-from tests.llm.support import DOCS, documents, odd_documents, prose, words
+from tests.llm.support import DOCS, documents, odd_documents, words
 from tests.support import rows_of, table
 
 # Ways to spoil a text, made up for the test.
