@@ -8,25 +8,25 @@ import base64
 import json
 import zlib
 from collections.abc import Callable, Mapping
-from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.llm.tasks import stored, text_of, unused_name
+from cartilha.operators.reshape import literal_rows
 
 # How GPT-2 and its relatives cut a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_BUCKETS = 2**16
+WORD_BUCKETS = 2**15
 
 # From this code point on, every symbol takes the same number of bytes.
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map entry by entry, so large maps are cut into hash buckets of a few entries.
-_MERGES_PER_BUCKET = 3
+_MERGES_PER_BUCKET = 2
 _WORDS_PER_BUCKET = 8
 _MAX_LISTED_WORD_BYTES = 32
 
@@ -63,7 +63,9 @@ class BytePairCodec:
         that is named ``ids`` is replaced.
         """
         words = F.regexp_extract_all(text_of(text_column), F.lit(f"(?U){self._pattern}"), 0)
-        table = self._word_table(docs.select(F.explode(words).alias("word")), word_buckets)
+        rank_map = self._rank_map(docs.sparkSession)
+        occurrences = docs.select(F.explode(words).alias("word"))
+        table = self._word_table(occurrences, rank_map, word_buckets)
 
         def ids_of_text(listed: Column, merges: Column) -> Column:
             def ids_of_word(word: Column) -> Column:
@@ -72,16 +74,18 @@ class BytePairCodec:
 
             return F.flatten(F.transform(words, ids_of_word))
 
-        holder = unused_name(docs, "ids")
-        ids = F.zip_with(F.array(holder), F.array(self._rank_map), ids_of_text)[0]
-        return docs.withColumn(holder, table.scalar()).withColumn("ids", ids).drop(holder)
+        # Each constant is used once, so the optimiser inlines it instead of copying it into rows.
+        prefix = unused_name(docs)
+        constants = {f"{prefix}listed": table.scalar(), f"{prefix}merges": rank_map.scalar()}
+        ids = F.zip_with(*map(F.array, constants), ids_of_text)[0]
+        return docs.withColumns(constants).withColumn("ids", ids).drop(*constants)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of some tokens, concatenated. Null ids give null; an unknown id is an error."""
         by_rank = {rank: base64.b64encode(token).decode() for token, rank in self._ranks.items()}
-        tokens = _literal([by_rank.get(rank) for rank in range(max(by_rank) + 1)], "array<binary>")
+        tokens = json.dumps([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
         # Casts between binary and string keep the bytes as they are, valid UTF-8 or not.
-        pieces = tokens.cast("array<string>")
+        pieces = F.from_json(F.lit(tokens), "array<binary>").cast("array<string>")
 
         def piece(rank: Column) -> Column:
             complaint = F.concat_ws(" ", F.lit("Unknown token id"), rank)
@@ -89,10 +93,10 @@ class BytePairCodec:
 
         return F.array_join(F.transform(ids, piece), "").cast("binary")
 
-    def _word_table(self, words: DataFrame, buckets: int) -> DataFrame:
+    def _word_table(self, words: DataFrame, rank_map: DataFrame, buckets: int) -> DataFrame:
         """One row and column: for each bucket, a map from its most frequent words to their ids."""
         by_frequency = Window.partitionBy("bucket").orderBy(F.desc("count"), "word")
-        ids = _let(self._rank_map, lambda merges: self._fold(F.col("word"), merges))
+        ids = _let(F.col("merges"), lambda merges: self._fold(F.col("word"), merges))
         filled = (
             words.where(F.octet_length("word") <= _MAX_LISTED_WORD_BYTES)
             .groupBy("word")
@@ -100,6 +104,7 @@ class BytePairCodec:
             .withColumn("bucket", _word_bucket(F.col("word"), buckets))
             .withColumn("place", F.row_number().over(by_frequency))
             .where(F.col("place") <= _WORDS_PER_BUCKET)
+            .withColumn("merges", rank_map.scalar())
             .select("bucket", "place", F.struct("word", ids.alias("ids")).alias("entry"))
             .groupBy("bucket")
             .agg(F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"].alias("entries"))
@@ -143,15 +148,18 @@ class BytePairCodec:
     def _merge_buckets(self) -> int:
         return len(self._ranks) // _MERGES_PER_BUCKET
 
-    @cached_property
-    def _rank_map(self) -> Column:
-        """Maps each pair that merges to the merged symbol and the pair; the least value is best."""
+    def _rank_map(self, spark: SparkSession) -> DataFrame:
+        """Maps each pair that merges to the merged symbol and the pair; the least value is best.
+
+        The literal is a table's only cell and enters expressions as a scalar. Written into them,
+        its megabytes would be printed in every description of their plans.
+        """
         buckets = [{} for _ in range(self._merge_buckets)]
         for token in self._ranks:
             if len(token) > 1:
                 pair = "".join(map(self._symbol, self._halves(token)))
                 buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = self._symbol(token) + pair
-        return _literal(buckets, "array<map<string, string>>")
+        return stored(literal_rows(spark, [(buckets,)], "merges array<map<string, string>>"))
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two tokens that the merges of lower rank make of a token's bytes."""
@@ -173,12 +181,6 @@ def _word_bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.hash(word), F.lit(buckets))
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant as one expression, which the optimiser folds into a literal."""
-    compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    return F.from_json(F.lit(compact), data_type)
-
-
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
