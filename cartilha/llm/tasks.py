@@ -46,6 +46,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def file_count(spark: SparkSession, total_bytes: int, file_bytes: int | None = None) -> int:
+    """Enough files for some content, in full waves of tasks.
+
+    By default a file takes as much content as ``spark.sql.files.maxPartitionBytes`` gives a task.
+    """
+    file_bytes = file_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (1 + total_bytes // (cores * file_bytes))
+
+
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each with about ``max_bytes`` beyond its first text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)

@@ -1,7 +1,6 @@
 """Writing pages as deduplicated WARC archives, and reading archives that may be damaged."""
 
 import base64
-import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm import warc_format
-from cartilha.llm.tasks import PORTION_BYTES, Columns, map_batches, portions, stored
+from cartilha.llm.tasks import PORTION_BYTES, Columns, file_count, map_batches, portions, stored
 from cartilha.llm.warc_format import Gap, Record
 from cartilha.operators.joins import splittable
 from cartilha.sources import files
 
-FILE_BYTES = 2**26
-
 # What a record's headers count for in the size of a file.
 _HEADER_BYTES = 512
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -47,14 +44,15 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    file_bytes: int = FILE_BYTES,
+    file_bytes: int | None = None,
 ) -> None:
     """Write a gzip member with one record for each ``page_id``, ``url`` and ``html``.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
     and then URL is the response, and the others revisit it. Null html is an empty payload; a null
     id or URL is left out of the record and counts as smallest. Repeated rows give equal records.
-    Other columns are ignored. The folder must be new; a file holds about ``file_bytes`` at most.
+    Other columns are ignored. The folder must be new. A file holds about ``file_bytes`` before
+    compression, by default ``spark.sql.files.maxPartitionBytes``.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
@@ -64,8 +62,8 @@ def write_archives(
     )
     index = stored(captures.select("page", "digest", F.length("payload").alias("bytes")))
     total = index.agg(F.sum(F.col("bytes") + _HEADER_BYTES)).first()[0] or 0
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    placed = captures.repartition(max(math.ceil(total / file_bytes), cores), "page", "digest")
+    parts = file_count(pages.sparkSession, total, file_bytes)
+    placed = captures.repartition(parts, "page", "digest")
     planned = placed.join(_revisits(index, min_revisit_bytes), ["page", "digest"], "left")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
