@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.shingles import SHINGLE_WORDS, Ragged, hashed_words, ranges, shingles
 from cartilha.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
-from cartilha.llm.tasks import Columns, annotate, stored, text_of, unused_name
+from cartilha.llm.tasks import Columns, annotate, portions, stored, text_of, unused_name
 
 _LEAKS = "array<struct<item_id: bigint, first_word: int, end_word: int, similarity: double>>"
 _ROUNDING = 1e-9
 _SHINGLES_AT_ONCE = 2**14
+# One index serves about this much text before a task turns to the next share of the benchmark.
+_TEXT_PER_INDEX = 2**25
 
 # Some items of a benchmark, each with its id and text.
 type _Items = tuple[tuple[int | None, str], ...]
@@ -66,7 +68,7 @@ class Decontamination:
             more = unused_name(marked)
             source = stored(marked) if number else marked
             search = partial(self._leaks, list(_in_shares(sent, self.index_chars)))
-            found = annotate(source, "text", search, f"{more} {_LEAKS}")
+            found = annotate(source, "text", search, f"{more} {_LEAKS}", _TEXT_PER_INDEX)
             marked = found.withColumn(column, F.array_sort(F.concat(column, more))).drop(more)
         return marked
 
@@ -76,11 +78,14 @@ class Decontamination:
         return self.find(docs, benchmark, leaks).where(F.size(leaks) == 0).drop(leaks)
 
     def _leaks(self, shares: list[_Items], texts: pa.Array) -> Columns:
-        documents = _plain_shingles(texts, self.shingle_words)
+        width = self.shingle_words
+        parts = {part.start: _plain_shingles(texts[part], width) for part in portions(texts)}
         leaks = [[] for _ in range(len(texts))]
         for items in shares:
-            for text, leak in _indexed(items, self).leaks(documents):
-                leaks[text].append(leak)
+            index = _indexed(items, self)
+            for first, documents in parts.items():
+                for text, leak in index.leaks(documents):
+                    leaks[first + text].append(leak)
         return [leaks]
 
 

@@ -64,7 +64,11 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]
 
 
 def annotate(
-    df: DataFrame, text_column: str, compute: Callable[[pa.Array], Columns], schema: str
+    df: DataFrame,
+    text_column: str,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from each portion of texts, without a shuffle.
 
@@ -74,7 +78,7 @@ def annotate(
     layout = to_arrow_schema(fields)
 
     def derive(texts: pa.Array) -> pa.Array:
-        parts = [_batch(compute(texts[part]), layout) for part in portions(texts)]
+        parts = [_batch(compute(texts[part]), layout) for part in portions(texts, portion_bytes)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     ship_library(df.sparkSession)

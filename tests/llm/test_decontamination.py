@@ -1,8 +1,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cartilha.llm import decontamination
 from cartilha.llm.decontamination import Decontamination
 from cartilha.llm.simhash import HammingIndex, WindowFingerprints
 from tests.llm.support import DOCS, ODD_ROWS, documents, edited, odd_documents, prose
@@ -86,6 +88,16 @@ def test_a_benchmark_too_large_for_one_index_or_pass_gives_the_same_leaks(spark)
     assert rows_of(found.orderBy("doc_id"), "leaks.item_id") == [([0, 2, 3],), ([],)]
 
 
+def test_each_share_of_a_benchmark_is_indexed_once_for_many_portions_of_text():
+    shares = [((n, prose(30, n)),) for n in range(3)]
+    filler = prose(2000, seed=9) * 100
+    texts = pa.array([f"{filler} {prose(30, n)}" for n in (2, 7, 0, 1)])
+    decontamination._indexed.cache_clear()
+    (leaks,) = Decontamination()._leaks(shares, texts)
+    assert [[leak.item_id for leak in each] for each in leaks] == [[2], [], [0], [1]]
+    assert decontamination._indexed.cache_info().misses == len(shares)
+
+
 def test_odd_rows_and_empty_tables(spark):
     ending = " ".join(ODD_ROWS[-1][1].split()[-25:])
     items = [(1, None), (2, ""), (3, "nul byte"), *[(4, ending)] * 2, (None, prose(30, seed=2))]
