@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.llm.hot_keys import look_up
 from cartilha.llm.tasks import Columns, map_batches, map_groups, map_partitions, stored
 from cartilha.llm.tiles import TILE, linked_components, spread_over_tiles, unite
 from cartilha.operators.joins import splittable
@@ -50,17 +51,18 @@ class EmbeddingDuplicates:
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        linked = rows.where(comparable).join(self._linked_nodes(nodes), ["label", "vector"], "left")
-        component_id = F.coalesce("component_id", "vec_id")
+        entries = self._linked_nodes(nodes)
+        linked = look_up(rows.where(comparable), _node_key(), entries, "found", "vec_id")
+        component_id = F.coalesce("found.component_id", "vec_id")
         return linked.unionByName(rows.where(~comparable), allowMissingColumns=True).select(
             "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("found.n_links", F.lit(0)).alias("n_links"),
             component_id.alias("component_id"),
             component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
         )
 
     def _linked_nodes(self, nodes: DataFrame) -> DataFrame:
-        """``label``, ``vector``, ``n_links`` and ``component_id`` of the vectors with a link."""
+        """Entries by label and vector: ``n_links`` and ``component_id`` of those with a link."""
         tiles = self._tiles(nodes).groupBy("group", *TILE)
         found = stored(map_groups(tiles, self._compare, "node bigint, root bigint, links bigint"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -73,7 +75,8 @@ class EmbeddingDuplicates:
         )
         names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = linked.join(splittable(names), "component")
-        return named.select("label", "vector", "n_links", "component_id")
+        value = F.struct("n_links", "component_id").alias("value")
+        return stored(named.select(_node_key().alias("key"), value, "copies"))
 
     def _tiles(self, nodes: DataFrame) -> DataFrame:
         """Unit vectors in principal coordinates, each once for every block of its group."""
@@ -169,6 +172,10 @@ def close_pairs(
     return rows[sums >= threshold], columns[sums >= threshold]
 
 
+def _node_key() -> Column:
+    return F.struct("label", "vector")
+
+
 def _has_direction(vector: str) -> Column:
     finite = F.forall(vector, lambda part: F.abs(part) < float("inf"))
     return finite & F.exists(vector, lambda part: part != 0)

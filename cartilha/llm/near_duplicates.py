@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.llm.hot_keys import look_up
 from cartilha.llm.probminhash import Bags, probability_jaccard, signatures, weighted_shingles
 from cartilha.llm.shingles import SHINGLE_WORDS, ranges, scramble
 from cartilha.llm.tasks import Columns, annotate, map_groups, stored, text_of, unused_name
@@ -44,27 +45,25 @@ class NearDuplicates:
         other, and different texts under one id are ordered by digest. Repeated rows get repeated
         results. Only ``doc_id`` and ``text`` are read.
         """
-        rows = docs.select("doc_id", _digest().alias("digest"))
-        own = F.struct("doc_id", "digest")
-        keeper = F.coalesce("keeper", own)
-        return rows.join(self._shared_texts(docs), "digest", "left").select(
+        own = F.struct("doc_id", F.col("shared.digest").alias("digest"))
+        keeper = F.coalesce("shared.keeper", own)
+        return self._with_classes(docs.select("doc_id", "text"), "shared").select(
             "doc_id",
             keeper["doc_id"].alias("class_id"),
-            F.coalesce("class_size", F.lit(1)).alias("class_size"),
+            F.coalesce("shared.class_size", F.lit(1)).alias("class_size"),
             keeper.eqNullSafe(own).alias("kept"),
         )
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of each class with all its columns: the kept one, once even if it is repeated."""
         found = unused_name(docs)
-        shared = self._shared_texts(docs).select(F.struct("digest", "keeper").alias(found))
-        marked = docs.join(shared, _digest() == F.col(found)["digest"], "left")
+        marked = self._with_classes(docs, found)
         own = F.struct("doc_id", F.col(found)["digest"].alias("digest"))
         keepers = marked.where(F.isnotnull(found) & F.col(found)["keeper"].eqNullSafe(own))
         return marked.where(F.isnull(found)).union(keepers.dropDuplicates([found])).drop(found)
 
-    def _shared_texts(self, docs: DataFrame) -> DataFrame:
-        """``digest``, ``keeper`` and ``class_size`` of the texts in classes of several rows."""
+    def _with_classes(self, docs: DataFrame, column: str) -> DataFrame:
+        """Add ``digest``, ``keeper`` and ``class_size`` as one column, null in a class of one."""
         texts = self._distinct_texts(docs)
         shared = (
             texts.join(self._components(docs, texts), "node", "left")
@@ -76,7 +75,9 @@ class NearDuplicates:
             first["keeper"].alias("keeper"), F.sum("copies").alias("class_size")
         )
         named = shared.join(splittable(classes), "class")
-        return _lookup(named.select("digest", "keeper", "class_size"))
+        value = F.struct("digest", "keeper", "class_size").alias("value")
+        entries = stored(named.select(F.col("digest").alias("key"), value, "copies"))
+        return look_up(docs, _digest(), entries, column, spread_by="doc_id", narrow=True)
 
     def _distinct_texts(self, docs: DataFrame) -> DataFrame:
         """A numbered ``node`` for each distinct text, with its buckets but without the text."""
