@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon, and learning that lexicon from labelled documents."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.lexicon import EXCEPTIONS, STEM, Lexicon, folded_words
-from cartilha.llm.tasks import Columns, annotate, stored, text_of
+from cartilha.llm.tasks import Columns, annotate, map_batches, portions, stored, text_of
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
@@ -75,13 +76,20 @@ def learn_lexicon(
     return Lexicon({term: w for term, w in pairs if w >= _NEGLIGIBLE_WEIGHT}, exceptions)
 
 
-def _words_and_stems(texts: pa.Array) -> Columns:
-    def terms(text: str) -> list[str]:
-        words = set(folded_words(text))
-        stems = {word[:size] for size in _STEM_LENGTHS for word in words if len(word) >= size}
-        return [w for w in words if len(w) <= _MAX_TERM_CHARS] + [stem + STEM for stem in stems]
+def _words_and_stems(text: str) -> list[str]:
+    words = set(folded_words(text))
+    stems = {word[:size] for size in _STEM_LENGTHS for word in words if len(word) >= size}
+    return [w for w in words if len(w) <= _MAX_TERM_CHARS] + [stem + STEM for stem in stems]
 
-    return [[terms(text) for text in texts.to_pylist()]]
+
+def _count_terms(examples: pa.RecordBatch) -> Iterator[Columns]:
+    """Each portion's terms, and how many of its toxic and of its clean examples have them."""
+    for part in portions(examples["text"]):
+        toxic, clean = Counter(), Counter()
+        for row in examples[part].to_pylist():
+            (toxic if row["toxic"] else clean).update(_words_and_stems(row["text"]))
+        yield list(toxic), list(toxic.values()), np.zeros(len(toxic), np.int32)
+        yield list(clean), np.zeros(len(clean), np.int32), list(clean.values())
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
@@ -90,10 +98,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     total = examples.agg(*counts).first()
     lift = (F.col("toxic") / (total.toxic + 1)) / ((F.col("clean") + 0.5) / (total.clean + 1))
     support = dict(
-        annotate(examples, "text", _words_and_stems, "terms array<string>")
-        .select("toxic", F.explode("terms").alias("term"))
+        map_batches(examples, _count_terms, "term string, toxic int, clean int")
         .groupBy("term")
-        .agg(*counts)
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (lift >= _MIN_LIFT))
         .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
         .limit(max_terms)
