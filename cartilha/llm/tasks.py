@@ -81,9 +81,12 @@ def annotate(
         parts = [_batch(compute(texts[part]), layout) for part in portions(texts, portion_bytes)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
+    def derive_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release_memory(map(derive, batches))
+
     ship_library(df.sparkSession)
     # Spark would repeat a deterministic function in every filter on one of its fields.
-    derived = F.arrow_udf(derive, fields).asNondeterministic()(text_of(text_column))
+    derived = F.arrow_udf(derive_all, fields).asNondeterministic()(text_of(text_column))
     holder = unused_name(df, *fields.names)
     added = {name: F.col(holder)[name] for name in fields.names}
     return df.withColumn(holder, derived).withColumns(added).drop(holder)
@@ -94,10 +97,12 @@ def map_partitions(
 ) -> DataFrame:
     """The rows that ``compute`` yields, as columns, from the Arrow batches of each partition."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _then_release_memory(_batch(columns, layout) for columns in compute(batches))
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(
-        lambda batches: (_batch(columns, layout) for columns in compute(batches)), schema
-    )
+    return df.mapInArrow(derive_all, schema)
 
 
 def map_batches(
@@ -140,6 +145,14 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _then_release_memory[T](results: Iterable[T]) -> Iterator[T]:
+    """Give freed memory back when a task ends, as its worker may idle through later stages."""
+    yield from results
+    # NumPy and large Python objects share the system's allocator.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
