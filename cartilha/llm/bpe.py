@@ -119,19 +119,19 @@ class BytePairCodec:
 
         def with_best_merge(symbols: Column) -> Column:
             def merge_at(place: Column) -> Column:
-                pair = F.substring(symbols.cast("binary"), place, 2 * _SYMBOL_BYTES)
+                pair = F.substring(symbols, place, 2 * _SYMBOL_BYTES)
                 bucket = F.crc32(pair) % self._merge_buckets
                 return F.get(merges, bucket.cast("int"))[pair.cast("string")]
 
             last = F.greatest(F.octet_length(symbols) - _SYMBOL_BYTES, F.lit(1))
             places = F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES))
             merge = F.array_min(F.transform(places, merge_at))
-            return F.struct(symbols.alias("symbols"), merge.alias("merge"))
+            return F.struct(symbols.cast("string").alias("symbols"), merge.alias("merge"))
 
         def step(state: Column, _: Column) -> Column:
             merged, pair = F.substring(state["merge"], 1, 1), F.substring(state["merge"], 2, 2)
-            applied = _let(F.replace(state["symbols"], pair, merged), with_best_merge)
-            return F.when(F.isnull(state["merge"]), state).otherwise(applied)
+            shorter = F.replace(state["symbols"], pair, merged).cast("binary")
+            return F.when(F.isnull(state["merge"]), state).otherwise(_let(shorter, with_best_merge))
 
         def ranks(state: Column) -> Column:
             return F.transform(F.split(state["symbols"], ""), lambda s: F.ascii(s) - _FIRST_SYMBOL)
@@ -140,7 +140,7 @@ class BytePairCodec:
             F.decode(word.cast("binary"), "ISO-8859-1"),
             bytes(range(256)).decode("latin-1"),
             "".join(self._symbol(bytes([byte])) for byte in range(256)),
-        )
+        ).cast("binary")
         rounds = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
         return F.aggregate(rounds, _let(single_bytes, with_best_merge), step, ranks)
 

@@ -89,10 +89,12 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Per document: number and digest of its byte-level BPE ids, and the digest of their bytes."""
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
+    # JSON prints the numbers into one buffer, where a cast would make a string of each.
+    decimals = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return codec.encode(_texts(spark, folder)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimals, 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
 
