@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.lexicon import EXCEPTIONS, STEM, Lexicon, folded_words
-from cartilha.llm.tasks import Columns, annotate, map_batches, portions, stored, text_of
+from cartilha.llm.tasks import (
+    Columns,
+    annotate,
+    map_batches,
+    map_partitions,
+    portions,
+    stored,
+    text_of,
+)
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 20_000
 
 _STEM_LENGTHS = range(4, 9)
 _MAX_TERM_CHARS = 40
@@ -25,6 +33,9 @@ _MIN_LIFT = 5
 _RIDGE = 0.1
 _FITTING_STEPS = 200
 _NEGLIGIBLE_WEIGHT = 0.02
+# Up to this many pairs of a toxic example and a term are fitted in memory, and more by Spark jobs.
+_MATCHES_IN_MEMORY = 2**22
+_EXAMPLES_AT_ONCE = 2**7
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_column: str = "text") -> DataFrame:
@@ -52,14 +63,13 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Find the words and stems that mark toxic documents in any language, and weigh them.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. The fit
-    uses at most ``max_examples`` labelled ids, chosen by hash, and ``max_terms`` terms. Labels
-    with a null are ignored, an id with both labels is toxic, and equal examples count once.
-    Without toxic examples the lexicon is empty.
+    uses at most ``max_examples`` labelled ids, chosen by hash, and every term that has enough
+    support and lift in them. Labels with a null are ignored, an id with both labels is toxic, and
+    equal examples count once. Without toxic examples the lexicon is empty.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
@@ -70,7 +80,7 @@ def learn_lexicon(
     )
     texts = docs.select("doc_id", text_of("text").alias("text"))
     examples = stored(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct())
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
     weights = _fit_weights(examples, terms, exceptions) if terms else []
     pairs = zip(terms, weights, strict=True)
     return Lexicon({term: w for term, w in pairs if w >= _NEGLIGIBLE_WEIGHT}, exceptions)
@@ -92,21 +102,20 @@ def _count_terms(examples: pa.RecordBatch) -> Iterator[Columns]:
         yield list(clean), np.zeros(len(clean), np.int32), list(clean.values())
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     """The terms that toxic examples have far more often, less stems that add no example."""
     counts = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     total = examples.agg(*counts).first()
     lift = (F.col("toxic") / (total.toxic + 1)) / ((F.col("clean") + 0.5) / (total.clean + 1))
-    support = dict(
+    telling = (
         map_batches(examples, _count_terms, "term string, toxic int, clean int")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (lift >= _MIN_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "term")
-        .limit(max_terms)
         .select("term", "toxic")
-        .collect()
+        .toArrow()
     )
+    support = dict(zip(telling["term"].to_pylist(), telling["toxic"].to_pylist(), strict=True))
     redundant = {
         stem
         for term, count in support.items()
@@ -129,17 +138,49 @@ def _fit_weights(examples: DataFrame, terms: list[str], exceptions: Sequence[str
         return [[numbers[term] for term in f] for f in found], [list(f.values()) for f in found]
 
     matched = annotate(examples, "text", match, "terms array<int>, rates array<float>")
-    table = matched.select("toxic", "terms", "rates").where(F.size("terms") > 0).toArrow()
-    example = pc.list_parent_indices(table["terms"]).to_numpy()
-    term, rate = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "rates"))
-    toxic = table["toxic"].to_numpy()[example]
-    against = np.bincount(term[~toxic], rate[~toxic], len(terms))
-    example, term, rate = example[toxic], term[toxic], rate[toxic]
+    matched = stored(matched.select("toxic", "terms", "rates").where(F.size("terms") > 0))
+    clean = matched.where(~F.col("toxic")).select(F.inline(F.arrays_zip("terms", "rates")))
+    against = _sum_by_term(clean.toDF("term", "amount"), len(terms))
+    in_favour = _evidence_of(matched.where("toxic").select("terms", "rates"))
 
     # Each step scales a weight by a root of the ratio of its gradient's two parts.
     weights = np.full(len(terms), 0.1)
     for _ in range(_FITTING_STEPS):
-        hazard = np.clip(np.bincount(example, weights[term] * rate), 0.01, 30)
-        in_favour = np.bincount(term, rate / np.expm1(hazard)[example], len(terms))
-        weights = np.maximum(weights * (in_favour / (against + _RIDGE * weights)) ** 0.1, 1e-9)
+        ratio = in_favour(weights) / (against + _RIDGE * weights)
+        weights = np.maximum(weights * ratio**0.1, 1e-9)
     return np.round(weights / math.log(2), 4).tolist()
+
+
+def _evidence_of(matched: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """The ``_evidence`` of all toxic examples, which stay in Spark unless their matches are few."""
+    (matches,) = matched.agg(F.sum(F.size("terms"))).first()
+    if (matches or 0) <= _MATCHES_IN_MEMORY:
+        return partial(_evidence, matched.toArrow().combine_chunks().to_batches())
+
+    def summed(weights: np.ndarray) -> np.ndarray:
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            amounts = _evidence(batches, weights)
+            yield np.flatnonzero(amounts), amounts[amounts != 0]
+
+        parts = map_partitions(matched, of_partition, "term bigint, amount double")
+        return _sum_by_term(parts, len(weights))
+
+    return summed
+
+
+def _evidence(batches: Iterable[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
+    """The part of each weight's gradient that comes from the matches in some toxic examples."""
+    total = np.zeros(len(weights))
+    for batch in batches:
+        for first in range(0, len(batch), _EXAMPLES_AT_ONCE):
+            part = batch.slice(first, _EXAMPLES_AT_ONCE)
+            example = pc.list_parent_indices(part["terms"]).to_numpy()
+            term, rate = (pc.list_flatten(part[name]).to_numpy() for name in ("terms", "rates"))
+            hazard = np.clip(np.bincount(example, weights[term] * rate), 0.01, 30)
+            total += np.bincount(term, rate / np.expm1(hazard)[example], len(weights))
+    return total
+
+
+def _sum_by_term(amounts: DataFrame, count: int) -> np.ndarray:
+    sums = amounts.groupBy("term").agg(F.sum("amount").alias("amount")).toArrow()
+    return np.bincount(sums["term"].to_numpy(), sums["amount"].to_numpy(), count)

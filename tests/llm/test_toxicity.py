@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cartilha.llm import toxicity
 from cartilha.llm.lexicon import LENGTH_PRIOR, Lexicon
 from cartilha.llm.toxicity import drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.support import DOCS, ODD_ROWS, documents, edited, prose, with_clashes, words
@@ -72,6 +74,30 @@ def test_a_learnt_lexicon_is_right_on_held_out_texts_despite_a_large_group_of_co
     assert predicted == [label for _, label in held_out]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    rant = " ".join(f"y{a}{b}" for a, b in zip(words(12_000, seed=-2), words(12_000, seed=-3)))
+    training = [labelled_text(number) for number in range(600)]
+    training += [(edited(rant, 1, seed), 1) for seed in range(60)]
+    labels = table(spark, LABELS, *enumerate(label for _, label in training))
+    lexicon = learn_lexicon(documents(spark, [text for text, _ in training]), labels)
+
+    held_out = [labelled_text(number) for number in range(1000, 1400)]
+    flagged = [label for text, label in held_out if lexicon.score(lexicon.rates(text)) >= 0.5]
+    assert (flagged.count(1), flagged.count(0)) == (sum(label for _, label in held_out), 0)
+    assert {"grawlix", "snarf", "blorg*"} <= lexicon.weights.keys()
+
+
+@pytest.mark.parametrize("in_memory", [0, 10_000])
+def test_the_gradient_is_the_same_in_memory_and_in_spark(spark, monkeypatch, in_memory):
+    rows = [([n % 7, 7 + n % 3], [0.5, (1 + n % 5) / 4]) for n in range(700)]
+    weights, expected = np.linspace(0.1, 2, 11), np.zeros(11)
+    for terms, rates in rows:
+        expected[terms] += rates / np.expm1(weights[terms] @ rates)
+    monkeypatch.setattr(toxicity, "_MATCHES_IN_MEMORY", in_memory)
+    matched = table(spark, "terms array<int>, rates array<float>", *rows).repartition(3)
+    assert toxicity._evidence_of(matched)(weights) == pytest.approx(expected)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (8, prose(60_000, seed=5) + " idiot" * 400)]
     docs = with_clashes(table(spark, DOCS, *rows), "toxicity", "toxic", "row", "terms")
