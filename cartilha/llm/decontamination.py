@@ -9,18 +9,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.shingles import SHINGLE_WORDS, Ragged, hashed_words, ranges, shingles
-from cartilha.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
-from cartilha.llm.tasks import Columns, annotate, portions, stored, text_of, unused_name
+from cartilha.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints, hamming_join
+from cartilha.llm.tasks import (
+    Columns,
+    annotate,
+    file_count,
+    map_batches,
+    portions,
+    stored,
+    text_of,
+    unused_name,
+)
 
 _LEAKS = "array<struct<item_id: bigint, first_word: int, end_word: int, similarity: double>>"
 _ROUNDING = 1e-9
 _SHINGLES_AT_ONCE = 2**14
 # One index serves about this much text before a task turns to the next share of the benchmark.
 _TEXT_PER_INDEX = 2**25
+# An item's fingerprint has over a thousand join keys, so a task makes those of only this many.
+_ENTRIES_PER_TASK = 2**12
 
 # Some items of a benchmark, each with its id and text.
 type _Items = tuple[tuple[int | None, str], ...]
@@ -43,8 +54,9 @@ class Decontamination:
     space do not matter. A window is a candidate if its SimHash lies within ``radius`` bits of an
     item's: a literal copy always does, and an edited one the likelier the fewer its edits.
 
-    A task holds the index of ``index_chars`` of the benchmark at a time. A benchmark of more than
-    ``broadcast_chars`` is not sent to the tasks whole, but takes several passes over the documents.
+    A benchmark that measures at most ``broadcast_chars`` is broadcast, and a task holds the index
+    of ``index_chars`` of it at a time. A larger one stays in Spark, where its fingerprints are
+    joined to those of the documents' windows. Both ways find the same leaks.
     """
 
     threshold: float = 0.8
@@ -61,16 +73,22 @@ class Decontamination:
         null or empty text. Repeated items count once and repeated documents stay. Other columns
         pass through; one that is named like ``column`` is replaced.
         """
-        marked = docs.withColumn(column, F.array().cast(_LEAKS))
-        items = benchmark.select(F.col("item_id").cast("bigint"), text_of("text")).distinct()
-        rows = items.toLocalIterator(prefetchPartitions=True)
-        for number, sent in enumerate(_in_shares(rows, self.broadcast_chars)):
-            more = unused_name(marked)
-            source = stored(marked) if number else marked
-            search = partial(self._leaks, list(_in_shares(sent, self.index_chars)))
-            found = annotate(source, "text", search, f"{more} {_LEAKS}", _TEXT_PER_INDEX)
-            marked = found.withColumn(column, F.array_sort(F.concat(column, more))).drop(more)
-        return marked
+        item_id, text = F.col("item_id").cast("bigint"), text_of("text").alias("text")
+        items = benchmark.select(item_id, text).distinct()
+        (chars,) = items.agg(F.sum(F.length("text") + 1)).first()
+        if not chars:
+            return docs.withColumn(column, _no_leaks())
+        if chars > self.broadcast_chars:
+            return self._find_by_join(docs, items, column)
+        shares = list(_in_shares(items.collect(), self.index_chars))
+        sent = docs.sparkSession.sparkContext.broadcast(shares)
+
+        def search(texts: pa.Array) -> Columns:
+            return self._leaks(sent.value, texts)
+
+        leaks = unused_name(docs, column)
+        found = annotate(docs, "text", search, f"{leaks} {_LEAKS}", _TEXT_PER_INDEX)
+        return found.withColumn(column, F.array_sort(leaks)).drop(leaks)
 
     def drop(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows in which ``find`` finds nothing, with all their columns."""
@@ -88,11 +106,68 @@ class Decontamination:
                     leaks[first + text].append(leak)
         return [leaks]
 
+    def _find_by_join(self, docs: DataFrame, items: DataFrame, column: str) -> DataFrame:
+        """Search each distinct text once, with both the texts and the items partitioned."""
+        texts = _numbered(docs.select(text_of("text").alias("text")).distinct(), "document")
+        items = _numbered(items, "item")
+        window = "size int, fingerprint bigint"
+        entries = stored(map_batches(items, self._item_rows, f"item bigint, shift int, {window}"))
+        sizes = [size for (size,) in entries.select("size").distinct().collect()]
+        text_rows = partial(self._text_rows, sizes)
+        windows = map_batches(texts, text_rows, f"document bigint, start int, {window}")
+        tasks = file_count(docs.sparkSession, entries.count(), _ENTRIES_PER_TASK)
+        candidates = (
+            hamming_join(windows, entries.repartition(tasks), "size", self.radius)
+            .groupBy("document", "item")
+            .agg(F.collect_set(F.col("start") - F.col("shift")).alias("starts"))
+            .join(items, "item")
+            .groupBy("document")
+            .agg(F.collect_list(F.struct("item_id", "text", "starts")).alias("candidates"))
+            .join(texts, "document")
+            .select(F.sha2("text", 256).alias("digest"), "text", "candidates")
+        )
+        digest, leaks = (unused_name(docs, column) + role for role in ("digest", "leaks"))
+        found = stored(map_batches(candidates, self._verify, f"{digest} string, {leaks} {_LEAKS}"))
+        return (
+            docs.join(found, F.sha2(text_of("text"), 256) == F.col(digest), "left")
+            .withColumn(column, F.coalesce(F.array_sort(leaks), _no_leaks()))
+            .drop(digest, leaks)
+        )
+
+    def _text_rows(self, sizes: list[int], texts: pa.RecordBatch) -> Iterator[Columns]:
+        for part in portions(texts["text"]):
+            numbers = texts["document"][part].to_numpy()
+            documents = _plain_shingles(texts["text"][part], self.shingle_words)
+            for size, starts, prints in _text_fingerprints(documents, sizes):
+                text = documents.offsets.searchsorted(starts, side="right") - 1
+                places = starts - documents.offsets[text]
+                yield numbers[text], places, np.full(len(text), size), prints.view(np.int64)
+
+    def _item_rows(self, items: pa.RecordBatch) -> Iterator[Columns]:
+        for part in portions(items["text"]):
+            numbers = items["item"][part].to_numpy()
+            wanted = _plain_shingles(items["text"][part], self.shingle_words)
+            for size, item, shifts, prints in _item_fingerprints(wanted):
+                yield numbers[item], shifts, np.full(len(item), size), prints.view(np.int64)
+
+    def _verify(self, texts: pa.RecordBatch) -> Iterator[Columns]:
+        for part in portions(texts["text"]):
+            documents = _plain_shingles(texts["text"][part], self.shingle_words)
+            owners = pc.list_parent_indices(texts["candidates"][part]).to_numpy()
+            candidates, leaks = texts["candidates"][part].flatten(), defaultdict(list)
+            for some in portions(candidates.field("text")):
+                items = _plain_shingles(candidates.field("text")[some], self.shingle_words)
+                pairs = zip(owners[some].tolist(), candidates[some].to_pylist(), strict=True)
+                for number, (text, item) in enumerate(pairs):
+                    document, wanted = documents.row(text), items.row(number)
+                    if leak := _leak(document, item["item_id"], wanted, set(item["starts"]), self):
+                        leaks[texts["digest"][part.start + text].as_py()].append(leak)
+            yield list(leaks), list(leaks.values())
+
 
 class _SizeClass(NamedTuple):
     """The windows of items that are about equally long, and where in which item each lies."""
 
-    size: int
     index: HammingIndex
     items: np.ndarray
     shifts: np.ndarray
@@ -110,53 +185,83 @@ class _ItemIndex:
         self._ids, texts = zip(*items, strict=True)
         self._items = _plain_shingles(pa.array(texts, pa.string()), settings.shingle_words)
         self._settings = settings
-        self._classes = self._size_classes()
+        self._classes = {
+            size: _SizeClass(HammingIndex(fingerprints, settings.radius), numbers, shifts)
+            for size, numbers, shifts, fingerprints in _item_fingerprints(self._items)
+        }
 
     def leaks(self, documents: Ragged) -> Iterator[tuple[int, Leak]]:
         """The verified leaks, each with the number of its text."""
         for (text, item), starts in self._candidates(documents).items():
             document, wanted = documents.row(text), self._items.row(item)
-            similarity, start = _best_window(document, wanted, starts)
-            if similarity >= self._settings.threshold - _ROUNDING:
-                end = min(start + len(wanted), len(document)) + self._settings.shingle_words - 1
-                yield text, Leak(self._ids[item], start, end, similarity)
+            if leak := _leak(document, self._ids[item], wanted, starts, self._settings):
+                yield text, leak
 
     def _candidates(self, documents: Ragged) -> dict[tuple[int, int], set[int]]:
         """For each text and item with near fingerprints, where the item would start in the text."""
         candidates = defaultdict(set)
-        windows = [_windows(documents, each.size) for each in self._classes]
-        for first in range(0, len(documents.values), _SHINGLES_AT_ONCE):
-            end = first + _SHINGLES_AT_ONCE
-            fingerprints = WindowFingerprints(documents.values[first : end + MAX_WINDOW])
-            for each, bounds in zip(self._classes, windows, strict=True):
-                starts, ends = bounds[:, slice(*bounds[0].searchsorted([first, end]))]
-                queries = fingerprints.between(starts - first, ends - first)
-                for window, entry in each.index.search(queries):
-                    text = documents.offsets.searchsorted(starts[window], side="right") - 1
-                    place = starts[window] - documents.offsets[text] - each.shifts[entry]
-                    for *key, start in np.column_stack([text, each.items[entry], place]).tolist():
-                        candidates[tuple(key)].add(start)
+        for size, starts, queries in _text_fingerprints(documents, list(self._classes)):
+            each = self._classes[size]
+            for window, entry in each.index.search(queries):
+                text = documents.offsets.searchsorted(starts[window], side="right") - 1
+                place = starts[window] - documents.offsets[text] - each.shifts[entry]
+                for *key, start in np.column_stack([text, each.items[entry], place]).tolist():
+                    candidates[tuple(key)].add(start)
         return candidates
 
-    def _size_classes(self) -> list[_SizeClass]:
-        lengths = self._items.sizes
-        fingerprints = WindowFingerprints(self._items.values)
-        sizes = list(_window_sizes())
-        fitting = np.searchsorted([size + _stride(size) - 1 for size in sizes], lengths, "right")
-        classes = []
-        for number in np.unique(fitting[fitting > 0]):
-            size, items = sizes[number - 1], np.flatnonzero(fitting == number)
-            counts = lengths[items] - size + 1
-            items, shifts = items.repeat(counts), ranges(np.zeros_like(counts), counts)
-            starts = self._items.offsets[items] + shifts
-            index = HammingIndex(fingerprints.between(starts, starts + size), self._settings.radius)
-            classes.append(_SizeClass(size, index, items, shifts))
-        return classes
-
 
 _indexed = lru_cache(maxsize=1)(_ItemIndex)
 
 
+def _no_leaks() -> Column:
+    return F.array().cast(_LEAKS)
+
+
+def _numbered(df: DataFrame, column: str) -> DataFrame:
+    return stored(df.withColumn(column, F.monotonically_increasing_id()))
+
+
+def _item_fingerprints(items: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each window size that some items have: the item, shift and fingerprint of each window."""
+    lengths = items.sizes
+    fingerprints = WindowFingerprints(items.values)
+    sizes = list(_window_sizes())
+    fitting = np.searchsorted([size + _stride(size) - 1 for size in sizes], lengths, "right")
+    for number in np.unique(fitting[fitting > 0]):
+        size, members = sizes[number - 1], np.flatnonzero(fitting == number)
+        counts = lengths[members] - size + 1
+        members, shifts = members.repeat(counts), ranges(np.zeros_like(counts), counts)
+        starts = items.offsets[members] + shifts
+        yield size, members, shifts, fingerprints.between(starts, starts + size)
+
+
+def _text_fingerprints(
+    documents: Ragged, sizes: list[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The size, the starts and the fingerprints of the texts' windows, a stretch at a time."""
+    windows = [_windows(documents, size) for size in sizes]
+    for first in range(0, len(documents.values), _SHINGLES_AT_ONCE):
+        end = first + _SHINGLES_AT_ONCE
+        fingerprints = WindowFingerprints(documents.values[first : end + MAX_WINDOW])
+        for size, bounds in zip(sizes, windows, strict=True):
+            starts, ends = bounds[:, slice(*bounds[0].searchsorted([first, end]))]
+            yield size, starts, fingerprints.between(starts - first, ends - first)
+
+
+def _leak(
+    document: np.ndarray,
+    item_id: int | None,
+    item: np.ndarray,
+    starts: set[int],
+    settings: Decontamination,
+) -> Leak | None:
+    similarity, start = _best_window(document, item, starts)
+    if similarity < settings.threshold - _ROUNDING:
+        return None
+    end = min(start + len(item), len(document)) + settings.shingle_words - 1
+    return Leak(item_id, start, end, similarity)
+
+
 def _in_shares(items: Iterable[tuple[int | None, str]], max_chars: int) -> Iterator[_Items]:
     share, chars = [], 0
     for item_id, text in items:

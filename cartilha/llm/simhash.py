@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cartilha.llm.shingles import ranges
 
@@ -49,13 +51,11 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        values = np.arange(2**_BLOCK_BITS, dtype=np.uint16)
         self._tables = []
         for block, own in enumerate(_blocks(fingerprints)):
-            share = (radius + _BLOCKS - block) // _BLOCKS
-            flips = values[np.bitwise_count(values) < share]
+            flips = _flips(block, radius)
             keys = (own[:, None] ^ flips).ravel()
-            sizes = np.bincount(keys, minlength=len(values))
+            sizes = np.bincount(keys, minlength=2**_BLOCK_BITS)
             entries = np.argsort(keys, kind="stable") // max(len(flips), 1)
             self._tables.append((np.cumsum(sizes) - sizes, sizes, entries.astype(np.int32)))
 
@@ -74,5 +74,43 @@ class HammingIndex:
                     yield first + asking, stored[near]
 
 
+def hamming_join(queries: DataFrame, entries: DataFrame, key: str, radius: int) -> DataFrame:
+    """The pairs of equal ``key`` whose ``fingerprint`` differs in at most ``radius`` bits.
+
+    This is the search of ``HammingIndex`` as an equi-join on key, block and block value, so a pair
+    may recur. The result has the other columns of both sides.
+    """
+
+    def by_block(df: DataFrame, name: str) -> DataFrame:
+        blocks = F.posexplode(_block_values("fingerprint")).alias("block", "value")
+        return df.select("*", blocks).withColumnRenamed("fingerprint", name)
+
+    listed = [", ".join(map(str, _flips(block, radius))) for block in range(_BLOCKS)]
+    flips = F.array(*[F.expr(f"array({each})").cast("array<int>") for each in listed])
+    near = (
+        by_block(entries, "entry")
+        .withColumn("flip", F.explode(flips[F.col("block")]))
+        .withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
+    )
+    # Spark's size estimates ignore how both sides multiply, and would have it broadcast one.
+    return (
+        by_block(queries, "query")
+        .join(near.hint("merge"), [key, "block", "value"])
+        .where(F.bit_count(F.col("query").bitwiseXOR(F.col("entry"))) <= radius)
+        .drop("query", "entry", "block", "value", "flip")
+    )
+
+
+def _flips(block: int, radius: int) -> np.ndarray:
+    """The masks with fewer bits than a block's share of ``radius + 1``."""
+    values = np.arange(2**_BLOCK_BITS, dtype=np.uint16)
+    return values[np.bitwise_count(values) < (radius + _BLOCKS - block) // _BLOCKS]
+
+
+def _block_values(column: str) -> Column:
+    shifted = (F.shiftrightunsigned(column, block * _BLOCK_BITS) for block in range(_BLOCKS))
+    return F.array(*[each.bitwiseAND(2**_BLOCK_BITS - 1).cast("int") for each in shifted])
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

@@ -88,6 +88,29 @@ def test_a_benchmark_too_large_for_one_index_or_pass_gives_the_same_leaks(spark)
     assert rows_of(found.orderBy("doc_id"), "leaks.item_id") == [([0, 2, 3],), ([],)]
 
 
+def test_a_large_benchmark_stays_in_spark_and_gives_the_same_leaks(spark, monkeypatch):
+    items = [(n, prose(size, seed=n)) for n, size in enumerate([5, 9, *range(30, 120, 3), 900])]
+    texts = [f"{prose(n, -1)} {edited(item, k, n)}" for n, item in items for k in range(4)]
+    texts.append(" ".join(item for _, item in items))
+    benchmark = table(spark, BENCHMARK, *items, items[3], (None, items[2][1]), (98, None))
+    docs = table(spark, DOCS, *ODD_ROWS, *enumerate(texts, 100))
+    expected = Decontamination().find(docs, benchmark).collect()
+
+    def refusing_texts(fetch):
+        def guarded(df, *args, **options):
+            assert "string" not in df.schema.simpleString()
+            return fetch(df, *args, **options)
+
+        return guarded
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(docs), name, refusing_texts(getattr(type(docs), name)))
+        found = Decontamination(broadcast_chars=5000).find(docs, benchmark)
+    assert sorted(found.collect(), key=repr) == sorted(expected, key=repr)
+    assert len(items) < sum(bool(row.leaks) for row in expected) < len(texts)
+
+
 def test_each_share_of_a_benchmark_is_indexed_once_for_many_portions_of_text():
     shares = [((n, prose(30, n)),) for n in range(3)]
     filler = prose(2000, seed=9) * 100
