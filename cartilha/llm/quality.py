@@ -73,9 +73,9 @@ class QualityClassifier:
     ) -> Self:
         """Fit the label model to the votes on every ``text``, and the scorer to a sample.
 
-        The label model needs only the count of each combination of votes. The sample has at most
-        ``max_examples`` distinct texts, chosen by hash. Null and blank texts are ignored, and so
-        are all other columns. With no text at all, the scorer is undecided.
+        The label model needs only the count of each combination of votes. The sample is the
+        ``max_examples`` distinct texts of smallest hash, however often they repeat. Null and blank
+        texts are ignored, and so are all other columns. With no text, the scorer is undecided.
         """
         texts = docs.select(text_of("text").alias("text")).where(F.col("text").rlike(r"(?U)\S"))
         votes = F.array(*[each.vote(F.col("signals")) for each in labellers.values()])
@@ -85,7 +85,9 @@ class QualityClassifier:
         patterns, counts = map(np.array, zip(*tallies, strict=True))
         model = LabelModel.fit(patterns, counts)
 
-        sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(int(counts.sum()))) < max_examples)
+        turns = texts.select(F.xxhash64("text").alias("turn")).distinct()
+        (last,) = turns.orderBy("turn").limit(max_examples).agg(F.max("turn")).first()
+        sample = texts.where(F.xxhash64("text") <= F.lit(last))
         voted = with_signals(sample.distinct()).select("text", votes.alias("votes"))
         examples = (
             annotate(voted, "text", _as_lists, "places array<int>, values array<float>")

@@ -71,6 +71,14 @@ def test_the_fit_does_not_depend_on_partitioning(spark):
     assert np.array_equal(first.scorer.weights, second.scorer.weights)
 
 
+def test_copies_do_not_shrink_the_training_sample(spark):
+    texts, good = corpus(range(60))
+    docs = documents(spark, texts)
+    classifier = QualityClassifier.fit(docs.crossJoin(spark.range(200)), max_examples=60)
+    scores = rows_of(classifier.score(docs).orderBy("doc_id"), "quality")
+    assert [score >= 0.5 for (score,) in scores] == good
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_documents(spark, "quality", "signals", "votes")
     rows = rows_of(QualityClassifier.fit(docs).score(docs), "doc_id", "quality", "signals")
