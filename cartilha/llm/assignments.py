@@ -9,9 +9,6 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-# A value that doubles at every step would outgrow memory; its start is enough to judge it by.
-_RESOLVED_CHARS = 256
-
 _TARGET = re.compile(
     r"""
     (?<![\w.-]) [.-]*+ (?P<name> [A-Za-z_][\w.-]*+ ) ["']? \]?
@@ -44,25 +41,31 @@ _FORMAT_FIELD = re.compile(r"\{([\w.]+)\}")
 
 @dataclass(eq=False)
 class Assignment:
-    """A name, the literals written in its value, and the earlier assignments that value uses."""
+    """A name and the pieces of its value in order: spans of literals, and earlier assignments."""
 
     name: str
-    value: str = ""
     quoted: bool = False
-    literals: list[tuple[int, int]] = field(default_factory=list)
-    sources: list["Assignment"] = field(default_factory=list, repr=False)
+    pieces: list["tuple[int, int] | Assignment"] = field(default_factory=list, repr=False)
+
+    @property
+    def literals(self) -> list[tuple[int, int]]:
+        """The spans of the literals written in the value."""
+        return [piece for piece in self.pieces if isinstance(piece, tuple)]
+
+    @property
+    def sources(self) -> list["Assignment"]:
+        """The earlier assignments that the value uses."""
+        return [piece for piece in self.pieces if isinstance(piece, Assignment)]
 
-    def add_literal(self, text: str, start: int, end: int) -> None:
+    def add_literal(self, start: int, end: int) -> None:
         """Extend the value by a piece of the text."""
         if start < end:
-            self.literals.append((start, end))
-            self.value = (self.value + text[start:end])[:_RESOLVED_CHARS]
+            self.pieces.append((start, end))
 
     def add_source(self, source: "Assignment") -> None:
         """Extend the value by that of an earlier assignment."""
-        self.sources.append(source)
+        self.pieces.append(source)
         self.quoted |= source.quoted
-        self.value = (self.value + source.value)[:_RESOLVED_CHARS]
 
 
 def parse_assignments(text: str) -> Iterator[Assignment]:
@@ -115,8 +118,8 @@ def _interpolate(
     for placeholder in fields.finditer(text, start, end):
         source = constants.get(placeholder[placeholder.lastindex])
         if source or placeholder[0].endswith("}"):
-            assignment.add_literal(text, start, placeholder.start())
+            assignment.add_literal(start, placeholder.start())
             start = placeholder.end()
         if source:
             assignment.add_source(source)
-    assignment.add_literal(text, start, end)
+    assignment.add_literal(start, end)

@@ -53,6 +53,10 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLAIN_WORDS = re.compile(r"(?:[^\W\d]|[ .!?-])*")
 _MIN_VALUE_CHARS = 6
 _RANDOM_BITS = 64
+# A summary's two ends cover the fixed parts of ``_STAND_IN`` and are long enough for a full score.
+_END_CHARS = _RANDOM_BITS // 2
+# For each repeated class in ``_STAND_IN`` and ``_PLAIN_WORDS``, the characters that it rejects.
+_MISFITS = tuple(map(re.compile, (r"\n", r"\W", r"(?i)[^a-z_]", r"\d|[^\w .!?-]")))
 
 
 class Secret(NamedTuple):
@@ -130,22 +134,45 @@ def name_sensitivity(name: str) -> float:
     return max(_SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *map("".join, pairwise(words))))
 
 
-def _value_plausibility(assignment: Assignment) -> float:
+def _summary(value: str) -> str:
+    """A short text that is exactly as plausible as the whole value, alone or joined to others.
+
+    Between its ends, a value matters only by having three distinct characters and any ``_MISFITS``.
+    """
+    if len(value) <= 3 * _END_CHARS:
+        return value
+    middle = value[_END_CHARS:-_END_CHARS]
+    misfits = [match[0] for pattern in _MISFITS if (match := pattern.search(middle))]
+    return "".join([value[:_END_CHARS], *sorted(set(middle))[:3], *misfits, value[-_END_CHARS:]])
+
+
+def _summarized_assignments(text: str) -> dict[Assignment, str]:
+    """The ``_summary`` of each value in text order; one that keeps doubling fits in no memory."""
+    values: dict[Assignment, str] = {}
+    for assignment in parse_assignments(text):
+        value = ""
+        for piece in assignment.pieces:
+            more = values[piece] if isinstance(piece, Assignment) else text[slice(*piece)]
+            value = _summary(value + more)
+        values[assignment] = value
+    return values
+
+
+def _value_plausibility(value: str, quoted: bool) -> float:
     """From 0 to 1, how much a value looks like a credential rather than prose or a stand-in."""
-    value = assignment.value
     alphabet = len(set(value))
     if len(value) < _MIN_VALUE_CHARS or alphabet < 3 or _STAND_IN.fullmatch(value):
         return 0.0
     if _PLAIN_WORDS.fullmatch(value):
-        return 0.55 if assignment.quoted else 0.0
+        return 0.55 if quoted else 0.0
     return 0.6 + 0.4 * min(1.0, len(value) * math.log2(alphabet) / _RANDOM_BITS)
 
 
 def _assigned_literals(text: str) -> Iterator[Secret]:
     """Each literal with the best score among the assignments that its value flows into."""
     inherited: dict[Assignment, tuple[float, str, str]] = {}
-    for assignment in reversed(list(parse_assignments(text))):
-        own = name_sensitivity(assignment.name) * _value_plausibility(assignment)
+    for assignment, value in reversed(_summarized_assignments(text).items()):
+        own = name_sensitivity(assignment.name) * _value_plausibility(value, assignment.quoted)
         score, kind, target = max(
             (own, "literal", assignment.name),
             inherited.get(assignment, (0.0, "", "")),

@@ -1,7 +1,10 @@
 # Every credential in this file is made up for the test.
 
+from itertools import product
+
 import pytest
 
+from cartilha.llm import secret_scan
 from cartilha.llm.secret_scan import find_secrets, name_sensitivity, redact_secrets, secrets_in
 from tests.llm.support import DOCS, ODD_ROWS, documents, odd_documents
 from tests.support import rows_of, table
@@ -83,6 +86,23 @@ def test_harmless_assignments_are_left_alone(text):
     assert found(text) == []
 
 
+@pytest.mark.parametrize("after", [0, 100])
+def test_key_material_counts_wherever_it_lies_in_a_long_value(after):
+    value = "plain words " * 100 + "Xk9!mQ2#vL" + " more words" * after
+    for text in (f'authorization = "{value}"', f'a = "{value}"\nauthorization = a + a'):
+        assert [(text[s.start : s.end], s.score) for s in secrets_in(text)] == [(value, 0.9)]
+
+
+def test_a_summary_is_as_plausible_as_the_whole_value():
+    starts, runs = ["", "your_", "<", "{", "%(", "$"], ["", "a" * 150, "abcd" * 40, "1234" * 40]
+    for pieces in product(starts, runs, "a\n7 é#)", runs, ["", ">", "}", ")s", "z"]):
+        whole, summary = "".join(pieces), ""
+        for piece in pieces:
+            summary = secret_scan._summary(summary + piece)
+        assert len(summary) < 100
+        assert len({secret_scan._value_plausibility(v, True) for v in (whole, summary)}) == 1
+
+
 def test_names_are_judged_by_whole_words():
     assert name_sensitivity("AWSAccessKey") == name_sensitivity("x-api-key") == 1
     assert name_sensitivity("tokenizer") == name_sensitivity("monkey") == 0
