@@ -19,7 +19,7 @@ from cartilha.llm.decontamination import Decontamination
 from cartilha.llm.embedding_duplicates import EmbeddingDuplicates
 from cartilha.llm.lexicon import Lexicon
 from cartilha.llm.near_duplicates import NearDuplicates
-from cartilha.llm.secret_scan import PATTERNS, find_secrets
+from cartilha.llm.secret_scan import KINDS, PATTERNS, find_secrets
 from cartilha.llm.tasks import Columns, map_batches
 from cartilha.llm.token_store import TokenStore
 from cartilha.llm.tokenizing import TextEncoder
@@ -37,14 +37,21 @@ _ROW_GROUP_BYTES = 2**27
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how often each secret pattern matches, a digest of that, and all spans."""
+    """Per document: how often each secret pattern matches, a digest of that, and all spans.
+
+    A pattern's span is its whole match, so that of an assignment includes the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def entry(span: Column) -> Column:
+        kind, start, end = span["kind"], span["match_start"], span["end"]
+        rank = F.array_position(F.lit(list(KINDS)), kind)
+        return F.struct(start, rank, end, F.concat_ws(":", kind, start, end).alias("text"))
+
     def listed(spans: Column) -> Column:
-        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(named, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     return find_secrets(_texts(spark, folder)).select(
         "doc_id",

@@ -60,13 +60,17 @@ _MISFITS = tuple(map(re.compile, (r"\n", r"\W", r"(?i)[^a-z_]", r"\d|[^\w .!?-]"
 
 
 class Secret(NamedTuple):
-    """A span of code points, end exclusive, and the sensitive name that it reaches, if any."""
+    """A span of code points, end exclusive, and the sensitive name that it reaches, if any.
+
+    The span is the credential itself. A pattern's match may begin before it, at ``match_start``.
+    """
 
     kind: str
     start: int
     end: int
     target: str | None
     score: float
+    match_start: int
 
 
 def find_secrets(
@@ -85,8 +89,8 @@ def find_secrets(
     def scan(texts: pa.Array) -> Columns:
         return [[secrets_in(text, min_score) for text in texts.to_pylist()]]
 
-    span = "struct<kind: string, start: int, end: int, target: string, score: double>"
-    return annotate(docs, text_column, scan, f"secrets array<{span}>")
+    span = "kind: string, start: int, end: int, target: string, score: double, match_start: int"
+    return annotate(docs, text_column, scan, f"secrets array<struct<{span}>>")
 
 
 def redact_secrets(
@@ -112,7 +116,7 @@ def redact_secrets(
 def secrets_in(text: str, min_score: float = MIN_SCORE) -> list[Secret]:
     """The secrets of one text. A literal that a pattern has already matched is not repeated."""
     found = [
-        Secret(kind, *match.span(1), None, 1.0)
+        Secret(kind, *match.span(1), None, 1.0, match.start())
         for kind, (pattern, least) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -179,7 +183,8 @@ def _assigned_literals(text: str) -> Iterator[Secret]:
             key=lambda claim: claim[0],
         )
         if score:
-            yield from (Secret(kind, *span, target, score) for span in assignment.literals)
+            for start, end in assignment.literals:
+                yield Secret(kind, start, end, target, score, start)
             claim = (score, "propagated", target)
             for source in assignment.sources:
                 inherited[source] = max(claim, inherited.get(source, claim))

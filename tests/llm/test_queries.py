@@ -18,7 +18,7 @@ import corpus_pipeline
 from cartilha.llm import queries
 from cartilha.llm.__main__ import main
 from cartilha.llm.bpe import SPLIT_PATTERN
-from tests.llm.support import ODD_ROWS, edited, prose, smallest_reachable, with_clashes
+from tests.llm.support import ODD_ROWS, documents, edited, prose, smallest_reachable, with_clashes
 from tests.llm.test_near_duplicates import by_definition, counted
 from tests.llm.test_token_store import library_ids
 from tests.llm.test_toxicity import labelled_text
@@ -66,7 +66,7 @@ def test_secret_spans(spark):
     expected = []
     for doc_id, text in sample("documents", "doc_id", "text"):
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in patterns.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -77,6 +77,19 @@ def test_secret_spans(spark):
     assert_rows(queries.secret_spans(spark, FOLDER), expected)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("\N{GRINNING FACE} TOKEN='0123456789abcdef'", (1, 0, 1), "assign:2:25,hex:9:25"),
+        ("0" * 15 + "apikey:AKIA0123456789ABCD", (1, 1, 1), "hex:0:16,assign:15:40,access:22:40"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [text for text, _, _ in cases])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, *counts, sha256(spans), spans) for n, (_, counts, spans) in enumerate(cases)]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_token_store_round_trip(spark):
     ids = {n: [*library_ids(text), 2] for n, text in sample("documents", "doc_id", "text")}
     starts = accumulate(map(len, ids.values()), initial=0)
