@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.partitions import summarise_per_key
 from cartilha.operators.reshape import stack, stack_levels
 
 
@@ -46,14 +47,7 @@ def table_summary(df: DataFrame, count_distinct_rows: bool = False) -> DataFrame
 
 def counts_before_and_after(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, its rows in two states of a table, as ``linhas_antes`` and ``linhas_depois``."""
-    both = stack(
-        df.select(*keys, F.lit(is_after).alias("_after"))
-        for df, is_after in ((before, False), (after, True))
-    )
-    return both.groupBy(*keys).agg(
-        F.count_if(~F.col("_after")).alias("linhas_antes"),
-        F.count_if("_after").alias("linhas_depois"),
-    )
+    return _count_states(_both_states(before, after, keys), keys)
 
 
 def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,11 +56,29 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     Whole rows are counted on both sides instead of being joined, so repeated keys never pair up.
     """
     earlier, later = F.col("linhas_antes"), F.col("linhas_depois")
-    per_row = counts_before_and_after(before, after, before.columns)
-    per_key = per_row.groupBy(*keys).agg(
-        F.bool_or(earlier != later).alias("_differs"),
-        F.sum(earlier).alias("linhas_antes"),
-        F.sum(later).alias("linhas_depois"),
-    )
+
+    def compare(rows: DataFrame) -> DataFrame:
+        per_row = _count_states(rows, before.columns)
+        return per_row.groupBy(*keys).agg(
+            F.bool_or(earlier != later).alias("_differs"),
+            F.sum(earlier).alias("linhas_antes"),
+            F.sum(later).alias("linhas_depois"),
+        )
+
+    per_key = summarise_per_key(_both_states(before, after, before.columns), keys, compare)
     change = F.when(earlier == 0, "incluido").when(later == 0, "removido").otherwise("alterado")
     return per_key.where("_differs").select(*keys, change.alias("mudanca"), earlier, later)
+
+
+def _both_states(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stack(
+        df.select(*columns, F.lit(is_after).alias("_after"))
+        for df, is_after in ((before, False), (after, True))
+    )
+
+
+def _count_states(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return both.groupBy(*keys).agg(
+        F.count_if(~F.col("_after")).alias("linhas_antes"),
+        F.count_if("_after").alias("linhas_depois"),
+    )

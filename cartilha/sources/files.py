@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -51,6 +52,11 @@ def size_in_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     return sum(system.getContentSummary(location).getLength() for system, location in places)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the files that a table is read or derived from."""
+    return size_in_bytes(df.sparkSession, map(unquote, df.inputFiles()))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which must not exist yet."""
     file_system, location = locate(spark, path)
