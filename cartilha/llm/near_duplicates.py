@@ -11,7 +11,7 @@ from cartilha.llm.hot_keys import look_up
 from cartilha.llm.probminhash import Bags, probability_jaccard, signatures, weighted_shingles
 from cartilha.llm.shingles import SHINGLE_WORDS, ranges, scramble
 from cartilha.llm.tasks import Columns, annotate, map_groups, stored, text_of, unused_name
-from cartilha.llm.tiles import TILE, linked_components, spread_over_tiles
+from cartilha.llm.tiles import TILE, linked_components, merged_components, spread_over_tiles
 from cartilha.operators.joins import broadcast_if_small, splittable
 
 _ROUNDING = 1e-9
@@ -113,14 +113,14 @@ class NearDuplicates:
         all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
         block = F.explode(F.when(F.col("leads"), all_blocks).otherwise(own_block)).alias("block")
         blocked = members.select("bucket", "node", F.col("node").alias("component"), block)
-        links = stored(self._verify(blocked.join(bodies, "node"), "bucket", "block"))
+        links = self._verify(blocked.join(bodies, "node"), "bucket", "block")
         components = linked_components(links)
 
         large = members.where(F.col("blocks") > 1)
         if large.isEmpty():
             return components
         tiles = self._unsettled_tiles(large, components).join(bodies, "node")
-        return linked_components(links.union(self._verify(tiles, "bucket", *TILE)))
+        return merged_components(components, self._verify(tiles, "bucket", *TILE))
 
     def _bucket_members(self, texts: DataFrame) -> DataFrame:
         """The members of buckets with several texts. Of buckets with equal members, one stays."""

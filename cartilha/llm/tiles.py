@@ -34,5 +34,17 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def linked_components(links: DataFrame) -> DataFrame:
-    """The stored ``node`` and ``component`` of both ends of every link."""
-    return stored(connected_components(links))
+    """The stored ``node`` and ``component`` of both ends of every link.
+
+    Many tiles of a large group report the same link, which is followed only once.
+    """
+    return stored(connected_components(links.distinct()))
+
+
+def merged_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``linked_components`` after more links, whose ends are components or nodes without one."""
+    merged = linked_components(links)
+    renamed = components.join(merged.toDF("component", "merged"), "component", "left").select(
+        "node", F.coalesce("merged", "component").alias("component")
+    )
+    return stored(renamed.union(merged.join(components, "node", "anti")))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cartilha.llm.near_duplicates import NearDuplicates
 from cartilha.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from cartilha.operators.components import connected_components
 from tests.llm.support import DOCS, documents, edited, odd_documents, prose, smallest_reachable
 from tests.support import assert_rows, table
 
@@ -96,6 +97,20 @@ def test_a_link_between_two_blocks_of_a_single_bucket_is_found(spark):
     assert_rows(found, [(n, n - n % 2) for n in range(60)])
 
 
+def test_a_large_group_of_near_copies_is_connected_by_a_few_links_per_text(spark, monkeypatch):
+    followed = []
+
+    def counting(links):
+        followed.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr("cartilha.llm.tiles.connected_components", counting)
+    texts = [edited(prose(200, 1), 1, seed) for seed in range(300)]
+    found = NearDuplicates(block_bytes=200_000).classes(documents(spark, texts))
+    assert_rows(found, [(n, 0, 300, n == 0) for n in range(300)])
+    assert sum(followed) < 5 * len(texts)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "digest", "keeper", "node", "class_id", "buckets")
     blank = [(1, 1, 3, True), (2, 1, 3, False), (3, 1, 3, False)]
