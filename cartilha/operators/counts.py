@@ -13,7 +13,9 @@ from cartilha.operators.reshape import stack, stack_levels
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row has, with their row count as ``linhas``."""
-    return df.groupBy(*keys).agg(F.count("*").alias("linhas")).where(F.col("linhas") > 1)
+    count = F.count("*").alias("linhas")
+    counted = summarise_per_key(df.select(*keys), keys, lambda rows: rows.groupBy(*keys).agg(count))
+    return counted.where(F.col("linhas") > 1)
 
 
 def total(counts: Column | str) -> Column:

@@ -6,7 +6,6 @@ execution splits the partitions of dominant keys.
 """
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_DICTIONARY_BYTES = 4 * 2**20
 
 _SALTS = 32
+_SIEVE_WORDS = 2**19
 
 
 def broadcast_if_small(df: DataFrame, at_most_rows: int) -> DataFrame:
@@ -67,8 +67,7 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -
 
 
 def _is_small_on_disk(dictionary: DataFrame) -> bool:
-    stored = files.size_in_bytes(dictionary.sparkSession, map(unquote, dictionary.inputFiles()))
-    return 0 < stored <= MAX_DICTIONARY_BYTES
+    return 0 < files.input_bytes(dictionary) <= MAX_DICTIONARY_BYTES
 
 
 def decode(df: DataFrame, dictionary: DataFrame, scope: str, columns: Sequence[str]) -> DataFrame:
@@ -153,3 +152,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {key: f"_right_{key}" for key in on}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def sieve(df: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may have a wanted key and the others.
+
+    The keys are broadcast as a Bloom filter of bounded size. It misses none, null parts included,
+    and with three million of them lets through about two in a hundred of the other rows.
+    """
+    word = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_WORDS))
+    one = F.lit(1).cast("bigint")
+    a, b, c = (F.call_function("shiftleft", one, F.hash(F.lit(n), *on)) for n in range(3))
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = df.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*df.columns), probed.where(~passes).select(*df.columns)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cartilha.domain import CYCLE_CLOSE, FAILURE
 from cartilha.functions.measures import is_valid_rate
 from cartilha.lake import Lake
-from cartilha.operators.counts import null_cells
-from cartilha.operators.joins import join_null_safe, splittable
+from cartilha.operators.counts import duplicate_keys, null_cells
+from cartilha.operators.joins import join_null_safe, sieve, splittable
 from cartilha.operators.reshape import stack
 from cartilha.operators.rows import ascending, top_k_per_key
 from cartilha.plans.build import rebuild_gold, rebuild_silver
@@ -57,16 +57,13 @@ def judge(rows: DataFrame, demands: Demands, municipalities: DataFrame) -> DataF
     """Every row with the first demand that it fails as ``situacao``, which is null if it is sound.
 
     Of the otherwise sound rows with one key, the first in the order of all columns is sound.
+    The keys alone tell which rows may be repeated, and only those are shuffled whole to compare.
     """
-    judged, reason = rows, F.lit(None).cast("string")
-    if demands.rate_column:
-        reason = F.when(~is_valid_rate(demands.rate_column), "consistencia")
-    if demands.known_municipality:
-        known = municipalities.select("id_municipio", F.lit(True).alias("_known")).distinct()
-        judged = rows.join(splittable(known), "id_municipio", "left")
-        reason = F.when(F.isnull("_known"), "chave_relacionamento").otherwise(reason)
-    judged = judged.select(*rows.columns, reason.alias("situacao"))
-    return _mark_repeats(judged, demands.unique_key) if demands.unique_key else judged
+    if not (key := demands.unique_key):
+        return _judge_singly(rows, demands, municipalities)
+    suspects, unique = sieve(rows, duplicate_keys(rows, key), key)
+    compared = _mark_repeats(_judge_singly(suspects, demands, municipalities), key)
+    return _judge_singly(unique, demands, municipalities).union(compared)
 
 
 def publish_accepted(lake: Lake, run_time: datetime) -> bool:
@@ -116,6 +113,17 @@ def quarantine_and_publish(
     return stack(outcomes).groupBy("tabela", "situacao").agg(*counts)
 
 
+def _judge_singly(rows: DataFrame, demands: Demands, municipalities: DataFrame) -> DataFrame:
+    judged, reason = rows, F.lit(None).cast("string")
+    if demands.rate_column:
+        reason = F.when(~is_valid_rate(demands.rate_column), "consistencia")
+    if demands.known_municipality:
+        known = municipalities.select("id_municipio", F.lit(True).alias("_known")).distinct()
+        judged = rows.join(splittable(known), "id_municipio", "left")
+        reason = F.when(F.isnull("_known"), "chave_relacionamento").otherwise(reason)
+    return judged.select(*rows.columns, reason.alias("situacao"))
+
+
 def _mark_repeats(judged: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Only two rows per key and task are shuffled, which tell the first and whether it is alone."""
     rows = materialize(judged.withColumn("_row", F.monotonically_increasing_id()))

@@ -14,6 +14,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.operators.partitions import task_count
 from cartilha.sources import files
 
 
@@ -104,10 +105,13 @@ def cluster(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Ranges are cut on the key and then on the partition that a row comes from. A key with a third
     of the rows thus spans many files instead of landing in one task. A recomputed partition holds
-    the same rows, so a retry sends each of them to the same file.
+    the same rows, so a retry sends each of them to the same file. A large input gets more ranges than
+    the session has shuffle partitions, so that each is sorted in memory.
     """
     if not columns:
         return df
     spread = df.withColumn("_origin", F.spark_partition_id())
-    ranged = spread.repartitionByRange(*columns, "_origin").drop("_origin")
+    tasks = task_count(df) or 1
+    sized = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    ranged = spread.repartitionByRange(*sized, *columns, "_origin").drop("_origin")
     return ranged.sortWithinPartitions(*columns)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha.operators import partitions
-from cartilha.operators.counts import changed_keys
+from cartilha.operators.counts import changed_keys, duplicate_keys
+from cartilha.sources.versions import cluster
 from tests.support import assert_rows, physical_plan
 
 
@@ -35,3 +36,16 @@ def test_a_crowded_key_is_combined_apart_from_the_others(spark, lake):
     changes = changed_keys(before, after, ["key"])
     assert "ENSURE_REQUIREMENTS" in physical_plan(changes)
     assert_rows(changes, [(None, "alterado", 500, 501), (1000, "incluido", 0, 1)])
+
+
+def test_keys_are_counted_only_after_their_shuffle(spark, lake):
+    rows = stored(lake, "rows", spark.range(1000).selectExpr("id % 999 AS id"))
+    repeated = duplicate_keys(rows, ["id"])
+    assert "Aggregate" not in physical_plan(repeated).partition("Exchange")[2]
+    assert_rows(repeated, [(0, 2)])
+
+
+def test_a_larger_table_is_sorted_in_more_ranges(spark, lake):
+    tables = [stored(lake, f"t{size}", spark.range(0, size, 1, 1)) for size in (2000, 8000)]
+    fewer, more = (cluster(rows, ["id"]).rdd.getNumPartitions() for rows in tables)
+    assert 1 < fewer < more

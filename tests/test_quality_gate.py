@@ -1,8 +1,10 @@
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from cartilha.quality.gate import JUDGED, publish_accepted, quarantine_and_publish
+from cartilha.quality.gate import JUDGED, Demands, judge, publish_accepted, quarantine_and_publish
+from cartilha.session import materialize
 from cartilha.sources.names import QUALITY_LOG
 from tests import awkward
 from tests.support import assert_rows, rows_of
@@ -66,3 +68,20 @@ def test_no_row_is_lost_and_the_accepted_ones_fail_no_rule(spark, lake, awkward_
         accepted = lake.read(name.replace("silver", "aceito"))
         rejected = lake.read(name.replace("silver", "quarentena"))
         assert_rows(accepted.union(rejected.drop("situacao")), lake.read(name))
+
+
+@pytest.mark.parametrize(("sieve_words", "compared"), [(2**19, 400), (1, 2000)])
+def test_only_rows_that_may_be_repeated_are_compared(spark, monkeypatch, sieve_words, compared):
+    kept = []
+
+    def recording(df):
+        kept.append(materialize(df))
+        return kept[-1]
+
+    monkeypatch.setattr("cartilha.quality.gate.materialize", recording)
+    monkeypatch.setattr("cartilha.operators.joins._SIEVE_WORDS", sieve_words)
+    rows = spark.range(2000).selectExpr("nullif(id % 1800, 0) AS key", "id")
+    judged = judge(rows, Demands(unique_key=("key",)), spark.range(0))
+    expected = [(n, "duplicidade" if n >= 1800 else None) for n in range(2000)]
+    assert_rows(judged.select("id", "situacao"), expected)
+    assert max(df.count() for df in kept) == compared
