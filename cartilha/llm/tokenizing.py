@@ -1,5 +1,6 @@
 """Encoding texts with a ``tokenizers`` model, asking it about each distinct word only once."""
 
+import os
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain, pairwise
@@ -17,6 +18,8 @@ from cartilha.llm.shingles import Ragged
 _MEMORY_BYTES = 2**27
 _ENTRY_BYTES = 120
 _WORDS_PER_CALL = 128
+# A word that texts hardly ever hold. Put after each word of a call, it shows where its ids end.
+_DIVIDER = "\x01"
 # Word-wise encoding must give the same ids as whole-text encoding on this text.
 _PROBE = "It's  a Test,\n\tof 1234 words: ¿así\r\nes? "
 
@@ -45,12 +48,15 @@ class _LoadedEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, on which the library's thread pool would only add hand-overs.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
+        self._divider_ids = self._ids(_DIVIDER)
         whole, by_word = self._whole_texts([_PROBE]), self._whole_texts(_PROBE.split())
         self._is_word_wise = np.array_equal(whole.values, by_word.values)
 
@@ -63,8 +69,11 @@ class _LoadedEncoder:
         placed = pa.LargeListArray.from_arrays(ids.offsets, ids.values).take(numbered.indices)
         return Ragged(placed.values.to_numpy(), placed.offsets.to_numpy()[words.offsets.to_numpy()])
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _whole_texts(self, texts: list[str]) -> Ragged:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids = list(map(self._ids, texts))
         return Ragged.of_sizes(np.fromiter(chain(*ids), np.int32), np.array(list(map(len, ids))))
 
     def _word_ids(self, words: list[str]) -> Ragged:
@@ -78,14 +87,28 @@ class _LoadedEncoder:
         return Ragged.of_sizes(np.frombuffer(b"".join(packed), np.int32), sizes)
 
     def _learn(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        packed = [ids[start:end] for start, end in pairwise(cuts)]
+        encoded = self._as_one_text(words) or self._word_by_word(words)
+        ids = encoded.values.tobytes()
+        packed = [ids[start:end] for start, end in pairwise((4 * encoded.offsets).tolist())]
         self._known.update(zip(words, packed, strict=True))
         self._known_bytes += len(ids) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
         return packed
 
+    def _as_one_text(self, words: list[str]) -> Ragged | None:
+        """The words' ids from one pass of the tokenizer, unless the dividers cannot be told."""
+        if len(self._divider_ids) != 1:
+            return None
+        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.int32)
+        divides = ids == self._divider_ids[0]
+        if len(ends := np.flatnonzero(divides)) != len(words):
+            return None
+        return Ragged(ids[~divides], np.append(0, ends - np.arange(len(words))))
+
+    def _word_by_word(self, words: list[str]) -> Ragged:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return Ragged(np.array(encoding.ids, np.int32), offsets)
+
     def _forget_latest(self) -> None:
         """Free a quarter of a full memory. The words that turned up last are the rarest."""
         if self._known_bytes > _MEMORY_BYTES:

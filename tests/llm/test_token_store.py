@@ -1,5 +1,6 @@
 from itertools import accumulate, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -47,6 +48,18 @@ def test_a_full_word_memory_changes_no_ids(monkeypatch):
         assert encoded(ENCODER, [prose(500, seed)]) == [library_ids(prose(500, seed))]
 
 
+def test_new_words_are_encoded_many_to_a_text_and_without_offsets():
+    encoder, text = tokenizing._LoadedEncoder(ENCODER.definition), prose(100, seed=7)
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    assert encoded(encoder, [text]) == [library_ids(text)]
+    assert [name for name, _, _ in library.method_calls] == ["encode_batch_fast"]
+
+
+def test_words_that_hold_the_divider_keep_their_ids():
+    texts = [f"one {tokenizing._DIVIDER} two{tokenizing._DIVIDER}three", "\xa0 four"]
+    assert encoded(ENCODER, texts) == [library_ids(text) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     texts = ["two  spaces\n\nand <|endoftext|> lines ", ""]
     encoder = TextEncoder.from_file(tokenizer_file("byte_bpe_50k.json"))
