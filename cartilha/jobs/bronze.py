@@ -12,7 +12,7 @@ from cartilha.operators.counts import changed_keys, counts_before_and_after, row
 from cartilha.operators.reshape import stack
 from cartilha.session import concurrently, logger
 from cartilha.sources import schemas
-from cartilha.sources.folder import read_source, table_names
+from cartilha.sources.folder import read_source, table_names, table_path
 from cartilha.sources.names import BRONZE_EVENTS
 
 # The loads that close a cycle: its last two days, and the last once more for late corrections.
@@ -29,7 +29,8 @@ def load_day(lake: Lake, landing: str, day: date) -> list[str]:
         raise MissingTableError(f"The landing folder {landing} holds no source table.")
 
     def archive(name: str) -> None:
-        lake.archive.write_snapshot(read_source(lake.spark, landing, name), name, day)
+        rows = read_source(lake.spark, landing, name)
+        lake.archive.write_snapshot(rows, name, day, stored_at=table_path(landing, name))
 
     concurrently(lake.spark, archive, landed)
     for name in landed:

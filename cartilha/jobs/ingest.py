@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from cartilha.operators.reshape import stack
 from cartilha.session import concurrently, scratch_folder
 from cartilha.sources import files, schemas
-from cartilha.sources.folder import CATALOG_PREFIX, export_sample, read_source, write_landing
+from cartilha.sources.folder import (
+    CATALOG_PREFIX,
+    export_sample,
+    read_source,
+    table_path,
+    write_landing,
+)
 
 # The published directories have many more columns than the declared ones, which are all we need.
 _NARROWED = ("diretorio_municipio", "diretorio_uf")
@@ -39,7 +45,8 @@ def extract(spark: SparkSession, source: str, landing: str, samples: str) -> lis
     tables = dict(concurrently(spark, open_source, schemas.SOURCES))
 
     def land(name: str) -> Extract:
-        landed = write_landing(tables[name], landing, name)
+        stored_at = table_path(source, name) if is_folder and name not in _NARROWED else None
+        landed = write_landing(tables[name], landing, name, stored_at)
         return Extract(name, landed, export_sample(landed, samples, name))
 
     return concurrently(spark, land, tables)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.operators.reshape import literal_rows
-from cartilha.sources import files, schemas
+from cartilha.sources import copies, files, schemas
 
 # Nulls are written out and times keep their microseconds, so the archive loses nothing.
+# The encoding is Spark's default, UTF-8. Naming it would make the reader set up a decoder per line.
 _JSON_OPTIONS = {
-    "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -40,18 +40,23 @@ class Archive:
         folders = files.matching(self.spark, files.join(self._folder(table), "dt=*"))
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
-    def write_snapshot(self, df: DataFrame, table: str, day: date) -> None:
+    def write_snapshot(
+        self, df: DataFrame, table: str, day: date, stored_at: str | None = None
+    ) -> None:
         """Make ``df`` the table's snapshot of that day. Other days stay as they are.
 
         Spark stages the files and swaps them in at the end, so an interrupted write leaves the
         day as it was. With no rows it swaps nothing, so an empty snapshot is written directly.
+        If ``df`` is the unchanged table ``stored_at`` a path, its files may be copied whole.
         """
         folder = self.snapshot_path(table, day)
         earlier_files = files.matching(self.spark, files.join(folder, "*"))
-        writer = df.withColumn("dt", F.lit(day)).write.partitionBy("dt").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder(table))
+        content, options = copies.prepare(df, stored_at)
+        writer = content.withColumn("dt", F.lit(day)).write.partitionBy("dt").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self._folder(table), **options)
         if files.matching(self.spark, files.join(folder, "*")) == earlier_files:
             df.write.mode("overwrite").parquet(folder)
+        copies.finish(self.spark, folder)
         self._reader.remember(folder, df.schema)
 
     def read_snapshot(self, table: str, day: date) -> DataFrame:

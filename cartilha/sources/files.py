@@ -64,6 +64,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that no other has yet."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Put the success marker into a folder, creating the folder if need be."""
     write_bytes(spark, join(folder, SUCCESS), b"")

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cartilha.sources import files, schemas
+from cartilha.sources import copies, files, schemas
 
 CATALOG_PREFIX = "catalog:"
 SAMPLE_ROWS = 50
+# A table that has to be rewritten lands in files small enough for the archive to copy them whole.
+LANDED_FILE_ROWS = 1_000_000
 
 # Standard CSV: quotes are doubled, and white space around a value is part of it.
 _CSV_OPTIONS = {
@@ -47,10 +49,18 @@ def read_source(
     return table.select(*columns) if columns else table
 
 
-def write_landing(df: DataFrame, landing: str, name: str) -> DataFrame:
-    """Replace a table's extract in the landing folder, and return the landed rows."""
+def write_landing(
+    df: DataFrame, landing: str, name: str, stored_at: str | None = None
+) -> DataFrame:
+    """Replace a table's extract in the landing folder, and return the landed rows.
+
+    If ``df`` is the unchanged Parquet table ``stored_at`` a path, its files may be copied whole.
+    """
     path = table_path(landing, name)
-    df.write.mode("overwrite").parquet(path)
+    content, options = copies.prepare(df, stored_at)
+    writer = content.write.mode("overwrite").option("maxRecordsPerFile", LANDED_FILE_ROWS)
+    writer.save(path, **options)
+    copies.finish(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
