@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.shingles import Ragged
 from cartilha.llm.tasks import Columns, map_partitions, portions, text_of
-from cartilha.llm.tokenizing import TextEncoder
+from cartilha.llm.tokenizing import BATCH_BYTES, TextEncoder
 from cartilha.operators.joins import broadcast_if_small
 from cartilha.sources import files
 
@@ -101,16 +101,29 @@ def _encode(
 ) -> Iterator[Columns]:
     """The rows of one shard, each with the number of ids before it in that shard."""
     shard, written = TaskContext.get().partitionId(), 0
+    for batch in _rebatched(batches, BATCH_BYTES):
+        plain = encoder.encode(batch["text"])
+        ended = np.insert(plain.values, plain.offsets[1:], end_id)
+        ids = Ragged.of_sizes(ended, plain.sizes + 1)
+        yield (
+            batch["doc_id"],
+            np.full(len(ids.sizes), shard),
+            written + ids.offsets[:-1],
+            ids.sizes,
+            pa.ListArray.from_arrays(ids.offsets, ids.values),
+        )
+        written += len(ids.values)
+
+
+def _rebatched(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``batch_bytes``, however short or long the texts are."""
+    held, held_bytes = [], 0
     for batch in batches:
         for part in portions(batch["text"]):
-            plain = encoder.encode(batch["text"][part])
-            ended = np.insert(plain.values, plain.offsets[1:], end_id)
-            ids = Ragged.of_sizes(ended, plain.sizes + 1)
-            yield (
-                batch["doc_id"][part],
-                np.full(len(ids.sizes), shard),
-                written + ids.offsets[:-1],
-                ids.sizes,
-                pa.ListArray.from_arrays(ids.offsets, ids.values),
-            )
-            written += len(ids.values)
+            held.append(batch[part])
+            held_bytes += held[-1].nbytes
+            if held_bytes >= batch_bytes:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)

@@ -1,27 +1,34 @@
 """Encoding texts with a ``tokenizers`` model, asking it about each distinct word only once."""
 
 import os
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, product
 from pathlib import Path
+from string import ascii_letters, punctuation
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cartilha.llm.shingles import Ragged
 
-# A worker remembers the ids of about this many bytes of words, counting their bookkeeping.
+# Each call of ``encode`` reads all remembered words, so it is best given about this much text.
+BATCH_BYTES = 2**23
+# A worker remembers about this many bytes of words and their ids.
 _MEMORY_BYTES = 2**27
-_ENTRY_BYTES = 120
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
 _WORDS_PER_CALL = 128
 # A word that texts hardly ever hold. Put after each word of a call, it shows where its ids end.
 _DIVIDER = "\x01"
 # Word-wise encoding must give the same ids as whole-text encoding on this text.
 _PROBE = "It's  a Test,\n\tof 1234 words: ¿así\r\nes? "
+# Punctuation is set apart from the letter before it only if that changes no id of this text.
+_PUNCTUATED_PROBE = " ".join(map("".join, product(ascii_letters, punctuation, "s")))
 
 
 @dataclass(frozen=True)
@@ -54,20 +61,25 @@ class _LoadedEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known: list[pa.RecordBatch] = []
         self._known_bytes = 0
         self._divider_ids = self._ids(_DIVIDER)
+        self._ends_word = _word_ends(self._tokenizer)
         whole, by_word = self._whole_texts([_PROBE]), self._whole_texts(_PROBE.split())
         self._is_word_wise = np.array_equal(whole.values, by_word.values)
+        self._splits_at_punctuation = self._punctuation_ends_words()
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._is_word_wise:
             return self._whole_texts(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        ids = self._word_ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        placed = pa.LargeListArray.from_arrays(ids.offsets, ids.values).take(numbered.indices)
-        return Ragged(placed.values.to_numpy(), placed.offsets.to_numpy()[words.offsets.to_numpy()])
+        return _joined(texts, self._part_ids if self._splits_at_punctuation else self._word_ids)
+
+    def _punctuation_ends_words(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if self._ends_word is None or not all(token.special for token in added):
+            return False
+        spaced = _punctuation_apart(pa.array([_PUNCTUATED_PROBE]))[0].as_py()
+        return self._ids(spaced) == self._ids(_PUNCTUATED_PROBE)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -76,35 +88,60 @@ class _LoadedEncoder:
         ids = list(map(self._ids, texts))
         return Ragged.of_sizes(np.fromiter(chain(*ids), np.int32), np.array(list(map(len, ids))))
 
-    def _word_ids(self, words: list[str]) -> Ragged:
-        packed = list(map(self._known.get, words))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for numbers in batched(unknown, _WORDS_PER_CALL):
-            for number, ids in zip(numbers, self._learn([words[n] for n in numbers]), strict=True):
-                packed[number] = ids
+    def _part_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word from its parts, so that "end," and "end." share "end"."""
+        return _packed(_joined(_punctuation_apart(words), self._word_ids))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of these distinct words, be they remembered or new."""
+        known = pa.Table.from_batches(self._known, _KNOWN)
+        # The given words are the fewer, so they are hashed and the remembered ones looked up.
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        is_plain = pc.utf8_is_alpha(words.take(new)).to_numpy(zero_copy_only=False)
+        plain, mixed = new[is_plain], new[~is_plain]
+        ids = pa.concat_arrays(
+            [
+                *known["ids"].filter(places.is_valid()).chunks,
+                self._learn(words.take(plain), self._cut_at_word_ends),
+                self._learn(words.take(mixed), self._cut_at_dividers),
+            ]
+        )
         self._forget_latest()
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return Ragged.of_sizes(np.frombuffer(b"".join(packed), np.int32), sizes)
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        encoded = self._as_one_text(words) or self._word_by_word(words)
-        ids = encoded.values.tobytes()
-        packed = [ids[start:end] for start, end in pairwise((4 * encoded.offsets).tolist())]
-        self._known.update(zip(words, packed, strict=True))
-        self._known_bytes += len(ids) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
-        return packed
-
-    def _as_one_text(self, words: list[str]) -> Ragged | None:
-        """The words' ids from one pass of the tokenizer, unless the dividers cannot be told."""
-        if len(self._divider_ids) != 1:
-            return None
-        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.int32)
-        divides = ids == self._divider_ids[0]
-        if len(ends := np.flatnonzero(divides)) != len(words):
-            return None
-        return Ragged(ids[~divides], np.append(0, ends - np.arange(len(words))))
-
-    def _word_by_word(self, words: list[str]) -> Ragged:
+        return ids.take(np.argsort(np.concatenate([found, plain, mixed])))
+
+    def _learn(self, words: pa.Array, encode: Callable[[Sequence[str]], Ragged]) -> pa.Array:
+        if len(words) == 0:
+            return pa.array([], pa.large_binary())
+        parts = list(map(encode, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)))
+        values = np.concatenate([part.values for part in parts])
+        ids = _packed(Ragged.of_sizes(values, np.concatenate([part.sizes for part in parts])))
+        self._known.append(pa.record_batch([words, ids], schema=_KNOWN))
+        self._known_bytes += self._known[-1].nbytes
+        return ids
+
+    def _cut_at_word_ends(self, words: Sequence[str]) -> Ragged:
+        """The ids of words of letters, from one text of nothing else if the tokenizer marks ends.
+
+        Each such word has at least one end. With as many ends as words, none was split in two.
+        """
+        if self._ends_word is not None:
+            ids = np.array(self._ids(" ".join(words)), np.int32)
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return Ragged(ids, np.append(0, ends + 1))
+        return self._cut_at_dividers(words)
+
+    def _cut_at_dividers(self, words: Sequence[str]) -> Ragged:
+        """The ids of any words, from one text unless the dividers cannot be told."""
+        if len(self._divider_ids) == 1:
+            ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.int32)
+            divides = ids == self._divider_ids[0]
+            if len(ends := np.flatnonzero(divides)) == len(words):
+                return Ragged(ids[~divides], np.append(0, ends - np.arange(len(words))))
+        return self._word_by_word(words)
+
+    def _word_by_word(self, words: Sequence[str]) -> Ragged:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return Ragged(np.array(encoding.ids, np.int32), offsets)
@@ -113,8 +150,40 @@ class _LoadedEncoder:
         """Free a quarter of a full memory. The words that turned up last are the rarest."""
         if self._known_bytes > _MEMORY_BYTES:
             while self._known_bytes > 0.75 * _MEMORY_BYTES:
-                word, ids = self._known.popitem()
-                self._known_bytes -= len(word) + len(ids) + _ENTRY_BYTES
+                self._known_bytes -= self._known.pop().nbytes
+
+
+def _joined(texts: pa.Array, word_ids: Callable[[pa.Array], pa.Array]) -> Ragged:
+    """The ids of each text, put together from the packed ids of all distinct words."""
+    words = pc.ascii_split_whitespace(texts)
+    numbered = words.flatten().dictionary_encode()
+    placed = word_ids(numbered.dictionary.cast(pa.string())).take(numbered.indices)
+    _, bounds, ids = placed.buffers()
+    offsets = np.frombuffer(bounds, np.int64, len(placed) + 1)[words.offsets.to_numpy()] // 4
+    return Ragged(np.frombuffer(ids, np.int32, offsets[-1]), offsets)
+
+
+def _punctuation_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space wherever ASCII punctuation follows an ASCII letter.
+
+    Other letters may be normalised to end in a combining mark, which joins the punctuation.
+    """
+    return pc.replace_substring_regex(texts, "([A-Za-z])([[:punct:]])", r"\1 \2")
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word, for a tokenizer that can mark any byte as an end."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or any(symbol + suffix not in vocabulary for symbol in ByteLevel.alphabet()):
+        return None
+    ends = [token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]
+    return np.isin(np.arange(max(vocabulary.values()) + 1), ends)
+
+
+def _packed(ids: Ragged) -> pa.Array:
+    """Each row of 32-bit ids as a string of bytes, which Arrow copies faster than a list."""
+    buffers = [None, pa.py_buffer(4 * ids.offsets), pa.py_buffer(ids.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids.offsets) - 1, buffers)
 
 
 _loaded = lru_cache(maxsize=1)(_LoadedEncoder)

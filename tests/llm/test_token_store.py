@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from cartilha.llm import tokenizing
+from cartilha.llm import token_store, tokenizing
 from cartilha.llm.queries import WORD_TOKENIZER_FILE, tokenizer_file
 from cartilha.llm.token_store import TokenStore
 from cartilha.llm.tokenizing import TextEncoder
@@ -60,6 +60,59 @@ def test_words_that_hold_the_divider_keep_their_ids():
     assert encoded(ENCODER, texts) == [library_ids(text) for text in texts]
 
 
+def words_asked(encoder, text: str) -> list[str]:
+    """The words that reach the library while ``text`` is encoded."""
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    assert encoded(encoder, [text]) == [library_ids(text)]
+    return sorted(word for call in library.method_calls for word in " ".join(call.args[0]).split())
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows_and_needs_no_divider():
+    encoder = tokenizing._LoadedEncoder(ENCODER.definition)
+    encoded(encoder, [". , ?! 's"])
+    assert words_asked(encoder, "cat cat. cat, dog?! dog's") == ["cat", "dog"]
+
+
+def test_a_remembered_word_takes_under_fifty_bytes(monkeypatch):
+    encoder, text = tokenizing._LoadedEncoder(ENCODER.definition), prose(2000, seed=8)
+    distinct = sorted(set(text.split()))
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 50 * len(distinct))
+    assert set(words_asked(encoder, text)) >= set(distinct)
+    assert words_asked(encoder, " ".join(distinct)) == []
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("asZİẞ\u0958\u0301\u0338日'.=<>/w1 \x01"), min_size=1))
+def test_letters_that_normalise_to_several_signs_keep_their_ids(texts):
+    assert encoded(ENCODER, texts) == [library_ids(text) for text in texts]
+
+
+@pytest.mark.parametrize("kept_by", ["pre-tokenizer", "added token"])
+def test_punctuation_stays_on_its_word_if_the_tokenizer_keeps_it_there(kept_by):
+    tokenizer, text = Tokenizer.from_str(ENCODER.definition), "It's c++, not c. Más"
+    if kept_by == "added token":
+        tokenizer.add_tokens(["c++"])
+    else:
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded(TextEncoder(tokenizer.to_str()), [text]) == [expected]
+
+
+def test_offsets_run_on_when_small_batches_are_encoded_together(monkeypatch):
+    monkeypatch.setattr(token_store, "BATCH_BYTES", 1000)
+    monkeypatch.setattr(token_store.TaskContext, "get", lambda: Mock(partitionId=lambda: 0))
+    texts = [prose(10, seed) for seed in range(40)]
+    single = (pa.record_batch({"doc_id": [n], "text": [text]}) for n, text in enumerate(texts))
+    doc_ids, _, offsets, _, ids = zip(*token_store._encode(single, ENCODER, END), strict=True)
+    expected = [[*library_ids(text), END] for text in texts]
+    assert 1 < len(ids) <= 4
+    assert pa.chunked_array(doc_ids).to_pylist() == list(range(40))
+    assert pa.chunked_array(offsets).to_pylist() == [0, *accumulate(map(len, expected[:-1]))]
+    assert pa.chunked_array(ids).to_pylist() == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     texts = ["two  spaces\n\nand <|endoftext|> lines ", ""]
     encoder = TextEncoder.from_file(tokenizer_file("byte_bpe_50k.json"))
